@@ -92,7 +92,9 @@ def deliver(folder: Path, table: str, rows: Iterable[dict]) -> str:
     path = folder / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     number = len(list(path.iterdir()))
-    pq.write_table(arrow_table(table, rows), path / f"part-{number:05d}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(arrow_table(table, rows), path / "_arriving")
+    (path / "_arriving").rename(path / f"part-{number:05d}.parquet")
     return str(path)
 
 

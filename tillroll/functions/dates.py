@@ -1,20 +1,27 @@
 """Calendar values of order lines, whose `order_date` is text that may be malformed.
 
 A line is dated if the first ten characters of `order_date` form a real yyyy-MM-dd date, so a time
-of day is ignored. Every expression here is null for an undated line.
+of day is ignored. An undated line has no day and no month, and lies in no period.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A cast alone would also accept "2017", "2017-3-5" and the year 0000.
-_ISO_DAY = r"^(?!0000)\d{4}-\d{2}-\d{2}"
-
 
 def order_day() -> Column:
     """The line's date."""
     text = F.substring("order_date", 1, 10)
-    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+    # A cast alone would also accept "2017", "2017-3-5", "2017-03-5 " and the year 0000. These four
+    # tests rule out every such form, at a fraction of the cost of a regular expression.
+    full_form = (
+        (text.substr(5, 1) == "-")
+        & (text.substr(8, 1) == "-")
+        & text.substr(10, 1).between("0", "9")
+        & (text >= "0001")
+    )
+    return F.when(full_form, text.try_cast("date"))
 
 
 def order_month() -> Column:
@@ -22,6 +29,16 @@ def order_month() -> Column:
     return F.when(order_day().isNotNull(), F.substring("order_date", 1, 7))
 
 
+def dated_between(first: date = date.min, last: date = date.max) -> Column:
+    """Whether the line is dated from `first` to `last`, both whole days included.
+
+    ISO text sorts like the dates, and unlike a parsed date a range of text reaches the Parquet scan.
+    """
+    text = F.col("order_date")
+    just_after = f"{last.year:04d}-{last.month:02d}-{last.day + 1:02d}"
+    return (text >= first.isoformat()) & (text < just_after) & order_day().isNotNull()
+
+
 def month_number(month: Column | str) -> Column:
     """Months from January of year 0 to a yyyy-MM month, so that months can be subtracted."""
     return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int") - 1

@@ -1,7 +1,7 @@
-"""Reproducible pseudo-random draws.
+"""Reproducible pseudo-random values.
 
 `rand(seed)` depends on a row's partition and place, so it changes when the input is split
-differently or a task is retried. These draws hash the seed with a key instead.
+differently or a task is retried. These values hash the seed with the row's content instead.
 """
 
 from collections.abc import Sequence
@@ -9,22 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MANTISSA_BITS = 53
+from tillroll.functions.columns import named
 
 
-def keyed_hash(keys: Sequence[Column | str], seed: int) -> Column:
-    """64 pseudo-random bits, determined by the seed and the keys. Never null."""
-    return F.xxhash64(F.lit(seed).cast("long"), *keys)
+def content_hash(columns: Sequence[str], seed: int) -> Column:
+    """64 pseudo-random bits, determined by the seed and the values of `columns`. Never null."""
+    values = [named(name) for name in columns]
+    # The hash skips nulls, so the flags are what keeps ("a", null) apart from (null, "a").
+    return F.xxhash64(F.lit(seed).cast("long"), *values, *(value.isNull() for value in values))
 
 
-def keyed_randint(keys: Sequence[Column | str], low: int, high: int, seed: int) -> Column:
+def keyed_randint(keys: Sequence[str], low: int, high: int, seed: int) -> Column:
     """A uniform whole number from `low` up to, but not including, `high`."""
     if high <= low:
         raise ValueError(f"high ({high}) must be above low ({low})")
-    return F.pmod(keyed_hash(keys, seed), F.lit(high - low)) + low
-
-
-def keyed_exponential(keys: Sequence[Column | str], seed: int) -> Column:
-    """An exponentially distributed number with mean 1."""
-    bits = F.shiftrightunsigned(keyed_hash(keys, seed), 64 - _MANTISSA_BITS)
-    return -F.log1p(-bits / float(2**_MANTISSA_BITS))
+    return F.pmod(content_hash(keys, seed), F.lit(high - low)) + low

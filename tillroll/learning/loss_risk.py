@@ -1,20 +1,22 @@
 """Predicting which order lines will lose money, from what is known when they are ordered.
 
-The model is a logistic regression over hashed features. Lines with equal features are counted into
-one weighted row first, so the optimiser's many passes read that summary and not the lines.
+The model is a logistic regression over hashed features. Lines with equal features are first counted
+into one cell. Training, scoring and evaluation all work on the cells, so the lines themselves are
+read only twice: to be counted, and to look up the probability of their cell.
 """
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import order_day
+from tillroll.functions.dates import dated_between, order_day
 from tillroll.learning.evaluation import Scored
+from tillroll.operators.joins import lookup_join
 from tillroll.sources.scratch import materialize
 
 _HASHED_FEATURES = 4096
@@ -29,47 +31,53 @@ def learn_loss_risk(lines: DataFrame, scored_from: date = date(2018, 1, 1)) -> S
     of the model and of always predicting the share of losses among the training lines.
     """
     features = _features()
+    names = list(features)
     labelled = lines.withColumns({"is_loss": F.col("profit") < 0, **features})
-    label = F.col("is_loss").cast("double")
     cells = materialize(
-        labelled.where((order_day() < scored_from) & F.col("profit").isNotNull())
-        .groupBy(*features, label.alias("label"))
-        .agg(F.count("*").alias("weight"))
+        labelled.groupBy(
+            *names,
+            (order_day() >= scored_from).alias("is_later"),
+            F.col("is_loss").cast("double").alias("label"),
+        ).agg(F.count("*").alias("lines"))
     )
-    loss_share = cells.select(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()[0]
+    label, is_later = F.col("label"), F.col("is_later")
+    training = cells.where(~is_later & label.isNotNull())
+    loss_share = training.select(_mean_over_lines(label)).first()[0]
+    risks = materialize(_score(cells.where(is_later).select(*names).distinct(), training, loss_share))
 
-    later = labelled.where(order_day() >= scored_from)
-    if loss_share is None:
-        scored = later.withColumn("loss_probability", F.lit(None).cast("double"))
-    elif loss_share in (0, 1):
-        scored = later.withColumn("loss_probability", F.lit(loss_share))
-    else:
-        modelled = _fit(cells, list(features)).transform(later)
-        scored = modelled.withColumn("loss_probability", vector_to_array("probability")[1])
-
-    errors = scored.agg(
-        F.count(label).alias("scored_lines"),
-        F.avg((label - F.col("loss_probability")) ** 2).alias("model_mse"),
-        F.avg((label - F.lit(loss_share)) ** 2).alias("constant_mse"),
+    errors = lookup_join(cells.where(is_later & label.isNotNull()), risks, names).agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("scored_lines"),
+        _mean_over_lines((label - F.col("loss_probability")) ** 2).alias("model_mse"),
+        _mean_over_lines((label - F.lit(loss_share)) ** 2).alias("constant_mse"),
     )
+    scored = lookup_join(labelled.where(dated_between(scored_from)), risks, names)
     return Scored(scored.select(*lines.columns, "is_loss", "loss_probability"), errors)
 
 
 def _features() -> dict[str, Column]:
     """Text features are one-hot encoded and numeric ones taken as they are; nulls are skipped."""
-    usable_discount = F.when(F.col("discount").between(0, 1), F.col("discount").cast("double"))
-    capped = F.when(usable_discount > _HIGHEST_DISCOUNT, _HIGHEST_DISCOUNT).otherwise(usable_discount)
+    usable = F.col("discount").between(0, 1)
+    discount = F.when(usable, F.least(F.col("discount").cast("double"), F.lit(_HIGHEST_DISCOUNT)))
     labels = {f"_{name}": F.col(name) for name in ("region", "segment", "category", "sub_category")}
     return labels | {
         # Cost relative to revenue grows with 1 / (1 - discount), so its logarithm adds to the rest.
-        "_markdown": -F.log1p(-capped),
-        "_discount_unknown": usable_discount.isNull(),
-        "_sales_sign": F.signum("sales").cast("int").cast("string"),
-        "_quantity_sign": F.signum("quantity").cast("int").cast("string"),
+        "_markdown": -F.log1p(-F.rint(discount * 100) / 100),
+        "_discount_unknown": discount.isNull(),
+        "_no_revenue": F.col("sales") <= 0,
+        "_no_units": F.col("quantity") <= 0,
     }
 
 
-def _fit(cells: DataFrame, features: list[str]) -> PipelineModel:
-    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=30, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(cells)
+def _mean_over_lines(value: Column) -> Column:
+    return F.sum(value * F.col("lines")) / F.sum("lines")
+
+
+def _score(cells: DataFrame, training: DataFrame, loss_share: float | None) -> DataFrame:
+    """Add `loss_probability` to cells of features. Without both outcomes there is nothing to fit."""
+    if loss_share in (None, 0, 1):
+        return cells.withColumn("loss_probability", F.lit(loss_share).cast("double"))
+    hasher = FeatureHasher(inputCols=cells.columns, outputCol="features", numFeatures=_HASHED_FEATURES)
+    regression = LogisticRegression(weightCol="lines", regParam=1e-4, maxIter=25, tol=1e-3)
+    model = Pipeline(stages=[hasher, regression]).fit(training)
+    probability = vector_to_array(F.col("probability"))[1]
+    return model.transform(cells).select(*cells.columns, probability.alias("loss_probability"))

@@ -1,15 +1,16 @@
 """Imputing ratings from brand, category, price and popularity.
 
-A linear regression explains category, price and popularity. What it leaves over is averaged per
-brand and shrunk towards zero, so that a brand with few listings has little effect. Brands grow with
-the catalogue, so their effects are a table that is joined, not coefficients held in memory.
+A linear regression explains category, price and popularity. It is fitted on, and applied to, cells
+of listings that agree in these three. What it leaves over is averaged per brand and shrunk towards
+zero, so that a brand with few listings has little effect. Brands grow with the catalogue, so their
+effects are a table that is joined, not coefficients held in memory.
 """
 
-from dataclasses import dataclass
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,80 +22,72 @@ from tillroll.sources.scratch import materialize
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
 
-_HASHED_FEATURES = 512
+_CELL = ["_category", "_price", "_popularity"]
+_HASHED_FEATURES = 1024
 # A brand's effect counts half at this number of rated listings.
 _BRAND_PRIOR = 3
 
 
-@dataclass(frozen=True)
-class RatingModel:
-    regression: LinearRegressionModel
-    brand_effects: DataFrame
-
-    @classmethod
-    def fit(cls, rated: DataFrame) -> "RatingModel":
-        """Learn from at least one listing, all of which have a usable `rating`."""
-        features = _with_features(rated)
-        learner = LinearRegression(
-            featuresCol="_features",
-            labelCol="rating",
-            predictionCol="_expected",
-            solver="normal",
-            regParam=1e-3,
-        )
-        regression = learner.fit(features)
-        shrunk_mean = F.sum(F.col("rating") - F.col("_expected")) / (F.count("*") + _BRAND_PRIOR)
-        effects = regression.transform(features).groupBy("_brand").agg(shrunk_mean.alias("_effect"))
-        return cls(regression, materialize(effects))
-
-    def predict(self, listings: DataFrame) -> DataFrame:
-        """Add `predicted_rating`, from 1 to 5, also for null or unseen features."""
-        expected = self.regression.transform(_with_features(listings)).drop("_features")
-        rating = F.col("_expected") + F.coalesce("_effect", F.lit(0.0))
-        in_range = F.least(F.greatest(rating, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
-        return lookup_join(expected, self.brand_effects, ["_brand"]).select(
-            *listings.columns, in_range.alias("predicted_rating")
-        )
-
-
 def learn_missing_ratings(listings: DataFrame, held_out_from: date = date(2018, 7, 1)) -> Scored:
     """Add `held_out`, `predicted_rating` and `filled_rating` to every listing.
 
     The model learns from the ratings from 1 to 5 of listings not offered since `held_out_from`. The
     later ones measure its mean absolute error against that of the training median.
     """
-    held_out = F.coalesce(F.col("listed_on") >= held_out_from, F.lit(False))
-    labelled = F.col("rating").between(LOWEST_RATING, HIGHEST_RATING)
-    training = listings.where(labelled & ~held_out)
-    median = exact_median(training, "rating")
+    rating, held_out = F.col("rating"), F.col("held_out")
+    labelled = rating.between(LOWEST_RATING, HIGHEST_RATING)
+    examples = (
+        listings.withColumns(_features())
+        .withColumn("held_out", F.coalesce(F.col("listed_on") >= held_out_from, F.lit(False)))
+        .withColumn("_label", F.when(labelled & ~held_out, rating))
+    )
+    median = exact_median(examples, "_label")
     if median is None:
-        predicted = listings.withColumn("predicted_rating", F.lit(None).cast("double"))
+        predicted = examples.withColumn("predicted_rating", F.lit(None).cast("double"))
     else:
-        predicted = RatingModel.fit(training).predict(listings)
+        predicted = _predict(examples)
 
     errors = predicted.where(labelled & held_out).agg(
         F.count("*").alias("held_out_rows"),
-        F.avg(F.abs(F.col("rating") - F.col("predicted_rating"))).alias("model_mae"),
-        F.avg(F.abs(F.col("rating") - F.lit(median))).alias("median_mae"),
+        F.avg(F.abs(rating - F.col("predicted_rating"))).alias("model_mae"),
+        F.avg(F.abs(rating - F.lit(median))).alias("median_mae"),
     )
-    filled = F.coalesce(known(listings, "rating"), "predicted_rating")
-    return Scored(predicted.withColumns({"held_out": held_out, "filled_rating": filled}), errors)
+    filled = F.coalesce(known(listings, "rating"), "predicted_rating").alias("filled_rating")
+    return Scored(predicted.select(*listings.columns, "held_out", "predicted_rating", filled), errors)
 
 
-def _with_features(listings: DataFrame) -> DataFrame:
-    """Add `_brand` and the `_features` of the regression, which skip null inputs."""
-
-    def magnitude(name: str) -> Column:
+def _features() -> dict[str, Column]:
+    def band(name: str) -> Column:
         # Bands, not a slope: an absurd price then gets a band of its own and no leverage.
-        return F.coalesce(F.floor(F.log2(name)).cast("string"), F.lit("unknown"))
+        return F.coalesce(F.floor(F.log2(name)), F.lit(-1))
 
-    inputs = {
+    return {
+        "_brand": F.lower(F.trim("title")),
         "_category": F.lower(F.trim("category")),
-        "_price": magnitude("initial_price"),
-        "_popularity": magnitude("ratings_count"),
+        "_price": band("initial_price"),
+        "_popularity": band("ratings_count"),
     }
+
+
+def _predict(examples: DataFrame) -> DataFrame:
+    """Learn from the examples with a `_label`, and add `predicted_rating` to all of them."""
+    expected = lookup_join(examples, _expected_per_cell(examples), _CELL)
+    surprise = F.col("_label") - F.col("_expected")
+    shrunk_mean = F.sum(surprise) / (F.count(surprise) + _BRAND_PRIOR)
+    effects = materialize(expected.groupBy("_brand").agg(shrunk_mean.alias("_effect")))
+    rating = F.col("_expected") + F.coalesce("_effect", F.lit(0.0))
+    in_range = F.least(F.greatest(rating, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
+    return lookup_join(expected, effects, ["_brand"]).withColumn("predicted_rating", in_range)
+
+
+def _expected_per_cell(examples: DataFrame) -> DataFrame:
+    """Least squares on cell means, weighted by their counts, equals least squares on the rows."""
+    cells = materialize(
+        examples.groupBy(*_CELL).agg(F.avg("_label").alias("label"), F.count("_label").alias("rated"))
+    )
     hasher = FeatureHasher(
-        inputCols=list(inputs), outputCol="_features", numFeatures=_HASHED_FEATURES
+        inputCols=_CELL, categoricalCols=_CELL, outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    hashed = hasher.transform(listings.withColumns(inputs)).drop(*inputs)
-    return hashed.withColumn("_brand", F.lower(F.trim("title")))
+    regression = LinearRegression(weightCol="rated", solver="normal", regParam=1e-3)
+    model = Pipeline(stages=[hasher, regression]).fit(cells.where(F.col("rated") > 0))
+    return materialize(model.transform(cells).select(*_CELL, F.col("prediction").alias("_expected")))

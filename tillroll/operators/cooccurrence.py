@@ -1,7 +1,8 @@
 """Exact counts of the item pairs that share several baskets, with baskets of any size.
 
-Pairing everything in a basket is quadratic in its size, and one basket may hold most items. Two
-measures keep the work near the size of the answer, without leaving out a basket or a pair:
+Pairing everything in a basket is quadratic in its size, and one basket may hold most items. So
+only baskets of a checked, small size are paired directly. For large ones, two measures keep the
+work near the size of the answer, without leaving out a basket or a pair:
 
 * Prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Two items that share t baskets still
   share one after each has set aside its t - 1 largest. Only the remaining memberships propose
@@ -22,65 +23,87 @@ from tillroll.sources.scratch import materialize
 def frequent_pairs(memberships: DataFrame, min_shared: int, block_size: int = 64) -> DataFrame:
     """The pairs of items that share at least `min_shared` baskets.
 
-    `memberships` holds distinct, non-null (`basket`, `item`) rows and is read several times, so it
-    should be materialised. Returns `item_a` < `item_b`, `shared_baskets`, and each item's own
-    number of baskets as `baskets_a` and `baskets_b`. A basket over `block_size` counts as large.
+    `memberships` holds non-null (`basket`, `item`) rows, which may repeat. Returns `item_a` <
+    `item_b`, `shared_baskets`, each item's own number of baskets as `baskets_a` and `baskets_b`,
+    and the number of `all_baskets`. A basket with over `block_size` rows counts as large.
     """
-    sizes = memberships.groupBy("basket").agg(F.count("*").alias("size"))
-    large_baskets = materialize(sizes.where(F.col("size") > block_size))
+    large_baskets, all_baskets = _measure_baskets(memberships, block_size)
     sized = lookup_join(memberships, large_baskets, ["basket"])
-    in_large = materialize(sized.where(F.col("size").isNotNull()))
-    items = materialize(_frequent_items(memberships, in_large, min_shared))
+    in_large = materialize(sized.where(F.col("size").isNotNull()).distinct())
+    small = materialize(
+        sized.where(F.col("size").isNull())
+        .groupBy("basket")
+        .agg(F.collect_set("item").alias("firsts"))
+        .drop("basket")
+    )
+    items = materialize(_frequent_items(small, in_large, min_shared))
 
-    not_aside = lookup_join(in_large, items.where(F.size("aside") > 0), ["item"], "inner").where(
+    may_have_more = items.where(F.size("aside") == min_shared - 1)
+    not_aside = lookup_join(in_large, may_have_more, ["item"], "inner").where(
         ~F.array_contains("aside", F.col("basket"))
     )
-    proposing = sized.where(F.col("size").isNull()).unionByName(not_aside.select(*sized.columns))
-    proposed = _count_by_tile(proposing, block_size)
-
+    tiles = small.unionByName(_tiles(not_aside, block_size), allowMissingColumns=True)
+    pairs = _count_pairs(tiles)
     for side in "ab":
-        renamed = items.toDF(*(f"{name}_{side}" for name in items.columns))
-        proposed = proposed.join(renamed, f"item_{side}")
+        pairs = pairs.join(items.toDF(*(f"{name}_{side}" for name in items.columns)), f"item_{side}")
     at_most = F.col("proposed") + F.least(F.size("aside_a"), F.size("aside_b"))
-    completed = _add_baskets_set_aside(proposed.where(at_most >= min_shared), in_large)
-    return completed.where(F.col("shared_baskets") >= min_shared)
+    return (
+        _add_baskets_set_aside(pairs.where(at_most >= min_shared), in_large)
+        .where(F.col("shared_baskets") >= min_shared)
+        .withColumn("all_baskets", F.lit(all_baskets).cast("long"))
+    )
 
 
-def _frequent_items(memberships: DataFrame, in_large: DataFrame, min_shared: int) -> DataFrame:
+def _measure_baskets(memberships: DataFrame, block_size: int) -> tuple[DataFrame, int]:
+    """The large baskets with their `size`, and the number of all baskets, from one pass."""
+    sizes = memberships.groupBy("basket").agg(F.count("*").alias("size"))
+    if_large = F.when(F.col("size") > block_size, F.col("basket")).alias("basket")
+    summary = materialize(sizes.groupBy(if_large).agg(F.max("size"), F.count("*")))
+    summary = summary.toDF("basket", "size", "baskets")
+    large = summary.where(F.col("basket").isNotNull()).drop("baskets")
+    return large, summary.select(F.sum("baskets")).first()[0] or 0
+
+
+def _frequent_items(small: DataFrame, in_large: DataFrame, min_shared: int) -> DataFrame:
     """Per item in enough baskets: their number, and the large ones that it sets `aside`."""
-    counts = memberships.groupBy("item").agg(F.count("*").alias("baskets"))
+    occurrences = small.select(F.explode("firsts").alias("item")).union(in_large.select("item"))
     largest = top_per_group(in_large, ["item"], [F.desc("size"), "basket"], min_shared - 1)
     aside = largest.groupBy("item").agg(F.collect_list("basket").alias("aside"))
     return (
-        counts.where(F.col("baskets") >= min_shared)
+        occurrences.groupBy("item")
+        .agg(F.count("*").alias("baskets"))
+        .where(F.col("baskets") >= min_shared)
         .join(aside, "item", "left")
         .withColumn("aside", F.coalesce("aside", F.array()))
     )
 
 
-def _count_by_tile(memberships: DataFrame, block_size: int) -> DataFrame:
-    """Per pair of items, the number of baskets that propose it. A small basket is one tile."""
-    blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
-    placed = memberships.select(
+def _tiles(memberships: DataFrame, block_size: int) -> DataFrame:
+    """The items of every two blocks of a basket. `seconds` is null for a block with itself."""
+    block, partner, blocks = F.col("block"), F.col("partner"), F.col("blocks")
+    needed = memberships.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    placed = lookup_join(memberships, materialize(needed), ["basket"], "inner").select(
         "basket",
         "item",
         F.pmod(F.xxhash64("item"), blocks).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
     )
     tiles = placed.groupBy(
-        "basket",
-        F.least("block", "partner").alias("first_block"),
-        F.greatest("block", "partner").alias("second_block"),
+        "basket", F.least(block, partner).alias("low"), F.greatest(block, partner).alias("high")
     ).agg(
-        F.collect_list(F.when(F.col("block") <= F.col("partner"), F.col("item"))).alias("firsts"),
-        F.collect_list(F.when(F.col("block") > F.col("partner"), F.col("item"))).alias("seconds"),
+        F.collect_list(F.when(block <= partner, F.col("item"))).alias("firsts"),
+        F.collect_list(F.when(block > partner, F.col("item"))).alias("seconds"),
     )
-    one_block = F.col("first_block") == F.col("second_block")
+    seconds = F.when(F.col("low") < F.col("high"), F.col("seconds"))
+    return tiles.select("firsts", seconds.alias("seconds"))
+
+
+def _count_pairs(tiles: DataFrame) -> DataFrame:
+    """Per pair of items, the number of baskets that have `proposed` it."""
     later_firsts = F.slice("firsts", F.col("place") + 2, F.size("firsts"))
     return (
         tiles.select("*", F.posexplode("firsts").alias("place", "first"))
-        .select("first", F.explode(F.when(one_block, later_firsts).otherwise(F.col("seconds"))))
-        .toDF("first", "second")
+        .select("first", F.explode(F.coalesce("seconds", later_firsts)).alias("second"))
         .groupBy(
             F.least("first", "second").alias("item_a"),
             F.greatest("first", "second").alias("item_b"),

@@ -25,7 +25,7 @@ def seeded_randint(
     df: DataFrame, name: str, keys: Sequence[str], low: int = 1, high: int = 11, seed: int = 42
 ) -> DataFrame:
     """Add a uniform whole number in [low, high) that depends only on the seed and `keys`."""
-    return df.withColumn(name, keyed_randint([named(key) for key in keys], low, high, seed))
+    return df.withColumn(name, keyed_randint(keys, low, high, seed))
 
 
 def line_total(df: DataFrame, price: str, quantity: str, name: str = "total_amount") -> DataFrame:

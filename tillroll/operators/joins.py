@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.session import shuffle_partitions
+
 # Keys beyond the most frequent 64 each hold under 2% of the rows and are left to adaptive
 # execution's own skew handling.
 _HOT_KEYS = 64
@@ -73,7 +75,7 @@ def _hot_key_fan_outs(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each key that would overfill a task to the number of salts it needs."""
     frequent = F.expr(f"approx_top_k(_hash, {_HOT_KEYS}, {_TRACKED_KEYS})")
     total, top = rows.select(F.xxhash64(*keys).alias("_hash")).agg(F.count("*"), frequent).first()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     # Salts are hashed to tasks and may collide, so each gets only a quarter of a task's rows.
     fan_outs = {key_hash: math.ceil(4 * tasks * count / total) for key_hash, count in top}
     return {key_hash: salts for key_hash, salts in fan_outs.items() if salts > 1}

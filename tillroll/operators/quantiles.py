@@ -9,7 +9,6 @@ Coarse values such as ratings take one pass, and prices or amounts usually two.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 from decimal import Context, Decimal
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -25,7 +24,9 @@ RankOf = Callable[[Column], Column]
 
 # Buckets are 1.6% wide, so fewer than 200,000 of them cover every double.
 _BUCKETS_PER_LOG_UNIT = 64
-_SLICES = 2**14
+# Slices per bracket. A histogram that stays on the executors can be finer than a collected one.
+_COLLECTED_SLICES = 2**14
+_GROUP_SLICES = 2**20
 
 
 def exact_median(df: DataFrame, column: str) -> float | Decimal | None:
@@ -79,7 +80,7 @@ def order_statistics(
         inside = lookup_join(values, brackets.where(is_open), keys, "inner").where(
             F.col("_value").between(F.col("_low"), F.col("_high"))
         )
-        slices = _slice(F.col("_low"), F.col("_high"))
+        slices = _slice(F.col("_low"), F.col("_high"), _GROUP_SLICES)
         histogram = _histogram(inside, slices, [*keys, "_statistic", "_rank"])
         brackets = materialize(brackets.where(~is_open).unionByName(_brackets(histogram, keys)))
 
@@ -93,10 +94,10 @@ def _magnitude() -> list[Column]:
     return [F.signum(value), F.rint(F.log(F.abs(value)) * _BUCKETS_PER_LOG_UNIT)]
 
 
-def _slice(low: Column, high: Column) -> list[Column]:
+def _slice(low: Column, high: Column, slices: int) -> list[Column]:
     # A bracket never spans zero, so these differences cannot overflow.
     share = (F.col("_value") - low).cast("double") / (high - low).cast("double")
-    return [F.floor(share * _SLICES)]
+    return [F.floor(share * slices)]
 
 
 def _histogram(values: DataFrame, bucket: list[Column], keys: Sequence[str] = ()) -> DataFrame:
@@ -129,7 +130,7 @@ def _select(
             found |= dict.fromkeys(inside, low)
         elif inside:
             bracket = values.where(F.col("_value").between(low, high))
-            slices = _histogram(bracket, _slice(F.lit(low), F.lit(high))).collect()
-            found |= _select(values, slices, below, inside)
+            slices = _slice(F.lit(low), F.lit(high), _COLLECTED_SLICES)
+            found |= _select(values, _histogram(bracket, slices).collect(), below, inside)
         below += count
     return found

@@ -1,45 +1,60 @@
-"""Exact-size stratified samples that do not depend on how the input is split."""
+"""Exact-size stratified samples that do not depend on how the input is split.
+
+A stratum's rows are lined up by a seeded hash of their content, and evenly spaced places are drawn
+from a random start: systematic sampling in random order. Identical rows stand side by side in that
+line, so each copy is a candidate although they share one hash.
+
+The line is never sorted. A histogram of the hashes tells which few buckets hold a drawn place, and
+only their rows are shuffled.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.draws import keyed_exponential
-from tillroll.operators.ranking import top_per_group
+from tillroll.functions.draws import content_hash
+from tillroll.operators.joins import lookup_join
+from tillroll.session import shuffle_partitions
+from tillroll.sources.scratch import materialize
+
+# At most one bucket in this many holds a drawn place.
+_BUCKETS_PER_DRAW = 20
 
 
 def stratified_sample(df: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
-    """Draw min(`size`, n) of each stratum's n rows, uniformly and without replacement.
+    """Draw min(`size`, n) of each stratum's n rows without replacement, all equally likely.
 
     Adds `stratum_size` (n) and `weight`, the number of rows that a drawn row stands for.
-
-    Every row gets an exponentially distributed priority and the lowest are drawn. Priorities come
-    from a row's content, which identical rows share, so copies are counted instead. The lowest of
-    c priorities is a draw divided by c, the next lies a draw divided by c - 1 above it, and so on
-    (Renyi's representation). A row thus needs at most `size` priorities, however often it occurs.
     """
-    # The hash skips nulls, so the flags keep ("a", null) apart from (null, "a").
-    content = F.xxhash64(*df.columns, *(F.col(name).isNull() for name in df.columns))
-    distinct = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    distinct = distinct.withColumn("_content", content)
-
-    def spacing(copy: Column) -> Column:
-        return keyed_exponential(["_content", copy.cast("long")], seed) / (F.col("_copies") - copy)
-
-    # A row whose first copy misses the sample cannot have a later copy in it.
-    firsts = distinct.withColumn("_first", spacing(F.lit(0)))
-    contenders = top_per_group(firsts, strata, ["_first", "_content"], size)
-    last_copy = F.least("_copies", F.lit(size)) - 1
-    up_to_copy = Window.partitionBy(*strata, "position").orderBy("_copy")
-    copies = contenders.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_copy))).withColumn(
-        "_priority", F.sum(spacing(F.col("_copy"))).over(up_to_copy)
+    # With at least as many buckets as shuffle partitions, no bucket outgrows a task. They are
+    # ranges of the hash, so their number has no effect on the sample.
+    bucket_bits = max(_BUCKETS_PER_DRAW * size, shuffle_partitions(df.sparkSession)).bit_length()
+    bucket = F.shiftright("_hash", 64 - bucket_bits)
+    hashed = df.withColumn("_hash", content_hash(df.columns, seed)).withColumn("_bucket", bucket)
+
+    n = F.col("stratum_size")
+    drawn, start = F.least(n, F.lit(size)), F.pmod(content_hash(strata, seed), n)
+
+    def draws_among(first_rows: Column) -> Column:
+        return F.call_function("div", first_rows * drawn + start, n)
+
+    draws = draws_among(F.col("_before") + F.col("_rows")) - draws_among(F.col("_before"))
+    stratum = Window.partitionBy(*strata)
+    buckets = materialize(
+        hashed.groupBy(*strata, "_bucket")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("stratum_size", F.sum("_rows").over(stratum))
+        .withColumn("_before", F.sum("_rows").over(stratum.orderBy("_bucket")) - F.col("_rows"))
+        .where(draws > 0)
+        .drop("_rows")
     )
-    drawn = top_per_group(copies.drop("position"), strata, ["_priority", "_content"], size)
-
-    sizes = df.groupBy(*strata).agg(F.count("*").alias("stratum_size"))
-    sizes = sizes.select(F.struct(*strata).alias("_stratum"), "stratum_size")
-    weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
-    return drawn.join(sizes, F.struct(*strata) == F.col("_stratum")).select(
-        *df.columns, "stratum_size", weight.alias("weight")
+    in_bucket = Window.partitionBy(*strata, "_bucket").orderBy("_hash", *df.columns)
+    return (
+        lookup_join(hashed, buckets, [*strata, "_bucket"], "inner")
+        .groupBy(*hashed.columns, "stratum_size", "_before")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_before", F.col("_before") + F.sum("_rows").over(in_bucket) - F.col("_rows"))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), draws.cast("int"))))
+        .select(*df.columns, "stratum_size", (n / drawn).alias("weight"))
     )

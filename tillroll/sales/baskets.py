@@ -18,16 +18,14 @@ _ITEM_SETS = "sub_categories string, set_size int, order_count bigint, support d
 
 def products_bought_together(lines: DataFrame, min_shared_orders: int = 3) -> DataFrame:
     """The pairs of products that share enough orders. `lift` is 1 where chance explains them."""
-    memberships = materialize(_memberships(lines, "product_id").distinct())
-    all_orders = memberships.select(F.count_distinct("basket")).scalar()
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    return frequent_pairs(memberships, min_shared_orders).select(
+    return frequent_pairs(_memberships(lines, "product_id"), min_shared_orders).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         F.col("shared_baskets").alias("shared_orders"),
         F.col("baskets_a").alias("orders_a"),
         F.col("baskets_b").alias("orders_b"),
-        (F.col("shared_baskets").cast("double") * all_orders / by_chance).alias("lift"),
+        (F.col("shared_baskets").cast("double") * F.col("all_baskets") / by_chance).alias("lift"),
     )
 
 
@@ -35,31 +33,40 @@ def frequent_subcategory_sets(
     lines: DataFrame, min_support: float = 0.001, min_orders: int = 5
 ) -> DataFrame:
     """Every set of sub-categories that is in `min_support` of all orders, and in `min_orders`."""
-    memberships = _memberships(lines, "sub_category")
-    all_orders = memberships.select(F.count_distinct("basket")).first()[0]
+    baskets = stage(_baskets(_memberships(lines, "sub_category"), min_support), "baskets")
+    all_orders = baskets.count()
     needed = max(min_orders, math.ceil(Decimal(str(min_support)) * all_orders), 1)
     if needed > all_orders:
         return small_table(lines.sparkSession, [], _ITEM_SETS)
 
-    # An item on fewer lines is in no frequent set. Leaving those out bounds a basket by the number
-    # of lines over `needed`, which does not grow with the table.
-    line_counts = memberships.groupBy("item").count()
-    common = materialize(line_counts.where(F.col("count") >= needed).select("item"))
-    baskets = (
-        lookup_join(memberships, common, ["item"], "left_semi")
-        .groupBy("basket")
-        .agg(F.collect_set("item").alias("items"))
-    )
     # FP-growth rounds support times orders up, so half an order less keeps the threshold exact.
     miner = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / all_orders)
-    return miner.fit(stage(baskets.select("items"), "baskets")).freqItemsets.select(
+    return miner.fit(baskets).freqItemsets.select(
         F.array_join(F.array_sort("items"), "|").alias("sub_categories"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("order_count"),
         (F.col("freq") / all_orders).alias("support"),
-    ).where(F.col("order_count") >= needed)
+    )
 
 
 def _memberships(lines: DataFrame, item: str) -> DataFrame:
     usable = lines.where(not_blank("order_id") & not_blank(item))
     return usable.select(F.col("order_id").alias("basket"), F.col(item).alias("item"))
+
+
+def _baskets(memberships: DataFrame, min_support: float) -> DataFrame:
+    """One row per basket with those of its `items` that are on enough lines to be frequent.
+
+    At most (lines per basket) / `min_support` items are, give or take the margin below, so no
+    basket grows with the table.
+    """
+    # The estimate of the number of baskets is off by a few percent; it is halved to be safe.
+    fewest_lines = memberships.select(F.approx_count_distinct("basket") / 2 * min_support).scalar()
+    line_counts = memberships.groupBy("item").count()
+    common = materialize(line_counts.where(F.col("count") >= fewest_lines))
+    return (
+        lookup_join(memberships, common, ["item"])
+        .groupBy("basket")
+        .agg(F.collect_set(F.when(F.col("count").isNotNull(), F.col("item"))).alias("items"))
+        .select("items")
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import is_empty, not_blank
+from tillroll.functions.draws import content_hash
 from tillroll.functions.money import money_total, unit_total
 from tillroll.schemas import SALES_COLUMNS
 
@@ -103,20 +104,24 @@ def drop_redelivered_lines(lines: DataFrame) -> DataFrame:
 
 
 def sales_cleaning_impact(lines: DataFrame) -> DataFrame:
-    """Per region, the lines and revenue that the checks and the removal of repeats take away."""
-    distinct = lines.groupBy(*SALES_COLUMNS).agg(
-        F.count("*").alias("copies"), F.sum("sales").alias("delivered_sales")
-    )
+    """Per region, the lines and revenue that the checks and the removal of repeats take away.
+
+    Copies are recognised by their id, their amounts and a 128-bit fingerprint of all 15 columns,
+    which keeps the text, most of a line, out of the shuffle.
+    """
+    fingerprint = [content_hash(SALES_COLUMNS, seed) for seed in (1, 2)]
     passes, copies = F.col("passes"), F.col("copies")
     return (
-        distinct.withColumn("passes", failed_checks() == "")
+        lines.withColumn("passes", failed_checks() == "")
+        .groupBy("region", "passes", "row_id", "sales", "profit", *fingerprint)
+        .agg(F.count("*").alias("copies"))
         .groupBy("region")
         .agg(
             F.sum(copies).alias("raw_lines"),
             F.sum(F.when(passes, 0).otherwise(copies)).alias("failed_lines"),
             F.sum(F.when(passes, copies - 1).otherwise(0)).alias("repeated_lines"),
             F.count_if(passes).alias("clean_lines"),
-            money_total("delivered_sales").alias("raw_sales"),
+            money_total(F.col("sales") * copies).alias("raw_sales"),
             money_total(F.when(passes, F.col("sales"))).alias("clean_sales"),
             money_total(F.when(passes, F.col("profit"))).alias("clean_profit"),
         )

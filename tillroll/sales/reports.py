@@ -5,13 +5,13 @@ Sums skip nulls and are null without values. Column names stay the same when a p
 Rankings sort by the rounded total and break ties by the group's keys, so they are reproducible.
 """
 
-from datetime import date, timedelta
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import order_day, order_month
+from tillroll.functions.dates import dated_between, order_month
 from tillroll.functions.money import money_total, rounded_ratio, unit_total
 
 DEFAULT_REGION = "West"
@@ -96,11 +96,7 @@ def period_totals(
     lines: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> DataFrame:
     """Line count and revenue from `start` to `end`, both whole days included."""
-    first_day, day_after = date.fromisoformat(start), date.fromisoformat(end) + timedelta(days=1)
-    # ISO text sorts like the dates, and unlike a parsed date this range reaches the Parquet scan.
-    text = F.col("order_date")
-    in_period = (text >= first_day.isoformat()) & (text < day_after.isoformat())
-    return lines.where(in_period & order_day().isNotNull()).agg(
+    return lines.where(dated_between(date.fromisoformat(start), date.fromisoformat(end))).agg(
         F.count("*").alias("sales_count_2017"), money_total("sales").alias("total_sales_2017")
     )
 
@@ -209,15 +205,25 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
 
 
 def top_customers(lines: DataFrame, k: int = 10) -> DataFrame:
-    """The `k` customers who spend most, with their profit and number of orders."""
-    return (
+    """The `k` customers who spend most, with their profit and number of orders.
+
+    Counting every customer's distinct orders would shuffle all orders twice. They are counted
+    afterwards instead, for the `k` broadcast customers alone.
+    """
+    by_spend = (F.desc("total_spend"), *CUSTOMER_KEYS)
+    best = (
         lines.groupBy(*CUSTOMER_KEYS)
-        .agg(
-            money_total("sales").alias("total_spend"),
-            money_total("profit").alias("total_profit"),
-            F.count_distinct("order_id").alias("total_orders"),
-        )
-        .orderBy(F.desc("total_spend"), *CUSTOMER_KEYS)
+        .agg(money_total("sales").alias("total_spend"), money_total("profit").alias("total_profit"))
+        .orderBy(*by_spend)
+        .limit(k)
+    )
+    orders = lines.select("order_id", *(F.col(key).alias(f"_{key}") for key in CUSTOMER_KEYS))
+    same_customer = [F.col(f"_{key}").eqNullSafe(F.col(key)) for key in CUSTOMER_KEYS]
+    return (
+        orders.join(F.broadcast(best), same_customer)
+        .groupBy(*best.columns)
+        .agg(F.count_distinct("order_id").alias("total_orders"))
+        .orderBy(*by_spend)
         .limit(k)
     )
 

@@ -49,35 +49,42 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     """Totals and exact distinct orders by region, category and year, with all subtotals.
 
     A plain cube with a distinct count shuffles every order eight times, once per subtotal. Here
-    an order's cells are summed and brought together first, so that it is counted once per subtotal
-    on the spot. An order has at most one row per cell by then, however many lines it has.
+    sums are rolled up from the finest cells, and an order is shuffled once, to find the set of
+    cells that it touches. That set is never larger than the cube, however many lines the order has.
+    Orders with the same set are then counted together.
     """
-    order_cells = (
-        lines.withColumn("order_year", F.year(order_day()))
-        .groupBy("order_id", *_CUBE_FLAGS)
-        .agg(F.count("*").alias("lines"), *_sums("sales", "profit"))
-        .repartition("order_id")
+    cell = F.struct("region", "category", F.year(order_day()).alias("order_year"))
+    totals = (
+        lines.groupBy(cell.alias("cell"))
+        .agg(F.count("*").alias("lines"), *(F.sum(name).alias(name) for name in ("sales", "profit")))
+        .select(F.array("cell").alias("cells"), "lines", "sales", "profit", F.lit(0).alias("orders"))
     )
-    subtotals = [
-        F.struct(
-            *(F.when(F.lit(not total), F.col(name)).alias(name) for name, total in choice),
-            *(F.lit(total).alias(_CUBE_FLAGS[name]) for name, total in choice),
-        )
-        for choice in product(*(((name, False), (name, True)) for name in _CUBE_FLAGS))
-    ]
-    group = [*_CUBE_FLAGS, *_CUBE_FLAGS.values()]
+    orders = (
+        lines.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_set(cell)).alias("cells"))
+        .groupBy("cells")
+        .agg(F.count("*").alias("orders"))
+    )
+    groups = F.array_distinct(F.flatten(F.transform("cells", _groups_of)))
     return (
-        order_cells.select("order_id", "lines", "sales", "profit", F.inline(F.array(*subtotals)))
-        .groupBy("order_id", *group)
-        .agg(*_sums("lines", "sales", "profit"))
-        .groupBy(*group)
+        totals.unionByName(orders, allowMissingColumns=True)
+        .select("lines", "sales", "profit", "orders", F.inline(groups))
+        .groupBy(*_CUBE_FLAGS, *_CUBE_FLAGS.values())
         .agg(
             F.sum("lines").alias("order_line_count"),
             *sales_and_profit(),
-            F.count("order_id").alias("unique_orders"),
+            F.sum("orders").alias("unique_orders"),
         )
     )
 
 
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
+def _groups_of(cell: Column) -> Column:
+    """The eight groups of the cube that a finest cell belongs to."""
+    groups = []
+    for totalled in product((False, True), repeat=len(_CUBE_FLAGS)):
+        choices = list(zip(_CUBE_FLAGS, totalled))
+        values = (F.when(F.lit(not total), cell[name]).alias(name) for name, total in choices)
+        flags = (F.lit(total).alias(_CUBE_FLAGS[name]) for name, total in choices)
+        groups.append(F.struct(*values, *flags))
+    return F.array(*groups)

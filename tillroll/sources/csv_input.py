@@ -5,7 +5,6 @@ Fields are read as text and typed afterwards, because Spark's reader knows only
 token and is lenient about numbers.
 """
 
-import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +15,7 @@ from tillroll.functions.columns import named
 from tillroll.functions.parsing import parse
 from tillroll.operators.joins import lookup_join
 from tillroll.schemas import require_columns
+from tillroll.session import unless_configured
 from tillroll.sources.filesystem import StoragePath
 from tillroll.sources.scratch import materialize, stage
 
@@ -28,6 +28,8 @@ ORDER_COLUMNS = ("_file", "_split", "_place")
 # The types that inference tries, in this order, before it settles for string.
 _INFERRED_TYPES = (T.LongType(), T.DoubleType(), T.BooleanType())
 
+_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Inference(NamedTuple):
     """What one pass over text fields tells about them."""
@@ -65,15 +67,18 @@ def read_fields(
     A short record gets nulls, surplus fields are ignored and empty lines are skipped. A folder
     without data has no header, and gives the `expected` columns or none.
     """
-    options = dict(header=True, escape='"', multiLine=multiline, enforceSchema=False)
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False)
     sample = StoragePath(spark, path).any_data_file()
     if sample is None:
         header = expected.names if expected else []
     else:
-        header = spark.read.csv(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(sample)), **options).columns
+        header = reader.csv(sample.as_pattern()).columns
 
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in header])
-    records = spark.read.csv(path, as_text, recursiveFileLookup=True, **options)
+    # Left alone, Spark would start a task for each subfolder that it has to list.
+    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
+    with unless_configured(spark, {_LISTING_PARALLELISM: listing_tasks}):
+        records = reader.csv(path, as_text, multiLine=multiline, recursiveFileLookup=True)
     order = (
         F.col("_metadata.file_path"),
         F.col("_metadata.file_block_start"),

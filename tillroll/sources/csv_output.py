@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.columns import known, named
+from tillroll.session import shuffle_partitions
 from tillroll.sources.filesystem import StoragePath
 
 LF, CRLF = "\n", "\r\n"
@@ -54,7 +55,7 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 def _in_order(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     order = [named(name) for name in order_by]
-    if int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= _MAX_ORDERED_FILES:
+    if shuffle_partitions(df.sparkSession) <= _MAX_ORDERED_FILES:
         return df.orderBy(*order)
     return df.repartitionByRange(_MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
 

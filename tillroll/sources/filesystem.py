@@ -1,5 +1,7 @@
 """Small metadata operations on any file system that Spark can reach (HDFS, S3, local, ...)."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,11 @@ class StoragePath:
         """The absolute path with its scheme, for comparing paths that are spelt differently."""
         return self._fs.makeQualified(self._path).toString()
 
+    def as_pattern(self) -> str:
+        """The pattern that matches just this path. Spark's readers take every path for a pattern."""
+        folder, separator, name = re.sub(r"[\\*?,\[\]{}]", r"\\\g<0>", self._text).rpartition("/")
+        return f"{folder}{separator}{{{name}}}"
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

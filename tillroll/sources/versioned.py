@@ -118,7 +118,7 @@ class VersionedTable:
 
     def _layers(self, as_of: int | None = None) -> list[DataFrame]:
         chain = self._chain(as_of)
-        if not chain or chain[0].kind != "snapshot":
+        if not chain or chain[0].kind != "snapshot" or as_of not in (None, chain[-1].version):
             raise FileNotFoundError(f"no such table or version at {self._root}")
         snapshot = self.spark.read.parquet(self._folder(chain[0]))
         reader = self.spark.read.schema(snapshot.schema)

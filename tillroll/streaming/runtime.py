@@ -7,14 +7,14 @@ batches, so a batch that had already been committed is recognised and not applie
 No job uses a watermark, because none may drop a row for being late.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.schemas import TABLES
+from tillroll.session import unless_configured
 from tillroll.sources.filesystem import StoragePath
 from tillroll.sources.tables import small_table
 from tillroll.sources.versioned import VersionedTable
@@ -62,10 +62,10 @@ def read_stream(
     reader = spark.readStream.schema(TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if StoragePath(spark, path).is_file():
+    source = StoragePath(spark, path)
+    if source.is_file():
         # The file source takes a folder or a pattern, but not a plain file.
-        folder, separator, name = path.rpartition("/")
-        path = f"{folder}{separator}{{{name}}}"
+        path = source.as_pattern()
     # By default a file is ignored if its timestamp is a week older than the newest one seen.
     return reader.option("maxFileAge", "36500d").parquet(path)
 
@@ -91,6 +91,8 @@ def commit_batches(
 
     Version 0 is left for a table's starting state.
     """
+    if table.version() and not StoragePath(table.spark, f"{output}/checkpoint").exists():
+        raise RuntimeError(f"{output} has results but no checkpoint; start in a new folder")
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         version, committed = batch_id + 1, table.version() or 0
@@ -100,10 +102,10 @@ def commit_batches(
             # A replay must still be computed, or the state store would miss this batch.
             batch.write.format("noop").mode("overwrite").save()
         else:
-            raise RuntimeError(f"{output} is at version {committed}, but its checkpoint at {version}")
+            raise RuntimeError(f"batch {batch_id} does not follow version {committed} of {output}")
 
     writer = aggregate.writeStream.outputMode(mode).foreachBatch(commit_once)
-    with _unless_configured(aggregate.sparkSession, _LARGE_STATE):
+    with unless_configured(aggregate.sparkSession, _LARGE_STATE):
         return _start(writer, output, every)
 
 
@@ -126,16 +128,3 @@ def _start(writer: DataStreamWriter, output: str, every: str | None) -> Streamin
     """Run a batch at each interval `every`, or without one, take in what is there and end."""
     paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return paced.option("checkpointLocation", f"{output}/checkpoint").start()
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as it takes to start a query."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
