@@ -18,6 +18,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            # The rest only trims the fixed cost of the many tiny queries.
+            "spark.sql.leafNodeDefaultParallelism": 3,
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": 5000,
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

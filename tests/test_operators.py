@@ -24,7 +24,7 @@ from tillroll.sources.tables import small_table
 class TestLookupJoin:
     @pytest.mark.parametrize("threshold", ["10MB", -1])
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-    def test_broadcast_and_salted_joins_agree_with_brute_force(self, spark, how, threshold):
+    def test_broadcast_and_split_joins_agree_with_brute_force(self, spark, how, threshold):
         keys = ["hot"] * 200 + [None] * 100 + [f"k{i}" for i in range(100)]
         values = {"hot": 1, None: 2, "k1": 3, "unused": 4}
         rows = small_table(spark, [(key,) for key in keys], "key string")

@@ -57,6 +57,19 @@ class TestVersionedTable:
         with pytest.raises(FileNotFoundError):
             table.read(as_of=2)
 
+    def test_small_patches_do_not_cause_a_large_table_to_be_rewritten(self, spark, tmp_path, rows):
+        table = VersionedTable(spark, str(tmp_path), ["key"], max_patches=2)
+        table.replace(spark.range(20_000).selectExpr("string(id) AS key", "0 AS value"))
+        for value in range(1, 8):
+            table.upsert(rows(("0", value), (str(value), value)))
+
+        assert len(list(tmp_path.glob("*-snapshot"))) == 1
+        assert table.read().count() == 20_000
+        for version in (6, 7):
+            expected = [("0", version), *((str(i + 1), i + 1) for i in range(version))]
+            assert_rows(table.read(version).where("value > 0"), expected)
+        assert_rows(table.read(narrow=lambda df: df.where("key IN ('0', '9')")), [("0", 7), ("9", 0)])
+
     def test_versions_only_move_forward(self, spark, tmp_path, rows):
         table = VersionedTable(spark, str(tmp_path), ["key"])
         with pytest.raises(FileNotFoundError):

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import unit_total
-from tillroll.operators.joins import lookup_join
+from tillroll.operators.joins import join_on
 from tillroll.operators.quantiles import group_medians
 from tillroll.operators.ranking import top_per_group
 from tillroll.sources.scratch import materialize
@@ -22,8 +22,7 @@ def premium_category_summary(catalog: DataFrame) -> DataFrame:
         F.max("initial_price").alias("max_price"),
     )
     medians = group_medians(catalog, ["category"], "initial_price", "median_price")
-    medians = medians.withColumnRenamed("category", "of_category")
-    return totals.join(medians, F.col("category").eqNullSafe(F.col("of_category"))).select(
+    return join_on(totals, medians, ["category"], "inner").select(
         "category",
         "products",
         "brands",
@@ -46,11 +45,18 @@ def top_brands_per_category(catalog: DataFrame, k: int = 5) -> DataFrame:
 
 def brand_summary(catalog: DataFrame, spellings: DataFrame) -> DataFrame:
     """Products and ratings per canonical brand, given the result of `match_brand_spellings`."""
-    brands = materialize(spellings.select("title", "brand"))
+    products = F.col("products")
     return (
-        lookup_join(materialize(catalog.select("title", "rating", "ratings_count")), brands, ["title"])
+        catalog.groupBy("title")
+        .agg(*_products_and_ratings())
+        .join(spellings.select("title", "brand"), "title", "left")
         .groupBy("brand")
-        .agg(F.count_distinct("title").alias("spellings"), *_products_and_ratings())
+        .agg(
+            F.count("title").alias("spellings"),
+            F.sum(products).alias("products"),
+            unit_total("total_ratings").alias("total_ratings"),
+            (F.sum(products * F.col("avg_rating")) / F.sum(products)).alias("avg_rating"),
+        )
     )
 
 

@@ -20,7 +20,7 @@ from tillroll.sources.tables import write_table
 from tillroll.streaming import order_lines
 from tillroll.streaming.category_changes import stream_category_changes
 from tillroll.streaming.products import stream_clean_products
-from tillroll.streaming.runtime import read_stream
+from tillroll.streaming.runtime import FILES_PER_BATCH, read_stream
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -190,7 +190,7 @@ def _parser() -> ArgumentParser:
     lines.add_argument("--lines", required=True, help="the order lines that the changes apply to")
     paced = ArgumentParser(add_help=False)
     paced.add_argument("--every", help="keep running, with a batch at this interval ('1 minute')")
-    paced.add_argument("--files-per-batch", type=int)
+    paced.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
     add(_explore_catalog_files, paths, csv)
     cleaning = add(_clean_catalog_files, paths, premium, seeded, csv)

@@ -1,6 +1,5 @@
 """Joining many rows to a per-key lookup without gathering a hot key in one task."""
 
-import math
 import re
 from collections.abc import Sequence
 
@@ -8,41 +7,47 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.session import shuffle_partitions
-
-# Keys beyond the most frequent 64 each hold under 2% of the rows and are left to adaptive
-# execution's own skew handling.
-_HOT_KEYS = 64
+# A key is hot if it holds one row in this many, so there are no more hot keys than that. Lesser
+# skew is left to adaptive execution.
+_HOT_KEYS = 100
 _TRACKED_KEYS = 4096
 _BYTES_PER_FIELD = 16
+_VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
+
+
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A plain join on the columns `keys`, but null matches null, as it does in grouping.
+
+    `how` is one of inner, left, left_semi and left_anti. The key columns are those of `left`.
+    """
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(theirs)) for key, theirs in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join `rows` to a `lookup` that has one row, or a few, per key. Null matches null.
+    """`join_on` for `rows` with any skew and a `lookup` that has one row, or a few, per key.
 
     The lookup is measured first and broadcast if it fits `spark.sql.autoBroadcastJoinThreshold`,
-    so that `rows` is not shuffled at all. A larger lookup is joined by shuffle, with every hot key
-    of `rows` salted over as many tasks as its share of the rows calls for.
+    so that `rows` is not shuffled at all. A larger lookup is joined by shuffle, except for the hot
+    keys of `rows`: their few lookup rows are broadcast, and their many rows stay where they are.
 
-    Both inputs may be read twice, so pass scans or materialised results. `how` is one of inner,
-    left, left_semi and left_anti.
+    Both inputs may be read more than once, so pass scans or materialised results.
     """
-    their_keys = [f"_lookup_{key}" for key in keys]
-    lookup = lookup.withColumnsRenamed(dict(zip(keys, their_keys)))
-    matches = [F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in zip(keys, their_keys)]
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), matches, how).drop(*their_keys)
+        return join_on(rows, F.broadcast(lookup), keys, how)
 
-    # Salting by input partition, not by content, also splits a hot group of identical rows, and
-    # gives a row the same salt when its task is retried.
-    fan_outs = _hot_key_fan_outs(rows, keys)
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), _fan_out(keys, fan_outs)))
-    copies = F.sequence(F.lit(0), _fan_out(their_keys, fan_outs) - 1)
-    copied = lookup.withColumn("_lookup_salt", F.explode(copies))
-    matches.append(F.col("_salt") == F.col("_lookup_salt"))
-    return salted.join(copied.hint("merge"), matches, how).drop(*their_keys, "_salt", "_lookup_salt")
+    # The hint keeps the planner from broadcasting the lookup after all, on a low estimate.
+    shuffled = lookup.hint("merge")
+    hot_hashes = _hot_key_hashes(rows, keys)
+    if not hot_hashes:
+        return join_on(rows, shuffled, keys, how)
+    same_types = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+    is_hot = F.xxhash64(*same_types).isin(hot_hashes)
+    hot = join_on(rows.where(is_hot), F.broadcast(lookup.where(is_hot)), keys, how)
+    return join_on(rows.where(~is_hot), shuffled, keys, how).unionByName(hot)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -54,8 +59,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     limit = _broadcast_threshold(df.sparkSession)
     if limit < 0:
         return False
-    row_bytes = sum((_field_bytes(field) for field in df.schema), F.lit(0).cast("long"))
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (df.agg(F.sum(_row_bytes(df.schema))).first()[0] or 0) <= limit
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:
@@ -64,25 +68,17 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def _field_bytes(field: T.StructField) -> Column:
-    if isinstance(field.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)):
-        length = F.octet_length(F.col(field.name).cast("string"))
-        return F.coalesce(length, F.lit(0)) + _BYTES_PER_FIELD
-    return F.lit(_BYTES_PER_FIELD)
+def _row_bytes(schema: T.StructType) -> Column:
+    lengths = (
+        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        for field in schema
+        if isinstance(field.dataType, _VARIABLE_WIDTH)
+    )
+    return sum(lengths, F.lit(_BYTES_PER_FIELD * len(schema)).cast("long"))
 
 
-def _hot_key_fan_outs(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Map the hash of each key that would overfill a task to the number of salts it needs."""
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Find the hot keys with a frequent-items sketch. A wrong guess costs time, never a row."""
     frequent = F.expr(f"approx_top_k(_hash, {_HOT_KEYS}, {_TRACKED_KEYS})")
     total, top = rows.select(F.xxhash64(*keys).alias("_hash")).agg(F.count("*"), frequent).first()
-    tasks = shuffle_partitions(rows.sparkSession)
-    # Salts are hashed to tasks and may collide, so each gets only a quarter of a task's rows.
-    fan_outs = {key_hash: math.ceil(4 * tasks * count / total) for key_hash, count in top}
-    return {key_hash: salts for key_hash, salts in fan_outs.items() if salts > 1}
-
-
-def _fan_out(keys: Sequence[str], fan_outs: dict[int, int]) -> Column:
-    if not fan_outs:
-        return F.lit(1)
-    by_hash = F.map_from_arrays(F.lit(list(fan_outs)), F.lit(list(fan_outs.values())))
-    return F.coalesce(by_hash[F.xxhash64(*keys)], F.lit(1))
+    return [key_hash for key_hash, count in top if count * _HOT_KEYS >= total]

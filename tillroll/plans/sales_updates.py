@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import order_month
-from tillroll.operators.joins import lookup_join
+from tillroll.operators.joins import join_on, lookup_join
 from tillroll.sales.changes import DELETE, UPSERT, deciding_changes, rejected_changes
 from tillroll.sales.reports import monthly_totals
 from tillroll.schemas import SALES, SALES_COLUMNS, conform
@@ -80,15 +80,13 @@ def refresh_monthly_trend(lines: DataFrame, changes: DataFrame, folder: str) ->
     months = [month for (month,) in touched]
 
     kept = lookup_join(_lines_in(lines, months), changed_ids, ["row_id"], "left_anti")
-    recomputed = monthly_totals(kept.unionByName(added)).withColumnRenamed("order_month", "month")
-    replacements = (
-        small_table(spark, touched, "order_month string")
-        .join(recomputed, F.col("order_month").eqNullSafe(F.col("month")), "left")
-        .withColumn(DELETED, F.col("unique_orders").isNull())
-        .drop("month")
-    )
+    recomputed = monthly_totals(kept.unionByName(added))
+    affected = small_table(spark, touched, "order_month string")
+    replacements = join_on(affected, recomputed, ["order_month"], "left")
     table = trend_table(spark, folder)
-    table.upsert(replacements)
+    if not table.exists():
+        raise FileNotFoundError(f"no monthly trend is stored at {folder}")
+    table.upsert(replacements.withColumn(DELETED, F.col("unique_orders").isNull()))
     return table.read().withColumn("affected", _is_among(F.col("order_month"), months))
 
 

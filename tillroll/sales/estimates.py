@@ -99,10 +99,15 @@ def approx_frequent_products(lines: DataFrame, min_share: float = 0.005) -> Data
     if lowest_share < 0.0005:
         raise ValueError("min_share must be at least 0.001")
     at_most = math.ceil(1 / lowest_share)
-    top = F.expr(f"approx_top_k(product_id, {at_most}, {_TRACKED_PRODUCTS})")
+    part = F.expr(f"approx_top_k_accumulate(product_id, {_TRACKED_PRODUCTS})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(part), {at_most})")
     return (
         lines.where(not_blank("product_id"))
-        .agg(top.alias("top"), F.count("*").alias("total_lines"))
+        .groupBy(_merge_group())
+        .agg(part.alias("part"), F.count("*").alias("lines"))
+        # One constant group, not a global aggregate: Spark fails on combining no sketches at all.
+        .groupBy(F.lit(True))
+        .agg(top.alias("top"), F.sum("lines").alias("total_lines"))
         .select(F.inline("top").alias("product_id", "estimated_lines"), "total_lines")
         .where(F.col("estimated_lines") >= lowest_share * F.col("total_lines"))
     )

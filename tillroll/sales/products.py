@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import not_blank
 from tillroll.functions.money import money_total, ratio, to_cents, unit_total
 from tillroll.operators.components import connected_components
-from tillroll.operators.joins import lookup_join
+from tillroll.operators.joins import join_on, lookup_join
 from tillroll.operators.ranking import cumulative_share, top_per_group
 from tillroll.sales.reports import PRODUCT_KEYS
 from tillroll.sources.scratch import materialize
@@ -21,8 +21,8 @@ def top_products_per_region(lines: DataFrame, k: int = 10) -> DataFrame:
     )
     best = top_per_group(products, ["region"], [F.desc("total_sales"), *PRODUCT_KEYS], k)
     # A second, two-column scan: a window total would put all of a region's products in one task.
-    regions = lines.groupBy(F.col("region").alias("of_region")).agg(F.sum("sales").alias("whole"))
-    return best.join(regions, F.col("region").eqNullSafe(F.col("of_region"))).select(
+    regions = lines.groupBy("region").agg(F.sum("sales").alias("whole"))
+    return join_on(best, regions, ["region"], "inner").select(
         "region",
         "position",
         *PRODUCT_KEYS,

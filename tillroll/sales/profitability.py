@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import ratio
+from tillroll.operators.joins import join_on
 from tillroll.sales.reports import SUBCATEGORY_KEYS, bottom_subcategories, sales_and_profit
 from tillroll.sources.scratch import materialize
 
@@ -45,11 +46,10 @@ def loss_making_products(lines: DataFrame, k: int = 5) -> DataFrame:
 
     `loss_share` is the product's part of what all listed products of its sub-category lose.
     """
-    # Structs compare null fields as equal. Both broadcast sides have at most k rows.
-    subcategory = F.struct(*SUBCATEGORY_KEYS)
-    worst = bottom_subcategories(lines, k).select(subcategory.alias("worst"))
+    # Both broadcast sides have at most k rows.
+    worst = bottom_subcategories(lines, k).select(*SUBCATEGORY_KEYS)
     losers = materialize(
-        lines.join(F.broadcast(worst), subcategory == F.col("worst"), "left_semi")
+        join_on(lines, F.broadcast(worst), SUBCATEGORY_KEYS, "left_semi")
         .groupBy(*SUBCATEGORY_KEYS, "product_id")
         .agg(
             F.count("*").alias("order_line_count"),
@@ -59,9 +59,9 @@ def loss_making_products(lines: DataFrame, k: int = 5) -> DataFrame:
         )
         .where(F.col("loss") < 0)
     )
-    losses = losers.groupBy(subcategory.alias("worst")).agg(F.sum("loss").alias("whole_loss"))
+    losses = losers.groupBy(*SUBCATEGORY_KEYS).agg(F.sum("loss").alias("whole_loss"))
     return (
-        losers.join(F.broadcast(losses), subcategory == F.col("worst"))
+        join_on(losers, F.broadcast(losses), SUBCATEGORY_KEYS, "inner")
         .withColumn("loss_share", ratio(F.col("loss"), F.col("whole_loss")))
-        .drop("worst", "loss", "whole_loss")
+        .drop("loss", "whole_loss")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import dated_between, order_month
 from tillroll.functions.money import money_total, rounded_ratio, unit_total
+from tillroll.operators.joins import join_on
 
 DEFAULT_REGION = "West"
 DEFAULT_CATEGORY = "Technology"
@@ -217,10 +218,8 @@ def top_customers(lines: DataFrame, k: int = 10) -> DataFrame:
         .orderBy(*by_spend)
         .limit(k)
     )
-    orders = lines.select("order_id", *(F.col(key).alias(f"_{key}") for key in CUSTOMER_KEYS))
-    same_customer = [F.col(f"_{key}").eqNullSafe(F.col(key)) for key in CUSTOMER_KEYS]
     return (
-        orders.join(F.broadcast(best), same_customer)
+        join_on(lines.select(*CUSTOMER_KEYS, "order_id"), F.broadcast(best), CUSTOMER_KEYS, "inner")
         .groupBy(*best.columns)
         .agg(F.count_distinct("order_id").alias("total_orders"))
         .orderBy(*by_spend)

@@ -44,6 +44,10 @@ class StoragePath:
             if not name.startswith((prefix, "_", ".")):
                 raise FileExistsError(f"{self} holds {name!r}, which is not earlier output")
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 

@@ -4,6 +4,7 @@ Each write goes to a new folder and is then committed by an empty marker file of
 
     <path>/0000000000-9c1f...-snapshot/    all rows
     <path>/0000000001-52ab...-patch/       rows that replace all earlier rows of their keys
+    <path>/0000000017-e07d...-folded/      one patch that stands for all since the snapshot
     <path>/_commits/                       one marker per finished folder
 
 Readers follow the markers, so a job that stops part way leaves the old table, never a mix. A table
@@ -11,7 +12,7 @@ takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -25,6 +26,10 @@ from tillroll.sources.filesystem import StoragePath
 # A written row with this column set to true removes its key from the table.
 DELETED = "_deleted"
 
+_SNAPSHOT, _FOLDED, _PATCH = "snapshot", "folded", "patch"
+# The whole table is rewritten only once its patches have grown to this share of its bytes.
+_REWRITE_SHARE = 0.25
+
 
 class _Commit(NamedTuple):
     version: int
@@ -44,7 +49,7 @@ class _Commit(NamedTuple):
 class VersionedTable:
     """A table at `path` whose rows are replaced by `keys`; null matches null.
 
-    After `max_patches` patches, the next update writes a whole snapshot to keep reading cheap.
+    Patches are merged whenever there would be more than `max_patches`, to keep reading cheap.
     """
 
     def __init__(
@@ -55,28 +60,38 @@ class VersionedTable:
         self.max_patches = max_patches
         self._root = StoragePath(spark, path)
         self._markers = self._root / "_commits"
-        self._own_commits: list[_Commit] = []
+        self._written: list[_Commit] = []
 
     def version(self) -> int | None:
         """The latest committed version, or `None` if nothing has been written."""
-        commits = self._commits()
-        return commits[-1].version if commits else None
+        chain = self._chain()
+        return chain[-1].version if chain else None
 
     def exists(self) -> bool:
         return self.version() is not None
 
-    def read(self, as_of: int | None = None, *, with_deleted: bool = False) -> DataFrame:
+    def read(
+        self,
+        as_of: int | None = None,
+        *,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        with_deleted: bool = False,
+    ) -> DataFrame:
         """The table's rows, now or at version `as_of`.
 
+        `narrow` picks rows by their keys alone, and is applied before the patches are joined in.
         `with_deleted` adds the rows that removed a key, and the `DELETED` column that marks them.
         """
-        snapshot, *patches = self._layers(as_of)
-        rows = self._overlay(snapshot, patches)
+        chain = self._chain(as_of)
+        if not chain or chain[0].kind != _SNAPSHOT or as_of not in (None, chain[-1].version):
+            raise FileNotFoundError(f"no such table or version at {self._root}")
+        layers = self._layers(chain)
+        rows = self._overlay(*(map(narrow, layers) if narrow else layers))
         return rows if with_deleted else rows.where(~F.col(DELETED)).drop(DELETED)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table, as `version` or else as the next one."""
-        self._commit(self._write(_flagged(rows), "snapshot", version))
+        self._commit(self._write(rows, _SNAPSHOT, version))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Let `rows`, which hold each key once, replace all stored rows of their keys.
@@ -84,15 +99,10 @@ class VersionedTable:
         Returns `rows` as they were written, so that they need not be computed again.
         """
         chain = self._chain()
-        flagged = _flagged(rows)
-        commit = self._write(flagged, "patch" if chain else "snapshot", version)
-        written = self.spark.read.schema(flagged.schema).parquet(self._folder(commit))
-        if len(chain) > self.max_patches:
-            snapshot, *patches = self._layers()
-            self._own_commits.append(commit)
-            commit = self._write(self._overlay(snapshot, [*patches, written]), "snapshot", version)
-        self._commit(commit)
-        return written.select(*rows.columns)
+        written = self._write(rows, _PATCH if chain else _SNAPSHOT, version)
+        too_many = len(chain) > self.max_patches
+        self._commit(self._compact([*chain, written]) if too_many else written)
+        return self.spark.read.schema(rows.schema).parquet(self._folder(written))
 
     def obsolete_folders(self) -> list[str]:
         """The folders that the current table does not use, for a retention job to remove.
@@ -105,34 +115,40 @@ class VersionedTable:
     def _folder(self, commit: _Commit) -> str:
         return f"{self._root}/{commit.name}"
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit.from_name(name) for name in self._markers.names()]
-
     def _chain(self, as_of: int | None = None) -> list[_Commit]:
-        """The last snapshot up to `as_of` and the patches after it."""
+        """The snapshot and the patches that make up the table at version `as_of`."""
         chain = []
-        for commit in self._commits():
+        for commit in map(_Commit.from_name, self._markers.names()):
             if as_of is None or commit.version <= as_of:
-                chain = [commit] if commit.kind == "snapshot" else [*chain, commit]
+                builds_on = {_SNAPSHOT: [], _FOLDED: chain[:1], _PATCH: chain}[commit.kind]
+                chain = [*builds_on, commit]
         return chain
 
-    def _layers(self, as_of: int | None = None) -> list[DataFrame]:
-        chain = self._chain(as_of)
-        if not chain or chain[0].kind != "snapshot" or as_of not in (None, chain[-1].version):
-            raise FileNotFoundError(f"no such table or version at {self._root}")
+    def _layers(self, chain: list[_Commit]) -> list[DataFrame]:
+        """The snapshot and, if there are any, all patches together, numbered by `_layer`."""
         snapshot = self.spark.read.parquet(self._folder(chain[0]))
         reader = self.spark.read.schema(snapshot.schema)
-        return [snapshot, *(reader.parquet(self._folder(commit)) for commit in chain[1:])]
-
-    def _overlay(self, snapshot: DataFrame, patches: list[DataFrame]) -> DataFrame:
-        if not patches:
+        patches = [
+            reader.parquet(self._folder(commit)).withColumn("_layer", F.lit(commit.version))
+            for commit in chain[1:]
+        ]
+        return [snapshot, reduce(DataFrame.unionByName, patches)] if patches else [snapshot]
+
+    def _overlay(self, snapshot: DataFrame, patches: DataFrame | None = None) -> DataFrame:
+        if patches is None:
             return snapshot
-        layers = (patch.withColumn("_layer", F.lit(i)) for i, patch in enumerate(patches))
-        patched = reduce(DataFrame.unionByName, layers)
-        untouched = lookup_join(snapshot, patched.select(*self.keys), self.keys, "left_anti")
-        if len(patches) > 1:
-            patched = dedup_keep_last(patched, self.keys, ["_layer"])
-        return untouched.unionByName(patched.drop("_layer"))
+        untouched = lookup_join(snapshot, patches.select(*self.keys), self.keys, "left_anti")
+        return untouched.unionByName(self._latest(patches))
+
+    def _latest(self, patches: DataFrame) -> DataFrame:
+        return dedup_keep_last(patches, self.keys, ["_layer"]).drop("_layer")
+
+    def _compact(self, chain: list[_Commit]) -> _Commit:
+        snapshot, patches = self._layers(chain)
+        snapshot_bytes, *patch_bytes = ((self._root / commit.name).size() for commit in chain)
+        if sum(patch_bytes) < _REWRITE_SHARE * snapshot_bytes:
+            return self._write(self._latest(patches), _FOLDED, chain[-1].version)
+        return self._write(self._overlay(snapshot, patches), _SNAPSHOT, chain[-1].version)
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> _Commit:
         latest = self.version()
@@ -140,23 +156,18 @@ class VersionedTable:
         if version is not None and version < following:
             raise ValueError(f"{self._root} is at version {latest}; cannot write version {version}")
         commit = _Commit(following if version is None else version, uuid.uuid4().hex, kind)
-        rows.write.parquet(self._folder(commit))
+        flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        flagged.write.parquet(self._folder(commit))
+        self._written.append(commit)
         return commit
 
     def _commit(self, commit: _Commit) -> None:
-        superseded = self._chain() if commit.kind == "snapshot" else []
+        previous = self._chain()
         (self._markers / commit.name).touch()
-        self._own_commits.append(commit)
-        if superseded:
-            # The chain just superseded stays, for running readers and for a replayed batch.
-            self._remove_own_versions(before=superseded[0].version)
-
-    def _remove_own_versions(self, before: int) -> None:
-        for commit in [commit for commit in self._own_commits if commit.version < before]:
-            (self._markers / commit.name).remove()
-            (self._root / commit.name).remove()
-            self._own_commits.remove(commit)
-
-
-def _flagged(rows: DataFrame) -> DataFrame:
-    return rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        if commit.kind == _PATCH:
+            return
+        # The previous version stays whole, for running readers and for a replayed batch.
+        for old in [c for c in self._written if c not in previous and c.version < commit.version]:
+            (self._markers / old.name).remove()
+            (self._root / old.name).remove()
+            self._written.remove(old)

@@ -18,6 +18,7 @@ from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.runtime import StreamJob, commit_batches
 
 _MEASURES = ("quantity", "sales", "profit")
+_CONTRIBUTION = ("row_id", "category", *_MEASURES)
 # Besides each sum, the number of its values is kept, to tell a sum of nothing from a sum of zero.
 _COUNTS = ("lines", *(f"known_{name}" for name in _MEASURES))
 
@@ -33,38 +34,53 @@ def stream_category_changes(
     spark = changes.sparkSession
     contributions = VersionedTable(spark, f"{output}/contributions", ["row_id"])
     totals = VersionedTable(spark, f"{output}/table")
-    contributed = ("row_id", "category", *_MEASURES)
     if not contributions.exists():
-        contributions.replace(lines.select(*contributed, F.lit(1).alias("lines")), version=0)
+        contributions.replace(lines.select(*_CONTRIBUTION, F.lit(UPSERT).alias("op")), version=0)
     if not totals.exists():
-        totals.replace(_add_up(_signed(contributions.read(), 1)), version=0)
+        totals.replace(_totals_of(contributions.read()), version=0)
 
     def apply(batch: DataFrame, version: int) -> None:
-        present = (F.col("op") == UPSERT).cast("int").alias("lines")
-        now = materialize(batch.select(*contributed, present))
-        # Reading the previous version keeps this right if a stop falls between the two commits.
-        so_far = contributions.read(as_of=version - 1)
-        before = lookup_join(so_far, now.select("row_id"), ["row_id"], "left_semi")
+        changed = batch.drop("change_id")
+        # After a stop between the two commits, the batch's contributions are there already.
         if contributions.version() < version:
-            contributions.upsert(now, version)
-        totals.replace(_add_up(totals.read(), _signed(before, -1), _signed(now, 1)), version)
-
-    deciding = deciding_changes(changes.select("change_id", "op", *contributed))
+            now = contributions.upsert(changed, version)
+        else:
+            now = materialize(changed)
+        before = _earlier_contributions(contributions, now.select("row_id"), version - 1)
+        updated = _add(totals.read(), _negated(_totals_of(before)), _totals_of(now))
+        totals.replace(updated, version)
+
+    deciding = deciding_changes(changes.select("change_id", *_CONTRIBUTION, "op"))
     query = commit_batches(deciding, totals, apply, output, every)
     return StreamJob([query], lambda: _report(totals.read()))
 
 
-def _signed(contributions: DataFrame, sign: int) -> DataFrame:
-    """Contributions in the form of totals, to be added (1) or taken away (-1)."""
-    return contributions.where(F.col("lines") > 0).select(
-        "category",
-        F.lit(sign).alias("lines"),
-        *(F.when(F.col(name).isNotNull(), sign).alias(f"known_{name}") for name in _MEASURES),
-        *((F.col(name).cast(TOTAL) * sign).alias(name) for name in _MEASURES),
+def _earlier_contributions(table: VersionedTable, ids: DataFrame, version: int) -> DataFrame:
+    # Ids rise with load order, so the range skips most row groups when changes are to recent lines.
+    lowest, highest = ids.select(F.min("row_id"), F.max("row_id")).first()
+    in_range = F.col("row_id").between(lowest, highest)
+    return table.read(
+        version, narrow=lambda rows: lookup_join(rows.where(in_range), ids, ["row_id"], "left_semi")
     )
 
 
-def _add_up(*totals: DataFrame) -> DataFrame:
+def _totals_of(contributions: DataFrame) -> DataFrame:
+    return (
+        contributions.where(F.col("op") == UPSERT)
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("lines"),
+            *(F.count(name).alias(f"known_{name}") for name in _MEASURES),
+            *(F.sum(F.col(name).cast(TOTAL)).cast(TOTAL).alias(name) for name in _MEASURES),
+        )
+    )
+
+
+def _negated(totals: DataFrame) -> DataFrame:
+    return totals.withColumns({name: -F.col(name) for name in (*_COUNTS, *_MEASURES)})
+
+
+def _add(*totals: DataFrame) -> DataFrame:
     return (
         reduce(DataFrame.unionByName, totals)
         .groupBy("category")

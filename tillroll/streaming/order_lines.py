@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import order_day, order_month
 from tillroll.functions.money import money_total, ratio
+from tillroll.operators.joins import join_on
 from tillroll.sales import quality, reports
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.runtime import (
@@ -122,14 +123,12 @@ def stream_monthly_trend(lines: DataFrame, output: str, every: str | None = None
         months = batch.groupBy("order_month").agg(
             F.max("total_sales").alias("total_sales"),
             F.max("total_profit").alias("total_profit"),
-            F.count_if(~is_month & F.col("is_new")).alias("unique_orders"),
+            F.count_if(~is_month & F.col("is_new")).alias("new_orders"),
         )
-        earlier = read_or_empty(table, _TREND).select(
-            F.col("order_month").alias("month"), F.col("unique_orders").alias("orders")
-        )
-        updated = months.join(earlier, F.col("order_month").eqNullSafe(F.col("month")), "left")
-        orders = F.col("unique_orders") + F.coalesce("orders", F.lit(0))
-        table.upsert(updated.withColumn("unique_orders", orders).drop("month", "orders"), version)
+        earlier = read_or_empty(table, _TREND).select("order_month", "unique_orders")
+        updated = join_on(months, earlier, ["order_month"], "left")
+        orders = F.coalesce("unique_orders", F.lit(0)) + F.col("new_orders")
+        table.upsert(updated.withColumn("unique_orders", orders).drop("new_orders"), version)
 
     query = commit_batches(entries, table, add_new_orders, output, every)
     return StreamJob([query], lambda: read_or_empty(table, _TREND))

@@ -19,6 +19,9 @@ from tillroll.sources.filesystem import StoragePath
 from tillroll.sources.tables import small_table
 from tillroll.sources.versioned import VersionedTable
 
+# A large backlog is taken in several batches, so that a stop loses the work of only one.
+FILES_PER_BATCH = 10_000
+
 # State that grows with the data lives in RocksDB, on disk, and is checkpointed as a change log.
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _LARGE_STATE = {
@@ -56,12 +59,10 @@ class StreamJob:
 
 
 def read_stream(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that arrive at `path`, with the declared schema of `table`."""
-    reader = spark.readStream.schema(TABLES[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
     source = StoragePath(spark, path)
     if source.is_file():
         # The file source takes a folder or a pattern, but not a plain file.
