@@ -26,8 +26,12 @@ _ODD_NUMBERS = [
     *("9223372036854775807", "9223372036854775808", "99999999999999.99995", "9.99995"),
     *("$12", "12,50", "20%", "1 2", "7\n", "\t7", "NaN", "Infinity", "1d", "0x10", "e5", "-", "."),
 ]
-_TITLES = [*_BLANKS, "NA", "Alder", "alder", "Alder ", "Birch, Ltd.", 'Cedar "Select"', "Élan", "🌲"]
-_DESCRIPTIONS = [*_BLANKS, "NA", 'a "b", c', "two\nlines\n", "\n\nx", "back\\", '\\"', "#1", " pad "]
+_TITLES = [*_BLANKS, "NA", "Alder", "alder", "Alder ", "Birch, Ltd.", 'Cedar "Select"']
+_TITLES += ["Élan", "🌲"]
+_DESCRIPTIONS = [*_BLANKS, "NA", 'a "b", c', "two\nlines\n", "\n\nx", "back\\", '\\"']
+_DESCRIPTIONS += ["#1", " pad "]
+_UNICODE_TWINS = ["Zoë", "Zoe\N{COMBINING DIAERESIS}"]
+_FILE_IDS = [-(2**63), -5, 0, 2, 10, 2**62]
 _RATINGS = [None, math.nan, 0.0, -1.0, 3.5, 3.9, 4.0, 4.1, 4.2, 4.5, 4.7, 4.9, 5.0, 45.0]
 _PRICES = [None, -1, 0, 500, 1000, 1001, 1500, 2000, 2001, 5001, 9_999_999_999, 2**62]
 
@@ -45,7 +49,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
         "order_line_staging": [_export_row(rng, line_no) for line_no in range(400)],
         "product_listings": [_listing(rng) | {"src_order": 3 * i - 50} for i in range(600)],
         "product_updates": [_sighting(rng, update_id) for update_id in range(300)],
-        "product_files": [_catalog_file(rng, file_id) for file_id in (-(2**63), -5, 0, 2, 10, 2**62)],
+        "product_files": [_catalog_file(rng, file_id) for file_id in _FILE_IDS],
     }
     for name, rows in tables.items():
         rng.shuffle(rows)
@@ -84,7 +88,7 @@ def _order_line(rng: random.Random) -> dict:
         "order_id": _mostly(rng, f"O{rng.randrange(120)}", [*_BLANKS, "O1", "O2", "o1"]),
         "order_date": _mostly(rng, day.isoformat(), _ODD_DATES),
         "customer_id": _mostly(rng, f"C{customer}", [*_BLANKS, "\t"]),
-        "customer_name": _mostly(rng, f"Name {customer}", [*_BLANKS, "Zoë", "Zoe\N{COMBINING DIAERESIS}"]),
+        "customer_name": _mostly(rng, f"Name {customer}", [*_BLANKS, *_UNICODE_TWINS]),
         "segment": _mostly(rng, "Household", [*_BLANKS, "Business"]),
         "region": _mostly(rng, rng.choice(["West", "East"]), [*_BLANKS, "west", "West "]),
         "product_id": _mostly(rng, f"P{product}", [*_BLANKS, "\N{FULLWIDTH TILDE}", "🌲"]),
@@ -95,7 +99,7 @@ def _order_line(rng: random.Random) -> dict:
         "quantity": _mostly(rng, rng.randrange(1, 9), [None, 0, -3, 10**15]),
         "discount": _mostly(rng, rng.choice([0, 0.1, 0.2, 0.5]), [None, -0.1, 1, 1.5]),
         "profit": _mostly(rng, rng.randrange(-90_000, 90_000) / 1000, _ODD_AMOUNTS[:-1]),
-        "loaded_at": datetime.combine(day, datetime.min.time()) + timedelta(hours=rng.randrange(300)),
+        "loaded_at": datetime(day.year, day.month, day.day) + timedelta(hours=rng.randrange(300)),
     }
     if not (row["product_id"] or "").startswith("P") or rng.random() < 0.1:
         row["product_name"] = rng.choice(_BLANKS)
@@ -150,4 +154,5 @@ def _catalog_file(rng: random.Random, file_id: int) -> dict:
         text.write(_mostly(rng, "", [ending]))
     content = text.getvalue()
     content = rng.choice([content, content.removesuffix(ending)])
-    return {"file_id": file_id, "file_name": rng.choice(["same.csv", "../_up.csv"]), "content": content}
+    name = rng.choice(["same.csv", "../_up.csv"])
+    return {"file_id": file_id, "file_name": name, "content": content}

@@ -78,7 +78,8 @@ class TestCleaning:
         source, target = deliver(tmp_path, "product_listings", LISTINGS), str(tmp_path / "out")
         clean_product_table(spark, source, target)
         clean_product_table(spark, source, target, min_rating=3.0, price_above=2999)
-        assert_rows(spark.read.parquet(target).select("product_id", "price"), [(2, 3000), (7, 5000)])
+        written = spark.read.parquet(target)
+        assert_rows(written.select("product_id", "price"), [(2, 3000), (7, 5000)])
 
     def test_the_table_job_agrees_with_sql(self, spark, data_dir):
         expected = database(data_dir).sql("""

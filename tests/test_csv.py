@@ -62,7 +62,8 @@ def write_files(folder: Path, *contents: str) -> str:
 
 class TestArchivedFiles:
     def test_scan(self, spark, data_dir):
-        expected = [(*place, *typed(fields).values()) for *place, fields in archived_fields(data_dir)]
+        records = archived_fields(data_dir)
+        expected = [(*place, *typed(fields).values()) for *place, fields in records]
         assert_rows(queries.csv_scan(spark, data_dir), expected)
 
     def test_exploration(self, spark, data_dir):
@@ -71,7 +72,8 @@ class TestArchivedFiles:
         for i, name in enumerate(CATALOG_FILE.names):
             texts = [fields[i] for fields in records if fields[i] is not None]
             dtype = next(t for t, read in READERS.items() if None not in map(read, texts))
-            expected.append((i, name, dtype, len(texts), len(records) - len(texts), len(records), 9))
+            nulls = len(records) - len(texts)
+            expected.append((i, name, dtype, len(texts), nulls, len(records), 9))
         assert_rows(queries.explore_catalog_files(spark, data_dir), expected)
 
     def test_cleaning(self, spark, data_dir):
@@ -99,12 +101,13 @@ class TestScan:
             tmp_path / "in", f"{header}1,2,TRUE,3,\n", "", f'{header}"NA",2.5,false,2017-01-01\n'
         )
         records = csv_scan(spark, folder)
-        assert [dtype for _, dtype in records.dtypes] == "bigint double boolean string bigint".split()
+        inferred = [dtype for _, dtype in records.dtypes]
+        assert inferred == ["bigint", "double", "boolean", "string", "bigint"]
         assert_rows(records, [(1, 2.0, True, "3", None), (None, 2.5, False, "2017-01-01", None)])
 
     def test_order_survives_the_splitting_of_files(self, spark, tmp_path):
         sizes = (300, 1000)
-        contents = ("file,n\n" + "".join(f"{size},{i + 1}\n" for i in range(size)) for size in sizes)
+        contents = ("file,n\n" + "".join(f"{n},{i + 1}\n" for i in range(n)) for n in sizes)
         folder = write_files(tmp_path / "in", *contents)
         with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
             numbered = number_records(csv_scan(spark, folder, multiline=False, with_order=True))
@@ -127,19 +130,22 @@ class TestScan:
 @pytest.mark.parametrize("line_sep", [LF, CRLF])
 class TestSink:
     def test_awkward_text_survives(self, spark, tmp_path, line_sep):
-        texts = [" padded ", "a,b", 'say "hi"', '"', "two\nlines\n", "back\\", '\\"', "NA", "#1", "é🌲"]
+        texts = [" padded ", "a,b", 'say "hi"', '"', "two\nlines\n", "back\\", '\\"']
+        texts += ["NA", "#1", "é🌲"]
         rows = [(text, i, 12345678.9, date(2017, 1, 2)) for i, text in enumerate(texts)]
         ddl = "`text, quoted` string, n int, x double, day date"
         table = small_table(spark, [*rows, ("", 99, math.nan, None)], ddl)
         csv_sink(table, str(tmp_path), ["n"], line_sep)
 
-        assert_rows(read_export(spark, str(tmp_path), table.schema), [*rows, (None, 99, None, None)])
+        read_back = read_export(spark, str(tmp_path), table.schema)
+        assert_rows(read_back, [*rows, (None, 99, None, None)])
         assert [row[0] for part in read_parts(tmp_path) for row in part[1:]] == [*texts, ""]
         last_part = max(tmp_path.glob("part-*.csv")).read_bytes().decode()
         assert last_part.startswith(f'"text, quoted",n,x,day{line_sep}')
         assert last_part.endswith(f"{line_sep},99,,{line_sep}")
 
-    def test_files_in_name_order_replace_earlier_ones(self, spark, like_a_cluster, tmp_path, line_sep):
+    @pytest.mark.usefixtures("like_a_cluster")
+    def test_files_in_name_order_replace_earlier_ones(self, spark, tmp_path, line_sep):
         csv_sink(spark.range(5000), str(tmp_path), line_sep=line_sep)
         shuffled = spark.range(1000).select((F.col("id") * 7 % 1000).alias("n"))
         csv_sink(shuffled, str(tmp_path), ["n"], line_sep)
@@ -163,8 +169,10 @@ class TestJobs:
 
     @pytest.fixture
     def source(self, tmp_path):
-        first = "bags,1,Alder,4.5,10,2000,s\r\nshoes,2,Birch,3.0,5,3000,\r\ntops,3,Cedar,NA,,1500,s\r\n"
-        second = "bags,1,Alder,4.8,20,2500,s\r\nshoes,2,Birch,4.0,6,3100,s\r\ntops,4,,5.0,7,1800,s\r\n"
+        first = "bags,1,Alder,4.5,10,2000,s\r\nshoes,2,Birch,3.0,5,3000,\r\n"
+        first += "tops,3,Cedar,NA,,1500,s\r\n"
+        second = "bags,1,Alder,4.8,20,2500,s\r\nshoes,2,Birch,4.0,6,3100,s\r\n"
+        second += "tops,4,,5.0,7,1800,s\r\n"
         return write_files(tmp_path / "in", self.HEADER + first, self.HEADER + second)
 
     def test_cleaning_reports_each_stage_and_keeps_file_order(self, spark, source, tmp_path):
@@ -200,5 +208,6 @@ class TestJobs:
     def test_exploration_delivers_typed_records_and_a_preview(self, spark, source, tmp_path):
         found = explore_catalog_files(spark, source, str(tmp_path / "out"))
         assert [row["title"] for row in found.preview] == ["Alder", "Birch", "Cedar"]
-        assert found.columns_with_nulls == {"title": 1, "rating": 1, "ratings_count": 1, "supplier": 1}
+        with_gaps = ["title", "rating", "ratings_count", "supplier"]
+        assert found.columns_with_nulls == dict.fromkeys(with_gaps, 1)
         assert rows_of(found.records.agg(F.sum("initial_price"))) == [(13_900,)]

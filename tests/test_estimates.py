@@ -98,7 +98,8 @@ def test_the_filled_table_is_whole_and_loses_no_digit(spark):
 
 def assert_frequent(reported: list, counts: dict[str, int]) -> None:
     n = sum(counts.values())
-    assert {row[0] for row in reported} >= {key for key, count in counts.items() if count >= 0.005 * n}
+    frequent = {product_id for product_id, count in counts.items() if count >= 0.005 * n}
+    assert {row[0] for row in reported} >= frequent
     for product_id, estimate, total in reported:
         assert counts[product_id] >= 0.004 * n
         assert abs(estimate - counts[product_id]) <= 0.001 * n and total == n

@@ -79,7 +79,8 @@ class TestForecast:
         rows = queries.forecast_monthly_sales(spark, sample_data(scale)).toPandas()
         assert rows.forecast_sales.ge(0).all()
         forecast, baseline = (
-            (rows[name] - rows.actual_sales).abs().sum() for name in ("forecast_sales", "baseline_sales")
+            (rows[name] - rows.actual_sales).abs().sum()
+            for name in ("forecast_sales", "baseline_sales")
         )
         assert forecast < bound * baseline
 
@@ -127,7 +128,7 @@ class TestClusters:
         assert (distances.argmin(axis=1) == clusters).mean() >= 0.95
         assert ((points - means[clusters]) ** 2).sum() <= 0.4 * (points**2).sum()
 
-    @pytest.mark.parametrize("spends", [[7], [1, 2, 3], ["1", "1.0001", "1.0002", "900", "9000000"]])
+    @pytest.mark.parametrize("spends", [[7], [1, 2, 3], [1, 1.0001, 1.0002, 900, 9_000_000]])
     def test_few_distinct_points_get_a_cluster_each(self, spark, spends):
         repeated = [*spends, *[spends[0]] * 200]
         rows = [line(customer_id=f"C{i}", sales=spend) for i, spend in enumerate(repeated)]

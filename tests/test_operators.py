@@ -49,7 +49,7 @@ class TestLookupJoin:
     def test_the_size_check_counts_bytes_not_rows(self, spark):
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
             assert fits_broadcast(spark.range(100))
-            assert not fits_broadcast(spark.range(2).select(F.repeat(F.lit("x"), 6000).alias("text")))
+            assert not fits_broadcast(spark.range(2).selectExpr("repeat('x', 6000) AS text"))
 
 
 class TestQuantiles:
@@ -69,7 +69,8 @@ class TestQuantiles:
         assert exact_median(table, "x") == statistics.median(values)
 
     def test_nan_is_no_value(self, spark):
-        table = small_table(spark, [("a", math.nan), ("a", 1.0), ("b", math.nan)], "k string, x double")
+        rows = [("a", math.nan), ("a", 1.0), ("b", math.nan)]
+        table = small_table(spark, rows, "k string, x double")
         assert exact_median(table, "x") == 1.0
         assert exact_median(table.where("k = 'b'"), "x") is None
         assert_rows(group_medians(table, ["k"], "x", "median"), [("a", 1.0)])
@@ -136,7 +137,9 @@ class TestFrequentPairs:
         baskets = [rng.choices(range(50), k=size) for size in sizes]
         rows = [(basket, item) for basket, items in enumerate(baskets) for item in items]
         singles = Counter(item for items in baskets for item in set(items))
-        pairs = Counter(p for items in baskets for p in itertools.combinations(sorted(set(items)), 2))
+        pairs = Counter(
+            pair for items in baskets for pair in itertools.combinations(sorted(set(items)), 2)
+        )
         table = small_table(spark, rows, "basket int, item int")
         assert_rows(
             cooccurrence.frequent_pairs(table, min_shared, block_size=4),
@@ -210,8 +213,14 @@ class TestRowOperators:
 
     def test_a_group_without_values_falls_back_to_the_overall_median(self, spark):
         rows = [(None, 1.0), (None, None), ("a", 4.0), ("b", math.nan)]
-        filled = missing.fill_median_by_group(small_table(spark, rows, "k string, x double"), "x", ["k"])
-        expected = [(None, 1.0, "given"), (None, 1.0, "k"), ("a", 4.0, "given"), ("b", 2.5, "overall")]
+        table = small_table(spark, rows, "k string, x double")
+        filled = missing.fill_median_by_group(table, "x", ["k"])
+        expected = [
+            (None, 1.0, "given"),
+            (None, 1.0, "k"),
+            ("a", 4.0, "given"),
+            ("b", 2.5, "overall"),
+        ]
         assert_rows(filled, expected)
 
     def test_profiles_take_any_column_name(self, spark):

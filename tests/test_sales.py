@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tests.support import assert_rows, database, frame, line, rows_of
+from tests.support import assert_rows, database, frame, line, rows_of, settings
 from tillroll.sales import baskets, customers, quality, queries, reports, trends
 
 FIELDS = """
@@ -98,12 +98,30 @@ def test_order_of_rows(lines, report, first_column):
     assert [row[0] for row in report(lines).collect()] == first_column
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        reports.period_totals,
+        reports.monthly_trend,
+        reports.region_margin,
+        quality.completeness_audit,
+    ],
+)
+def test_typed_dates_and_lenient_casts_change_nothing(spark, lines, report):
+    expected = rows_of(report(lines))
+    typed = lines.withColumn("order_date", lines["order_date"].cast("date"))
+    assert rows_of(report(typed)) == expected
+    with settings(spark, {"spark.sql.ansi.enabled": False}):
+        assert rows_of(report(lines)) == expected
+
+
 def test_parameters_change_the_selection(lines):
     assert rows_of(reports.region_totals(lines, "East")) == [(2, 701.01)]
     assert rows_of(reports.category_totals(lines, "technology")) == [(0, None, None)]
     assert rows_of(reports.period_totals(lines, "2018-01-01", "2018-06-15")) == [(2, 601.01)]
     assert rows_of(reports.high_value_totals(lines, 1.005)) == [(5, 3800.01)]
-    assert [row[0] for row in reports.high_value_lines(lines, "East", "Furniture", 1).collect()] == [7, 4]
+    east_furniture = reports.high_value_lines(lines, "East", "Furniture", above=1)
+    assert [row["row_id"] for row in east_furniture.collect()] == [7, 4]
 
 
 def test_rankings_tie_on_the_rounded_total_and_go_by_key(spark):
@@ -120,12 +138,17 @@ def test_growth_compares_calendar_months_not_neighbouring_rows(spark):
     growth = trends.monthly_growth(frame(spark, "order_lines", rows)).where("order_month > '2017'")
     assert_rows(
         growth.drop("category", "total_sales"),
-        [("2017-01", 80.0, None, None), ("2017-03", 180.0, None, 1.0), ("2017-04", 270.0, -0.1, None)],
+        [
+            ("2017-01", 80.0, None, None),
+            ("2017-03", 180.0, None, 1.0),
+            ("2017-04", 270.0, -0.1, None),
+        ],
     )
 
 
 def test_recency_runs_to_the_last_line_even_if_it_has_no_customer(spark):
-    rows = [line(order_date="2017-01-01"), line(customer_id=" ", order_date="2017-01-31", sales=999)]
+    anonymous = line(customer_id=" ", order_date="2017-01-31", sales=999)
+    rows = [line(order_date="2017-01-01"), anonymous]
     summary = customers.customer_summary(frame(spark, "order_lines", rows))
     assert_rows(summary.select("customer_id", "recency_days", "spend_rank"), [("C1", 30, 1)])
 

@@ -47,7 +47,8 @@ class TestLoading:
         audit = sales_loading.quarantine_bad_lines(lines, str(tmp_path))
         assert_rows(audit.passing, lines.collect()[:1])
         reasons = ["null_row_ids,zero_or_negative_sales", "zero_or_negative_sales"]
-        assert_rows(audit.quarantine, [(*row, why) for row, why in zip(lines.collect()[1:], reasons)])
+        failing = lines.collect()[1:]
+        assert_rows(audit.quarantine, [(*row, why) for row, why in zip(failing, reasons)])
         assert list(audit.failures.values()) == [1, 0, 0, 0, 0, 0, 0, 2, 0]
 
         clean = frame(spark, "order_lines", [line(), line()])
@@ -60,7 +61,8 @@ class TestChanges:
     def test_later_deliveries_cannot_undo_newer_changes(self, spark, tmp_path):
         def merge(*changes):
             delivery = frame(spark, "order_line_changes", changes)
-            return sales_updates.merge_sales_changes(delivery, str(tmp_path)).select("row_id", "region")
+            merged = sales_updates.merge_sales_changes(delivery, str(tmp_path))
+            return merged.select("row_id", "region")
 
         lines = [line(row_id=row_id) for row_id in (1, 1, 2, 3, 3, None)]
         sales_updates.store_sales(frame(spark, "order_lines", lines), str(tmp_path))
@@ -79,7 +81,8 @@ class TestChanges:
         revived = merge(change(20, "upsert", 2, region="Back"), change(21, "hold", 3))
         assert_rows(revived, [*expected, (2, "Back")])
         rejects = sales_updates.rejects_table(spark, str(tmp_path)).read()
-        assert_rows(rejects.select("change_id", "reason"), [(14, "null_row_id"), (21, "unknown_op")])
+        reasons = rejects.select("change_id", "reason")
+        assert_rows(reasons, [(14, "null_row_id"), (21, "unknown_op")])
 
     def test_only_affected_months_are_replaced(self, spark, tmp_path):
         days = ["2017-01-05", "2017-02-05", "2017-03-31T23:00", "2017-04-05", "junk"]
@@ -106,8 +109,9 @@ class TestChanges:
 class TestReportPack:
     @pytest.fixture
     def table(self, spark, tmp_path):
-        rows = [line(row_id=i, region=region, sales=600) for i, region in enumerate(["West", "East"] * 2)]
-        return temporary_view(spark, deliver(tmp_path, "order_lines", rows[:3]))
+        regions = ["West", "East", "West"]
+        rows = [line(row_id=i, region=region, sales=600) for i, region in enumerate(regions)]
+        return temporary_view(spark, deliver(tmp_path, "order_lines", rows))
 
     @staticmethod
     def files(output: Path) -> dict[str, set[str]]:

@@ -42,7 +42,7 @@ class TestVersionedTable:
         assert_rows(reopened.read(), [("a", 1)])
         reopened.upsert(rows(("a", 3)))
         assert_rows(reopened.read(), [("a", 3)])
-        assert len(reopened.obsolete_folders()) == 1
+        assert len(reopened.obsolete_paths()) == 1
 
     def test_patches_are_folded_and_only_own_versions_removed(self, spark, tmp_path, rows):
         VersionedTable(spark, str(tmp_path), ["key"]).replace(rows(("kept", 0), ("gone", 0)))
@@ -68,7 +68,8 @@ class TestVersionedTable:
         for version in (6, 7):
             expected = [("0", version), *((str(i + 1), i + 1) for i in range(version))]
             assert_rows(table.read(version).where("value > 0"), expected)
-        assert_rows(table.read(narrow=lambda df: df.where("key IN ('0', '9')")), [("0", 7), ("9", 0)])
+        two_keys = table.read(narrow=lambda layer: layer.where("key IN ('0', '9')"))
+        assert_rows(two_keys, [("0", 7), ("9", 0)])
 
     def test_versions_only_move_forward(self, spark, tmp_path, rows):
         table = VersionedTable(spark, str(tmp_path), ["key"])
@@ -86,7 +87,8 @@ class TestNamedTables:
         lines.withColumn("order_date", F.lit(date(2017, 1, 2))).createOrReplaceTempView("loose")
         scanned = table_scan(spark, "loose")
         assert scanned.schema.simpleString() == SALES.simpleString()
-        assert_rows(scanned.select("order_date", *stored), [("2017-01-02", Decimal("1.005"), None, 2)])
+        converted = scanned.select("order_date", *stored)
+        assert_rows(converted, [("2017-01-02", Decimal("1.005"), None, 2)])
 
     def test_a_scan_refuses_missing_columns_and_unusable_types(self, spark):
         lines = frame(spark, "order_lines", [line()])

@@ -78,7 +78,8 @@ def test_a_running_job_publishes_each_delivery(spark, tmp_path):
     job = order_lines.stream_top_products(stream, str(tmp_path / "out"), "100 milliseconds", k=1)
     try:
         assert job.result().collect() == []
-        for product_id, sales, leader in [("a", 9, "a"), ("b", 5, "a"), ("a", -6, "b"), ("a", 3, "a")]:
+        sales_and_leaders = [("a", 9, "a"), ("b", 5, "a"), ("a", -6, "b"), ("a", 3, "a")]
+        for product_id, sales, leader in sales_and_leaders:
             deliver(tmp_path, "order_lines", [line(product_id=product_id, sales=sales)])
             job.queries[0].processAllAvailable()
             assert_rows(job.result().select("position", "product_id"), [(1, leader)])

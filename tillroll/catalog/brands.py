@@ -107,7 +107,8 @@ def _corrections(spellings: DataFrame) -> DataFrame:
     )
     sought = F.explode(F.array(wrong_letter, lost_letter, extra_letter, swapped_letters))
     uses, brand_uses = F.col("uses"), F.col("offer.uses")
-    is_typo = uses <= F.least(brand_uses / _MIN_DOMINANCE, _TYPO_ALLOWANCE + _TYPO_RATE * brand_uses)
+    plausible = _TYPO_ALLOWANCE + _TYPO_RATE * brand_uses
+    is_typo = (uses <= plausible) & (uses * _MIN_DOMINANCE <= brand_uses)
     corrections = (
         places.select("id", "uses", sought.alias("pattern"))
         .join(offers, "pattern")
@@ -125,4 +126,5 @@ def _follow_to_end(corrections: DataFrame) -> DataFrame:
         followed = lookup_join(corrections, onward, ["meant"])
         if followed.where(F.col("further").isNotNull()).isEmpty():
             return corrections
-        corrections = materialize(followed.select("id", F.coalesce("further", "meant").alias("meant")))
+        meant = F.coalesce("further", "meant").alias("meant")
+        corrections = materialize(followed.select("id", meant))

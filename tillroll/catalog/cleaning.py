@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.functions.columns import known
 from tillroll.operators.dedup import dedup_keep_first

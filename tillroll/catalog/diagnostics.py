@@ -1,4 +1,4 @@
-"""What cleaning does to a catalogue: what it removes and why, and what other thresholds would do."""
+"""What cleaning removes from a catalogue and why, and what other thresholds would do."""
 
 from collections.abc import Sequence
 from decimal import Decimal
@@ -41,7 +41,7 @@ def cleaning_funnel(listings: DataFrame, rules: CleaningRules) -> DataFrame:
 
 
 def cleaning_rejects(listings: DataFrame, order: str, rules: CleaningRules) -> DataFrame:
-    """Every discarded listing with its `reason`; for a duplicate also the `order` of the one kept."""
+    """Every discarded listing with its `reason`, and for a duplicate the listing kept instead."""
     kept_order = f"kept_{order}"
     judged = _with_reason(listings, rules).select(order, "product_id", "reason")
     passing = judged.where(F.col("reason").isNull())

@@ -4,5 +4,6 @@ WITH middle AS (
     FROM product_listings
     WHERE NOT isnan(rating)
 )
-SELECT src_order, coalesce(if(isnan(rating), NULL, rating), (SELECT median_rating FROM middle)) AS rating
+SELECT src_order,
+    coalesce(if(isnan(rating), NULL, rating), (SELECT median_rating FROM middle)) AS rating
 FROM product_listings

@@ -3,7 +3,7 @@ WITH counted (position, column_name, dtype, non_null_count) AS (
     SELECT 0, 'product_id', 'bigint', count(product_id) FROM product_listings
     UNION ALL SELECT 1, 'title', 'string', count(title) FROM product_listings
     UNION ALL SELECT 2, 'description', 'string', count(description) FROM product_listings
-    UNION ALL SELECT 3, 'rating', 'double', count(if(isnan(rating), NULL, rating)) FROM product_listings
+    UNION ALL SELECT 3, 'rating', 'double', count(*) FROM product_listings WHERE NOT isnan(rating)
     UNION ALL SELECT 4, 'ratings_count', 'bigint', count(ratings_count) FROM product_listings
     UNION ALL SELECT 5, 'initial_price', 'bigint', count(initial_price) FROM product_listings
     UNION ALL SELECT 6, 'in_stock', 'boolean', count(in_stock) FROM product_listings

@@ -118,7 +118,7 @@ def _sales_report_pack(spark: SparkSession, args: Namespace) -> None:
     """Write all 19 reports and audits over a named sales table."""
     if args.source:
         spark.read.parquet(args.source).createOrReplaceTempView(args.table)
-    chosen = {field.name: getattr(args, field.name) for field in dataclasses.fields(ReportParameters)}
+    chosen = {name: getattr(args, name) for name in dataclasses.asdict(ReportParameters())}
     written = sales_report_pack(spark, args.table, args.target, ReportParameters(**chosen))
     written.show(truncate=False)
 
@@ -185,7 +185,7 @@ def _parser() -> ArgumentParser:
         "--single-line", action="store_true", help="no field holds a line break; split large files"
     )
     stored = ArgumentParser(add_help=False)
-    stored.add_argument("--start-from", help="table to build the target from if it is not there yet")
+    stored.add_argument("--start-from", help="table to build the target from on the first run")
     lines = ArgumentParser(add_help=False)
     lines.add_argument("--lines", required=True, help="the order lines that the changes apply to")
     paced = ArgumentParser(add_help=False)
@@ -209,7 +209,7 @@ def _parser() -> ArgumentParser:
     pack.add_argument("--source", help="the table's Parquet files, if no catalog knows its name")
     for field in dataclasses.fields(ReportParameters):
         option = f"--{field.name.replace('_', '-')}"
-        pack.add_argument(option, type=field.type, default=field.default, help="default %(default)s")
+        pack.add_argument(option, type=field.type, default=field.default, help="(%(default)s)")
 
     streams = add(_stream_order_lines, paths, paced)
     streams.add_argument("--report", required=True, choices=_ORDER_LINE_STREAMS)

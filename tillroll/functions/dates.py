@@ -32,9 +32,9 @@ def order_month() -> Column:
 def dated_between(first: date = date.min, last: date = date.max) -> Column:
     """Whether the line is dated from `first` to `last`, both whole days included.
 
-    ISO text sorts like the dates, and unlike a parsed date a range of text reaches the Parquet scan.
+    ISO text sorts like the dates, and unlike a parsed date a range of text reaches the scan.
     """
-    text = F.col("order_date")
+    text = F.col("order_date").cast("string")
     just_after = f"{last.year:04d}-{last.month:02d}-{last.day + 1:02d}"
     return (text >= first.isoformat()) & (text < just_after) & order_day().isNotNull()
 

@@ -18,7 +18,7 @@ def customer_clusters(lines: DataFrame, k: int = 5, seed: int = 42) -> DataFrame
     """One row per customer with `MEASURES` and a `cluster` from 0, numbered by rising spend.
 
     Uses the dated lines with positive sales. The measures are heavily skewed, so customers are
-    compared by ln(1 + x) of each, standardised. All `k` clusters are used given `k` distinct points.
+    compared by ln(1 + x) of each, standardised. Given `k` distinct points, no cluster is empty.
     """
     customers = _customer_measures(lines)
     points = _with_points(customers)
@@ -64,7 +64,7 @@ def _nearest(centres: list[Point]) -> Column:
     """The `cluster` whose centre is nearest to `point`, and the squared `distance` to it."""
     choices = [
         F.struct(
-            sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre)).alias("distance"),
+            sum((F.col("point")[i] - x) ** 2 for i, x in enumerate(centre)).alias("distance"),
             F.lit(cluster).alias("cluster"),
         )
         for cluster, centre in enumerate(centres)

@@ -43,7 +43,8 @@ def learn_loss_risk(lines: DataFrame, scored_from: date = date(2018, 1, 1)) -> S
     label, is_later = F.col("label"), F.col("is_later")
     training = cells.where(~is_later & label.isNotNull())
     loss_share = training.select(_mean_over_lines(label)).first()[0]
-    risks = materialize(_score(cells.where(is_later).select(*names).distinct(), training, loss_share))
+    to_score = cells.where(is_later).select(*names).distinct()
+    risks = materialize(_score(to_score, training, loss_share))
 
     errors = lookup_join(cells.where(is_later & label.isNotNull()), risks, names).agg(
         F.coalesce(F.sum("lines"), F.lit(0)).alias("scored_lines"),
@@ -73,10 +74,12 @@ def _mean_over_lines(value: Column) -> Column:
 
 
 def _score(cells: DataFrame, training: DataFrame, loss_share: float | None) -> DataFrame:
-    """Add `loss_probability` to cells of features. Without both outcomes there is nothing to fit."""
+    """Add `loss_probability` to cells of features. Fitting takes lines with both outcomes."""
     if loss_share in (None, 0, 1):
         return cells.withColumn("loss_probability", F.lit(loss_share).cast("double"))
-    hasher = FeatureHasher(inputCols=cells.columns, outputCol="features", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=cells.columns, outputCol="features", numFeatures=_HASHED_FEATURES
+    )
     regression = LogisticRegression(weightCol="lines", regParam=1e-4, maxIter=25, tol=1e-3)
     model = Pipeline(stages=[hasher, regression]).fit(training)
     probability = vector_to_array(F.col("probability"))[1]

@@ -53,7 +53,8 @@ def learn_missing_ratings(listings: DataFrame, held_out_from: date = date(2018,
         F.avg(F.abs(rating - F.lit(median))).alias("median_mae"),
     )
     filled = F.coalesce(known(listings, "rating"), "predicted_rating").alias("filled_rating")
-    return Scored(predicted.select(*listings.columns, "held_out", "predicted_rating", filled), errors)
+    predictions = predicted.select(*listings.columns, "held_out", "predicted_rating", filled)
+    return Scored(predictions, errors)
 
 
 def _features() -> dict[str, Column]:
@@ -83,11 +84,14 @@ def _predict(examples: DataFrame) -> DataFrame:
 def _expected_per_cell(examples: DataFrame) -> DataFrame:
     """Least squares on cell means, weighted by their counts, equals least squares on the rows."""
     cells = materialize(
-        examples.groupBy(*_CELL).agg(F.avg("_label").alias("label"), F.count("_label").alias("rated"))
+        examples.groupBy(*_CELL).agg(
+            F.avg("_label").alias("label"), F.count("_label").alias("rated")
+        )
     )
     hasher = FeatureHasher(
         inputCols=_CELL, categoricalCols=_CELL, outputCol="features", numFeatures=_HASHED_FEATURES
     )
     regression = LinearRegression(weightCol="rated", solver="normal", regParam=1e-3)
     model = Pipeline(stages=[hasher, regression]).fit(cells.where(F.col("rated") > 0))
-    return materialize(model.transform(cells).select(*_CELL, F.col("prediction").alias("_expected")))
+    scored = model.transform(cells)
+    return materialize(scored.select(*_CELL, F.col("prediction").alias("_expected")))

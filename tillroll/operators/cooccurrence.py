@@ -45,7 +45,8 @@ def frequent_pairs(memberships: DataFrame, min_shared: int, block_size: int = 64
     tiles = small.unionByName(_tiles(not_aside, block_size), allowMissingColumns=True)
     pairs = _count_pairs(tiles)
     for side in "ab":
-        pairs = pairs.join(items.toDF(*(f"{name}_{side}" for name in items.columns)), f"item_{side}")
+        of_side = items.toDF(*(f"{name}_{side}" for name in items.columns))
+        pairs = pairs.join(of_side, f"item_{side}")
     at_most = F.col("proposed") + F.least(F.size("aside_a"), F.size("aside_b"))
     return (
         _add_baskets_set_aside(pairs.where(at_most >= min_shared), in_large)

@@ -45,7 +45,8 @@ def store_premium_catalog(
     rules = CleaningRules.fit(listings, min_rating, price_above)
     store_rules(spark, folder, rules)
     catalog = premium_catalog(listings, ["src_order"], rules)
-    premium_table(spark, folder).replace(catalog.select(*PRODUCT_COLUMNS, F.lit(False).alias("added")))
+    rows = catalog.select(*PRODUCT_COLUMNS, F.lit(False).alias("added"))
+    premium_table(spark, folder).replace(rows)
 
 
 def append_new_products(updates: DataFrame, folder: str) -> DataFrame:

@@ -118,7 +118,7 @@ def _unpacked(spark: SparkSession, data_dir: str) -> str:
 
 
 def _load(spark: SparkSession, data_dir: str) -> sales_loading.Load:
-    export = read_table(spark, data_dir, "order_line_staging")
+    export = spark.read.parquet(table_path(data_dir, "order_line_staging"))
     name = f"loaded_sales_{uuid.uuid4().hex}"
     return sales_loading.load_sales_table(export, name, new_folder(spark, "loaded-sales"))
 

@@ -71,12 +71,15 @@ def sales_report_pack(
             job.result()
     (folder / "_runs" / f"{run}-finished").touch()
 
-    written = {name: spark.read.schema(pack[name].schema).parquet(f"{folder}/{name}") for name in pack}
+    written = {
+        name: spark.read.schema(report.schema).parquet(f"{folder}/{name}")
+        for name, report in pack.items()
+    }
     return _describe(spark, written)
 
 
 def _reports(lines: DataFrame, p: ReportParameters) -> dict[str, DataFrame]:
-    """The reports in their published order. Eight share one scan of the lines, the audits another."""
+    """The reports in their published order. Eight share one scan, and the two audits another."""
     totals = materialize(reports.rollup(lines))
     audit = materialize(quality.full_audit(lines))
     return {
@@ -121,7 +124,8 @@ def _start_or_continue(folder: StoragePath, fingerprint: str) -> str:
 def _describe(spark: SparkSession, written: dict[str, DataFrame]) -> DataFrame:
     def rows_of(number: int, name: str) -> DataFrame:
         sales = F.col("total_sales") if "total_sales" in written[name].columns else F.lit(None)
-        return written[name].select(F.lit(number), F.lit(name), F.lit(1), sales.cast("decimal(28,2)"))
+        exact = sales.cast("decimal(28,2)")
+        return written[name].select(F.lit(number), F.lit(name), F.lit(1), exact)
 
     numbered = list(enumerate(written, 1))
     # These rows keep a report in the result even if it is empty.

@@ -15,6 +15,7 @@ from tillroll.functions.columns import not_blank
 from tillroll.functions.parsing import parse
 from tillroll.sales.quality import failed_checks, full_audit
 from tillroll.schemas import SALES, SALES_COLUMNS, require_columns
+from tillroll.session import unless_configured
 from tillroll.sources.filesystem import StoragePath
 from tillroll.sources.tables import publish_table
 
@@ -77,12 +78,14 @@ def quarantine_bad_lines(lines: DataFrame, folder: str) -> Audit:
 
 
 def _write_split(rows: DataFrame, fails: Column, folder: str) -> tuple[str, str]:
-    """Write `rows` to the partitions `status=passed` and `status=quarantined`; return their paths."""
+    """Write the partitions `status=passed` and `status=quarantined`, and return their paths."""
     root = StoragePath(rows.sparkSession, folder)
     root.require_only("status=")
     status = F.when(fails, "quarantined").otherwise("passed")
     writer = rows.withColumn("status", status).write.partitionBy("status")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+    # With a file open for each status, a task need not sort its rows by status first.
+    with unless_configured(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
     # A partition without rows is not written, yet must be readable.
     passed, quarantined = root / "status=passed", root / "status=quarantined"

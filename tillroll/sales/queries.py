@@ -4,7 +4,6 @@ Where SQL can state a result, `sql/<name>.sql` does, and the tests hold the quer
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.sales import (
     amounts,
@@ -239,7 +238,7 @@ def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_fill_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose missing profit is filled by an approximate median."""
     filled = estimates.approx_fill_median(order_lines(spark, data_dir))
-    return filled.where(F.col("profit_missing")).select("row_id", "order_id", "product_id", "profit")
+    return filled.where("profit_missing").select("row_id", "order_id", "product_id", "profit")
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:

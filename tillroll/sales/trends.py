@@ -56,8 +56,12 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     cell = F.struct("region", "category", F.year(order_day()).alias("order_year"))
     totals = (
         lines.groupBy(cell.alias("cell"))
-        .agg(F.count("*").alias("lines"), *(F.sum(name).alias(name) for name in ("sales", "profit")))
-        .select(F.array("cell").alias("cells"), "lines", "sales", "profit", F.lit(0).alias("orders"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("sales").alias("sales"),
+            F.sum("profit").alias("profit"),
+        )
+        .withColumns({"cells": F.array("cell"), "orders": F.lit(0)})
     )
     orders = (
         lines.where(F.col("order_id").isNotNull())

@@ -25,7 +25,7 @@ class StoragePath:
         return self._fs.makeQualified(self._path).toString()
 
     def as_pattern(self) -> str:
-        """The pattern that matches just this path. Spark's readers take every path for a pattern."""
+        """The pattern that matches just this path, as Spark's readers take paths for patterns."""
         folder, separator, name = re.sub(r"[\\*?,\[\]{}]", r"\\\g<0>", self._text).rpartition("/")
         return f"{folder}{separator}{{{name}}}"
 

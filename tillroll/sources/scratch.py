@@ -3,9 +3,13 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.filesystem import StoragePath
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -37,6 +41,19 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Like `materialize`, but as Parquet: for large results whose readers each need few columns."""
+    return _store(df, new_folder(df.sparkSession, purpose))
+
+
+@contextmanager
+def staged(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `stage`, for a result that is needed only within a `with` block and then removed."""
     path = new_folder(df.sparkSession, purpose)
+    try:
+        yield _store(df, path)
+    finally:
+        StoragePath(df.sparkSession, path).remove()
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -38,7 +38,7 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
 
 
 def temporary_view(spark: SparkSession, path: str) -> str:
-    """Give the Parquet table at `path` a name for this session, the same each time, and return it."""
+    """Name the Parquet table at `path` for this session, alike each time, and return the name."""
     name = f"table_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
     spark.read.parquet(path).createOrReplaceTempView(name)
     return name

@@ -104,13 +104,18 @@ class VersionedTable:
         self._commit(self._compact([*chain, written]) if too_many else written)
         return self.spark.read.schema(rows.schema).parquet(self._folder(written))
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders that the current table does not use, for a retention job to remove.
+    def obsolete_paths(self) -> list[str]:
+        """The markers and folders that the table no longer uses, to be expired between writes.
 
         A handle clears away only the superseded versions that it wrote itself.
         """
         in_use = {commit.name for commit in self._chain()} | {"_commits"}
-        return [f"{self._root}/{name}" for name in self._root.names() if name not in in_use]
+        return [
+            f"{folder}/{name}"
+            for folder in (self._markers, self._root)
+            for name in folder.names()
+            if name not in in_use
+        ]
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self._root}/{commit.name}"

@@ -27,4 +27,5 @@ def stream_clean_products(
         store_rules(spark, output, rules)
     elif (rules.min_rating, rules.price_above) != (min_rating, price_above):
         raise ValueError(f"{output} was started with other thresholds: {rules}")
-    return keep_current(premium_catalog(updates, ["update_id"], rules), ["product_id"], output, every)
+    catalog = premium_catalog(updates, ["update_id"], rules)
+    return keep_current(catalog, ["product_id"], output, every)
