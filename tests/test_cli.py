@@ -83,11 +83,15 @@ def test_quarantine_bad_lines(spark, run, out):
     assert_rows(split, [(1, "passed"), (2, "quarantined")])
 
 
-def test_merge_sales_changes(spark, run, out):
+def test_merged_sales_can_be_passed_on_to_other_commands(spark, run, out):
     run("merge-sales-changes {changes} {out} --start-from {lines}")
     lines = sales_updates.sales_table(spark, out).read()
     assert_rows(lines.select("row_id", "sales"), [(1, 100), (2, 23)])
 
+    run("export-csv {out}/lines {out}-csv --order-by row_id")
+    exported = spark.read.csv(f"{out}-csv", header=True)
+    assert_rows(exported.select("row_id", "sales"), [("1", "100.0000"), ("2", "23.0000")])
+
 
 def test_refresh_monthly_trend(spark, run, out):
     run("refresh-monthly-trend {changes} {out} --lines {lines}")

@@ -75,7 +75,7 @@ def test_rankings_do_not_sort_the_table(plan_of, name):
 
 def test_duplicates_are_combined_before_their_only_shuffle(plan_of):
     plan = plan_of("dedup_keep_first")
-    assert "partial_min_by" in plan and steps(plan).count("Exchange") == 1
+    assert "partial_min(" in plan and steps(plan).count("Exchange") == 1
 
 
 @pytest.mark.parametrize("name", ["top_products_per_region", "top_brands_per_category"])

@@ -7,16 +7,17 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.catalog.cleaning import MIN_RATING, PRICE_ABOVE, SEED
 from tillroll.plans import catalog_cleaning, catalog_updates, sales_loading, sales_updates
 from tillroll.plans.report_pack import ReportParameters, sales_report_pack
 from tillroll.queries import all_queries
 from tillroll.session import build_session
-from tillroll.sources.csv_output import CRLF, LF
+from tillroll.sources.csv_output import CRLF, LF, csv_sink
 from tillroll.sources.filesystem import require_apart
 from tillroll.sources.tables import write_table
+from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming import order_lines
 from tillroll.streaming.category_changes import stream_category_changes
 from tillroll.streaming.products import stream_clean_products
@@ -41,6 +42,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(SparkSession.getActiveSession() or build_session(f"tillroll {args.command}"), args)
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    """A plain Parquet table, or one that a merging or streaming job maintains."""
+    table = VersionedTable.open(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)
+
+
+def _export_csv(spark: SparkSession, args: Namespace) -> None:
+    """Export any table, including the output of another command, as headed CSV files."""
+    csv_sink(_read(spark, args.source), args.target, args.order_by, CRLF if args.crlf else LF)
+
+
 def _explore_catalog_files(spark: SparkSession, args: Namespace) -> None:
     """Profile a folder of CSV files with an unknown schema, and keep the records typed."""
     exploration = catalog_cleaning.explore_catalog_files(
@@ -73,42 +85,42 @@ def _clean_products(spark: SparkSession, args: Namespace) -> None:
 def _append_new_products(spark: SparkSession, args: Namespace) -> None:
     """Add the new premium products of a delivery of updates to the stored premium catalogue."""
     if args.start_from and not catalog_updates.premium_table(spark, args.target).exists():
-        listings = spark.read.parquet(args.start_from)
+        listings = _read(spark, args.start_from)
         catalog_updates.store_premium_catalog(
             listings, args.target, args.min_rating, args.price_above
         )
-    catalog_updates.append_new_products(spark.read.parquet(args.source), args.target)
+    catalog_updates.append_new_products(_read(spark, args.source), args.target)
 
 
 def _upsert_catalog(spark: SparkSession, args: Namespace) -> None:
     """Upsert each product's newest sighting into the stored current catalogue."""
     if args.start_from and not catalog_updates.current_table(spark, args.target).exists():
-        catalog_updates.store_current_catalog(spark.read.parquet(args.start_from), args.target)
-    products = catalog_updates.upsert_catalog(spark.read.parquet(args.source), args.target)
+        catalog_updates.store_current_catalog(_read(spark, args.start_from), args.target)
+    products = catalog_updates.upsert_catalog(_read(spark, args.source), args.target)
     products.groupBy("change").count().show()
 
 
 def _load_sales_table(spark: SparkSession, args: Namespace) -> None:
     """Type an all-text Parquet export of order lines and publish it as a named table."""
-    load = sales_loading.load_sales_table(spark.read.parquet(args.source), args.table, args.target)
+    load = sales_loading.load_sales_table(_read(spark, args.source), args.table, args.target)
     print(f"{load.table.count()} lines loaded, {load.quarantine.count()} quarantined")
 
 
 def _quarantine_bad_lines(spark: SparkSession, args: Namespace) -> None:
     """Split order lines into those that pass all nine checks and a quarantine."""
-    sales_loading.quarantine_bad_lines(spark.read.parquet(args.source), args.target)
+    sales_loading.quarantine_bad_lines(_read(spark, args.source), args.target)
 
 
 def _merge_sales_changes(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery of changes into the stored sales table."""
     if args.start_from and not sales_updates.sales_table(spark, args.target).exists():
-        sales_updates.store_sales(spark.read.parquet(args.start_from), args.target)
-    sales_updates.merge_sales_changes(spark.read.parquet(args.source), args.target)
+        sales_updates.store_sales(_read(spark, args.start_from), args.target)
+    sales_updates.merge_sales_changes(_read(spark, args.source), args.target)
 
 
 def _refresh_monthly_trend(spark: SparkSession, args: Namespace) -> None:
     """Replace the months of the stored trend that the changes to the order lines affect."""
-    lines, changes = spark.read.parquet(args.lines), spark.read.parquet(args.source)
+    lines, changes = _read(spark, args.lines), _read(spark, args.source)
     if not sales_updates.trend_table(spark, args.target).exists():
         sales_updates.store_monthly_trend(lines, args.target)
     sales_updates.refresh_monthly_trend(lines, changes, args.target)
@@ -117,7 +129,7 @@ def _refresh_monthly_trend(spark: SparkSession, args: Namespace) -> None:
 def _sales_report_pack(spark: SparkSession, args: Namespace) -> None:
     """Write all 19 reports and audits over a named sales table."""
     if args.source:
-        spark.read.parquet(args.source).createOrReplaceTempView(args.table)
+        _read(spark, args.source).createOrReplaceTempView(args.table)
     chosen = {name: getattr(args, name) for name in dataclasses.asdict(ReportParameters())}
     written = sales_report_pack(spark, args.table, args.target, ReportParameters(**chosen))
     written.show(truncate=False)
@@ -132,7 +144,7 @@ def _stream_order_lines(spark: SparkSession, args: Namespace) -> None:
 def _stream_clean_products(spark: SparkSession, args: Namespace) -> None:
     """Keep a premium catalogue current as files of product updates arrive in a folder."""
     updates = read_stream(spark, args.source, "product_updates", args.files_per_batch)
-    listings = spark.read.parquet(args.listings)
+    listings = _read(spark, args.listings)
     job = stream_clean_products(
         updates, listings, args.target, args.every, args.min_rating, args.price_above
     )
@@ -142,7 +154,7 @@ def _stream_clean_products(spark: SparkSession, args: Namespace) -> None:
 def _stream_category_changes(spark: SparkSession, args: Namespace) -> None:
     """Keep the category report current as files of changes arrive in a folder."""
     changes = read_stream(spark, args.source, "order_line_changes", args.files_per_batch)
-    lines = spark.read.parquet(args.lines)
+    lines = _read(spark, args.lines)
     stream_category_changes(changes, lines, args.target, args.every).wait().show()
 
 
@@ -191,10 +203,12 @@ def _parser() -> ArgumentParser:
     paced = ArgumentParser(add_help=False)
     paced.add_argument("--every", help="keep running, with a batch at this interval ('1 minute')")
     paced.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    endings = ArgumentParser(add_help=False)
+    endings.add_argument("--crlf", action="store_true", help="end lines with CRLF instead of LF")
 
+    add(_export_csv, paths, endings).add_argument("--order-by", nargs="+", default=())
     add(_explore_catalog_files, paths, csv)
-    cleaning = add(_clean_catalog_files, paths, premium, seeded, csv)
-    cleaning.add_argument("--crlf", action="store_true", help="end lines with CRLF instead of LF")
+    add(_clean_catalog_files, paths, premium, seeded, csv, endings)
     add(_clean_products, paths, premium, seeded)
     add(_append_new_products, paths, stored, premium)
     add(_upsert_catalog, paths, stored)

@@ -35,20 +35,18 @@ def forecast_monthly_sales(
     def sales(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("sales"))).cast("double"), F.lit(0.0))
 
-    outlook = [
-        F.struct(
-            F.lit(f"{year:04d}-{i + 1:02d}").alias("order_month"),
-            sales(month == i).alias("actual_sales"),
+    ahead = F.col("ahead")
+    return (
+        monthly.select("*", F.posexplode(F.lit(volumes)).alias("ahead", "volume"))
+        .groupBy("category", F.format_string(f"{year:04d}-%02d", ahead + 1).alias("order_month"))
+        .agg(
+            F.count_if(month < 0).alias("earlier_months"),
+            sales(month == ahead).alias("actual_sales"),
             (sales(month.between(-_MONTHS, -1)) / _MONTHS).alias("baseline_sales"),
-            F.greatest(sales(recent) * volume, F.lit(0.0)).alias("forecast_sales"),
+            F.greatest(sales(recent) * F.max("volume"), F.lit(0.0)).alias("forecast_sales"),
         )
-        for i, volume in enumerate(volumes)
-    ]
-    return (
-        monthly.groupBy("category")
-        .agg(F.count_if(month < 0).alias("months"), F.array(*outlook).alias("outlook"))
-        .where(F.col("months") >= min_months)
-        .select("category", F.inline("outlook"))
+        .where(F.col("earlier_months") >= min_months)
+        .drop("earlier_months")
     )
 
 

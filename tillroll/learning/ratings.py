@@ -23,7 +23,7 @@ from tillroll.sources.scratch import materialize
 LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
 
 _CELL = ["_category", "_price", "_popularity"]
-_HASHED_FEATURES = 1024
+_HASHED_FEATURES = 4096
 # A brand's effect counts half at this number of rated listings.
 _BRAND_PRIOR = 3
 
@@ -91,7 +91,7 @@ def _expected_per_cell(examples: DataFrame) -> DataFrame:
     hasher = FeatureHasher(
         inputCols=_CELL, categoricalCols=_CELL, outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    regression = LinearRegression(weightCol="rated", solver="normal", regParam=1e-3)
+    regression = LinearRegression(weightCol="rated", solver="l-bfgs", regParam=1e-3, tol=1e-4)
     model = Pipeline(stages=[hasher, regression]).fit(cells.where(F.col("rated") > 0))
     scored = model.transform(cells)
     return materialize(scored.select(*_CELL, F.col("prediction").alias("_expected")))

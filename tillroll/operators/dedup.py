@@ -19,23 +19,21 @@ def duplicate_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The whole row that comes first by `order_by` for each key. Also works on streams."""
-    return _keep_one(df, keys, order_by, F.min_by)
+    return _keep_one(df, keys, order_by, F.min)
 
 
 def dedup_keep_last(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The whole row that comes last by `order_by` for each key; null comes before any value."""
-    return _keep_one(df, keys, order_by, F.max_by)
+    return _keep_one(df, keys, order_by, F.max)
 
 
 def _keep_one(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    pick: Callable[[Column, Column], Column],
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:
-    others = F.struct(*(named(name) for name in df.columns if name not in keys))
-    place = F.struct(*map(named, order_by))
-    kept = df.groupBy(*map(named, keys)).agg(pick(others, place).alias("_row"))
+    # Structs compare field by field, so the other columns only settle ties, and do so reproducibly.
+    others = [name for name in df.columns if name not in (*keys, *order_by)]
+    row = F.struct(*map(named, [*order_by, *others]))
+    kept = df.groupBy(*map(named, keys)).agg(pick(row).alias("_row"))
     return kept.select(
         *(named(name) if name in keys else F.col("_row")[name].alias(name) for name in df.columns)
     )

@@ -12,16 +12,24 @@ from tillroll.sales.reports import sales_and_profit
 
 def order_totals(lines: DataFrame) -> DataFrame:
     """One row per order, with its first date, size, value and profit."""
-    return (
-        lines.where(not_blank("order_id"))
-        .groupBy("order_id")
-        .agg(
-            F.min(order_day()).alias("first_date"),
-            F.count("*").alias("order_line_count"),
-            F.count_distinct(unless_blank("product_id")).alias("unique_products"),
-            unit_total("quantity").alias("total_quantity"),
-            *sales_and_profit(),
-        )
+    orders = lines.where(not_blank("order_id")).groupBy("order_id")
+    totals = orders.agg(
+        F.min(order_day()).alias("first_date"),
+        F.count("*").alias("order_line_count"),
+        unit_total("quantity").alias("total_quantity"),
+        *sales_and_profit(),
+    )
+    # Counted apart, or every total would ride along through both shuffles of the distinct count.
+    # Both sides end up partitioned by order, so the join moves nothing.
+    products = orders.agg(F.count_distinct(unless_blank("product_id")).alias("unique_products"))
+    return totals.join(products, "order_id").select(
+        "order_id",
+        "first_date",
+        "order_line_count",
+        "unique_products",
+        "total_quantity",
+        "total_sales",
+        "total_profit",
     )
 
 

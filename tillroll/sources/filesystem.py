@@ -26,8 +26,7 @@ class StoragePath:
 
     def as_pattern(self) -> str:
         """The pattern that matches just this path, as Spark's readers take paths for patterns."""
-        folder, separator, name = re.sub(r"[\\*?,\[\]{}]", r"\\\g<0>", self._text).rpartition("/")
-        return f"{folder}{separator}{{{name}}}"
+        return re.sub(r"[\\*?,\[\]{}]", r"\\\g<0>", self._text)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

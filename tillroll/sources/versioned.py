@@ -6,6 +6,7 @@ Each write goes to a new folder and is then committed by an empty marker file of
     <path>/0000000001-52ab...-patch/       rows that replace all earlier rows of their keys
     <path>/0000000017-e07d...-folded/      one patch that stands for all since the snapshot
     <path>/_commits/                       one marker per finished folder
+    <path>/_keys/                          one marker per key column
 
 Readers follow the markers, so a job that stops part way leaves the old table, never a mix. A table
 takes one writer at a time.
@@ -62,6 +63,11 @@ class VersionedTable:
         self._markers = self._root / "_commits"
         self._written: list[_Commit] = []
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
+        """The table at `path`, with the keys that it was written with."""
+        return cls(spark, path, (StoragePath(spark, path) / "_keys").names())
+
     def version(self) -> int | None:
         """The latest committed version, or `None` if nothing has been written."""
         chain = self._chain()
@@ -109,7 +115,7 @@ class VersionedTable:
 
         A handle clears away only the superseded versions that it wrote itself.
         """
-        in_use = {commit.name for commit in self._chain()} | {"_commits"}
+        in_use = {commit.name for commit in self._chain()} | {"_commits", "_keys"}
         return [
             f"{folder}/{name}"
             for folder in (self._markers, self._root)
@@ -168,6 +174,9 @@ class VersionedTable:
 
     def _commit(self, commit: _Commit) -> None:
         previous = self._chain()
+        if not previous:
+            for key in self.keys:
+                (self._root / "_keys" / key).touch()
         (self._markers / commit.name).touch()
         if commit.kind == _PATCH:
             return

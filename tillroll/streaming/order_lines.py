@@ -5,13 +5,14 @@ depend on neither arrival order nor batch boundaries. All state is held by aggre
 combine rows before the shuffle, so a hot order, product or day reaches the state store once a task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import order_day, order_month
 from tillroll.functions.money import money_total, ratio
 from tillroll.operators.joins import join_on
 from tillroll.sales import quality, reports
+from tillroll.sources.tables import small_table
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.runtime import (
     StreamJob,
@@ -86,14 +87,14 @@ def stream_top_products(
     """
     best = reports.top_products(lines, k)
     table = VersionedTable(lines.sparkSession, f"{output}/table")
-    # This window sees only the k rows.
-    position = F.row_number().over(Window.orderBy(F.desc("total_sales"), *reports.PRODUCT_KEYS))
+    columns = f"position int, {best.schema.toDDL()}"
 
-    def publish(batch: DataFrame, version: int) -> None:
-        table.replace(batch.select(position.alias("position"), "*"), version)
+    def publish(top_k: DataFrame, version: int) -> None:
+        ranked = [(position, *row) for position, row in enumerate(top_k.collect(), 1)]
+        table.replace(small_table(table.spark, ranked, columns), version)
 
     query = commit_batches(best, table, publish, output, every, mode="complete")
-    return StreamJob([query], lambda: read_or_empty(table, f"position int, {best.schema.toDDL()}"))
+    return StreamJob([query], lambda: read_or_empty(table, columns))
 
 
 def stream_monthly_trend(lines: DataFrame, output: str, every: str | None = None) -> StreamJob:

@@ -66,7 +66,8 @@ def read_stream(
     source = StoragePath(spark, path)
     if source.is_file():
         # The file source takes a folder or a pattern, but not a plain file.
-        path = source.as_pattern()
+        folder, separator, name = source.as_pattern().rpartition("/")
+        path = folder + separator + "{" + name + "}"
     # By default a file is ignored if its timestamp is a week older than the newest one seen.
     return reader.option("maxFileAge", "36500d").parquet(path)
 
