@@ -93,6 +93,12 @@ def test_merged_sales_can_be_passed_on_to_other_commands(spark, run, out):
     assert_rows(exported.select("row_id", "sales"), [("1", "100.0000"), ("2", "23.0000")])
 
 
+def test_a_rewritten_sales_table_is_one_plain_folder(spark, run, tmp_path):
+    run("merge-sales-changes {changes} {out} --start-from {lines} --rewrite")
+    latest = spark.read.parquet(str(max(tmp_path.glob("out/lines/*-snapshot"))))
+    assert_rows(latest.select("row_id", "sales"), [(1, 100), (2, 23)])
+
+
 def test_refresh_monthly_trend(spark, run, out):
     run("refresh-monthly-trend {changes} {out} --lines {lines}")
     assert_rows(sales_updates.trend_table(spark, out).read(), [("2017-03", 123.0, 20.0, 1)])

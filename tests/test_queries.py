@@ -1,14 +1,25 @@
 """Every ready-made query against its SQL, on sample, odd, all-null and empty tables."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.support import assert_matches_sql
 from tillroll.queries import all_queries, all_sql
 
 QUERIES, SQL = all_queries(), all_sql()
+MANUAL = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+DOCUMENTED_COLUMNS = dict(re.findall(r"^\| `(\w+)` \|.*\| (.*) \|$", MANUAL, re.MULTILINE))
+
+
+def run_as_documented(spark, name: str, data_dir: str) -> DataFrame:
+    result = QUERIES[name](spark, data_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == DOCUMENTED_COLUMNS[name]
+    return result
 
 
 @pytest.fixture(scope="module")
@@ -16,7 +27,8 @@ def comparisons(request, spark, data_dirs) -> Iterator[dict[tuple[str, str], Fut
     """Run the selected comparisons side by side, as one small query leaves most cores idle."""
 
     def compare(name: str, kind: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, data_dirs[kind]), SQL[name], data_dirs[kind])
+        data_dir = data_dirs[kind]
+        assert_matches_sql(run_as_documented(spark, name, data_dir), SQL[name], data_dir)
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["kind"])
@@ -41,4 +53,4 @@ def test_every_statement_belongs_to_a_query():
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(SQL)))
 def test_query_without_sql_finds_nothing_in_empty_tables(spark, data_dirs, name):
     expected = [(0, 0, 0, 0, 0)] if name == "approx_dimension_cardinalities" else []
-    assert QUERIES[name](spark, data_dirs["empty"]).collect() == expected
+    assert run_as_documented(spark, name, data_dirs["empty"]).collect() == expected

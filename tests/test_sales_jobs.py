@@ -78,6 +78,8 @@ class TestChanges:
 
         stale = [change(i, "upsert", row_id, region="Old") for i, row_id in enumerate((1, 2, 99))]
         assert_rows(merge(*first, *stale), expected)
+        sales_updates.sales_table(spark, str(tmp_path)).rewrite()
+        assert_rows(merge(*stale), expected)
         revived = merge(change(20, "upsert", 2, region="Back"), change(21, "hold", 3))
         assert_rows(revived, [*expected, (2, "Back")])
         rejects = sales_updates.rejects_table(spark, str(tmp_path)).read()

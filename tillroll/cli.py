@@ -116,6 +116,8 @@ def _merge_sales_changes(spark: SparkSession, args: Namespace) -> None:
     if args.start_from and not sales_updates.sales_table(spark, args.target).exists():
         sales_updates.store_sales(_read(spark, args.start_from), args.target)
     sales_updates.merge_sales_changes(_read(spark, args.source), args.target)
+    if args.rewrite:
+        sales_updates.sales_table(spark, args.target).rewrite()
 
 
 def _refresh_monthly_trend(spark: SparkSession, args: Namespace) -> None:
@@ -214,7 +216,9 @@ def _parser() -> ArgumentParser:
     add(_upsert_catalog, paths, stored)
     add(_load_sales_table, paths).add_argument("--table", default="sales")
     add(_quarantine_bad_lines, paths)
-    add(_merge_sales_changes, paths, stored)
+    add(_merge_sales_changes, paths, stored).add_argument(
+        "--rewrite", action="store_true", help="rewrite the whole table, to make reading it cheaper"
+    )
     add(_refresh_monthly_trend, paths, lines)
 
     pack = add(_sales_report_pack)

@@ -12,15 +12,17 @@ Otherwise a new run starts, and replaces every report.
 
 import hashlib
 import logging
+import threading
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import money_total
+from tillroll.functions.money import TOTAL, money_total
 from tillroll.sales import quality, reports
 from tillroll.sources.filesystem import StoragePath
 from tillroll.sources.scratch import materialize
@@ -31,9 +33,13 @@ log = logging.getLogger(__name__)
 # Reports run side by side, so that one's short final stages do not leave the cluster idle.
 _CONCURRENT_REPORTS = 6
 
+Deferred = Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class ReportParameters:
+    """The selections, thresholds and list lengths of the reports in `sales.reports`."""
+
     region: str = reports.DEFAULT_REGION
     category: str = reports.DEFAULT_CATEGORY
     start: str = reports.DEFAULT_START
@@ -42,7 +48,7 @@ class ReportParameters:
     lines_above: float = reports.HIGH_VALUE_LINES_ABOVE
     sample_rows: int = 5
     ranked_rows: int = 10
-    ranked_subcategories: int = 5
+    subcategories: int = 5
 
 
 def sales_report_pack(
@@ -57,54 +63,65 @@ def sales_report_pack(
     lines = table_scan(spark, table)
     folder = StoragePath(spark, output)
     run = _start_or_continue(folder, _fingerprint(table, lines, parameters))
-    pack = _reports(lines, parameters)
 
-    def publish(name: str) -> None:
-        done = folder / name / f"_done-{run}"
-        if not done.exists():
-            write_table(pack[name], str(folder / name))
-            done.touch()
-            log.info("wrote %s", name)
+    def publish(name: str, report: Deferred) -> DataFrame:
+        target = folder / name
+        done = target / f"_done-{run}"
+        if done.exists():
+            return spark.read.parquet(str(target))
+        written = write_table(report(), str(target))
+        done.touch()
+        log.info("wrote %s", name)
+        return written
 
     with ThreadPoolExecutor(_CONCURRENT_REPORTS) as pool:
-        for job in [pool.submit(inheritable_thread_target(spark)(publish), name) for name in pack]:
-            job.result()
+        jobs = {
+            name: pool.submit(inheritable_thread_target(spark)(publish), name, report)
+            for name, report in _reports(lines, parameters).items()
+        }
+    published = {name: job.result() for name, job in jobs.items()}
     (folder / "_runs" / f"{run}-finished").touch()
-
-    written = {
-        name: spark.read.schema(report.schema).parquet(f"{folder}/{name}")
-        for name, report in pack.items()
-    }
-    return _describe(spark, written)
+    return _describe(spark, published)
 
 
-def _reports(lines: DataFrame, p: ReportParameters) -> dict[str, DataFrame]:
+def _reports(lines: DataFrame, p: ReportParameters) -> dict[str, Deferred]:
     """The reports in their published order. Eight share one scan, and the two audits another."""
-    totals = materialize(reports.rollup(lines))
-    audit = materialize(quality.full_audit(lines))
+    totals, audit = _shared(reports.rollup(lines)), _shared(quality.full_audit(lines))
+    high_value = (p.region, p.category, p.lines_above)
     return {
-        "record_count": reports.record_count(totals),
-        "sample_rows": reports.sample_rows(lines, p.sample_rows),
-        "dimension_cardinalities": reports.dimension_cardinalities(lines),
-        "region_totals": reports.region_totals(totals, p.region),
-        "category_totals": reports.category_totals(totals, p.category),
-        "period_totals": reports.period_totals(lines, p.start, p.end),
-        "high_value_totals": reports.high_value_totals(lines, p.totals_above),
-        "high_value_lines": reports.high_value_lines(lines, p.region, p.category, p.lines_above),
-        "category_summary": reports.category_summary(totals),
-        "region_margin": reports.region_margin(totals),
-        "subcategory_summary": reports.subcategory_summary(totals),
-        "top_products": reports.top_products(lines, p.ranked_rows),
-        "top_subcategories": reports.top_subcategories(totals, p.ranked_subcategories),
-        "bottom_subcategories": reports.bottom_subcategories(totals, p.ranked_subcategories),
-        "monthly_trend": reports.monthly_trend(lines),
-        "top_customers": reports.top_customers(lines, p.ranked_rows),
-        "duplicate_lines": quality.duplicate_lines(lines, p.ranked_rows),
-        "completeness_audit": audit.select(*quality.completeness_checks()),
-        "validity_audit": audit.select(*quality.validity_checks()),
+        "record_count": lambda: reports.record_count(totals()),
+        "sample_rows": lambda: reports.sample_rows(lines, p.sample_rows),
+        "dimension_cardinalities": lambda: reports.dimension_cardinalities(lines),
+        "region_totals": lambda: reports.region_totals(totals(), p.region),
+        "category_totals": lambda: reports.category_totals(totals(), p.category),
+        "period_totals": lambda: reports.period_totals(lines, p.start, p.end),
+        "high_value_totals": lambda: reports.high_value_totals(lines, p.totals_above),
+        "high_value_lines": lambda: reports.high_value_lines(lines, *high_value),
+        "category_summary": lambda: reports.category_summary(totals()),
+        "region_margin": lambda: reports.region_margin(totals()),
+        "subcategory_summary": lambda: reports.subcategory_summary(totals()),
+        "top_products": lambda: reports.top_products(lines, p.ranked_rows),
+        "top_subcategories": lambda: reports.top_subcategories(totals(), p.subcategories),
+        "bottom_subcategories": lambda: reports.bottom_subcategories(totals(), p.subcategories),
+        "monthly_trend": lambda: reports.monthly_trend(lines),
+        "top_customers": lambda: reports.top_customers(lines, p.ranked_rows),
+        "duplicate_lines": lambda: quality.duplicate_lines(lines, p.ranked_rows),
+        "completeness_audit": lambda: audit().select(*quality.completeness_checks()),
+        "validity_audit": lambda: audit().select(*quality.validity_checks()),
     }
 
 
+def _shared(df: DataFrame) -> Deferred:
+    """Compute `df` for the first report that asks for it, and not at all if none is left to."""
+    lock, compute_once = threading.Lock(), cache(lambda: materialize(df))
+
+    def get() -> DataFrame:
+        with lock:
+            return compute_once()
+
+    return get
+
+
 def _fingerprint(table: str, lines: DataFrame, parameters: ReportParameters) -> str:
     identity = "\n".join([table, repr(parameters), *sorted(lines.inputFiles())])
     return hashlib.sha256(identity.encode()).hexdigest()[:16]
@@ -121,22 +138,21 @@ def _start_or_continue(folder: StoragePath, fingerprint: str) -> str:
     return run
 
 
-def _describe(spark: SparkSession, written: dict[str, DataFrame]) -> DataFrame:
-    def rows_of(number: int, name: str) -> DataFrame:
-        sales = F.col("total_sales") if "total_sales" in written[name].columns else F.lit(None)
-        exact = sales.cast("decimal(28,2)")
-        return written[name].select(F.lit(number), F.lit(name), F.lit(1), exact)
+def _describe(spark: SparkSession, published: dict[str, DataFrame]) -> DataFrame:
+    def sales_of(name: str) -> DataFrame:
+        report = published[name]
+        sales = F.col("total_sales") if "total_sales" in report.columns else F.lit(None)
+        return report.select(F.lit(name).alias("report"), sales.cast(TOTAL).alias("sales"))
 
-    numbered = list(enumerate(written, 1))
-    # These rows keep a report in the result even if it is empty.
-    placeholders = small_table(
-        spark,
-        [(number, name, 0, None) for number, name in numbered],
-        "report_no int, report string, rows int, sales decimal(28,2)",
+    tallies = (
+        reduce(DataFrame.union, map(sales_of, published))
+        .groupBy("report")
+        .agg(F.count("*").alias("row_count"), money_total("sales").alias("sales_checksum"))
     )
     return (
-        reduce(DataFrame.union, (rows_of(*report) for report in numbered), placeholders)
-        .groupBy("report_no", "report")
-        .agg(F.sum("rows").alias("row_count"), money_total("sales").alias("sales_checksum"))
+        small_table(spark, enumerate(published, 1), "report_no int, report string")
+        .join(tallies, "report", "left")
+        .fillna(0, "row_count")
+        .select("report_no", "report", "row_count", "sales_checksum")
         .orderBy("report_no")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tillroll.functions.columns import not_blank
 from tillroll.functions.parsing import parse
 from tillroll.sales.quality import failed_checks, full_audit
-from tillroll.schemas import SALES, SALES_COLUMNS, require_columns
+from tillroll.schemas import SALES, SALES_COLUMNS, SchemaError, require_columns
 from tillroll.session import unless_configured
 from tillroll.sources.filesystem import StoragePath
 from tillroll.sources.tables import publish_table
@@ -79,6 +79,8 @@ def quarantine_bad_lines(lines: DataFrame, folder: str) -> Audit:
 
 def _write_split(rows: DataFrame, fails: Column, folder: str) -> tuple[str, str]:
     """Write the partitions `status=passed` and `status=quarantined`, and return their paths."""
+    if "status" in rows.columns:
+        raise SchemaError("the input has a column 'status', which the output needs for itself")
     root = StoragePath(rows.sparkSession, folder)
     root.require_only("status=")
     status = F.when(fails, "quarantined").otherwise("passed")
