@@ -101,7 +101,7 @@ def test_a_rewritten_sales_table_is_one_plain_folder(spark, run, tmp_path):
 
 def test_refresh_monthly_trend(spark, run, out):
     run("refresh-monthly-trend {changes} {out} --lines {lines}")
-    assert_rows(sales_updates.trend_table(spark, out).read(), [("2017-03", 123.0, 20.0, 1)])
+    assert_rows(sales_updates.trend_table(spark, out).read(), [("2017-03", 123.0, 20.0, 1, True)])
 
 
 def test_no_command_writes_over_its_input(run):

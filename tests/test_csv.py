@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tests.support import assert_rows, database, rows_of, settings
 from tillroll.plans import queries
 from tillroll.plans.catalog_cleaning import clean_catalog_files, explore_catalog_files
+from tillroll.plans.csv_splitting import split_csv
 from tillroll.schemas import CATALOG_FILE, PRODUCT_COLUMNS, SchemaError
 from tillroll.sources.csv_input import ORDER_COLUMNS, csv_scan, number_records
 from tillroll.sources.csv_output import CRLF, LF, csv_sink, read_export
@@ -164,6 +165,23 @@ class TestSink:
         assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("line_sep", [LF, CRLF])
+def test_a_large_file_is_cut_only_between_records(spark, tmp_path, line_sep):
+    notes = ["plain", 'a "b", c', "two\nlines", '"\n\n"', "7,like,a record\n" * 3, "é\n" * 400]
+    rows = [(str(n), notes[n % 6], notes[n % 5]) for n in range(60)]
+    text = io.StringIO()
+    csv.writer(text, lineterminator=line_sep).writerows([("n", "first", "second"), *rows])
+    source, target = tmp_path / "large.csv", tmp_path / "pieces"
+    source.write_bytes(text.getvalue().removesuffix(line_sep).encode())
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        split_csv(spark, str(source), str(target))
+    assert len(list(target.glob("piece=*/part-*"))) >= 10
+    schema = T.StructType.fromDDL("n string, first string, second string")
+    records = csv_scan(spark, str(target), schema, with_order=True)
+    assert rows_of(records.orderBy(*ORDER_COLUMNS).select(*schema.names)) == rows
+
+
 class TestJobs:
     HEADER = "category,product_id,title,rating,ratings_count,initial_price,supplier\r\n"
 

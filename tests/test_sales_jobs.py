@@ -6,12 +6,14 @@ from unittest import mock
 
 import pytest
 
-from tests.support import assert_rows, change, deliver, frame, line
+from tests.support import assert_matches_sql, assert_rows, change, deliver, frame, line
 from tillroll.plans import report_pack, sales_loading, sales_updates
 from tillroll.plans.report_pack import ReportParameters, sales_report_pack
+from tillroll.queries import all_sql
 from tillroll.sales import reports
 from tillroll.schemas import SchemaError
-from tillroll.sources.tables import table_scan, temporary_view
+from tillroll.sources.tables import order_lines, table_path, table_scan, temporary_view
+from tillroll.sources.versioned import VersionedTable
 
 
 def exported(line_no: int, **values) -> dict:
@@ -104,9 +106,42 @@ class TestChanges:
                     (None, 100.0, 10.0, 1, False),
                 ],
             )
-        written = spark.read.parquet(str(max(tmp_path.glob("*-patch"))))
+        written = spark.read.parquet(*map(str, tmp_path.glob("months/*-patch")))
         assert_rows(written.select("order_month"), [("2017-02",), ("2017-03",)])
 
+    def test_a_line_that_moves_twice_leaves_the_month_in_between(self, spark, tmp_path):
+        def refresh(change_id: int, day: str):
+            moved = change(change_id, "upsert", 1, order_date=day)
+            delivery = frame(spark, "order_line_changes", [moved])
+            trend = sales_updates.refresh_monthly_trend(lines, delivery, str(tmp_path))
+            return [row["order_month"] for row in trend.collect()]
+
+        lines = frame(spark, "order_lines", [line(order_date="2017-01-01")])
+        sales_updates.store_monthly_trend(lines, str(tmp_path))
+        assert refresh(1, "2017-02-01") == ["2017-02"]
+        assert refresh(3, "2017-03-01") == ["2017-03"]
+        assert refresh(2, "2017-04-01") == ["2017-03"]
+
+    def test_deliveries_and_a_stop_give_the_trend_of_all_changes(self, spark, data_dirs, tmp_path):
+        odd, folder = data_dirs["odd"], str(tmp_path)
+        lines = order_lines(spark, odd)
+        files = Path(table_path(odd, "order_line_changes")).iterdir()
+        deliveries = [spark.read.parquet(str(file)) for file in files]
+        upsert = VersionedTable.upsert
+
+        def stop_after_the_trend(table, rows):
+            upsert(table, rows)
+            raise InterruptedError
+
+        sales_updates.store_monthly_trend(lines, folder)
+        with mock.patch.object(VersionedTable, "upsert", stop_after_the_trend):
+            with pytest.raises(InterruptedError):
+                sales_updates.refresh_monthly_trend(lines, deliveries[0], folder)
+        for delivery in deliveries:
+            trend = sales_updates.refresh_monthly_trend(lines, delivery, folder)
+        expected = f"SELECT * EXCLUDE (affected) FROM ({all_sql()['refresh_monthly_trend']})"
+        assert_matches_sql(trend.drop("affected"), expected, odd)
+
 
 class TestReportPack:
     @pytest.fixture

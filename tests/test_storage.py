@@ -71,6 +71,14 @@ class TestVersionedTable:
         two_keys = table.read(narrow=lambda layer: layer.where("key IN ('0', '9')"))
         assert_rows(two_keys, [("0", 7), ("9", 0)])
 
+    def test_rows_of_other_types_are_refused(self, spark, tmp_path, rows):
+        table = VersionedTable(spark, str(tmp_path), ["key"])
+        table.replace(rows(("a", 1)))
+        with pytest.raises(SchemaError, match="double"):
+            table.upsert(rows(("a", 2)).withColumn("value", F.lit(2.5)))
+        table.upsert(rows(("a", 3)).select("value", "key"))
+        assert_rows(VersionedTable.open(spark, str(tmp_path)).read(), [("a", 3)])
+
     def test_versions_only_move_forward(self, spark, tmp_path, rows):
         table = VersionedTable(spark, str(tmp_path), ["key"])
         with pytest.raises(FileNotFoundError):

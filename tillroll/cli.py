@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.catalog.cleaning import MIN_RATING, PRICE_ABOVE, SEED
 from tillroll.plans import catalog_cleaning, catalog_updates, sales_loading, sales_updates
+from tillroll.plans.csv_splitting import split_csv
 from tillroll.plans.report_pack import ReportParameters, sales_report_pack
 from tillroll.queries import all_queries
 from tillroll.session import build_session
@@ -53,6 +54,11 @@ def _export_csv(spark: SparkSession, args: Namespace) -> None:
     csv_sink(_read(spark, args.source), args.target, args.order_by, CRLF if args.crlf else LF)
 
 
+def _split_csv(spark: SparkSession, args: Namespace) -> None:
+    """Cut one very large CSV file with quoted line breaks into pieces, to be read in parallel."""
+    split_csv(spark, args.source, args.target)
+
+
 def _explore_catalog_files(spark: SparkSession, args: Namespace) -> None:
     """Profile a folder of CSV files with an unknown schema, and keep the records typed."""
     exploration = catalog_cleaning.explore_catalog_files(
@@ -209,6 +215,7 @@ def _parser() -> ArgumentParser:
     endings.add_argument("--crlf", action="store_true", help="end lines with CRLF instead of LF")
 
     add(_export_csv, paths, endings).add_argument("--order-by", nargs="+", default=())
+    add(_split_csv, paths)
     add(_explore_catalog_files, paths, csv)
     add(_clean_catalog_files, paths, premium, seeded, csv, endings)
     add(_clean_products, paths, premium, seeded)

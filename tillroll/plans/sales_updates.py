@@ -1,11 +1,22 @@
-"""The jobs that apply the change feed to the stored sales table and to the stored monthly trend."""
+"""The jobs that apply deliveries of changes to the stored sales table and monthly trend.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Both remember each id's last change, even a delete. A change that is delivered again, or after a
+newer one, therefore alters nothing.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import order_month
-from tillroll.operators.joins import join_on, lookup_join
-from tillroll.sales.changes import DELETE, UPSERT, deciding_changes, rejected_changes
+from tillroll.functions.dates import in_months, order_month
+from tillroll.operators.joins import join_on
+from tillroll.sales.changes import (
+    DELETE,
+    apply_changes,
+    deciding_changes,
+    newer_than,
+    rejected_changes,
+    touched_lines,
+)
 from tillroll.sales.reports import monthly_totals
 from tillroll.schemas import SALES, SALES_COLUMNS, conform
 from tillroll.sources.scratch import materialize
@@ -34,68 +45,58 @@ def store_sales(lines: DataFrame, folder: str) -> None:
 def merge_sales_changes(changes: DataFrame, folder: str) -> DataFrame:
     """Merge inserts, updates and deletes into the stored sales table, and return its lines.
 
-    Only the changed ids are written, in one commit. The table remembers each id's last change, even
-    a delete, so a change that is delivered again or after a newer one alters nothing.
+    Only the changed ids are written, in one commit, so a stop leaves the old table or the new.
     """
     spark = changes.sparkSession
     table = sales_table(spark, folder)
-    applied = (
-        table.read(with_deleted=True)
-        .where(F.col("change_id").isNotNull())
-        .select("row_id", F.col("change_id").alias("applied_id"))
-    )
-    fresh = (
-        deciding_changes(changes)
-        .join(applied, "row_id", "left")
-        .where(F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id")))
-    )
+    applied = table.read(with_deleted=True).where(F.col("change_id").isNotNull())
+    fresh = newer_than(deciding_changes(changes), applied)
     rejects_table(spark, folder).upsert(rejected_changes(changes))
     table.upsert(fresh.select(*SALES_COLUMNS, "change_id", (F.col("op") == DELETE).alias(DELETED)))
     return table.read().select(*SALES_COLUMNS)
 
 
 def trend_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, ["order_month"])
+    """The stored monthly trend. `affected` marks the months that changes have touched."""
+    return VersionedTable(spark, f"{folder}/months", ["order_month"])
 
 
 def store_monthly_trend(lines: DataFrame, folder: str) -> None:
-    """Start the stored monthly trend in `folder` from order lines."""
-    trend_table(lines.sparkSession, folder).replace(monthly_totals(lines))
+    """Start the monthly trend of order lines in `folder`, which must not hold one yet."""
+    months = monthly_totals(lines).withColumn("affected", F.lit(False))
+    trend_table(lines.sparkSession, folder).replace(months, version=0)
 
 
 def refresh_monthly_trend(lines: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
-    """Bring the trend stored for `lines` up to date with all `changes` made to them since.
+    """Apply a delivery of `changes` to the trend that was stored for `lines`, and return it.
 
     Only the months that lose or gain a line are recomputed and replaced, and those left without
-    lines are removed. Returns the whole trend, with these months marked as `affected`.
+    lines are removed. The changes are recorded last, so a rerun after a stop does the same again.
     """
     spark = lines.sparkSession
-    lines = lines.select(*_TREND_INPUTS)
-    deciding = materialize(deciding_changes(changes.select("change_id", "op", *_TREND_INPUTS)))
-    changed_ids = deciding.select("row_id")
-    added = deciding.where(F.col("op") == UPSERT).select(*_TREND_INPUTS)
-    removed = lookup_join(lines, changed_ids, ["row_id"], "left_semi")
-    # At most one row per calendar month.
-    touched = removed.unionByName(added).select(order_month()).distinct().collect()
-    months = [month for (month,) in touched]
-
-    kept = lookup_join(_lines_in(lines, months), changed_ids, ["row_id"], "left_anti")
-    recomputed = monthly_totals(kept.unionByName(added))
-    affected = small_table(spark, touched, "order_month string")
-    replacements = join_on(affected, recomputed, ["order_month"], "left")
-    table = trend_table(spark, folder)
-    if not table.exists():
+    trend = trend_table(spark, folder)
+    if not trend.exists():
         raise FileNotFoundError(f"no monthly trend is stored at {folder}")
-    table.upsert(replacements.withColumn(DELETED, F.col("unique_orders").isNull()))
-    return table.read().withColumn("affected", _is_among(F.col("order_month"), months))
-
+    history = VersionedTable(spark, f"{folder}/applied_changes", ["row_id"])
 
-def _lines_in(lines: DataFrame, months: list[str | None]) -> DataFrame:
-    if months and None not in months:
-        # Implied by the test below, but this range reaches the scan and skips whole row groups.
-        lines = lines.where(F.col("order_date").between(min(months), f"{max(months)}-99"))
-    return lines.where(_is_among(order_month(), months))
-
-
-def _is_among(month: Column, months: list[str | None]) -> Column:
-    return F.coalesce(month, F.lit("")).isin([name or "" for name in months])
+    lines = lines.select(*_TREND_INPUTS)
+    fresh = deciding_changes(changes.select("change_id", "op", *_TREND_INPUTS))
+    if history.exists():
+        applied = history.read()
+        lines, fresh = apply_changes(lines, applied), newer_than(fresh, applied)
+    fresh = materialize(fresh)
+
+    trend.upsert(_recomputed_months(lines, fresh))
+    history.upsert(fresh)
+    return trend.read()
+
+
+def _recomputed_months(lines: DataFrame, deciding: DataFrame) -> DataFrame:
+    # At most one row per calendar month is collected.
+    touched = touched_lines(lines, deciding).select(order_month()).distinct().collect()
+    their_lines = lines.where(in_months([month for (month,) in touched]))
+    totals = monthly_totals(apply_changes(their_lines, deciding))
+    months = small_table(lines.sparkSession, touched, "order_month string")
+    return join_on(months, totals, ["order_month"], "left").withColumns(
+        {"affected": F.lit(True), DELETED: F.col("unique_orders").isNull()}
+    )

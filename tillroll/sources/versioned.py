@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.dedup import dedup_keep_last
 from tillroll.operators.joins import lookup_join
+from tillroll.schemas import SchemaError
 from tillroll.sources.filesystem import StoragePath
 
 # A written row with this column set to true removes its key from the table.
@@ -105,6 +106,8 @@ class VersionedTable:
         Returns `rows` as they were written, so that they need not be computed again.
         """
         chain = self._chain()
+        if chain:
+            self._require_columns_of(chain[0], rows)
         written = self._write(rows, _PATCH if chain else _SNAPSHOT, version)
         too_many = len(chain) > self.max_patches
         self._commit(self._compact([*chain, written]) if too_many else written)
@@ -134,6 +137,13 @@ class VersionedTable:
     def _folder(self, commit: _Commit) -> str:
         return f"{self._root}/{commit.name}"
 
+    def _require_columns_of(self, snapshot: _Commit, rows: DataFrame) -> None:
+        """A patch of other types would commit without complaint and leave the table unreadable."""
+        stored = self.spark.read.parquet(self._folder(snapshot))
+        ours, theirs = (set(df.drop(DELETED).dtypes) for df in (stored, rows))
+        if ours != theirs:
+            raise SchemaError(f"{self._root} has {ours - theirs}, but the rows {theirs - ours}")
+
     def _chain(self, as_of: int | None = None) -> list[_Commit]:
         """The snapshot and the patches that make up the table at version `as_of`."""
         chain = []

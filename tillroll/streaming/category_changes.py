@@ -29,7 +29,7 @@ def stream_category_changes(
     """Start from the static order `lines` and apply the stream `changes` to the category totals.
 
     `lines` is read only at the first start. What each id contributes is kept in
-    `<output>/contributions`, and the totals in `<output>/table`.
+    `<output>/contributions`, and the report in `<output>/table`.
     """
     spark = changes.sparkSession
     contributions = VersionedTable(spark, f"{output}/contributions", ["row_id"])
@@ -37,7 +37,7 @@ def stream_category_changes(
     if not contributions.exists():
         contributions.replace(lines.select(*_CONTRIBUTION, F.lit(UPSERT).alias("op")), version=0)
     if not totals.exists():
-        totals.replace(_totals_of(contributions.read()), version=0)
+        totals.replace(_report(_totals_of(contributions.read())), version=0)
 
     def apply(batch: DataFrame, version: int) -> None:
         changed = batch.drop("change_id")
@@ -47,12 +47,12 @@ def stream_category_changes(
         else:
             now = materialize(changed)
         before = _earlier_contributions(contributions, now.select("row_id"), version - 1)
-        updated = _add(totals.read(), _negated(_totals_of(before)), _totals_of(now))
+        updated = _report(totals.read(), _negated(_totals_of(before)), _totals_of(now))
         totals.replace(updated, version)
 
     deciding = deciding_changes(changes.select("change_id", *_CONTRIBUTION, "op"))
     query = commit_batches(deciding, totals, apply, output, every)
-    return StreamJob([query], lambda: _report(totals.read()))
+    return StreamJob([query], lambda: totals.read().drop(*_COUNTS, *_MEASURES))
 
 
 def _earlier_contributions(table: VersionedTable, ids: DataFrame, version: int) -> DataFrame:
@@ -80,26 +80,23 @@ def _negated(totals: DataFrame) -> DataFrame:
     return totals.withColumns({name: -F.col(name) for name in (*_COUNTS, *_MEASURES)})
 
 
-def _add(*totals: DataFrame) -> DataFrame:
+def _report(*totals: DataFrame) -> DataFrame:
+    """Add totals up to the report's columns, followed by the exact totals for the next batch."""
+
+    def total(name: str) -> Column:
+        return F.when(F.sum(f"known_{name}") > 0, F.sum(name))
+
+    parts = (part.select("category", *_COUNTS, *_MEASURES) for part in totals)
     return (
-        reduce(DataFrame.unionByName, totals)
+        reduce(DataFrame.union, parts)
         .groupBy("category")
         .agg(
+            F.sum("lines").alias("order_line_count"),
+            total("quantity").try_cast("long").alias("total_quantity_sold"),
+            to_cents(total("sales")).alias("total_sales"),
+            to_cents(total("profit")).alias("total_profit"),
             *(F.sum(name).alias(name) for name in _COUNTS),
             *(F.sum(name).cast(TOTAL).alias(name) for name in _MEASURES),
         )
         .where(F.col("lines") > 0)
     )
-
-
-def _report(totals: DataFrame) -> DataFrame:
-    def total(name: str) -> Column:
-        return F.when(F.col(f"known_{name}") > 0, F.col(name))
-
-    return totals.select(
-        "category",
-        F.col("lines").alias("order_line_count"),
-        total("quantity").try_cast("long").alias("total_quantity_sold"),
-        to_cents(total("sales")).alias("total_sales"),
-        to_cents(total("profit")).alias("total_profit"),
-    )
