@@ -1,5 +1,6 @@
 """Cleaning, brand matching and the stored catalogues, on listings with known fates."""
 
+import itertools
 import math
 from collections import Counter
 from datetime import datetime
@@ -15,6 +16,7 @@ from tillroll.plans import catalog_updates
 from tillroll.plans import queries as jobs
 from tillroll.plans.catalog_cleaning import clean_product_table
 from tillroll.schemas import PRODUCT_COLUMNS
+from tillroll.sources.tables import small_table
 
 LISTINGS = [
     listing(place, **dict(zip(PRODUCT_COLUMNS, values)))
@@ -144,6 +146,22 @@ class TestBrands:
             [("Café Marlow", 9, 312), ("Café Harlow", 1, 20), (None, 3, 8)],
         )
 
+    def test_exactly_the_titles_one_edit_away_are_typos(self, spark):
+        brand = "abbcab"
+        halves = [(brand[:i], brand[i:]) for i in range(len(brand) + 1)]
+        one_edit = {a + new + b[n:] for a, b in halves for new in ("", *"abc") for n in (0, 1)}
+        one_edit |= {a + b[1] + b[0] + b[2:] for a, b in halves[:-2]}
+        words = ["".join(word) for n in (5, 6, 7) for word in itertools.product("abc", repeat=n)]
+        titles = small_table(spark, [(title,) for title in [*words, brand, brand]], "title string")
+        typos = match_brand_spellings(titles).where("match = 'typo'")
+        assert_rows(typos.select("title", "brand"), [(typo, brand) for typo in one_edit - {brand}])
+
+    def test_a_typo_at_the_end_of_a_very_long_title_is_found(self, spark):
+        brand = "abc🌲" * 10_000
+        titles = small_table(spark, [(brand,)] * 3 + [(brand + "x",)], "title string")
+        matched = match_brand_spellings(titles)
+        assert_rows(matched.select("match", "listings"), [("exact", 3), ("typo", 1)])
+
     def test_every_title_maps_to_a_title_that_maps_to_itself(self, spark, data_dir):
         rows = queries.match_brand_spellings(spark, data_dir).collect()
         counted = database(data_dir).sql(

@@ -4,16 +4,15 @@ Titles that differ only in case, spacing, punctuation, accents or Unicode form s
 A rare spelling one edit away from a much more common one is taken for a typo of it. Two brands that
 are both well established stay apart, however alike they look.
 
-Spellings are never compared pairwise. Each offers and seeks patterns such that a match means "one
-edit apart", and only the most common spelling per offered pattern enters the join. The work is
-linear in the number of spellings even if all of them resemble each other.
+Spellings are never compared pairwise. Each gets keys that it shares only with spellings one edit
+away, and is joined to the most common spelling of each key. The work is linear in the letters of
+all spellings, even if they all resemble each other.
 """
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import not_blank
 from tillroll.operators.joins import lookup_join
 from tillroll.sources.csv_input import MISSING_TOKENS
 from tillroll.sources.scratch import materialize
@@ -22,11 +21,9 @@ from tillroll.sources.scratch import materialize
 _IGNORED = r"[\p{P}\p{Z}\p{Cc}\p{Cf}\p{InCombiningDiacriticalMarks}]"
 # Shorter names are one edit away from too many others.
 _MIN_LENGTH = 5
-# A typo is at most a third as common as its brand, and on at most two listings plus 1% of its.
+# A typo is at most a third as common as its brand, and on at most 2 + 1% of the brand's listings.
 _MIN_DOMINANCE = 3
 _TYPO_ALLOWANCE, _TYPO_RATE = 2, 0.01
-# Stands for any one character. Spellings hold no punctuation, so it cannot occur in them.
-_ANY = "?"
 
 
 def match_brand_spellings(listings: DataFrame) -> DataFrame:
@@ -74,53 +71,68 @@ def _spelling() -> Column:
         return titles.str.normalize("NFKD").str.casefold()
 
     bare = F.regexp_replace(fold("title"), _IGNORED, "")
-    names_a_brand = not_blank("title") & ~F.trim("title").isin(*MISSING_TOKENS)
-    return F.when(names_a_brand, F.nullif(bare, F.lit("")))
+    return F.when(~F.trim("title").isin(*MISSING_TOKENS), F.nullif(bare, F.lit("")))
 
 
 def _corrections(spellings: DataFrame) -> DataFrame:
     """The `id` of each mistyped spelling, with the id that was `meant`."""
-    eligible = spellings.where(F.length("spelling") >= _MIN_LENGTH)
-    places = eligible.withColumns(
-        {"digits": F.regexp_replace("spelling", r"\P{N}", ""), "size": F.length("spelling")}
-    ).withColumn("at", F.explode(F.sequence(F.lit(0), "size")))
-
-    def pattern(replaced: int, *by: Column) -> Column:
-        """Hash the spelling with some characters at this place replaced.
-
-        The digits are part of the hash, because "Studio 54" is no typo of "Studio 55".
-        """
-        before = F.substring("spelling", 1, F.col("at"))
-        after = F.substring("spelling", F.col("at") + replaced + 1, F.col("size"))
-        return F.xxhash64(F.concat(before, *by, after), "digits")
-
-    this, following = (F.substring("spelling", F.col("at") + step, 1) for step in (1, 2))
-    unchanged, wrong_letter = pattern(0), pattern(1, F.lit(_ANY))
-    lost_letter, extra_letter = pattern(0, F.lit(_ANY)), pattern(1)
-    swapped_letters = pattern(2, following, this)
-
-    offered = F.when(F.col("at") < F.col("size"), wrong_letter).otherwise(unchanged)
-    offers = (
-        places.where(F.col("uses") >= _MIN_DOMINANCE)
-        .groupBy(offered.alias("pattern"))
-        .agg(F.max(F.struct("uses", "id")).alias("offer"))
+    keys = _edit_keys(spellings.where(F.length("spelling") >= _MIN_LENGTH))
+    uses, brand_uses = F.col("uses"), F.col("commonest.uses")
+    commonest = (
+        keys.where(uses >= _MIN_DOMINANCE)
+        .groupBy("key")
+        .agg(F.max(F.struct("uses", "id")).alias("commonest"))
     )
-    sought = F.explode(F.array(wrong_letter, lost_letter, extra_letter, swapped_letters))
-    uses, brand_uses = F.col("uses"), F.col("offer.uses")
     plausible = _TYPO_ALLOWANCE + _TYPO_RATE * brand_uses
-    is_typo = (uses <= plausible) & (uses * _MIN_DOMINANCE <= brand_uses)
     corrections = (
-        places.select("id", "uses", sought.alias("pattern"))
-        .join(offers, "pattern")
-        .where(is_typo)
+        keys.join(commonest, "key")
+        .where((uses <= plausible) & (uses * _MIN_DOMINANCE <= brand_uses))
         .groupBy("id")
-        .agg(F.max("offer")["id"].alias("meant"))
+        .agg(F.max("commonest")["id"].alias("meant"))
     )
     return _follow_to_end(materialize(corrections))
 
 
+def _edit_keys(spellings: DataFrame) -> DataFrame:
+    """Three rows per letter of each spelling, each with a `key`.
+
+    A key stands for the text before and after an edit: around the letter, around the gap before it,
+    or around it and the next one. So two spellings share a key if they differ by one wrong, lost or
+    extra letter, or by two swapped ones. The digits are part of every key, because "Studio 54" is
+    no typo of "Studio 55".
+    """
+    words = spellings.repartition("id").select(
+        "id",
+        "uses",
+        F.xxhash64(F.regexp_replace("spelling", r"\P{N}", "")).alias("digits"),
+        F.length("spelling").alias("size"),
+        # The full stop gives the gap after the last letter a row.
+        F.split(F.concat("spelling", F.lit(".")), "").alias("letters"),
+    )
+    letters = words.select("*", F.posexplode("letters").alias("at", "letter")).drop("letters")
+
+    # A text's hash is the XOR over its letters, so running windows give all beginnings and endings.
+    whole = Window.partitionBy("id")
+    so_far = whole.orderBy("at")
+    from_start = F.xxhash64("letter", "at")
+    from_end = F.xxhash64("letter", F.col("size") - F.col("at"))
+    hashed = letters.withColumns(
+        {
+            "before": F.bit_xor(from_start).over(so_far).bitwiseXOR(from_start),
+            "after": F.bit_xor(from_end).over(whole).bitwiseXOR(F.bit_xor(from_end).over(so_far)),
+        }
+    )
+    either_order = F.sort_array(F.array("letter", F.lead("letter").over(so_far)))
+    keys = F.array(
+        F.xxhash64("digits", "before", "after"),
+        F.xxhash64("digits", "before", F.col("after").bitwiseXOR(from_end)),
+        F.xxhash64("digits", "before", either_order, F.lead("after").over(so_far)),
+    )
+    return hashed.withColumn("keys", keys).select("id", "uses", F.explode("keys").alias("key"))
+
+
 def _follow_to_end(corrections: DataFrame) -> DataFrame:
-    """Point a typo of a typo at the brand itself. Use triples at each step, so chains are short."""
+    """Point a typo of a typo at the brand itself. Steps are few, as each one triples the uses."""
     while True:
         onward = corrections.select(F.col("id").alias("meant"), F.col("meant").alias("further"))
         followed = lookup_join(corrections, onward, ["meant"])
