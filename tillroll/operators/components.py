@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup_join
+from tillroll.operators.joins import hot_key_hashes, lookup_join
 from tillroll.sources.scratch import materialize
 
 
@@ -61,11 +61,14 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     node_type = edges.schema["source"].dataType.simpleString()
     schema = f"node {node_type}, priority bigint, component {node_type}"
     reversed_edges = edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
-    # Rebalancing brings a node's edges together, but splits those of a hub over several tasks.
+    both_ways = edges.unionByName(reversed_edges)
+    # A node's edges are brought together, except that those of a hub go to their other ends.
+    from_hub = F.xxhash64("source").isin(hot_key_hashes(both_ways, ["source"]))
     return (
-        edges.unionByName(reversed_edges)
-        .hint("rebalance", F.col("source"))
-        .sortWithinPartitions("source")
+        both_ways.withColumn("home", F.when(from_hub, F.col("target")).otherwise(F.col("source")))
+        .hint("rebalance", F.col("home"))
+        .sortWithinPartitions("home")
+        .drop("home")
         .withColumn("source_priority", F.xxhash64(F.lit(seed), "source"))
         .withColumn("target_priority", F.xxhash64(F.lit(seed), "target"))
         .mapInPandas(lowest_in_reach, schema)

@@ -41,7 +41,7 @@ def lookup_join(
 
     # The hint keeps the planner from broadcasting the lookup after all, on a low estimate.
     shuffled = lookup.hint("merge")
-    hot_hashes = _hot_key_hashes(rows, keys)
+    hot_hashes = hot_key_hashes(rows, keys)
     if not hot_hashes:
         return join_on(rows, shuffled, keys, how)
     same_types = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
@@ -77,8 +77,8 @@ def _row_bytes(schema: T.StructType) -> Column:
     return sum(lengths, F.lit(_BYTES_PER_FIELD * len(schema)).cast("long"))
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Find the hot keys with a frequent-items sketch. A wrong guess costs time, never a row."""
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The `xxhash64` of each hot key, found by a sketch. A wrong guess costs time, never a row."""
     frequent = F.expr(f"approx_top_k(_hash, {_HOT_KEYS}, {_TRACKED_KEYS})")
     total, top = rows.select(F.xxhash64(*keys).alias("_hash")).agg(F.count("*"), frequent).first()
     return [key_hash for key_hash, count in top if count * _HOT_KEYS >= total]
