@@ -1,10 +1,13 @@
 """Creating a session for the command line, and scoped changes to a caller's session."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(
     name: str, master: str | None = None, settings: Mapping[str, object] | None = None
@@ -14,8 +17,10 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
-            # Has Spark remove a checkpoint once no DataFrame refers to it, as streams need.
+            # Has Spark remove a checkpoint once no DataFrame refers to it.
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Lets a task write passing and quarantined lines side by side, without sorting them.
+            "spark.sql.maxConcurrentOutputFileWriters": "4",
             **(settings or {}),
         }
     )
@@ -29,12 +34,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of `settings` that the session leaves open, for the length of a `with` block."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    """Apply those of `settings` that the session leaves open, for the length of a `with` block.
+
+    Other threads see the change too. It is therefore only for settings that a query reads once, not
+    for those on which planning and execution must agree.
+    """
+    with _SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
