@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import hot_key_hashes, lookup_join
+from tillroll.operators.joins import hot_key_test, lookup_join
 from tillroll.sources.scratch import materialize
 
 
@@ -63,9 +63,11 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     reversed_edges = edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
     both_ways = edges.unionByName(reversed_edges)
     # A node's edges are brought together, except that those of a hub go to their other ends.
-    from_hub = F.xxhash64("source").isin(hot_key_hashes(both_ways, ["source"]))
+    home, from_hub = F.col("source"), hot_key_test(both_ways, ["source"])
+    if from_hub is not None:
+        home = F.when(from_hub, F.col("target")).otherwise(home)
     return (
-        both_ways.withColumn("home", F.when(from_hub, F.col("target")).otherwise(F.col("source")))
+        both_ways.withColumn("home", home)
         .hint("rebalance", F.col("home"))
         .sortWithinPartitions("home")
         .drop("home")

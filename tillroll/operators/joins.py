@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A key is hot if it holds one row in this many, so there are no more hot keys than that. Lesser
-# skew is left to adaptive execution.
-_HOT_KEYS = 100
-_TRACKED_KEYS = 4096
+from tillroll.session import shuffle_partitions
+
+# Keys are sampled so that one task's share of the rows shows up this often.
+_SAMPLED_PER_TASK = 100
+_MIN_TASKS = 100
 _BYTES_PER_FIELD = 16
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
@@ -31,21 +32,25 @@ def lookup_join(
     """`join_on` for `rows` with any skew and a `lookup` that has one row, or a few, per key.
 
     The lookup is measured first and broadcast if it fits `spark.sql.autoBroadcastJoinThreshold`,
-    so that `rows` is not shuffled at all. A larger lookup is joined by shuffle, except for the hot
-    keys of `rows`: their few lookup rows are broadcast, and their many rows stay where they are.
+    so that `rows` is not shuffled at all. A larger lookup goes through `shuffled_join`.
 
     Both inputs may be read more than once, so pass scans or materialised results.
     """
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
+    return shuffled_join(rows, lookup, keys, how)
+
 
+def shuffled_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join by shuffle, except for the hot and null keys of `rows`.
+
+    The few lookup rows of those keys are broadcast, and their many rows stay where they are.
+    """
     # The hint keeps the planner from broadcasting the lookup after all, on a low estimate.
     shuffled = lookup.hint("merge")
-    hot_hashes = hot_key_hashes(rows, keys)
-    if not hot_hashes:
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
         return join_on(rows, shuffled, keys, how)
-    same_types = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
-    is_hot = F.xxhash64(*same_types).isin(hot_hashes)
     hot = join_on(rows.where(is_hot), F.broadcast(lookup.where(is_hot)), keys, how)
     return join_on(rows.where(~is_hot), shuffled, keys, how).unionByName(hot)
 
@@ -77,8 +82,21 @@ def _row_bytes(schema: T.StructType) -> Column:
     return sum(lengths, F.lit(_BYTES_PER_FIELD * len(schema)).cast("long"))
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The `xxhash64` of each hot key, found by a sketch. A wrong guess costs time, never a row."""
-    frequent = F.expr(f"approx_top_k(_hash, {_HOT_KEYS}, {_TRACKED_KEYS})")
-    total, top = rows.select(F.xxhash64(*keys).alias("_hash")).agg(F.count("*"), frequent).first()
-    return [key_hash for key_hash, count in top if count * _HOT_KEYS >= total]
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys that fill a shuffle partition or 1% of `rows`; None if there are none.
+
+    The null key always counts. Keys are judged by a sample, which is counted by an ordinary
+    aggregation, and about one hash per partition returns at most. A wrong guess costs time, never
+    a row.
+    """
+    sample_size = _SAMPLED_PER_TASK * max(_MIN_TASKS, shuffle_partitions(rows.sparkSession))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    counted = (
+        rows.select(key_hash.alias("hash"))
+        .sample(min(1.0, sample_size / max(1, rows.count())), seed=0)
+        .groupBy("hash")
+        .count()
+    )
+    is_null = F.col("hash") == F.xxhash64(F.lit(None))
+    hashes = counted.where((F.col("count") >= _SAMPLED_PER_TASK) | is_null).collect()
+    return key_hash.isin([row.hash for row in hashes]) if hashes else None
