@@ -72,6 +72,14 @@ class StoragePath:
         """Create an empty marker file. Having no content, it cannot be left half written."""
         self._fs.create(self._path, True).close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file that does not exist yet."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+
     def remove(self) -> None:
         """Remove the file or folder. Only for paths that the running job named and made itself."""
         self._fs.delete(self._path, True)
