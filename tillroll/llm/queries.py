@@ -2,15 +2,19 @@
 
 import hashlib
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, chat_trees, quality, token_files
+from tillroll.llm import bpe, chat_trees, pii, quality, secret_scan, token_files, top_k
 from tillroll.llm.arrays import flattened
+from tillroll.llm.decontamination import flag_contaminated
+from tillroll.llm.near_duplicates import near_duplicate_groups
+from tillroll.llm.pii_candidates import BASE_KINDS
 from tillroll.llm.tables import corpus_table
 from tillroll.llm.tokenizing import read_tokenizer
 from tillroll.llm.url_filter import SiteRule, judge_urls
@@ -26,6 +30,11 @@ SITE_RULES = (
 )
 
 
+def statement(name: str) -> str:
+    """The DuckDB statement that says what the query `name` returns, given unique ids."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format turns as prefix trees, read them back, and digest each conversation and its loss."""
     tokenizer = read_tokenizer(BYTE_TOKENIZER)
@@ -53,33 +62,51 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bpe_digests(docs: DataFrame) -> DataFrame:
-    """Encode and decode each document, and digest its ids and its decoded text."""
-    tokenizer = read_tokenizer(WORD_TOKENIZER)
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs, tokenizer), tokenizer)
-    return decoded.select(
-        "doc_id",
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with the base ones counted and digested."""
+    docs = corpus_table(spark, data_dir, "documents")
+    found = pii.find_pii(docs, pii.bootstrap_pii_model(docs), "found")
+    return _span_report(found, BASE_KINDS, lambda span: span["base"])
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_groups(corpus_table(spark, data_dir, "documents"))
+
+
+def bpe_digests() -> list[Column]:
+    """The number of `token_ids`, their digest, and that of the `decoded` text."""
+    return [
         F.size("token_ids").cast("long").alias("n_tokens"),
         _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    ]
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`bpe_digests` of all documents."""
-    return bpe_digests(corpus_table(spark, data_dir, "documents"))
+    """Encode and decode each document, and digest its ids and its decoded text."""
+    tokenizer = read_tokenizer(WORD_TOKENIZER)
+    encoded = bpe.encode_texts(corpus_table(spark, data_dir, "documents"), tokenizer)
+    return bpe.decode_tokens(encoded, tokenizer).select("doc_id", *bpe_digests())
+
 
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of secrets, with those of the base rules counted and digested."""
+    found = secret_scan.scan_secrets(corpus_table(spark, data_dir, "documents"), name="found")
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    return _span_report(found, kinds, lambda span: span["kind"].isin(kinds))
 
-def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
-    """The quality classifier, fitted without the held-out fifth of the labels."""
-    labels = corpus_table(spark, data_dir, "labels").where(~_held_out())
-    return quality.fit_quality_model(corpus_table(spark, data_dir, "documents"), labels)
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of all but the fifth of the documents that is held out for evaluation."""
+    return corpus_table(spark, data_dir, "labels").where(~_held_out())
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out."""
     docs = corpus_table(spark, data_dir, "documents")
-    return quality.score_quality(docs, quality_model(spark, data_dir)).select(
+    model = quality.fit_quality_model(docs, training_labels(spark, data_dir))
+    return quality.score_quality(docs, model).select(
         "doc_id",
         _held_out().alias("held_out"),
         "score",
@@ -87,6 +114,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches among all embeddings, by inner product, of every fiftieth one."""
+    vectors = top_k.quantize(corpus_table(spark, data_dir, "embeddings"))
+    return top_k.top_k_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return flag_contaminated(docs, corpus_table(spark, data_dir, "benchmark"))
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as Arrow token files, and read back each one's place and checksum."""
     docs, folder = corpus_table(spark, data_dir, "documents"), new_folder(spark, "tokens")
@@ -103,6 +142,27 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+def _span_report(
+    docs: DataFrame, kinds: Sequence[str], is_base: Callable[[Column], Column]
+) -> DataFrame:
+    """Of the spans `found`: the base ones counted by kind and digested, and all of them as text."""
+
+    def listed(spans: Column | str) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    base = F.filter("found", is_base)
+    return docs.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed("found").alias("spans"),
+    )
+
+
 def _digest_of_ids(digest: Callable[[np.ndarray], object], result_type: str) -> Column:
     """`digest` of each row's `token_ids` as little-endian unsigned 32-bit integers."""
 
