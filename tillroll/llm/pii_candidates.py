@@ -50,7 +50,6 @@ CUES = {
     "iban": ("iban", "account", "bank", "konto", "compte", "cuenta"),
 }
 OTHER_CUES = ("order", "invoice", "isbn", "serial", "version", "build", "total", "ref", "sku", "doi")
-_FILE_ENDINGS = (".png", ".jpg", ".gif", ".svg", ".js", ".css")
 
 
 def base_spans(text: str) -> list[Span]:
@@ -104,7 +103,6 @@ def features(text: str, span: Span) -> list[float]:
         value.count("(") + value.count("["),
         value.count("(") != value.count(")"),
         _passes_check(span.kind, value),
-        value.endswith(_FILE_ENDINGS),
         before[-1:].isalpha(),
         before.endswith(("$", "€", "£", "#")),
         any(map(str.isdigit, before[-3:])),

@@ -41,14 +41,14 @@ _AMBIGUOUS_FORMS = {
     "phone": ("%##%######", "%##-####", "%## ### ###", "0%#########"),
     "ssn": ("%########", "%## ## ####"),
 }
-# Dates, times, amounts, versions, article numbers, tables and file names.
+# Dates, times, amounts, versions, article numbers, tables and handles.
 _HARMLESS_FORMS = (
     "20##-0%-1#", "1#.0%.20##", "0%/2#/19##", "19##-20##", "20##-0%-2# 1#:3#:0#", "1#:4#:2#",
     "$%######", "% ### ###", "%#.###.###", "%.########", "%#.###### %#.######", "%.#.%###.###",
     "978-#-###-#####-#", "1############", "%#######", "%###########", "1#################",
     "%# %# %# %# %# %#", "%## %## %## %## %##", "19## 19## 20## 20##", "% % % % % % % % % %",
     "%####-####", "AB-%######", "~%#########", "XY## #### #### ####", "^^:^^:^#:^^:^^:^^",
-    "~@2x.png", "~@%.#.#", "~@~", "~@3x.jpg", "~ @ %.##",
+    "~@%", "~@~", "~ @ %.##",
 )
 
 
