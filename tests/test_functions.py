@@ -120,6 +120,12 @@ def test_an_overflowing_unit_total_is_null(spark):
     assert rows_of(units.agg(unit_total("units"))) == [(None,)]
 
 
+@pytest.mark.parametrize("values", [[2**63 - 1, 1, -5], [-5, 1, 2**63 - 1]])
+def test_a_unit_total_may_overflow_on_the_way(spark, values):
+    units = small_table(spark, zip(values), "units bigint").coalesce(1)
+    assert rows_of(units.agg(unit_total("units"))) == [(2**63 - 5,)]
+
+
 @pytest.mark.parametrize("percent", [False, True])
 def test_rounded_ratio_equals_exact_arithmetic(spark, percent):
     rng = random.Random(1)

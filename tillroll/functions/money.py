@@ -22,12 +22,13 @@ def money_total(amount: Column | str) -> Column:
     return to_cents(F.sum(amount))
 
 
-def unit_total(units: Column | str) -> Column:
+def unit_total(units: str) -> Column:
     """Aggregate: the sum of whole numbers; null without values or beyond 64 bits.
 
     One absurd quantity thus blanks its own group instead of failing a report or blocking a stream.
+    Partial sums are wider than 64 bits, so the order of the rows does not matter.
     """
-    return F.try_sum(units).try_cast("long")
+    return F.sum(F.col(units).cast("decimal(38,0)")).try_cast("long")
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
