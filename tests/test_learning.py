@@ -101,6 +101,22 @@ class TestForecast:
         others = result.where("category IS NOT NULL").select("category", "forecast_sales")
         assert_rows(others, [("Refunds", 0.0)] * 12)
 
+    def test_every_earlier_year_counts(self, spark):
+        def january(lines_per_month: dict[int, int], first_month: str = "") -> float:
+            days = [
+                f"{year}-{month:02d}-01"
+                for year, count in lines_per_month.items()
+                for month in [*range(1, 13)] * count
+            ]
+            rows = [line(order_date=day, sales=1) for day in days if day >= first_month]
+            return forecast_monthly_sales(frame(spark, "order_lines", rows)).first().forecast_sales
+
+        steady = {2015: 4, 2016: 4, 2017: 4}
+        assert january(steady) == pytest.approx(4)
+        assert january(steady | {2014: 2}) > 4.2
+        assert january(steady, first_month="2015-09") == pytest.approx(4)
+        assert january({2012: 4, 2013: 4, 2014: 4}) == pytest.approx(4)
+
 
 class TestClusters:
     def test_clusters_are_tight_and_settled(self, spark, data_dir):

@@ -14,23 +14,28 @@ from tillroll.sales.trends import category_months
 from tillroll.sources.scratch import materialize
 
 _MONTHS = 12
+_FITTING_STEPS = 20
+_TINY = 1e-12
 
 
 def forecast_monthly_sales(
-    lines: DataFrame, year: int = 2018, min_months: int = 24, history_years: int = 3
+    lines: DataFrame, year: int = 2018, min_months: int = 24, yearly_decay: float = 0.9
 ) -> DataFrame:
     """Forecast, baseline and actual revenue for each month of `year`, learning only from before.
 
     Covers the categories with lines in at least `min_months` earlier months. The baseline is a
-    twelfth of the category's previous year.
+    twelfth of the category's previous year. All earlier months are learnt from, and each year
+    weighs `yearly_decay` times as much as the one after it.
     """
     month = F.col("month")
     monthly = materialize(
         category_months(lines).withColumn("month", month_number("order_month") - year * _MONTHS)
     )
-    recent = month.between(-history_years * _MONTHS, -1)
-    shop_lines = dict(monthly.where(recent).groupBy("month").agg(F.sum("lines")).collect())
-    volumes = _projected_volumes(shop_lines, history_years)
+    # At most one row per calendar month is collected.
+    shop_lines = dict(monthly.where(month < 0).groupBy("month").agg(F.sum("lines")).collect())
+    volumes = _projected_volumes(shop_lines, yearly_decay)
+    age = max(shop_lines, default=0) // _MONTHS - F.floor(month / _MONTHS)
+    weighted_sales = F.sum(F.when(month < 0, F.col("sales") * F.pow(F.lit(yearly_decay), age)))
 
     def sales(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("sales"))).cast("double"), F.lit(0.0))
@@ -43,27 +48,34 @@ def forecast_monthly_sales(
             F.count_if(month < 0).alias("earlier_months"),
             sales(month == ahead).alias("actual_sales"),
             (sales(month.between(-_MONTHS, -1)) / _MONTHS).alias("baseline_sales"),
-            F.greatest(sales(recent) * F.max("volume"), F.lit(0.0)).alias("forecast_sales"),
+            F.greatest(weighted_sales * F.max("volume"), F.lit(0.0)).alias("forecast_sales"),
         )
         .where(F.col("earlier_months") >= min_months)
         .drop("earlier_months")
     )
 
 
-def _projected_volumes(shop_lines: dict[int, int], history_years: int) -> list[float]:
-    """The lines expected in each coming month, as a share of all lines in the history.
+def _projected_volumes(shop_lines: dict[int, int], yearly_decay: float) -> list[float]:
+    """The lines expected in each coming month, as a share of the weighted lines of all history.
 
-    `shop_lines` maps months, counted back from -1, to lines. Yearly totals are extended by a
-    straight line, and spread over the months as they were in the past.
+    `shop_lines` maps months, counted back from -1, to lines. The years' levels are extended by a
+    straight line, and spread over the months as they were in the past. A year also weighs by its
+    lines, so that a stray date does not pass for a year of no trade.
     """
     if not shop_lines:
         return [0.0] * _MONTHS
-    # A year in which trade had not yet begun would pass for steep growth.
-    years = min(max(-min(shop_lines) // _MONTHS, 1), history_years)
-    history = np.array([shop_lines.get(month, 0) for month in range(-years * _MONTHS, 0)], float)
-    history = history.reshape(years, _MONTHS)
-    if not history.any():
-        return [0.0] * _MONTHS
-    trend = np.polyfit(np.arange(years), history.sum(axis=1), deg=min(years - 1, 1))
-    season = history.sum(axis=0) / history.sum()
-    return (max(np.polyval(trend, years), 0.0) * season / sum(shop_lines.values())).tolist()
+    years = np.unique(np.array(list(shop_lines)) // _MONTHS)
+    history = np.array([[shop_lines.get(y * _MONTHS + m, 0) for m in range(_MONTHS)] for y in years])
+    decay = yearly_decay ** (years[-1] - years)
+    # Months in which trade had not yet begun would pass for steep growth.
+    trading = np.isin(years - 1, years)[:, None] | (history.cumsum(axis=1) > 0)
+    season = np.full(_MONTHS, 1 / _MONTHS)
+    for _ in range(_FITTING_STEPS):
+        levels = history.sum(axis=1) / np.maximum(trading @ season, _TINY)
+        season = decay @ history / np.maximum((decay * levels) @ trading, _TINY)
+
+    weights = decay * history.sum(axis=1)
+    mean_year, mean_level = np.average([years, levels], axis=1, weights=weights)
+    offsets = years - mean_year
+    slope = weights @ (offsets * (levels - mean_level)) / max(weights @ offsets**2, _TINY)
+    return (max(mean_level - slope * mean_year, 0.0) * season / weights.sum()).tolist()
