@@ -1,18 +1,21 @@
 """Exact counts of the item pairs that share several baskets, with baskets of any size.
 
 Pairing everything in a basket is quadratic in its size, and one basket may hold most items. So
-only baskets of a checked, small size are paired directly. For large ones, two measures keep the
-work near the size of the answer, without leaving out a basket or a pair:
+only baskets of a checked, small size are paired directly. Three measures thin out the candidates of
+large ones, without leaving out a basket or a pair:
 
 * Prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Two items that share t baskets still
   share one after each has set aside its t - 1 largest. Only the remaining memberships propose
-  pairs, and those set aside are looked up afterwards. The largest baskets propose nothing at all,
-  and other large ones only the items that recur in still larger ones.
+  pairs, and those set aside are looked up afterwards.
+* Pairs of baskets. An item in few large baskets is *light*. Two light items are proposed only if
+  they share two baskets, which is found by grouping on the pairs of each one's baskets.
 * Tiling. What remains of a large basket is cut into blocks that are paired block by block, so no
   task holds more than two blocks of it at a time.
+
+Items that are in many large baskets are still paired with everything else in them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup_join
@@ -20,36 +23,39 @@ from tillroll.operators.ranking import top_per_group
 from tillroll.sources.scratch import materialize
 
 
-def frequent_pairs(memberships: DataFrame, min_shared: int, block_size: int = 64) -> DataFrame:
+def frequent_pairs(
+    memberships: DataFrame, min_shared: int, block_size: int = 64, light_baskets: int = 16
+) -> DataFrame:
     """The pairs of items that share at least `min_shared` baskets.
 
     `memberships` holds non-null (`basket`, `item`) rows, which may repeat. Returns `item_a` <
     `item_b`, `shared_baskets`, each item's own number of baskets as `baskets_a` and `baskets_b`,
-    and the number of `all_baskets`. A basket with over `block_size` rows counts as large.
+    and the number of `all_baskets`. A basket with over `block_size` rows counts as large, and an
+    item in at most `light_baskets` of those as light. Neither number changes the result.
     """
     large_baskets, all_baskets = _measure_baskets(memberships, block_size)
-    sized = lookup_join(memberships, large_baskets, ["basket"])
+    rare = memberships.groupBy("item").count().where(F.col("count") < min_shared).select("item")
+    memberships = lookup_join(memberships, materialize(rare), ["item"], "left_anti")
+    sized = lookup_join(materialize(memberships), large_baskets, ["basket"])
     in_large = materialize(sized.where(F.col("size").isNotNull()).distinct())
     small = materialize(
         sized.where(F.col("size").isNull())
         .groupBy("basket")
         .agg(F.collect_set("item").alias("firsts"))
-        .drop("basket")
+        .select("firsts", F.lit(True).alias("counts"))
     )
-    items = materialize(_frequent_items(small, in_large, min_shared))
+    items = materialize(_frequent_items(small, in_large, min_shared, light_baskets))
 
-    may_have_more = items.where(F.size("aside") == min_shared - 1)
-    not_aside = lookup_join(in_large, may_have_more, ["item"], "inner").where(
-        ~F.array_contains("aside", F.col("basket"))
-    )
-    tiles = small.unionByName(_tiles(not_aside, block_size), allowMissingColumns=True)
-    pairs = _count_pairs(tiles)
+    tiles = _tiles(_proposers(in_large, items, min_shared), block_size)
+    pairs = _count_pairs(small.unionByName(tiles, allowMissingColumns=True))
     for side in "ab":
         of_side = items.toDF(*(f"{name}_{side}" for name in items.columns))
-        pairs = pairs.join(of_side, f"item_{side}")
-    at_most = F.col("proposed") + F.least(F.size("aside_a"), F.size("aside_b"))
+        all_aside_too = F.col("proposed") + F.size(f"aside_{side}")
+        pairs = lookup_join(materialize(pairs), of_side, [f"item_{side}"], "inner").where(
+            ~F.col(f"light_{side}") | (all_aside_too >= min_shared)
+        )
     return (
-        _add_baskets_set_aside(pairs.where(at_most >= min_shared), in_large)
+        _add_baskets_set_aside(pairs, in_large, min_shared)
         .where(F.col("shared_baskets") >= min_shared)
         .withColumn("all_baskets", F.lit(all_baskets).cast("long"))
     )
@@ -65,62 +71,117 @@ def _measure_baskets(memberships: DataFrame, block_size: int) -> tuple[DataFrame
     return large, summary.select(F.sum("baskets")).first()[0] or 0
 
 
-def _frequent_items(small: DataFrame, in_large: DataFrame, min_shared: int) -> DataFrame:
-    """Per item in enough baskets: their number, and the large ones that it sets `aside`."""
+def _frequent_items(
+    small: DataFrame, in_large: DataFrame, min_shared: int, light_baskets: int
+) -> DataFrame:
+    """Per item in enough baskets: their number, if it is `light`, and the baskets it sets `aside`.
+
+    A light item sets all its large baskets aside. They are listed from the largest down.
+    """
+    most_light = max(light_baskets, min_shared - 1) if min_shared > 1 else 0
     occurrences = small.select(F.explode("firsts").alias("item")).union(in_large.select("item"))
-    largest = top_per_group(in_large, ["item"], [F.desc("size"), "basket"], min_shared - 1)
-    aside = largest.groupBy("item").agg(F.collect_list("basket").alias("aside"))
+    largest = (
+        top_per_group(in_large, ["item"], [F.desc("size"), "basket"], most_light + 1)
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "basket")))["basket"].alias("largest"))
+    )
+    listed = F.coalesce("largest", F.array())
+    light = F.size(listed) <= most_light
+    aside = F.when(light, listed).otherwise(F.slice(listed, 1, min_shared - 1))
     return (
         occurrences.groupBy("item")
         .agg(F.count("*").alias("baskets"))
         .where(F.col("baskets") >= min_shared)
-        .join(aside, "item", "left")
-        .withColumn("aside", F.coalesce("aside", F.array()))
+        .join(largest, "item", "left")
+        .select("item", "baskets", light.alias("light"), aside.alias("aside"))
     )
 
 
-def _tiles(memberships: DataFrame, block_size: int) -> DataFrame:
-    """The items of every two blocks of a basket. `seconds` is null for a block with itself."""
-    block, partner, blocks = F.col("block"), F.col("partner"), F.col("blocks")
-    needed = memberships.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    placed = lookup_join(memberships, materialize(needed), ["basket"], "inner").select(
-        "basket",
+def _proposers(in_large: DataFrame, items: DataFrame, min_shared: int) -> DataFrame:
+    """The items that meet in each `venue`: one large basket, or two of them for light items."""
+    enough = items.where(~F.col("light") | (F.size("aside") >= min_shared))
+    in_one = lookup_join(in_large, enough, ["item"], "inner").where(
+        ~F.array_contains(F.slice("aside", 1, min_shared - 1), F.col("basket"))
+    )
+    in_two = (
+        enough.where("light")
+        .select("*", F.posexplode("aside").alias("place", "basket"))
+        .where(F.col("place") >= min_shared - 2)
+        .withColumn("other", F.explode(_after_place("aside")))
+    )
+    return materialize(
+        in_one.select(F.array("basket").alias("venue"), "item", "light").union(
+            in_two.select(F.array("basket", "other"), "item", F.lit(False))
+        )
+    ).withColumnRenamed("light", "guest")
+
+
+def _tiles(proposers: DataFrame, block_size: int) -> DataFrame:
+    """The items of every two blocks of a venue. `seconds` is null for a block with itself.
+
+    Guests have blocks of their own, which meet only those of the others. A tile `counts` if it
+    stands for one basket that none of its items has set aside.
+    """
+    block, partner, guest = F.col("block"), F.col("partner"), F.col("guest")
+    hosts, guests, spread = F.col("host_blocks"), F.col("guest_blocks"), F.xxhash64("item")
+    needed = proposers.groupBy("venue").agg(
+        F.ceil(F.count_if(~guest) / block_size).alias("host_blocks"),
+        F.ceil(F.count_if(guest) / block_size).alias("guest_blocks"),
+        F.count("*").alias("members"),
+    )
+    needed = materialize(needed.where((hosts > 0) & (F.col("members") > 1)))
+    placed = lookup_join(proposers, needed, ["venue"], "inner").select(
+        "venue",
         "item",
-        F.pmod(F.xxhash64("item"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
+        hosts,
+        F.when(guest, hosts + F.pmod(spread, guests)).otherwise(F.pmod(spread, hosts)).alias("block"),
+        F.explode(F.sequence(F.lit(0), hosts + F.when(guest, 0).otherwise(guests) - 1)).alias("partner"),
     )
-    tiles = placed.groupBy(
-        "basket", F.least(block, partner).alias("low"), F.greatest(block, partner).alias("high")
-    ).agg(
+    low, high = F.least(block, partner).alias("low"), F.greatest(block, partner).alias("high")
+    tiles = placed.groupBy("venue", hosts, low, high).agg(
         F.collect_list(F.when(block <= partner, F.col("item"))).alias("firsts"),
         F.collect_list(F.when(block > partner, F.col("item"))).alias("seconds"),
     )
     seconds = F.when(F.col("low") < F.col("high"), F.col("seconds"))
-    return tiles.select("firsts", seconds.alias("seconds"))
+    counts = (F.size("venue") == 1) & (F.col("high") < hosts)
+    return tiles.select("firsts", seconds.alias("seconds"), counts.alias("counts"))
 
 
 def _count_pairs(tiles: DataFrame) -> DataFrame:
-    """Per pair of items, the number of baskets that have `proposed` it."""
-    later_firsts = F.slice("firsts", F.col("place") + 2, F.size("firsts"))
+    """Each candidate pair, with the number of tiles that count and have `proposed` it."""
     return (
         tiles.select("*", F.posexplode("firsts").alias("place", "first"))
-        .select("first", F.explode(F.coalesce("seconds", later_firsts)).alias("second"))
+        .withColumn("second", F.explode(F.coalesce("seconds", _after_place("firsts"))))
         .groupBy(
             F.least("first", "second").alias("item_a"),
             F.greatest("first", "second").alias("item_b"),
         )
-        .agg(F.count("*").alias("proposed"))
+        .agg(F.count_if("counts").alias("proposed"))
     )
 
 
-def _add_baskets_set_aside(pairs: DataFrame, in_large: DataFrame) -> DataFrame:
+def _add_baskets_set_aside(pairs: DataFrame, in_large: DataFrame, min_shared: int) -> DataFrame:
     """Complete each pair's count with the baskets that one item set aside and the other is in."""
-    probes = pairs.withColumn("basket", F.explode_outer(F.array_union("aside_a", "aside_b")))
-    set_aside_by_a = F.array_contains("aside_a", F.col("basket"))
-    other_item = F.when(set_aside_by_a, F.col("item_b")).otherwise(F.col("item_a"))
+
+    def open_questions(side: str, other: str) -> Column:
+        # A light item is in no large basket but those that it set aside.
+        baskets = F.array_except(f"aside_{other}", f"aside_{side}")
+        return F.transform(
+            F.filter(baskets, lambda _: ~F.col(f"light_{side}")),
+            lambda basket: F.struct(basket.alias("basket"), F.col(f"item_{side}").alias("item")),
+        )
+
+    certain = F.col("proposed") + F.size(F.array_intersect("aside_a", "aside_b"))
+    probes = F.concat(open_questions("a", "b"), open_questions("b", "a"))
     return (
-        probes.withColumn("item", other_item)
+        pairs.withColumns({"certain": certain, "probes": probes})
+        .where(F.col("certain") + F.size("probes") >= min_shared)
+        .select("*", F.inline_outer("probes"))
         .join(in_large, ["basket", "item"], "left")
         .groupBy("item_a", "item_b", "baskets_a", "baskets_b")
-        .agg((F.max("proposed") + F.count("size")).alias("shared_baskets"))
+        .agg((F.max("certain") + F.count("size")).alias("shared_baskets"))
     )
+
+
+def _after_place(values: str) -> Column:
+    return F.slice(values, F.col("place") + 2, F.size(values))
