@@ -9,6 +9,8 @@ away, and is joined to the most common spelling of each key. The work is linear
 all spellings, even if they all resemble each other.
 """
 
+from dataclasses import dataclass
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,14 +21,26 @@ from tillroll.sources.scratch import materialize
 
 # Punctuation, spaces, invisible characters and accents do not tell brands apart.
 _IGNORED = r"[\p{P}\p{Z}\p{Cc}\p{Cf}\p{InCombiningDiacriticalMarks}]"
-# Shorter names are one edit away from too many others.
-_MIN_LENGTH = 5
-# A typo is at most a third as common as its brand, and on at most 2 + 1% of the brand's listings.
-_MIN_DOMINANCE = 3
-_TYPO_ALLOWANCE, _TYPO_RATE = 2, 0.01
 
 
-def match_brand_spellings(listings: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class TypoRatios:
+    """How many times as common a spelling must be to absorb one that is a single edit away.
+
+    Names of under `short_length` characters are one edit away from many others, so where either
+    name is that short, the higher ratio applies. Only ratios count, never numbers of listings.
+    """
+
+    usual: float = 16.0
+    short: float = 64.0
+    short_length: int = 5
+
+    def __post_init__(self):
+        if min(self.usual, self.short) <= 1:
+            raise ValueError("a brand must be more common than its typo")
+
+
+def match_brand_spellings(listings: DataFrame, ratios: TypoRatios = TypoRatios()) -> DataFrame:
     """One row per distinct non-null `title`, with its canonical `brand` and its `listings`.
 
     The brand is the most common title of the brand's main spelling. `match` says how the title
@@ -45,7 +59,8 @@ def match_brand_spellings(listings: DataFrame) -> DataFrame:
         .agg(F.sum("listings").alias("uses"), F.min_by("title", preference).alias("brand"))
         .withColumn("id", F.unhex(F.md5("spelling")))
     )
-    corrected = lookup_join(spellings.select("spelling", "id"), _corrections(spellings), ["id"])
+    corrections = _corrections(spellings, ratios)
+    corrected = lookup_join(spellings.select("spelling", "id"), corrections, ["id"])
     meant = corrected.select(
         "spelling",
         F.coalesce("meant", "id").alias("id"),
@@ -74,19 +89,16 @@ def _spelling() -> Column:
     return F.when(~F.trim("title").isin(*MISSING_TOKENS), F.nullif(bare, F.lit("")))
 
 
-def _corrections(spellings: DataFrame) -> DataFrame:
+def _corrections(spellings: DataFrame, ratios: TypoRatios) -> DataFrame:
     """The `id` of each mistyped spelling, with the id that was `meant`."""
-    keys = _edit_keys(spellings.where(F.length("spelling") >= _MIN_LENGTH))
-    uses, brand_uses = F.col("uses"), F.col("commonest.uses")
-    commonest = (
-        keys.where(uses >= _MIN_DOMINANCE)
-        .groupBy("key")
-        .agg(F.max(F.struct("uses", "id")).alias("commonest"))
+    ratio = F.when(F.col("size") < ratios.short_length, ratios.short).otherwise(ratios.usual)
+    keys = _edit_keys(spellings).withColumn("ratio", ratio)
+    commonest = keys.groupBy("key", F.col("ratio").alias("brand_ratio")).agg(
+        F.max(F.struct("uses", "id")).alias("commonest")
     )
-    plausible = _TYPO_ALLOWANCE + _TYPO_RATE * brand_uses
     corrections = (
         keys.join(commonest, "key")
-        .where((uses <= plausible) & (uses * _MIN_DOMINANCE <= brand_uses))
+        .where(F.col("uses") * F.greatest("ratio", "brand_ratio") <= F.col("commonest.uses"))
         .groupBy("id")
         .agg(F.max("commonest")["id"].alias("meant"))
     )
@@ -128,11 +140,12 @@ def _edit_keys(spellings: DataFrame) -> DataFrame:
         F.xxhash64("digits", "before", F.col("after").bitwiseXOR(from_end)),
         F.xxhash64("digits", "before", either_order, F.lead("after").over(so_far)),
     )
-    return hashed.withColumn("keys", keys).select("id", "uses", F.explode("keys").alias("key"))
+    keyed = hashed.withColumn("keys", keys)
+    return keyed.select("id", "uses", "size", F.explode("keys").alias("key"))
 
 
 def _follow_to_end(corrections: DataFrame) -> DataFrame:
-    """Point a typo of a typo at the brand itself. Steps are few, as each one triples the uses."""
+    """Point a typo of a typo at the brand itself. Steps are few, as each multiplies the uses."""
     while True:
         onward = corrections.select(F.col("id").alias("meant"), F.col("meant").alias("further"))
         followed = lookup_join(corrections, onward, ["meant"])
