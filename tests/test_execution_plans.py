@@ -10,14 +10,29 @@ from tests.support import sample_data
 from tillroll.queries import all_queries
 
 
+def explained(df) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 @pytest.fixture
 def plan_of(spark):
-    def explain(name: str) -> str:
-        with redirect_stdout(io.StringIO()) as text:
-            all_queries()[name](spark, sample_data("sf0.001")).explain("formatted")
-        return text.getvalue()
+    return lambda name: explained(all_queries()[name](spark, sample_data("sf0.001")))
 
-    return explain
+
+@pytest.fixture
+def earlier_plans(spark, monkeypatch) -> list[str]:
+    """Gathers the plans of all that is checkpointed, collected or written while a query is built."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        return lambda df, *arguments: plans.append(explained(df)) or action(df, *arguments)
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    return plans
 
 
 def steps(plan: str) -> list[str]:
@@ -94,7 +109,7 @@ def test_rankings_per_group_are_trimmed_before_the_shuffle(plan_of, name):
         "sales_cube",
     ],
 )
-def test_no_step_gathers_or_multiplies_the_table(plan_of, name):
-    plan = plan_of(name)
+def test_no_step_gathers_or_multiplies_the_table(plan_of, earlier_plans, like_a_cluster, name):
+    plan = plan_of(name) + "".join(earlier_plans)
     assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython|percentile\(", plan)
     assert not re.search(r"windowspecdefinition\(\w+#\d+L? (ASC|DESC)", plan)
