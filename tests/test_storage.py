@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame, line
 from tillroll.schemas import SALES, SchemaError
 from tillroll.sources import scratch
+from tillroll.sources.clustered import ClusteredTable
 from tillroll.sources.filesystem import StoragePath
 from tillroll.sources.tables import publish_table, small_table, table_scan
 from tillroll.sources.versioned import DELETED, VersionedTable
@@ -68,8 +69,6 @@ class TestVersionedTable:
         for version in (6, 7):
             expected = [("0", version), *((str(i + 1), i + 1) for i in range(version))]
             assert_rows(table.read(version).where("value > 0"), expected)
-        two_keys = table.read(narrow=lambda layer: layer.where("key IN ('0', '9')"))
-        assert_rows(two_keys, [("0", 7), ("9", 0)])
 
     def test_rows_of_other_types_are_refused(self, spark, tmp_path, rows):
         table = VersionedTable(spark, str(tmp_path), ["key"])
@@ -88,6 +87,51 @@ class TestVersionedTable:
             table.upsert(rows(), version=3)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+class TestClusteredTable:
+    @pytest.fixture
+    def rows(self, spark):
+        return lambda *pairs: small_table(spark, pairs, "key bigint, value int")
+
+    @pytest.fixture
+    def table(self, spark, tmp_path):
+        return ClusteredTable(spark, str(tmp_path / "a [table]"), "key")
+
+    def test_only_touched_files_are_read_or_rewritten_and_reads_are_scans(self, table, rows):
+        table.replace(rows(*((key, 0) for key in range(8000))))
+        before = set(table.read().inputFiles())
+        changed = table.upsert(rows((5, 1), (7990, 1), (9000, 1)))
+
+        merged = table.read()
+        assert len(before) == 8 and len(before - set(merged.inputFiles())) == 2
+        assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+        assert_rows(merged.groupBy("value").count(), [(0, 7998), (1, 3)])
+        earlier = table.read(0, among=changed.select("key"))
+        assert len(earlier.inputFiles()) == 2
+        assert_rows(earlier, [(5, 0), (7990, 0)])
+
+    def test_null_repeated_and_huge_keys(self, table, rows):
+        huge = 2**63 - 1
+        table.replace(rows())
+        assert_rows(table.read(), [])
+        table.upsert(rows((huge, 0)))
+        table.replace(table.read().union(rows((None, 0), (0, 0), (0, 1), (1, 1), (1, 1))))
+        table.upsert(rows((None, 2), (0, 2), (huge - 1, 2)))
+        table.upsert(rows((huge, None)).withColumn(DELETED, F.lit(True)))
+        table.upsert(rows())
+        assert_rows(table.read(), [(None, 2), (0, 2), (1, 1), (1, 1), (huge - 1, 2)])
+
+    def test_a_stop_leaves_the_old_table_and_files_to_expire(self, table, rows):
+        table.replace(rows((1, 1)))
+        with mock.patch.object(StoragePath, "touch", side_effect=OSError), pytest.raises(OSError):
+            table.upsert(rows((1, 2)))
+        unused = [Path(path) for path in table.obsolete_paths() if "/rows-" in path]
+        assert unused
+        for path in unused:
+            path.unlink()
+        assert_rows(table.read(), [(1, 1)])
+
+
 class TestNamedTables:
     def test_a_scan_converts_compatible_types(self, spark):
         stored = {"sales": F.lit(1.005), "profit": F.lit(float("nan")), "quantity": F.lit(2)}

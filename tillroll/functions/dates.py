@@ -39,15 +39,6 @@ def dated_between(first: date = date.min, last: date = date.max) -> Column:
     return (text >= first.isoformat()) & (text < just_after) & order_day().isNotNull()
 
 
-def in_months(months: list[str | None]) -> Column:
-    """Whether the line's month is one of `months`, where `None` stands for the undated lines."""
-    matches = F.coalesce(order_month(), F.lit("")).isin([month or "" for month in months])
-    if not months or None in months:
-        return matches
-    # The range adds nothing to the test, but it reaches the scan and skips whole row groups.
-    return F.col("order_date").cast("string").between(min(months), f"{max(months)}-99") & matches
-
-
 def month_number(month: Column | str) -> Column:
     """Months from January of year 0 to a yyyy-MM month, so that months can be subtracted."""
     return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int") - 1

@@ -13,12 +13,13 @@ from tillroll.catalog.cleaning import MIN_RATING, PRICE_ABOVE, CleaningRules, pr
 from tillroll.functions.columns import known
 from tillroll.operators.dedup import dedup_keep_first, dedup_keep_last
 from tillroll.schemas import PRODUCT_COLUMNS
+from tillroll.sources.clustered import ClusteredTable
 from tillroll.sources.tables import small_table
 from tillroll.sources.versioned import VersionedTable
 
 _KEY = "product_id"
-_VALUES = [name for name in PRODUCT_COLUMNS if name != _KEY]
-_SIGHTING = ("scraped_at", "update_id")
+VALUES = [name for name in PRODUCT_COLUMNS if name != _KEY]
+SIGHTING = ("scraped_at", "update_id")
 _RULES = "median_rating double, min_rating double, price_above bigint"
 
 
@@ -33,8 +34,8 @@ def stored_rules(spark: SparkSession, folder: str) -> CleaningRules | None:
     return CleaningRules(*table.read().first()) if table.exists() else None
 
 
-def premium_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/products", [_KEY])
+def premium_table(spark: SparkSession, folder: str) -> ClusteredTable:
+    return ClusteredTable(spark, f"{folder}/products", _KEY)
 
 
 def store_premium_catalog(
@@ -64,18 +65,22 @@ def append_new_products(updates: DataFrame, folder: str) -> DataFrame:
     return table.read()
 
 
-def current_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, [_KEY])
+def current_table(spark: SparkSession, folder: str) -> ClusteredTable:
+    return ClusteredTable(spark, folder, _KEY)
 
 
-def store_current_catalog(listings: DataFrame, folder: str) -> None:
-    """Start the current catalogue in `folder` from the first listing of each product."""
-    first = dedup_keep_first(_products(listings, "src_order"), [_KEY], ["src_order"])
+def first_listings(listings: DataFrame) -> DataFrame:
+    """The first listing of each product, as a sighting that comes before all others."""
+    first = dedup_keep_first(identified_products(listings, "src_order"), [_KEY], ["src_order"])
     never_seen = {"scraped_at": "timestamp_ntz", "update_id": "bigint"}
-    rows = first.select(
+    return first.select(
         *PRODUCT_COLUMNS, *(F.lit(None).cast(kind).alias(name) for name, kind in never_seen.items())
     )
-    current_table(listings.sparkSession, folder).replace(rows)
+
+
+def store_current_catalog(listings: DataFrame, folder: str) -> None:
+    """Start the current catalogue in `folder` from the first listing of each product."""
+    current_table(listings.sparkSession, folder).replace(first_listings(listings))
 
 
 def upsert_catalog(updates: DataFrame, folder: str) -> DataFrame:
@@ -87,25 +92,26 @@ def upsert_catalog(updates: DataFrame, folder: str) -> DataFrame:
     """
     table = current_table(updates.sparkSession, folder)
     before = table.read()
-    newest = dedup_keep_last(_products(updates, *_SIGHTING), [_KEY], _SIGHTING)
+    newest = dedup_keep_last(identified_products(updates, *SIGHTING), [_KEY], SIGHTING)
     seen = before.where(F.col("update_id").isNotNull()).select(
-        _KEY, F.struct(*_SIGHTING).alias("seen")
+        _KEY, F.struct(*SIGHTING).alias("seen")
     )
     newer = newest.join(seen, _KEY, "left").where(
-        F.col("seen").isNull() | (F.struct(*_SIGHTING) > F.col("seen"))
+        F.col("seen").isNull() | (F.struct(*SIGHTING) > F.col("seen"))
     )
-    written = table.upsert(newer.select(*PRODUCT_COLUMNS, *_SIGHTING))
+    written = table.upsert(newer.select(*PRODUCT_COLUMNS, *SIGHTING))
     return _describe_changes(before, written)
 
 
-def _products(rows: DataFrame, *order: str) -> DataFrame:
+def identified_products(rows: DataFrame, *order: str) -> DataFrame:
+    """The product columns and `order` of the rows with an id, with a NaN rating as null."""
     identified = rows.where(F.col(_KEY).isNotNull()).select(*PRODUCT_COLUMNS, *order)
     return identified.withColumn("rating", known(identified, "rating"))
 
 
 def _describe_changes(before: DataFrame, written: DataFrame) -> DataFrame:
     def values_of(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(_KEY, F.struct(*_VALUES).alias(name))
+        return rows.select(_KEY, F.struct(*VALUES).alias(name))
 
     old, new = F.col("old"), F.coalesce("new", "old")
     change: Column = (
@@ -116,7 +122,7 @@ def _describe_changes(before: DataFrame, written: DataFrame) -> DataFrame:
         .join(values_of(written, "new"), _KEY, "full")
         .select(
             _KEY,
-            *(new[name].alias(name) for name in _VALUES),
+            *(new[name].alias(name) for name in VALUES),
             change.alias("change"),
             old["initial_price"].alias("previous_price"),
         )

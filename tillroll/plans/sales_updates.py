@@ -4,31 +4,26 @@ Both remember each id's last change, even a delete. A change that is delivered a
 newer one, therefore alters nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import in_months, order_month
-from tillroll.operators.joins import join_on
-from tillroll.sales.changes import (
-    DELETE,
-    apply_changes,
-    deciding_changes,
-    newer_than,
-    rejected_changes,
-    touched_lines,
-)
+from tillroll.functions.dates import month_number, order_month
+from tillroll.operators.joins import join_on, lookup_join
+from tillroll.sales.changes import DELETE, deciding_changes, newer_than, rejected_changes
 from tillroll.sales.reports import monthly_totals
 from tillroll.schemas import SALES, SALES_COLUMNS, conform
+from tillroll.sources.clustered import ClusteredTable
 from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import small_table
 from tillroll.sources.versioned import DELETED, VersionedTable
 
 _TREND_INPUTS = ("row_id", "order_id", "order_date", "sales", "profit")
 
 
-def sales_table(spark: SparkSession, folder: str) -> VersionedTable:
+def sales_table(spark: SparkSession, folder: str) -> ClusteredTable:
     """The stored lines. `change_id` names the change that a line came from, if any."""
-    return VersionedTable(spark, f"{folder}/lines", ["row_id"])
+    return ClusteredTable(spark, f"{folder}/lines", "row_id")
 
 
 def rejects_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -38,21 +33,19 @@ def rejects_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 def store_sales(lines: DataFrame, folder: str) -> None:
     """Start the sales table in `folder` from order lines."""
-    rows = conform(lines, SALES).withColumn("change_id", F.lit(None).cast("long"))
-    sales_table(lines.sparkSession, folder).replace(rows)
+    sales_table(lines.sparkSession, folder).replace(_unchanged(conform(lines, SALES)))
 
 
 def merge_sales_changes(changes: DataFrame, folder: str) -> DataFrame:
     """Merge inserts, updates and deletes into the stored sales table, and return its lines.
 
-    Only the changed ids are written, in one commit, so a stop leaves the old table or the new.
+    Only the files with a changed id are rewritten, in one commit, so a stop leaves the old table or
+    the new, and reading the result is a plain scan.
     """
     spark = changes.sparkSession
     table = sales_table(spark, folder)
-    applied = table.read(with_deleted=True).where(F.col("change_id").isNotNull())
-    fresh = newer_than(deciding_changes(changes), applied)
     rejects_table(spark, folder).upsert(rejected_changes(changes))
-    table.upsert(fresh.select(*SALES_COLUMNS, "change_id", (F.col("op") == DELETE).alias(DELETED)))
+    table.upsert(_fresh_rows(changes, SALES_COLUMNS, table))
     return table.read().select(*SALES_COLUMNS)
 
 
@@ -62,41 +55,59 @@ def trend_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def store_monthly_trend(lines: DataFrame, folder: str) -> None:
-    """Start the monthly trend of order lines in `folder`, which must not hold one yet."""
-    months = monthly_totals(lines).withColumn("affected", F.lit(False))
-    trend_table(lines.sparkSession, folder).replace(months, version=0)
+    """Start the monthly trend of order lines in `folder`, which must not hold one yet.
+
+    The five columns that it is made from are kept beside it, in order of month and id.
+    """
+    spark = lines.sparkSession
+    if trend_table(spark, folder).exists():
+        raise ValueError(f"{folder} holds a monthly trend already")
+    _trend_lines(spark, folder).replace(_with_month(_unchanged(lines.select(*_TREND_INPUTS))))
+    trend_table(spark, folder).replace(monthly_totals(lines).withColumn("affected", F.lit(False)))
 
 
-def refresh_monthly_trend(lines: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
-    """Apply a delivery of `changes` to the trend that was stored for `lines`, and return it.
+def refresh_monthly_trend(changes: DataFrame, folder: str) -> DataFrame:
+    """Apply a delivery of `changes` to the trend that is stored in `folder`, and return it.
 
-    Only the months that lose or gain a line are recomputed and replaced, and those left without
-    lines are removed. The changes are recorded last, so a rerun after a stop does the same again.
+    Only the months that lose or gain a line are read, recomputed and replaced, and those left
+    without lines are removed. The lines change last, so a rerun after a stop does the same again.
     """
-    spark = lines.sparkSession
-    trend = trend_table(spark, folder)
+    spark = changes.sparkSession
+    trend, lines = trend_table(spark, folder), _trend_lines(spark, folder)
     if not trend.exists():
         raise FileNotFoundError(f"no monthly trend is stored at {folder}")
-    history = VersionedTable(spark, f"{folder}/applied_changes", ["row_id"])
-
-    lines = lines.select(*_TREND_INPUTS)
-    fresh = deciding_changes(changes.select("change_id", "op", *_TREND_INPUTS))
-    if history.exists():
-        applied = history.read()
-        lines, fresh = apply_changes(lines, applied), newer_than(fresh, applied)
-    fresh = materialize(fresh)
-
+    fresh = materialize(_with_month(_fresh_rows(changes, _TREND_INPUTS, lines)))
     trend.upsert(_recomputed_months(lines, fresh))
-    history.upsert(fresh)
+    lines.upsert(fresh)
     return trend.read()
 
 
-def _recomputed_months(lines: DataFrame, deciding: DataFrame) -> DataFrame:
-    # At most one row per calendar month is collected.
-    touched = touched_lines(lines, deciding).select(order_month()).distinct().collect()
-    their_lines = lines.where(in_months([month for (month,) in touched]))
-    totals = monthly_totals(apply_changes(their_lines, deciding))
-    months = small_table(lines.sparkSession, touched, "order_month string")
-    return join_on(months, totals, ["order_month"], "left").withColumns(
+def _trend_lines(spark: SparkSession, folder: str) -> ClusteredTable:
+    return ClusteredTable(spark, f"{folder}/trend_lines", "row_id", lead=["month"])
+
+
+def _unchanged(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("change_id", F.lit(None).cast("long"))
+
+
+def _with_month(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("month", month_number(order_month()))
+
+
+def _fresh_rows(changes: DataFrame, columns: Sequence[str], table: ClusteredTable) -> DataFrame:
+    """The deciding changes that supersede what `table` holds for their ids, as rows for it."""
+    deciding = materialize(deciding_changes(changes.select(*columns, "change_id", "op")))
+    stored = table.read(among=deciding.select("row_id"), with_deleted=True)
+    fresh = newer_than(deciding, stored.where(F.col("change_id").isNotNull()))
+    return fresh.withColumn(DELETED, F.col("op") == DELETE).drop("op")
+
+
+def _recomputed_months(lines: ClusteredTable, fresh: DataFrame) -> DataFrame:
+    ids, added = fresh.select("row_id"), fresh.where(~F.col(DELETED)).drop(DELETED)
+    touched = lines.read(among=ids).unionByName(added)
+    months = materialize(touched.select("month", order_month().alias("order_month")).distinct())
+    kept = lookup_join(lines.read(among=months.select("month")), ids, ["row_id"], "left_anti")
+    totals = monthly_totals(kept.unionByName(added))
+    return join_on(months.drop("month"), totals, ["order_month"], "left").withColumns(
         {"affected": F.lit(True), DELETED: F.col("unique_orders").isNull()}
     )

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.dedup import dedup_keep_last
-from tillroll.operators.joins import lookup_join
 
 UPSERT, DELETE = "upsert", "delete"
 
@@ -35,19 +34,3 @@ def newer_than(deciding: DataFrame, applied: DataFrame) -> DataFrame:
     last_applied = applied.select("row_id", F.col("change_id").alias("applied_id"))
     is_newer = F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))
     return deciding.join(last_applied, "row_id", "left").where(is_newer).select(*deciding.columns)
-
-
-def apply_changes(lines: DataFrame, deciding: DataFrame) -> DataFrame:
-    """The lines after the deciding changes, which are read twice and so should be stored."""
-    kept = lookup_join(lines, deciding.select("row_id"), ["row_id"], "left_anti")
-    return kept.unionByName(_added(lines, deciding))
-
-
-def touched_lines(lines: DataFrame, deciding: DataFrame) -> DataFrame:
-    """The lines that `apply_changes` would remove, and those that it would add."""
-    removed = lookup_join(lines, deciding.select("row_id"), ["row_id"], "left_semi")
-    return removed.unionByName(_added(lines, deciding))
-
-
-def _added(lines: DataFrame, deciding: DataFrame) -> DataFrame:
-    return deciding.where(F.col("op") == UPSERT).select(*lines.columns)

@@ -9,11 +9,12 @@ Each write goes to a new folder and is then committed by an empty marker file of
     <path>/_keys/                          one marker per key column
 
 Readers follow the markers, so a job that stops part way leaves the old table, never a mix. A table
-takes one writer at a time.
+takes one writer at a time. This layout suits small tables and the frequent writes of a stream. A
+large table that is read more often than written is better kept as a `ClusteredTable`.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -33,6 +34,18 @@ _SNAPSHOT, _FOLDED, _PATCH = "snapshot", "folded", "patch"
 _REWRITE_SHARE = 0.25
 
 
+def flagged(rows: DataFrame) -> DataFrame:
+    """`rows` with the `DELETED` column, which is false unless they have it already."""
+    return rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+
+
+def require_same_columns(stored: DataFrame, rows: DataFrame) -> None:
+    """Rows of other types would commit without complaint and leave the table unreadable."""
+    ours, theirs = (set(df.drop(DELETED).dtypes) for df in (stored, rows))
+    if ours != theirs:
+        raise SchemaError(f"the table has {ours - theirs}, but the rows {theirs - ours}")
+
+
 class _Commit(NamedTuple):
     version: int
     attempt: str
@@ -77,23 +90,15 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.version() is not None
 
-    def read(
-        self,
-        as_of: int | None = None,
-        *,
-        narrow: Callable[[DataFrame], DataFrame] | None = None,
-        with_deleted: bool = False,
-    ) -> DataFrame:
+    def read(self, as_of: int | None = None, *, with_deleted: bool = False) -> DataFrame:
         """The table's rows, now or at version `as_of`.
 
-        `narrow` picks rows by their keys alone, and is applied before the patches are joined in.
         `with_deleted` adds the rows that removed a key, and the `DELETED` column that marks them.
         """
         chain = self._chain(as_of)
         if not chain or chain[0].kind != _SNAPSHOT or as_of not in (None, chain[-1].version):
             raise FileNotFoundError(f"no such table or version at {self._root}")
-        layers = self._layers(chain)
-        rows = self._overlay(*(map(narrow, layers) if narrow else layers))
+        rows = self._overlay(*self._layers(chain))
         return rows if with_deleted else rows.where(~F.col(DELETED)).drop(DELETED)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -107,7 +112,7 @@ class VersionedTable:
         """
         chain = self._chain()
         if chain:
-            self._require_columns_of(chain[0], rows)
+            require_same_columns(self.spark.read.parquet(self._folder(chain[0])), rows)
         written = self._write(rows, _PATCH if chain else _SNAPSHOT, version)
         too_many = len(chain) > self.max_patches
         self._commit(self._compact([*chain, written]) if too_many else written)
@@ -135,14 +140,7 @@ class VersionedTable:
         ]
 
     def _folder(self, commit: _Commit) -> str:
-        return f"{self._root}/{commit.name}"
-
-    def _require_columns_of(self, snapshot: _Commit, rows: DataFrame) -> None:
-        """A patch of other types would commit without complaint and leave the table unreadable."""
-        stored = self.spark.read.parquet(self._folder(snapshot))
-        ours, theirs = (set(df.drop(DELETED).dtypes) for df in (stored, rows))
-        if ours != theirs:
-            raise SchemaError(f"{self._root} has {ours - theirs}, but the rows {theirs - ours}")
+        return f"{self._root.as_pattern()}/{commit.name}"
 
     def _chain(self, as_of: int | None = None) -> list[_Commit]:
         """The snapshot and the patches that make up the table at version `as_of`."""
@@ -185,8 +183,7 @@ class VersionedTable:
         if version is not None and version < following:
             raise ValueError(f"{self._root} is at version {latest}; cannot write version {version}")
         commit = _Commit(following if version is None else version, uuid.uuid4().hex, kind)
-        flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        flagged.write.parquet(self._folder(commit))
+        flagged(rows).write.parquet(f"{self._root}/{commit.name}")
         self._written.append(commit)
         return commit
 

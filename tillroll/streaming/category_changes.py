@@ -2,7 +2,8 @@
 
 The stream's state holds the deciding change per `row_id`, which makes repeated and out-of-order
 changes harmless. The report is never recomputed. For the ids in a batch, what they contributed so
-far is subtracted from the stored totals and what they contribute now is added.
+far is subtracted from the stored totals and what they contribute now is added. Only the files
+that can hold those ids are read.
 """
 
 from functools import reduce
@@ -11,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import TOTAL, to_cents
-from tillroll.operators.joins import lookup_join
 from tillroll.sales.changes import UPSERT, deciding_changes
+from tillroll.sources.clustered import ClusteredTable
 from tillroll.sources.scratch import materialize
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.runtime import StreamJob, commit_batches
@@ -32,7 +33,7 @@ def stream_category_changes(
     `<output>/contributions`, and the report in `<output>/table`.
     """
     spark = changes.sparkSession
-    contributions = VersionedTable(spark, f"{output}/contributions", ["row_id"])
+    contributions = ClusteredTable(spark, f"{output}/contributions", "row_id")
     totals = VersionedTable(spark, f"{output}/table")
     if not contributions.exists():
         contributions.replace(lines.select(*_CONTRIBUTION, F.lit(UPSERT).alias("op")), version=0)
@@ -46,7 +47,7 @@ def stream_category_changes(
             now = contributions.upsert(changed, version)
         else:
             now = materialize(changed)
-        before = _earlier_contributions(contributions, now.select("row_id"), version - 1)
+        before = contributions.read(version - 1, among=now.select("row_id"))
         updated = _report(totals.read(), _negated(_totals_of(before)), _totals_of(now))
         totals.replace(updated, version)
 
@@ -55,15 +56,6 @@ def stream_category_changes(
     return StreamJob([query], lambda: totals.read().drop(*_COUNTS, *_MEASURES))
 
 
-def _earlier_contributions(table: VersionedTable, ids: DataFrame, version: int) -> DataFrame:
-    # Ids rise with load order, so the range skips most row groups when changes are to recent lines.
-    lowest, highest = ids.select(F.min("row_id"), F.max("row_id")).first()
-    in_range = F.col("row_id").between(lowest, highest)
-    return table.read(
-        version, narrow=lambda rows: lookup_join(rows.where(in_range), ids, ["row_id"], "left_semi")
-    )
-
-
 def _totals_of(contributions: DataFrame) -> DataFrame:
     return (
         contributions.where(F.col("op") == UPSERT)
