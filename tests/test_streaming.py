@@ -87,6 +87,25 @@ def test_a_running_job_publishes_each_delivery(spark, tmp_path):
         job.stop()
 
 
+def test_all_products_are_ranked_only_when_the_leaders_run_out(spark, tmp_path):
+    full_rankings, read = [], VersionedTable.read
+
+    def watched(table, *arguments):
+        full_rankings.extend([table] if table.keys else [])
+        return read(table, *arguments)
+
+    def leader_after(**sales) -> str:
+        rows = [line(product_id=product_id, sales=amount) for product_id, amount in sales.items()]
+        stream = read_stream(spark, deliver(tmp_path, "order_lines", rows), "order_lines")
+        job = order_lines.stream_top_products(stream, str(tmp_path / "out"), k=1, reserve=1)
+        return job.wait().first().product_id
+
+    assert leader_after(a=9, b=8, c=7, d=6) == "a"
+    with mock.patch.object(VersionedTable, "read", watched):
+        assert (leader_after(a=-5), leader_after(d=4), full_rankings) == ("b", "d", [])
+        assert leader_after(b=-3, d=-4) == "c" and len(full_rankings) == 1
+
+
 def test_late_and_undated_lines_are_set_aside(spark, tmp_path):
     rows = [
         line(row_id=1, order_date="2017-03-01", loaded_at=datetime(2017, 3, 8, 23, 59)),

@@ -170,19 +170,18 @@ def subcategory_summary(lines_or_rollup: DataFrame) -> DataFrame:
     )
 
 
-def top_products(lines: DataFrame, k: int = 10) -> DataFrame:
-    """The `k` products with the highest revenue. An id with two names counts as two products."""
-    return (
-        lines.groupBy(*PRODUCT_KEYS)
-        .agg(
-            money_total("sales").alias("total_sales"),
-            unit_total("quantity").alias("total_quantity"),
-        )
-        .orderBy(F.desc("total_sales"), *PRODUCT_KEYS)
-        .limit(k)
+def product_totals(lines: DataFrame) -> DataFrame:
+    """Revenue and units per product. An id with two names counts as two products."""
+    return lines.groupBy(*PRODUCT_KEYS).agg(
+        money_total("sales").alias("total_sales"), unit_total("quantity").alias("total_quantity")
     )
 
 
+def top_products(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The `k` of `product_totals` with the highest revenue."""
+    return product_totals(lines).orderBy(F.desc("total_sales"), *PRODUCT_KEYS).limit(k)
+
+
 def top_subcategories(lines_or_rollup: DataFrame, k: int = 5) -> DataFrame:
     """The `k` most profitable sub-categories."""
     return _rank_subcategories(lines_or_rollup, F.desc("total_profit"), k)

@@ -1,17 +1,20 @@
 """Reports and audits kept current as order lines arrive.
 
 Each job takes a stream of order lines, an output folder and optionally an interval `every`. Results
-depend on neither arrival order nor batch boundaries. All state is held by aggregations, which
-combine rows before the shuffle, so a hot order, product or day reaches the state store once a task.
+depend on neither arrival order nor batch boundaries. Aggregations combine rows before the shuffle,
+so a hot order, product or day reaches their state store once a task.
 """
 
-from pyspark.sql import DataFrame
+from itertools import takewhile
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import order_day, order_month
 from tillroll.functions.money import money_total, ratio
 from tillroll.operators.joins import join_on
 from tillroll.sales import quality, reports
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import small_table
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.runtime import (
@@ -22,7 +25,7 @@ from tillroll.streaming.runtime import (
     read_or_empty,
 )
 
-_TREND = "order_month string, total_sales double, total_profit double, unique_orders bigint"
+_ORDER_SALTS = 256
 
 
 def stream_high_value_lines(
@@ -78,58 +81,66 @@ def stream_daily_region_margin(
 
 
 def stream_top_products(
-    lines: DataFrame, output: str, every: str | None = None, k: int = 10
+    lines: DataFrame, output: str, every: str | None = None, k: int = 10, reserve: int = 1000
 ) -> StreamJob:
     """Publish the `k` products with the highest revenue after every batch.
 
-    Refunds can push a product off the list and let any other on, so the totals of all products are
-    kept as state. Each batch ranks them where they lie, and only `k` rows per task move.
+    A batch ranks only the products that it changes against the stored leaders, which include up to
+    `reserve` runners-up. All other products rank below the last leader. They are read again, from
+    `<output>/totals`, only when refunds have left fewer than `k` products above that bound.
     """
-    best = reports.top_products(lines, k)
-    table = VersionedTable(lines.sparkSession, f"{output}/table")
-    columns = f"position int, {best.schema.toDDL()}"
-
-    def publish(top_k: DataFrame, version: int) -> None:
-        ranked = [(position, *row) for position, row in enumerate(top_k.collect(), 1)]
-        table.replace(small_table(table.spark, ranked, columns), version)
-
-    query = commit_batches(best, table, publish, output, every, mode="complete")
-    return StreamJob([query], lambda: read_or_empty(table, columns))
+    spark, changing = lines.sparkSession, reports.product_totals(lines)
+    totals = VersionedTable(spark, f"{output}/totals", reports.PRODUCT_KEYS)
+    leaders, table = (VersionedTable(spark, f"{output}/{name}") for name in ("leaders", "table"))
+    columns = changing.schema.toDDL()
+
+    def publish(batch: DataFrame, version: int) -> None:
+        # After a stop between the commits, the first ones are there already.
+        is_stored = totals.version() == version
+        changed = materialize(batch) if is_stored else totals.upsert(batch, version)
+        best = _still_leading(leaders.read(version - 1), changed, k + reserve) if version > 1 else []
+        if len(best) < k:
+            best = _ranked(totals.read(), k + reserve)
+        if leaders.version() != version:
+            leaders.replace(small_table(spark, best, columns).coalesce(1), version)
+        ranked = [(position, *row) for position, row in enumerate(best[:k], 1)]
+        table.replace(small_table(spark, ranked, f"position int, {columns}").coalesce(1), version)
+
+    query = commit_batches(changing, table, publish, output, every)
+    return StreamJob([query], lambda: read_or_empty(table, f"position int, {columns}"))
 
 
 def stream_monthly_trend(lines: DataFrame, output: str, every: str | None = None) -> StreamJob:
     """Keep revenue, profit and the exact number of distinct orders per month.
 
-    Streams have no exact distinct count, and a set of orders per month would outgrow a task. The
-    state has one small entry per month and order instead, beside one per month for its totals. An
-    order is new in the batch that is both the first and the last to have seen it.
+    Streams have no exact distinct count, and a set of orders per month would outgrow a task. Each
+    month and order is instead let through once by the state store, and then counted like a line.
+    That takes two steps, so that the lines of a very large order are thinned out by many tasks.
     """
-    is_month = F.col("order_id").isNull()
-    month_and_order = F.array_distinct(F.array(F.lit(None), "order_id"))
-    # In a stream this is the batch's own time, and the same again when the batch is replayed.
-    batch_time = F.current_timestamp()
-    entries = (
-        lines.withColumns({"order_month": order_month(), "batch_time": batch_time})
-        .withColumn("order_id", F.explode(month_and_order))
-        .groupBy("order_month", "order_id")
-        .agg(
-            money_total(F.when(is_month, F.col("sales"))).alias("total_sales"),
-            money_total(F.when(is_month, F.col("profit"))).alias("total_profit"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
+    dated, order = lines.withColumn("order_month", order_month()), ["order_month", "order_id"]
+    new_orders = (
+        dated.where(F.col("order_id").isNotNull())
+        .select(*order, (F.spark_partition_id() % _ORDER_SALTS).alias("salt"))
+        .dropDuplicates([*order, "salt"])
+        .dropDuplicates(order)
     )
-    table = VersionedTable(lines.sparkSession, f"{output}/table", ["order_month"])
+    months = (
+        dated.select("order_month", "sales", "profit")
+        .unionByName(new_orders, allowMissingColumns=True)
+        .groupBy("order_month")
+        .agg(*reports.sales_and_profit(), F.count("order_id").alias("unique_orders"))
+    )
+    return keep_current(months, ["order_month"], output, every)
+
+
+def _ranked(totals: DataFrame, n: int, *last_keys: str) -> list[Row]:
+    return totals.orderBy(F.desc("total_sales"), *reports.PRODUCT_KEYS, *last_keys).take(n)
 
-    def add_new_orders(batch: DataFrame, version: int) -> None:
-        months = batch.groupBy("order_month").agg(
-            F.max("total_sales").alias("total_sales"),
-            F.max("total_profit").alias("total_profit"),
-            F.count_if(~is_month & F.col("is_new")).alias("new_orders"),
-        )
-        earlier = read_or_empty(table, _TREND).select("order_month", "unique_orders")
-        updated = join_on(months, earlier, ["order_month"], "left")
-        orders = F.coalesce("unique_orders", F.lit(0)) + F.col("new_orders")
-        table.upsert(updated.withColumn("unique_orders", orders).drop("new_orders"), version)
 
-    query = commit_batches(entries, table, add_new_orders, output, every)
-    return StreamJob([query], lambda: read_or_empty(table, _TREND))
+def _still_leading(leaders: DataFrame, changed: DataFrame, n: int) -> list[tuple]:
+    """The first `n` of the products that rank no lower than the last of `leaders` did."""
+    backwards = [F.asc("total_sales"), *map(F.desc, reports.PRODUCT_KEYS)]
+    bound = leaders.orderBy(backwards).limit(1).withColumn("is_bound", F.lit(True))
+    current = join_on(leaders, changed, reports.PRODUCT_KEYS, "left_anti").unionByName(changed)
+    rows = _ranked(current.withColumn("is_bound", F.lit(False)).unionByName(bound), n, "is_bound")
+    return [row[:-1] for row in takewhile(lambda row: not row.is_bound, rows)]

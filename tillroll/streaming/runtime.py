@@ -87,7 +87,6 @@ def commit_batches(
     write: BatchWriter,
     output: str,
     every: str | None,
-    mode: str = "update",
 ) -> StreamingQuery:
     """Have `write` commit each batch exactly once, as the version of `table` after its number.
 
@@ -106,7 +105,7 @@ def commit_batches(
         else:
             raise RuntimeError(f"batch {batch_id} does not follow version {committed} of {output}")
 
-    writer = aggregate.writeStream.outputMode(mode).foreachBatch(commit_once)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(commit_once)
     with unless_configured(aggregate.sparkSession, _LARGE_STATE):
         return _start(writer, output, every)
 
