@@ -6,7 +6,7 @@ Each report is written as Parquet under its name. Empty marker files record prog
     <output>/<report>/_done-<number>-<fingerprint>    it has written this report in full
     <output>/_runs/<number>-<fingerprint>-finished    it has written all of them
 
-A run that stopped is continued if the table's files and the parameters are still the same.
+A run that stopped is continued if the table's data and the parameters are still the same.
 Otherwise a new run starts, and replaces every report.
 """
 
@@ -15,10 +15,12 @@ import logging
 import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cache, reduce
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ log = logging.getLogger(__name__)
 
 # Reports run side by side, so that one's short final stages do not leave the cluster idle.
 _CONCURRENT_REPORTS = 6
+_FILE_IDENTITY = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
 
 Deferred = Callable[[], DataFrame]
 
@@ -60,6 +63,7 @@ def sales_report_pack(
     its `total_sales` column, if it has one.
     """
     parameters = parameters or ReportParameters()
+    spark.catalog.refreshTable(table)
     lines = table_scan(spark, table)
     folder = StoragePath(spark, output)
     run = _start_or_continue(folder, _fingerprint(table, lines, parameters))
@@ -123,8 +127,18 @@ def _shared(df: DataFrame) -> Deferred:
 
 
 def _fingerprint(table: str, lines: DataFrame, parameters: ReportParameters) -> str:
-    identity = "\n".join([table, repr(parameters), *sorted(lines.inputFiles())])
-    return hashlib.sha256(identity.encode()).hexdigest()[:16]
+    """A digest of the parameters and of the path, size and age of each of the table's files.
+
+    A view hides its files and may be redefined over the same ones, so its rows are digested.
+    """
+    spark, parts = lines.sparkSession, lines
+    if spark.catalog.getTable(table).tableType in ("MANAGED", "EXTERNAL"):
+        with suppress(AnalysisException):
+            parts = spark.table(table).select(*_FILE_IDENTITY).distinct()
+    # Hashing skips nulls, so each value is followed by whether it is one.
+    values = (value for name in parts.columns for value in (F.col(name), F.isnull(name)))
+    checksum = parts.agg(F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(20,0)"))).first()
+    return hashlib.sha256(repr((table, parameters, *checksum)).encode()).hexdigest()[:16]
 
 
 def _start_or_continue(folder: StoragePath, fingerprint: str) -> str:
