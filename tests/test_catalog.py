@@ -3,18 +3,25 @@
 import itertools
 import math
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
 from tests.support import assert_rows, database, deliver, frame, listing, rows_of, update
 from tillroll.catalog import diagnostics, queries
-from tillroll.catalog.brands import match_brand_spellings
+from tillroll.catalog.brands import TypoRatios, match_brand_spellings
 from tillroll.catalog.cleaning import CleaningRules, clean_products
+from tillroll.catalog.drift import catalog_drift
 from tillroll.catalog.summaries import brand_summary
 from tillroll.plans import catalog_updates
 from tillroll.plans import queries as jobs
 from tillroll.plans.catalog_cleaning import clean_product_table
+from tillroll.plans.catalog_history import (
+    merge_into_history,
+    product_versions,
+    set_aside_table,
+    store_history,
+)
 from tillroll.schemas import PRODUCT_COLUMNS
 from tillroll.sources.tables import small_table
 
@@ -114,16 +121,16 @@ class TestCleaning:
 class TestBrands:
     # Listings per title, and what the title should map to. The typos are made up for the test.
     TITLES = {
-        "Café Marlow": (300, "Café Marlow", "exact"),
+        "Café Marlow": (3000, "Café Marlow", "exact"),
         " CAFE\N{COMBINING ACUTE ACCENT}  MARLOW": (2, "Café Marlow", "variant"),
         "cafe-marlow": (1, "Café Marlow", "variant"),
-        "Café Malrow": (4, "Café Marlow", "typo"),
+        "Café Malrow": (40, "Café Marlow", "typo"),
         "Café Malro": (1, "Café Marlow", "typo"),
         "afé Marlow": (1, "Café Marlow", "typo"),
         "Café Marlo": (1, "Café Marlow", "typo"),
         "Café Marlowe": (1, "Café Marlow", "typo"),
         "Café Merlow": (1, "Café Marlow", "typo"),
-        "Café Harlow": (20, "Café Harlow", "exact"),
+        "Café Harlow": (200, "Café Harlow", "exact"),
         "Studio 54": (50, "Studio 54", "exact"),
         "Studio 55": (1, "Studio 55", "exact"),
         "Oak": (50, "Oak", "exact"),
@@ -143,9 +150,17 @@ class TestBrands:
         summary = brand_summary(catalog, spellings).where("brand LIKE 'Café%' OR brand IS NULL")
         assert_rows(
             summary.select("brand", "spellings", "products"),
-            [("Café Marlow", 9, 312), ("Café Harlow", 1, 20), (None, 3, 8)],
+            [("Café Marlow", 9, 3048), ("Café Harlow", 1, 200), (None, 3, 8)],
         )
 
+    @pytest.mark.parametrize("copies", [1, 3])
+    def test_short_names_take_part_and_the_size_of_the_table_does_not(self, spark, copies):
+        brands = {"Puma": 500, "Nike": 500, "Lavie": 500, "Roadster": 100, "Nika": 40, "Pume": 9}
+        typos = {"Pumma": "Puma", "Nikee": "Nike", "Lave": "Lavie", "Roadstr": "Roadster"}
+        listed = [*Counter(brands).elements(), *typos, *typos] * copies
+        matched = match_brand_spellings(small_table(spark, zip(listed), "title string"))
+        assert_rows(matched.select("title", "brand"), [*zip(brands, brands), *typos.items()])
+
     def test_exactly_the_titles_one_edit_away_are_typos(self, spark):
         brand = "abbcab"
         halves = [(brand[:i], brand[i:]) for i in range(len(brand) + 1)]
@@ -153,13 +168,13 @@ class TestBrands:
         one_edit |= {a + b[1] + b[0] + b[2:] for a, b in halves[:-2]}
         words = ["".join(word) for n in (5, 6, 7) for word in itertools.product("abc", repeat=n)]
         titles = small_table(spark, [(title,) for title in [*words, brand, brand]], "title string")
-        typos = match_brand_spellings(titles).where("match = 'typo'")
+        typos = match_brand_spellings(titles, TypoRatios(usual=3)).where("match = 'typo'")
         assert_rows(typos.select("title", "brand"), [(typo, brand) for typo in one_edit - {brand}])
 
     def test_a_typo_at_the_end_of_a_very_long_title_is_found(self, spark):
         brand = "abc🌲" * 10_000
         titles = small_table(spark, [(brand,)] * 3 + [(brand + "x",)], "title string")
-        matched = match_brand_spellings(titles)
+        matched = match_brand_spellings(titles, TypoRatios(usual=3))
         assert_rows(matched.select("match", "listings"), [("exact", 3), ("typo", 1)])
 
     def test_every_title_maps_to_a_title_that_maps_to_itself(self, spark, data_dir):
@@ -209,3 +224,45 @@ class TestStoredCatalogs:
         assert upsert(*delivery) == first
         outdated = update(10, product_id=1, initial_price=5, scraped_at=datetime(2019, 2, 8))
         assert upsert(*delivery, outdated) == [(price, "unchanged", price) for price, *_ in first]
+
+
+class TestHistory:
+    def test_a_late_sighting_revives_one_that_had_changed_nothing(self, spark, tmp_path):
+        def merge(*sightings):
+            rows = [
+                update(n, product_id=1, initial_price=price, scraped_at=day and datetime(2019, 2, day))
+                for n, day, price in sightings
+            ]
+            versions = merge_into_history(frame(spark, "product_updates", rows), str(tmp_path))
+            return versions.selectExpr("version_no", "initial_price", "day(valid_from)", "day(valid_to)")
+
+        store_history(frame(spark, "product_listings", [listing(1)]), str(tmp_path))
+        assert_rows(merge((1, 9, 2000), (2, None, 1)), [(1, 2000, None, None)])
+        for _ in range(2):
+            expected = [(1, 2000, None, 5), (2, 1500, 5, 9), (3, 2000, 9, None)]
+            assert_rows(merge((3, 5, 1400), (4, 5, 1500)), expected)
+        assert_rows(set_aside_table(spark, str(tmp_path)).read().select("update_id"), [(2,)])
+
+    def test_a_hot_product_spans_ranges(self, spark, like_a_cluster):
+        times = [None, *(datetime(2019, 2, 1) + timedelta(minutes=n) for n in range(1, 700))]
+        rows = [
+            update(n, product_id=1, initial_price=n // 7, scraped_at=at) for n, at in enumerate(times)
+        ]
+        versions = product_versions(frame(spark, "product_updates", rows))
+        expected = zip(range(1, 101), times[::7], [*times[7::7], None])
+        assert_rows(versions.select("version_no", "valid_from", "valid_to"), expected)
+
+
+def test_drift_worked_out_by_hand(spark, like_a_cluster):
+    base = [listing(n, rating=rating) for n, rating in enumerate([1.0, 2.0, 3.0, 4.0, math.nan])]
+    new = [update(1, rating=3.0, title="NA", category=None), update(2, rating=5.0, category=None)]
+    assert_rows(
+        catalog_drift(frame(spark, "product_listings", base), frame(spark, "product_updates", new)),
+        [
+            ("title", 0.0, 0.0, 1, 0.5),
+            ("rating", 0.2, 0.0, 1, 0.5),
+            ("ratings_count", 0.0, 0.0, 0, 0.0),
+            ("initial_price", 0.0, 0.0, 0, 0.0),
+            ("category", 0.0, 1.0, 0, None),
+        ],
+    )

@@ -43,6 +43,8 @@ def run(spark, tmp_path, out, capsys):
     [
         ("query record_count {data}", "|total_records|\n+-------------+\n|2|"),
         ("explore-catalog-files {csv} {out} --single-line", "|2|rating|double|1|0|1|6|"),
+        ("audit-catalog-files {csv} {out} --missing bags", "|category|token|bags|1|1|"),
+        ("catalog-history {updates} {out} --start-from {listings}", "|3|1|Alder|"),
         ("upsert-catalog {updates} {out} --start-from {listings}", "|inserted|1|"),
         ("load-sales-table {export} {out} --table from_cli", "1linesloaded,0quarantined"),
         ("sales-report-pack shop {out} --source {lines} --lines-above 50", "|high_value_lines|1|"),
@@ -77,6 +79,12 @@ def test_append_new_products(spark, run, out):
     assert_rows(catalog.select("product_id", "added"), [(1, False), (3, True)])
 
 
+def test_split_sales_tables(spark, run, out):
+    run("split-sales-tables {lines} {out}")
+    tables = ("customers", "products", "lines")
+    assert [spark.read.parquet(f"{out}/{table}").count() for table in tables] == [1, 1, 2]
+
+
 def test_quarantine_bad_lines(spark, run, out):
     run("quarantine-bad-lines {lines} {out}")
     split = spark.read.parquet(out).select("row_id", "status")
@@ -95,7 +103,9 @@ def test_merged_sales_can_be_passed_on_to_other_commands(spark, run, out):
 
 def test_a_rewritten_sales_table_is_one_plain_folder(spark, run, tmp_path):
     run("merge-sales-changes {changes} {out} --start-from {lines} --rewrite")
-    latest = spark.read.parquet(str(max(tmp_path.glob("out/lines/*-snapshot"))))
+    files = sales_updates.sales_table(spark, str(tmp_path / "out")).read().inputFiles()
+    (folder,) = {file.rpartition("/")[0] for file in files}
+    latest = spark.read.parquet(folder)
     assert_rows(latest.select("row_id", "sales"), [(1, 100), (2, 23)])
 
 

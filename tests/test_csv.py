@@ -5,6 +5,7 @@ import io
 import math
 import re
 import statistics
+from collections import defaultdict
 from datetime import date
 from pathlib import Path
 
@@ -12,12 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tests.support import assert_rows, database, rows_of, settings
+from tests.support import assert_rows, database, deliver, rows_of, settings
 from tillroll.plans import queries
 from tillroll.plans.catalog_cleaning import clean_catalog_files, explore_catalog_files
 from tillroll.plans.csv_splitting import split_csv
 from tillroll.schemas import CATALOG_FILE, PRODUCT_COLUMNS, SchemaError
-from tillroll.sources.csv_input import ORDER_COLUMNS, csv_scan, number_records
+from tillroll.sources.csv_input import ALL_MISSING_TOKENS, ORDER_COLUMNS, csv_scan, number_records
 from tillroll.sources.csv_output import CRLF, LF, csv_sink, read_export
 from tillroll.sources.tables import small_table
 
@@ -30,18 +31,26 @@ READERS = {
 }
 
 
-def archived_fields(data_dir: str) -> list[tuple[int, int, list[str | None]]]:
-    """File id, record number and nine text fields of every archived record, in file order."""
+def archived_records(data_dir: str) -> list[tuple[int, int, list[str]]]:
+    """File id, record number and text fields of every archived record, in file order."""
     found = []
     files = database(data_dir).sql("SELECT file_id, content FROM product_files ORDER BY 1")
     for file_id, content in files.fetchall():
-        _, *records = filter(None, csv.reader(io.StringIO(content, newline="")))
-        for number, fields in enumerate(records, 1):
-            padded = (fields + [""] * 9)[:9]
-            found.append((file_id, number, [None if text in MISSING else text for text in padded]))
+        lines = list(io.StringIO(content, newline=""))
+        reader = csv.reader(lines)
+        _, *records = (fields for fields in reader if lines[reader.line_num - 1].strip(" \r\n"))
+        found += [(file_id, number, fields) for number, fields in enumerate(records, 1)]
     return found
 
 
+def archived_fields(data_dir: str) -> list[tuple[int, int, list[str | None]]]:
+    """The archived records with nine fields each, of which the missing ones are null."""
+    return [
+        (*place, [None if text in MISSING else text for text in (fields + [""] * 9)[:9]])
+        for *place, fields in archived_records(data_dir)
+    ]
+
+
 def typed(fields: list[str | None]) -> dict:
     return {
         field.name: None if text is None else READERS[field.dataType.simpleString()](text)
@@ -94,8 +103,69 @@ class TestArchivedFiles:
             assert row["price"] == row["initial_price"] and 1 <= row["quantity"] <= 10
             assert row["total_amount"] == (total if total < 2**63 else None)
 
+    def test_audit(self, spark, data_dir):
+        places = defaultdict(list)
+        for *place, fields in archived_records(data_dir):
+            for field, text in zip(CATALOG_FILE, fields + [None] * 9):
+                if not text:
+                    places[field.name, "absent" if text is None else "empty", None].append(place)
+                elif text in ALL_MISSING_TOKENS:
+                    places[field.name, "token", text].append(place)
+                elif READERS[field.dataType.simpleString()](text) is None:
+                    places[field.name, "unreadable", text].append(place)
+        expected = [(*kind, len(at), len(dict(at)), *min(at)) for kind, at in places.items()]
+        assert_rows(queries.audit_catalog_files(spark, data_dir), expected)
+
+
+class TestAwkwardArchive:
+    """Two files, made up for the test, with quoted line ends and lines of spaces."""
+
+    @pytest.fixture
+    def folder(self, tmp_path):
+        header = ",".join(CATALOG_FILE.names)
+        first = [header, '1,"C\r\nD",,4.5,1,2000,true,bags,x', "   ", '1,E,,4.0,2,3000,true,tops,"y\r"']
+        second = [header, " ", '2,"F\r\nG\n",,NA,3,4000,true,hats,z', "  "]
+        files = {-5: "\r\n".join(first) + "\r\n", 7: "\n".join(second)}
+        rows = [{"file_id": n, "file_name": "a.csv", "content": text} for n, text in files.items()]
+        deliver(tmp_path, "product_files", rows)
+        return str(tmp_path)
+
+    def test_scan(self, spark, folder):
+        found = queries.csv_scan(spark, folder).select("file_id", "record_no", "title", "listed_on")
+        assert_rows(found, [(-5, 1, "C\r\nD", "x"), (-5, 2, "E", "y\r"), (7, 1, "F\r\nG\n", "z")])
+
+    def test_exploration(self, spark, folder):
+        profile = queries.explore_catalog_files(spark, folder)
+        assert_rows(profile.where("position = 0"), [(0, "product_id", "bigint", 3, 0, 3, 9)])
+
+    def test_cleaning_and_its_previews(self, spark, folder):
+        catalog = queries.clean_catalog_files(spark, folder)
+        assert_rows(catalog.select("title", "rating"), [("C\r\nD", 4.5), ("F\r\nG\n", 4.25)])
+        previews = queries.cleaning_previews(spark, folder)
+        filtered = previews.where("preview = 'filtered'").select("position", "rating", "price")
+        assert_rows(filtered, [(1, 4.5, None), (2, 4.0, None), (3, 4.25, None)])
+        shown = ["product_id", "title", "price", "quantity", "total_amount"]
+        assert_rows(previews.where("preview = 'derived'").select(shown), catalog.select(shown).collect())
+
 
 class TestScan:
+    @pytest.mark.parametrize("multiline", [True, False])
+    @pytest.mark.parametrize("line_sep", [LF, CRLF])
+    def test_lines_of_spaces_are_skipped_unless_quoted(self, spark, tmp_path, multiline, line_sep):
+        lines = ["only", "a ", "   ", "", '"   "', '""', "only", "b,surplus", " "]
+        folder = write_files(tmp_path / "in", line_sep.join(lines))
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+            scanned = csv_scan(spark, folder, multiline=multiline, with_order=True)
+            numbered = number_records(scanned, multiline).select("record_no", "only")
+            assert_rows(numbered, [(1, "a "), (2, "   "), (3, None), (4, "only"), (5, "b")])
+            assert scanned.count() == 5
+
+    def test_the_missing_tokens_are_a_parameter(self, spark, tmp_path):
+        folder = write_files(tmp_path / "in", "n\r\n1\r\nnan\r\n#N/A\r\n")
+        assert csv_scan(spark, folder).dtypes == [("n", "string")]
+        lenient = csv_scan(spark, folder, missing_tokens=ALL_MISSING_TOKENS)
+        assert_rows(lenient, [(1,), (None,), (None,)])
+
     def test_one_misfit_anywhere_decides_the_inferred_type(self, spark, tmp_path):
         header = "id,size.cm,flag,note,nothing\n"
         folder = write_files(
@@ -124,7 +194,7 @@ class TestScan:
 
     def test_files_with_different_headers_are_refused(self, spark, tmp_path):
         folder = write_files(tmp_path / "in", "a,b\n1,2\n", "b,a\n2,1\n")
-        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        with pytest.raises(Exception, match="the header is not"):
             csv_scan(spark, folder).collect()
 
 
@@ -138,7 +208,7 @@ class TestSink:
         table = small_table(spark, [*rows, ("", 99, math.nan, None)], ddl)
         csv_sink(table, str(tmp_path), ["n"], line_sep)
 
-        read_back = read_export(spark, str(tmp_path), table.schema)
+        read_back = read_export(spark, str(tmp_path), table.schema, line_sep)
         assert_rows(read_back, [*rows, (None, 99, None, None)])
         assert [row[0] for part in read_parts(tmp_path) for row in part[1:]] == [*texts, ""]
         last_part = max(tmp_path.glob("part-*.csv")).read_bytes().decode()
@@ -196,7 +266,7 @@ class TestJobs:
     def test_cleaning_reports_each_stage_and_keeps_file_order(self, spark, source, tmp_path):
         target = tmp_path / "out"
         clean_catalog_files(spark, source, str(target), min_rating=0, price_above=0)
-        run = clean_catalog_files(spark, source, str(target))
+        run = clean_catalog_files(spark, source, str(target), ordered=True)
 
         assert {name for name, count in run.null_counts.items() if count} == {
             "title",

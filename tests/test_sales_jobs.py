@@ -4,15 +4,32 @@ from decimal import Decimal
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, change, deliver, frame, line
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    change,
+    deliver,
+    frame,
+    line,
+    settings,
+)
 from tillroll.plans import report_pack, sales_loading, sales_updates
 from tillroll.plans.report_pack import ReportParameters, sales_report_pack
+from tillroll.plans.sales_splitting import split_sales_tables
 from tillroll.queries import all_sql
 from tillroll.sales import reports
-from tillroll.schemas import SchemaError
-from tillroll.sources.tables import order_lines, table_path, table_scan, temporary_view
+from tillroll.schemas import TABLES, SchemaError
+from tillroll.sources.tables import (
+    order_lines,
+    publish_table,
+    table_path,
+    table_scan,
+    temporary_view,
+)
 from tillroll.sources.versioned import VersionedTable
 
 
@@ -98,7 +115,7 @@ class TestChanges:
         sales_updates.store_monthly_trend(lines, str(tmp_path))
         for _ in range(2):
             assert_rows(
-                sales_updates.refresh_monthly_trend(lines, changes, str(tmp_path)),
+                sales_updates.refresh_monthly_trend(changes, str(tmp_path)),
                 [
                     ("2017-01", 100.0, 10.0, 1, False),
                     ("2017-03", 101.0, 20.0, 2, True),
@@ -109,11 +126,25 @@ class TestChanges:
         written = spark.read.parquet(*map(str, tmp_path.glob("months/*-patch")))
         assert_rows(written.select("order_month"), [("2017-02",), ("2017-03",)])
 
+    def test_a_refresh_reads_only_the_affected_months(self, spark, like_a_cluster, tmp_path):
+        days = [f"{2000 + n // 12}-{n % 12 + 1:02d}-15" for n in range(40)] + ["undated"]
+        rows = [line(row_id=i, order_date=days[i // 50]) for i in range(50 * len(days))]
+        with settings(spark, {"spark.sql.shuffle.partitions": 40}):
+            sales_updates.store_monthly_trend(frame(spark, "order_lines", rows), str(tmp_path))
+        deletes = [change(1, "delete", 1020), change(2, "delete", 2020)]
+
+        with mock.patch.object(sales_updates, "monthly_totals", wraps=reports.monthly_totals) as spy:
+            changes = frame(spark, "order_line_changes", deletes)
+            trend = sales_updates.refresh_monthly_trend(changes, str(tmp_path))
+        affected = trend.where("affected").select("order_month", "total_sales")
+        assert_rows(affected, [("2001-09", 4900.0), (None, 4900.0)])
+        assert spark.read.parquet(*spy.call_args.args[0].inputFiles()).count() < len(rows) / 6
+
     def test_a_line_that_moves_twice_leaves_the_month_in_between(self, spark, tmp_path):
         def refresh(change_id: int, day: str):
             moved = change(change_id, "upsert", 1, order_date=day)
             delivery = frame(spark, "order_line_changes", [moved])
-            trend = sales_updates.refresh_monthly_trend(lines, delivery, str(tmp_path))
+            trend = sales_updates.refresh_monthly_trend(delivery, str(tmp_path))
             return [row["order_month"] for row in trend.collect()]
 
         lines = frame(spark, "order_lines", [line(order_date="2017-01-01")])
@@ -136,9 +167,9 @@ class TestChanges:
         sales_updates.store_monthly_trend(lines, folder)
         with mock.patch.object(VersionedTable, "upsert", stop_after_the_trend):
             with pytest.raises(InterruptedError):
-                sales_updates.refresh_monthly_trend(lines, deliveries[0], folder)
+                sales_updates.refresh_monthly_trend(deliveries[0], folder)
         for delivery in deliveries:
-            trend = sales_updates.refresh_monthly_trend(lines, delivery, folder)
+            trend = sales_updates.refresh_monthly_trend(delivery, folder)
         expected = f"SELECT * EXCLUDE (affected) FROM ({all_sql()['refresh_monthly_trend']})"
         assert_matches_sql(trend.drop("affected"), expected, odd)
 
@@ -192,3 +223,27 @@ class TestReportPack:
         self.run_until_stopped(spark, table, output)
         sales_report_pack(spark, table, str(output), ReportParameters(region="East"))
         assert_rows(spark.read.parquet(str(output / "region_totals")), [(1, 600.0)])
+
+    @pytest.mark.parametrize("in_catalog", [False, True])
+    def test_a_file_replaced_in_place_starts_over(self, spark, table, tmp_path, in_catalog):
+        output, source = tmp_path / "reports", tmp_path / "order_lines.parquet"
+        if in_catalog:
+            table = "replaced_in_place"
+            publish_table(spark, table, str(source), TABLES["order_lines"])
+        self.run_until_stopped(spark, table, output)
+        stopped = self.files(output)
+        pq.write_table(arrow_table("order_lines", [line(sales=1000)]), next(source.iterdir()))
+
+        summary = sales_report_pack(spark, table, str(output)).collect()
+        assert {row["sales_checksum"] for row in summary} == {None, 1000.0}
+        assert all(parts.isdisjoint(stopped[name]) for name, parts in self.files(output).items())
+
+
+def test_split_tables_join_back_with_keys_that_ignore_the_layout(spark, data_dir, tmp_path):
+    lines = order_lines(spark, data_dir)
+    first = split_sales_tables(lines, str(tmp_path)).collect()
+    again = split_sales_tables(lines.repartition(5), str(tmp_path))
+    assert_rows(again, first)
+    assert_rows(again.drop("customer_key", "product_key"), lines.collect())
+    customers = lines.select("customer_id", "customer_name", "segment").distinct()
+    assert len({row.customer_key for row in first}) == customers.count()

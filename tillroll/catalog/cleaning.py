@@ -70,18 +70,24 @@ def premium_filter(
     return listings.where(is_premium(listings, min_rating, price_above))
 
 
-def premium_catalog(
+def premium_listings(
     listings: DataFrame, order_by: Sequence[str], rules: CleaningRules
 ) -> DataFrame:
-    """All four steps, giving `order_by` and the six product columns. Also works on streams."""
+    """The first three steps, giving `order_by` and the six product columns."""
     return (
         select_columns(listings, [*order_by, *PRODUCT_COLUMNS])
         .transform(handle_missing_values, rules)
         .transform(premium_filter, rules.min_rating, rules.price_above)
-        .transform(dedup_keep_first, ["product_id"], order_by)
     )
 
 
+def premium_catalog(
+    listings: DataFrame, order_by: Sequence[str], rules: CleaningRules
+) -> DataFrame:
+    """All four steps, giving `order_by` and the six product columns. Also works on streams."""
+    return dedup_keep_first(premium_listings(listings, order_by, rules), ["product_id"], order_by)
+
+
 def derive_amounts(listings: DataFrame, keys: Sequence[str], seed: int = SEED) -> DataFrame:
     """Add `price`, a `quantity` from 1 to 10 drawn by the seed and `keys`, and `total_amount`."""
     return (

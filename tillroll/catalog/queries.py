@@ -5,11 +5,11 @@ Where SQL can state a result, `sql/<name>.sql` does, and the tests hold the quer
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.catalog import brands, cleaning, diagnostics, summaries
+from tillroll.catalog import brands, cleaning, diagnostics, drift, summaries
 from tillroll.catalog.cleaning import CleaningRules
 from tillroll.operators import dedup, derive, missing, profiling
 from tillroll.schemas import PRODUCT_COLUMNS
-from tillroll.sources.tables import product_listings
+from tillroll.sources.tables import product_listings, read_table
 
 _ORDER = "src_order"
 
@@ -158,6 +158,12 @@ def brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.brand_summary(_premium_catalog(spark, data_dir), spellings)
 
 
+def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the missing values and distributions of the updates have moved from the listings."""
+    updates = read_table(spark, data_dir, "product_updates")
+    return drift.catalog_drift(product_listings(spark, data_dir), updates)
+
+
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_listings(spark, data_dir).select(_ORDER, "product_id", "initial_price")
 

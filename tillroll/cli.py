@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.catalog.cleaning import MIN_RATING, PRICE_ABOVE, SEED
 from tillroll.plans import catalog_cleaning, catalog_updates, sales_loading, sales_updates
+from tillroll.plans.catalog_history import history_table, merge_into_history, store_history
 from tillroll.plans.csv_splitting import split_csv
 from tillroll.plans.report_pack import ReportParameters, sales_report_pack
+from tillroll.plans.sales_splitting import split_sales_tables
 from tillroll.queries import all_queries
 from tillroll.session import build_session
+from tillroll.sources.clustered import ClusteredTable
+from tillroll.sources.csv_input import ALL_MISSING_TOKENS, MISSING_TOKENS
 from tillroll.sources.csv_output import CRLF, LF, csv_sink
-from tillroll.sources.filesystem import require_apart
+from tillroll.sources.filesystem import StoragePath, require_apart
 from tillroll.sources.tables import write_table
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming import order_lines
@@ -45,6 +49,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
     """A plain Parquet table, or one that a merging or streaming job maintains."""
+    if (StoragePath(spark, path) / "files").exists():
+        return ClusteredTable(spark, path).read()
     table = VersionedTable.open(spark, path)
     return table.read() if table.exists() else spark.read.parquet(path)
 
@@ -62,7 +68,7 @@ def _split_csv(spark: SparkSession, args: Namespace) -> None:
 def _explore_catalog_files(spark: SparkSession, args: Namespace) -> None:
     """Profile a folder of CSV files with an unknown schema, and keep the records typed."""
     exploration = catalog_cleaning.explore_catalog_files(
-        spark, args.source, args.target, multiline=not args.single_line
+        spark, args.source, args.target, multiline=args.multiline, missing_tokens=args.missing
     )
     exploration.profile.show(len(exploration.records.columns), truncate=False)
 
@@ -77,10 +83,18 @@ def _clean_catalog_files(spark: SparkSession, args: Namespace) -> None:
         args.price_above,
         args.seed,
         line_sep=CRLF if args.crlf else LF,
-        multiline=not args.single_line,
+        multiline=args.multiline,
+        missing_tokens=args.missing,
+        ordered=args.ordered,
     )
 
 
+def _audit_catalog_files(spark: SparkSession, args: Namespace) -> None:
+    """Account for every value that is lost in reading a folder of raw product CSV files."""
+    losses = catalog_cleaning.audit_catalog_files(spark, args.source, args.missing, args.multiline)
+    write_table(losses, args.target).orderBy("fields", ascending=False).show(truncate=40)
+
+
 def _clean_products(spark: SparkSession, args: Namespace) -> None:
     """Clean a Parquet table of listings into the premium catalogue."""
     catalog_cleaning.clean_product_table(
@@ -106,6 +120,18 @@ def _upsert_catalog(spark: SparkSession, args: Namespace) -> None:
     products.groupBy("change").count().show()
 
 
+def _catalog_history(spark: SparkSession, args: Namespace) -> None:
+    """Merge a delivery of updates into the stored history of each product's versions."""
+    if args.start_from and not history_table(spark, args.target).exists():
+        store_history(_read(spark, args.start_from), args.target)
+    merge_into_history(_read(spark, args.source), args.target).show()
+
+
+def _split_sales_tables(spark: SparkSession, args: Namespace) -> None:
+    """Split order lines into customer, product and line tables that join back without loss."""
+    split_sales_tables(_read(spark, args.source), args.target)
+
+
 def _load_sales_table(spark: SparkSession, args: Namespace) -> None:
     """Type an all-text Parquet export of order lines and publish it as a named table."""
     load = sales_loading.load_sales_table(_read(spark, args.source), args.table, args.target)
@@ -128,10 +154,9 @@ def _merge_sales_changes(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh_monthly_trend(spark: SparkSession, args: Namespace) -> None:
     """Replace the months of the stored trend that the changes to the order lines affect."""
-    lines, changes = _read(spark, args.lines), _read(spark, args.source)
     if not sales_updates.trend_table(spark, args.target).exists():
-        sales_updates.store_monthly_trend(lines, args.target)
-    sales_updates.refresh_monthly_trend(lines, changes, args.target)
+        sales_updates.store_monthly_trend(_read(spark, args.lines), args.target)
+    sales_updates.refresh_monthly_trend(_read(spark, args.source), args.target)
 
 
 def _sales_report_pack(spark: SparkSession, args: Namespace) -> None:
@@ -192,6 +217,17 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=checked)
         return command
 
+    def csv(missing: Sequence[str]) -> ArgumentParser:
+        options = ArgumentParser(add_help=False)
+        options.add_argument(
+            "--single-line",
+            dest="multiline",
+            action="store_false",
+            help="no field holds a line break; split large files",
+        )
+        options.add_argument("--missing", nargs="*", default=missing, help="missing-value tokens")
+        return options
+
     paths = ArgumentParser(add_help=False)
     paths.add_argument("source", help="input file or folder")
     paths.add_argument("target", help="output folder")
@@ -200,10 +236,6 @@ def _parser() -> ArgumentParser:
     premium.add_argument("--price-above", type=int, default=PRICE_ABOVE)
     seeded = ArgumentParser(add_help=False)
     seeded.add_argument("--seed", type=int, default=SEED, help="seed of the random quantities")
-    csv = ArgumentParser(add_help=False)
-    csv.add_argument(
-        "--single-line", action="store_true", help="no field holds a line break; split large files"
-    )
     stored = ArgumentParser(add_help=False)
     stored.add_argument("--start-from", help="table to build the target from on the first run")
     lines = ArgumentParser(add_help=False)
@@ -216,15 +248,20 @@ def _parser() -> ArgumentParser:
 
     add(_export_csv, paths, endings).add_argument("--order-by", nargs="+", default=())
     add(_split_csv, paths)
-    add(_explore_catalog_files, paths, csv)
-    add(_clean_catalog_files, paths, premium, seeded, csv, endings)
+    add(_explore_catalog_files, paths, csv(MISSING_TOKENS))
+    add(_audit_catalog_files, paths, csv(ALL_MISSING_TOKENS))
+    add(_clean_catalog_files, paths, premium, seeded, csv(MISSING_TOKENS), endings).add_argument(
+        "--ordered", action="store_true", help="sort the output into the order of the input"
+    )
     add(_clean_products, paths, premium, seeded)
     add(_append_new_products, paths, stored, premium)
     add(_upsert_catalog, paths, stored)
+    add(_catalog_history, paths, stored)
+    add(_split_sales_tables, paths)
     add(_load_sales_table, paths).add_argument("--table", default="sales")
     add(_quarantine_bad_lines, paths)
     add(_merge_sales_changes, paths, stored).add_argument(
-        "--rewrite", action="store_true", help="rewrite the whole table, to make reading it cheaper"
+        "--rewrite", action="store_true", help="rewrite the table as one folder of even files"
     )
     add(_refresh_monthly_trend, paths, lines)
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import ratio
+from tillroll.operators.joins import lookup_join
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import small_table
 
@@ -32,7 +33,7 @@ def cumulative_share(df: DataFrame, amount: str, tie_breaker: str) -> DataFrame:
     Amounts must not be null, and `tie_breaker` must be unique.
     """
     order = [F.desc(amount), F.asc(tie_breaker)]
-    ranged = _split_into_ranges(df, order)
+    ranged = split_into_ranges(df, order)
     summaries = ranged.groupBy("_range").agg(F.count("*"), F.sum(amount).alias("_sum"))
 
     offsets, rows_before, total = [], 0, 0
@@ -56,7 +57,7 @@ def rank_descending(df: DataFrame, amount: str, tie_breaker: str, name: str) ->
 
     The unique `tie_breaker` does not affect the rank. It lets a large tie span several ranges.
     """
-    ranged = _split_into_ranges(df, [F.desc(amount), F.asc(tie_breaker)])
+    ranged = split_into_ranges(df, [F.desc(amount), F.asc(tie_breaker)])
     ties = ranged.groupBy("_range", amount).agg(F.count(amount).alias("_rows"))
     summaries = ties.groupBy("_range").agg(F.sum("_rows"), F.min(amount), F.min_by("_rows", amount))
 
@@ -79,6 +80,40 @@ def rank_descending(df: DataFrame, amount: str, tie_breaker: str, name: str) ->
     )
 
 
-def _split_into_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+def with_neighbours(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
+    """Add each row's `position` within its `key`, and the `previous` and `following` row's `value`.
+
+    `order` must be unique within a key, and null comes first. A hot key spans several ranges, which
+    pass on only their counts and their outermost values.
+    """
+    ranged = split_into_ranges(df, [F.col(key), F.col(order)])
+    across = Window.partitionBy(key).orderBy("_range")
+    seams = materialize(
+        ranged.groupBy(key, "_range")
+        .agg(
+            F.count("*").alias("rows"),
+            F.min(F.struct(order, F.col(value).alias("_value")))["_value"].alias("first"),
+            F.max(F.struct(order, F.col(value).alias("_value")))["_value"].alias("last"),
+        )
+        .select(
+            key,
+            "_range",
+            (F.sum("rows").over(across) - F.col("rows")).alias("_rows_before"),
+            F.lag("last").over(across).alias("_before"),
+            F.lead("first").over(across).alias("_after"),
+        )
+        .where((F.col("_rows_before") > 0) | F.col("_after").isNotNull())
+    )
+    within = Window.partitionBy(key, "_range").orderBy(order)
+    place, is_last = F.row_number().over(within), F.lead("_range").over(within).isNull()
+    return lookup_join(ranged, seams, [key, "_range"]).select(
+        *df.columns,
+        (F.coalesce("_rows_before", F.lit(0)) + place).alias("position"),
+        F.when(place == 1, F.col("_before")).otherwise(F.lag(value).over(within)).alias("previous"),
+        F.when(is_last, F.col("_after")).otherwise(F.lead(value).over(within)).alias("following"),
+    )
+
+
+def split_into_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Number the rows' ranges as `_range`. Range bounds are sampled, so the result is pinned."""
     return materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))

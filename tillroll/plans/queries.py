@@ -13,17 +13,19 @@ from tillroll.plans import (
     catalog_updates,
     report_pack,
     sales_loading,
+    sales_splitting,
     sales_updates,
 )
-from tillroll.schemas import CATALOG_FILE
+from tillroll.plans.catalog_history import merge_into_history, store_history
+from tillroll.schemas import CATALOG_FILE, TABLES
 from tillroll.sources import archive, csv_input, csv_output
 from tillroll.sources.scratch import new_folder
 from tillroll.sources.tables import (
     order_lines,
     product_listings,
+    publish_table,
     read_table,
     table_path,
-    temporary_view,
 )
 
 
@@ -31,7 +33,8 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the archived catalogue files, typed, with its file and its place there."""
     records = csv_input.csv_scan(spark, _unpacked(spark, data_dir), CATALOG_FILE, with_order=True)
     file_id = archive.file_id_of("_file").alias("file_id")
-    return csv_input.number_records(records).select(file_id, "record_no", *CATALOG_FILE.names)
+    numbered = csv_input.number_records(records, whole_files=True)
+    return numbered.select(file_id, "record_no", *CATALOG_FILE.names)
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +56,20 @@ def clean_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_cleaning.clean_catalog_files(spark, source, target).catalog
 
 
+def cleaning_previews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning job's first five records after its filter, and its first five products."""
+    source, target = _unpacked(spark, data_dir), new_folder(spark, "cleaned-files")
+    previews = catalog_cleaning.clean_catalog_files(spark, source, target).previews
+    return catalog_cleaning.preview_table(spark, previews)
+
+
+def audit_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value lost in reading the archived catalogue files, by column, cause and raw text."""
+    losses = catalog_cleaning.audit_catalog_files(spark, _unpacked(spark, data_dir))
+    by_id = losses.withColumn("first_file", archive.file_id_of("first_file"))
+    return by_id.withColumnRenamed("first_file", "first_file_id")
+
+
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The premium catalogue, cleaned from the listings and written as a table."""
     source, target = table_path(data_dir, "product_listings"), new_folder(spark, "cleaned-products")
@@ -73,6 +90,19 @@ def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_updates.upsert_catalog(_updates(spark, data_dir), folder)
 
 
+def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each product, with the period in which it was valid."""
+    folder = new_folder(spark, "catalog-history")
+    store_history(product_listings(spark, data_dir), folder)
+    return merge_into_history(_updates(spark, data_dir), folder)
+
+
+def split_sales_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines split into customer, product and line tables, and joined back."""
+    lines, output = order_lines(spark, data_dir), new_folder(spark, "split-sales")
+    return sales_splitting.split_sales_tables(lines, output)
+
+
 def load_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable rows of the text export, typed and read back from the named table."""
     return _load(spark, data_dir).table
@@ -102,12 +132,13 @@ def refresh_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly trend after the months that the change feed affects are replaced."""
     lines, folder = order_lines(spark, data_dir), new_folder(spark, "monthly-trend")
     sales_updates.store_monthly_trend(lines, folder)
-    return sales_updates.refresh_monthly_trend(lines, _changes(spark, data_dir), folder)
+    return sales_updates.refresh_monthly_trend(_changes(spark, data_dir), folder)
 
 
 def sales_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and checksum of each of the 19 published reports."""
-    table = temporary_view(spark, table_path(data_dir, "order_lines"))
+    table = f"order_lines_{uuid.uuid4().hex}"
+    publish_table(spark, table, table_path(data_dir, "order_lines"), TABLES["order_lines"])
     return report_pack.sales_report_pack(spark, table, new_folder(spark, "reports"))
 
 

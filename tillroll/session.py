@@ -1,9 +1,11 @@
 """Creating a session for the command line, and scoped changes to a caller's session."""
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS_LOCK = threading.RLock()
@@ -48,3 +50,10 @@ def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Itera
         finally:
             for name in unset:
                 spark.conf.unset(name)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of independent Spark actions, run at once so that none leaves the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -5,8 +5,11 @@ Fields are read as text and typed afterwards, because Spark's reader knows only
 token and is lenient about numbers.
 """
 
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +24,12 @@ from tillroll.sources.scratch import materialize, stage
 
 # The fields that stand for a missing value, quoted or not.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "None")
+# Those, and the further spellings that spreadsheets and data frame libraries write.
+ALL_MISSING_TOKENS = (
+    *MISSING_TOKENS,
+    *("n/a", "nan", "-NaN", "-nan", "<NA>", "#NA", "#N/A", "#N/A N/A"),
+    *("1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
 
 # Sorting by these restores file order: file path, start of the split, place within the split.
 ORDER_COLUMNS = ("_file", "_split", "_place")
@@ -29,6 +38,7 @@ ORDER_COLUMNS = ("_file", "_split", "_place")
 _INFERRED_TYPES = (T.LongType(), T.DoubleType(), T.BooleanType())
 
 _LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 
 
 class Inference(NamedTuple):
@@ -46,47 +56,76 @@ def csv_scan(
     *,
     multiline: bool = True,
     with_order: bool = False,
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
     """Read the CSV files at or below `path`, which must share one header.
 
     With a `schema`, its columns are picked by name and a value that does not fit its type becomes
     null. Without one, types are inferred from all values, which takes a pass of its own.
     `with_order` adds `ORDER_COLUMNS`. If no field holds a line break, turn `multiline` off so that
-    Spark can split large files.
+    Spark can split large files. Empty fields and `missing_tokens` become null.
     """
-    fields = read_fields(spark, path, multiline=multiline, expected=schema)
+    fields = read_fields(spark, path, multiline, schema, missing_tokens)
     records = apply_schema(fields, schema or infer_schema(fields).schema)
     return records if with_order else records.drop(*ORDER_COLUMNS)
 
 
 def read_fields(
-    spark: SparkSession, path: str, *, multiline: bool = True, expected: T.StructType | None = None
+    spark: SparkSession,
+    path: str,
+    multiline: bool = True,
+    expected: T.StructType | None = None,
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
+) -> DataFrame:
+    """The records as text columns with missing values as null, followed by `ORDER_COLUMNS`."""
+    fields = read_raw_fields(spark, path, multiline, expected).drop("_n_fields")
+    names = fields.drop(*ORDER_COLUMNS).columns
+    return fields.withColumns(
+        {name: F.when(~named(name).isin(*missing_tokens), named(name)) for name in names}
+    )
+
+
+def read_raw_fields(
+    spark: SparkSession, path: str, multiline: bool = True, expected: T.StructType | None = None
 ) -> DataFrame:
-    """The records as text columns with missing values as null, followed by `ORDER_COLUMNS`.
+    """Each field's unquoted text, null if empty, then the record's `_n_fields` and `ORDER_COLUMNS`.
 
-    A short record gets nulls, surplus fields are ignored and empty lines are skipped. A folder
-    without data has no header, and gives the `expected` columns or none.
+    A short record gets nulls, surplus fields are ignored, and lines of nothing but spaces are
+    skipped. A folder without data has no header, and gives the `expected` columns or none.
     """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False)
     sample = StoragePath(spark, path).any_data_file()
     if sample is None:
         header = expected.names if expected else []
     else:
-        header = reader.csv(sample.as_pattern()).columns
-
-    as_text = T.StructType([T.StructField(name, T.StringType()) for name in header])
+        header = spark.read.csv(sample.as_pattern(), header=True, escape='"').columns
+
+    # Spark keeps the text of a record only if it is short, which the surplus column makes it.
+    as_text = [T.StructField(name, T.StringType()) for name in (*header, "_surplus", "_text")]
+    reader = spark.read.options(escape='"', columnNameOfCorruptRecord="_text", columnPruning=False)
+    if multiline:
+        # Left to detect line endings, the parser would also rewrite those inside quoted fields.
+        reader = reader.options(multiLine=True, lineSep="\n")
     # Left alone, Spark would start a task for each subfolder that it has to list.
     listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
     with unless_configured(spark, {_LISTING_PARALLELISM: listing_tasks}):
-        records = reader.csv(path, as_text, multiLine=multiline, recursiveFileLookup=True)
-    order = (
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id(),
+        records = reader.csv(path, T.StructType(as_text), recursiveFileLookup=True)
+
+    file, split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    fields = records.where(F.col("_surplus").isNotNull() | (F.trim("_text") != "")).select(
+        *(_without_line_end(name, number).alias(name) for number, name in enumerate(header, 1)),
+        "_text",
+        file.alias("_file"),
+        split.alias("_split"),
+        _place_in(file, split).alias("_place"),
     )
-    return records.select(
-        *(_unless_missing(named(name)).alias(name) for name in header),
-        *(column.alias(name) for column, name in zip(order, ORDER_COLUMNS)),
+    n_fields = F.coalesce(_field_count(), F.lit(len(header) + 1))
+    fits = n_fields == len(header)
+    for name in header:
+        fits &= F.lower(named(name)).eqNullSafe(F.lower(F.lit(name)))
+    refusal = F.raise_error(F.concat(F.lit(f"the header is not {header} in "), "_file"))
+    is_header = (F.col("_split") == 0) & (F.col("_place") == 0)
+    return fields.where(F.when(~is_header, True).when(~fits, refusal)).select(
+        *map(named, header), n_fields.alias("_n_fields"), *ORDER_COLUMNS
     )
 
 
@@ -111,12 +150,14 @@ def infer_schema(fields: DataFrame) -> Inference:
     return Inference(T.StructType(list(map(T.StructField, names, types))), n_rows, non_null_counts)
 
 
-def number_records(records: DataFrame) -> DataFrame:
+def number_records(records: DataFrame, whole_files: bool = False) -> DataFrame:
     """Add `record_no`, a record's place in its file from 1, to a scan made `with_order`.
 
-    Places are consecutive within a split, so one offset per split numbers the records without
-    sorting them. The scan is staged first, as a second scan may assign other places.
+    A `multiline` scan reads `whole_files`, so its places are those numbers already. Otherwise one
+    offset per split is added. That scan is staged first, as a second one may split files elsewhere.
     """
+    if whole_files:
+        return records.withColumn("record_no", F.col("_place"))
     staged = stage(records, "csv-records")
     splits = staged.groupBy("_file", "_split").agg(
         F.count("*").alias("_records"), F.min("_place").alias("_first_place")
@@ -128,5 +169,32 @@ def number_records(records: DataFrame) -> DataFrame:
     return numbered.withColumn("record_no", F.col("_place") + F.col("_offset")).drop("_offset")
 
 
-def _unless_missing(field: Column) -> Column:
-    return F.when(~field.isin(*MISSING_TOKENS), field)
+def _field_count() -> Column:
+    return F.size(F.split(F.regexp_replace("_text", _QUOTED_FIELD, ""), ","))
+
+
+def _without_line_end(name: str, number: int) -> Column:
+    """The field without the CR of a CRLF, which stays on a record's last field if it is unquoted."""
+    field, text = named(name), F.col("_text")
+    is_unquoted_last = (_field_count() == number) & ~text.endswith('\r"')
+    ends_line = field.endswith("\r") & (~text.contains('\r"') | is_unquoted_last)
+    shortened = F.when(F.length(field) > 1, F.left(field, F.length(field) - 1))
+    return F.when(ends_line, shortened).otherwise(field)
+
+
+def _place_in(*keys: Column) -> Column:
+    """Counts from 0 along each run of rows with equal `keys`, as a scan delivers them."""
+
+    # A window would shuffle the records. Nested, so that it is shipped to executors by value.
+    @F.arrow_udf("bigint")
+    def places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        open_run, counted = None, 0
+        for batch in batches:
+            runs, rows = batch.to_numpy(), np.arange(len(batch))
+            starts = np.where(runs != np.roll(runs, 1), rows, -counted)
+            starts[0] = -counted if runs[0] == open_run else 0
+            numbers = rows - np.maximum.accumulate(starts)
+            open_run, counted = runs[-1], numbers[-1] + 1
+            yield pa.array(numbers)
+
+    return places.asNondeterministic()(F.xxhash64(*keys))

@@ -48,9 +48,12 @@ def csv_sink(df: DataFrame, path: str, order_by: Sequence[str] = (), line_sep: s
         )
 
 
-def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, schema: T.StructType, line_sep: str = LF
+) -> DataFrame:
     """Read back what `csv_sink` wrote. Only empty fields are null, so the text 'NA' stays."""
-    return spark.read.csv(path, schema, header=True, escape='"', multiLine=True, mode="FAILFAST")
+    reader = spark.read.options(header=True, escape='"', multiLine=True, mode="FAILFAST")
+    return reader.csv(path, schema, lineSep=line_sep)
 
 
 def _in_order(df: DataFrame, order_by: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -90,3 +91,10 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
     first, second = (StoragePath(spark, path).qualified() + "/" for path in (source, target))
     if first.startswith(second) or second.startswith(first):
         raise ValueError(f"output {target} overlaps input {source}")
+
+
+def arrow_location(location: str) -> tuple[fs.FileSystem, str]:
+    """The PyArrow file system and path of a `qualified` path, for tasks that write their own files."""
+    if location.startswith("file:") or ":/" not in location:
+        return fs.LocalFileSystem(use_mmap=True), location.removeprefix("file:")
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
