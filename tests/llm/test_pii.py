@@ -69,6 +69,8 @@ def test_format_and_context_decide_what_is_added(spark, model):
         "ssn: 000-12-3456": "ssn: [PII]",
         "pay DE89 3704 0044 0532 0130 00 soon": "pay [PII] soon",
         "from 2001:db8:85a3::7334 on": "from [PII] on",
+        "so +1 (202) 555-0147 4111111111111111 then": "so [PII] [PII] then",
+        "so 192.0.2.17 4111111111111111 then": "so [PII] [PII] then",
         "4111111111111111@example.com": "[PII]",
     }
     harmless = ["order 2025550147 now", "on 2021-03-15 at 12:30:45", "as root@box", "1914-1918"]

@@ -53,19 +53,24 @@ _HARMLESS_FORMS = (
 
 
 def planted_examples(passages: Sequence[str], n_examples: int, seed: int = 0) -> Iterator[Example]:
-    """Passages with one personal or harmless value planted in each, and all their true spans.
+    """Passages with personal or harmless values planted beside them, and all their true spans.
 
-    A passage's own base spans count as true, and its other numbers as harmless.
+    Some get two values in a row. A passage's own base spans count as true, and its other numbers
+    as harmless.
     """
     rng = random.Random(seed)
     for number in range(n_examples):
         passage = passages[number % len(passages)] if passages else ""
-        cue, value, kind = _draw(rng)
-        head = rng.choice([passage + " ", passage + "\n", ""]) + cue
-        text = head + value + rng.choice([" ", ". ", ", ", "\n"]) + ("" if head != cue else passage)
-        start, end = len(head), len(head) + len(value)
-        own = [s for s in pii_candidates.base_spans(text) if s.end <= start or s.start >= end]
-        yield text, [*own, Span(kind, start, end)] if kind else own
+        pieces = [(passage + rng.choice(" \n"), pii_candidates.base_spans(passage))]
+        for ending in [" "] * (rng.random() < 0.25) + [rng.choice([" ", ". ", ", ", "\n"])]:
+            cue, value, kind = _draw(rng)
+            spans = [Span(kind, len(cue), len(cue + value))] if kind else []
+            pieces.append((cue + value + ending, spans))
+        text, truth = "", []
+        for piece, spans in rng.choice([pieces, pieces[1:] + pieces[:1]]):
+            truth += [Span(kind, len(text) + start, len(text) + end) for kind, start, end in spans]
+            text += piece
+        yield text, truth
 
 
 def _draw(rng: random.Random) -> tuple[str, str, str | None]:
