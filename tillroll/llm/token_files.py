@@ -21,7 +21,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ from tillroll.llm.arrays import flattened, lists, offsets_of, text_slices
 from tillroll.llm.documents import whole_text
 from tillroll.llm.tokenizing import library_encoder, load_tokenizer
 from tillroll.llm.workers import prepare_workers
-from tillroll.sources.filesystem import StoragePath
+from tillroll.sources.filesystem import StoragePath, arrow_location
 from tillroll.sources.tables import small_table
 
 _MANIFEST = pa.schema(
@@ -152,7 +151,7 @@ class Sequences:
     """
 
     def __init__(self, folder: str):
-        self._files, self._folder = _open_folder(folder)
+        self._files, self._folder = arrow_location(folder)
         manifest = pq.read_table(f"{self._folder}/manifest", filesystem=self._files)
         self._shards = manifest.sort_by("shard").to_pylist()
         counts = (shard["n_sequences"] for shard in self._shards)
@@ -178,12 +177,6 @@ def _read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_MANIFEST)).parquet(path.as_pattern())
 
 
-def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
-    if location.startswith("file:") or ":/" not in location:
-        return fs.LocalFileSystem(use_mmap=True), location.removeprefix("file:")
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-
-
 def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[_Run]:
     for batch in batches:
         doc_ids = batch["doc_id"]
@@ -208,7 +201,7 @@ def _resized(runs: Iterable[_Run], size: int) -> Iterator[_Run]:
 
 def _write_stream(runs: Iterable[_Run], location: str, shard: int, schema: pa.Schema) -> dict:
     """Write a batch per run, and return the shard's entry for the manifest."""
-    files, folder = _open_folder(location)
+    files, folder = arrow_location(location)
     files.create_dir(folder)
     name, unfinished = f"shard-{shard:06d}.arrows", f"{folder}/_writing-{uuid.uuid4().hex}"
     counts = {"n_documents": 0, "n_tokens": 0, "n_sequences": 0}
@@ -239,7 +232,7 @@ def _as_sequences(run: _Run, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _read_documents(location: str, name: str, start: int) -> Iterator[pa.RecordBatch]:
-    files, folder = _open_folder(location)
+    files, folder = arrow_location(location)
     rest = _NOTHING
     with files.open_input_stream(f"{folder}/{name}") as file:
         for batch in pa.ipc.open_stream(file):
