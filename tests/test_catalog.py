@@ -230,11 +230,13 @@ class TestHistory:
     def test_a_late_sighting_revives_one_that_had_changed_nothing(self, spark, tmp_path):
         def merge(*sightings):
             rows = [
-                update(n, product_id=1, initial_price=price, scraped_at=day and datetime(2019, 2, day))
+                update(n, product_id=1, initial_price=price)
+                | {"scraped_at": day and datetime(2019, 2, day)}
                 for n, day, price in sightings
             ]
             versions = merge_into_history(frame(spark, "product_updates", rows), str(tmp_path))
-            return versions.selectExpr("version_no", "initial_price", "day(valid_from)", "day(valid_to)")
+            days = "day(valid_from)", "day(valid_to)"
+            return versions.selectExpr("version_no", "initial_price", *days)
 
         store_history(frame(spark, "product_listings", [listing(1)]), str(tmp_path))
         assert_rows(merge((1, 9, 2000), (2, None, 1)), [(1, 2000, None, None)])
@@ -246,7 +248,8 @@ class TestHistory:
     def test_a_hot_product_spans_ranges(self, spark, like_a_cluster):
         times = [None, *(datetime(2019, 2, 1) + timedelta(minutes=n) for n in range(1, 700))]
         rows = [
-            update(n, product_id=1, initial_price=n // 7, scraped_at=at) for n, at in enumerate(times)
+            update(n, product_id=1, initial_price=n // 7, scraped_at=at)
+            for n, at in enumerate(times)
         ]
         versions = product_versions(frame(spark, "product_updates", rows))
         expected = zip(range(1, 101), times[::7], [*times[7::7], None])

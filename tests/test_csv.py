@@ -123,7 +123,8 @@ class TestAwkwardArchive:
     @pytest.fixture
     def folder(self, tmp_path):
         header = ",".join(CATALOG_FILE.names)
-        first = [header, '1,"C\r\nD",,4.5,1,2000,true,bags,x', "   ", '1,E,,4.0,2,3000,true,tops,"y\r"']
+        first = [header, '1,"C\r\nD",,4.5,1,2000,true,bags,x', "   "]
+        first += ['1,E,,4.0,2,3000,true,tops,"y\r"']
         second = [header, " ", '2,"F\r\nG\n",,NA,3,4000,true,hats,z', "  "]
         files = {-5: "\r\n".join(first) + "\r\n", 7: "\n".join(second)}
         rows = [{"file_id": n, "file_name": "a.csv", "content": text} for n, text in files.items()]
@@ -145,7 +146,8 @@ class TestAwkwardArchive:
         filtered = previews.where("preview = 'filtered'").select("position", "rating", "price")
         assert_rows(filtered, [(1, 4.5, None), (2, 4.0, None), (3, 4.25, None)])
         shown = ["product_id", "title", "price", "quantity", "total_amount"]
-        assert_rows(previews.where("preview = 'derived'").select(shown), catalog.select(shown).collect())
+        derived = previews.where("preview = 'derived'")
+        assert_rows(derived.select(shown), catalog.select(shown).collect())
 
 
 class TestScan:

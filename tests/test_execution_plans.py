@@ -23,7 +23,7 @@ def plan_of(spark):
 
 @pytest.fixture
 def earlier_plans(spark, monkeypatch) -> list[str]:
-    """Gathers the plans of all that is checkpointed, collected or written while a query is built."""
+    """The plans of all that is checkpointed, collected or written while a query is built."""
     plans, frame = [], type(spark.range(0))
 
     def recording(action):

@@ -133,7 +133,8 @@ class TestChanges:
             sales_updates.store_monthly_trend(frame(spark, "order_lines", rows), str(tmp_path))
         deletes = [change(1, "delete", 1020), change(2, "delete", 2020)]
 
-        with mock.patch.object(sales_updates, "monthly_totals", wraps=reports.monthly_totals) as spy:
+        spy = mock.Mock(wraps=reports.monthly_totals)
+        with mock.patch.object(sales_updates, "monthly_totals", spy):
             changes = frame(spark, "order_line_changes", deletes)
             trend = sales_updates.refresh_monthly_trend(changes, str(tmp_path))
         affected = trend.where("affected").select("order_month", "total_sales")

@@ -72,7 +72,10 @@ def test_loss_making_products(run):
     sixth = [line(sub_category="E", profit=-1), line(sub_category="E", product_id="P2", profit=11)]
     assert_rows(
         run("loss_making_products", *losers, *others, *sixth).drop("category"),
-        [("Phones", "P1", 2, 200.0, -30.0, 0.25, 0.75), ("Phones", "P2", 1, 100.0, -10.0, 0.0, 0.25)],
+        [
+            ("Phones", "P1", 2, 200.0, -30.0, 0.25, 0.75),
+            ("Phones", "P2", 1, 100.0, -10.0, 0.0, 0.25),
+        ],
     )
 
 
@@ -122,8 +125,9 @@ def test_shape(run):
 
 
 def test_duplicate_conflicts(run):
-    unnamed = [listing(4, rating=None), listing(3, rating=float("nan")), listing(5, initial_price=7)]
-    conflicts = run("duplicate_conflicts", listing(1), *(row | {"product_id": None} for row in unnamed))
+    varied = listing(4, rating=None), listing(3, rating=float("nan")), listing(5, initial_price=7)
+    unnamed = (row | {"product_id": None} for row in varied)
+    conflicts = run("duplicate_conflicts", listing(1), *unnamed)
     assert_rows(conflicts, [(None, 3, 3, 2, 7, 2000, 4.5, 4.5)])
 
 

@@ -17,7 +17,7 @@ _SIDES = ("base", "new")
 
 
 def catalog_drift(base: DataFrame, new: DataFrame) -> DataFrame:
-    """Per product column: each side's share of missing values, the `unseen_values` and a `distance`.
+    """Per product column: both shares of missing values, the `unseen_values` and a `distance`.
 
     The distance compares the known values exactly, from 0 to 1: for numbers it is the largest gap
     between the two distribution functions (Kolmogorov-Smirnov), and for text the total variation.
@@ -43,7 +43,8 @@ def catalog_drift(base: DataFrame, new: DataFrame) -> DataFrame:
     gap = F.col("base") * F.col("new_known") - F.col("new") * F.col("base_known")
     gaps = counts.where(is_known).join(F.broadcast(totals), "column_name").withColumn("gap", gap)
     is_text = F.col("column_name").isin(*_TEXTS)
-    variation = gaps.where(is_text).groupBy("column_name").agg(F.sum(F.abs("gap")).cast("double") / 2)
+    half_of_all = F.sum(F.abs("gap")).cast("double") / 2
+    variation = gaps.where(is_text).groupBy("column_name").agg(half_of_all)
     return (
         small_table(base.sparkSession, zip(_COMPARED), "column_name string")
         .join(totals, "column_name", "left")
@@ -56,7 +57,9 @@ def catalog_drift(base: DataFrame, new: DataFrame) -> DataFrame:
 
 def _values(rows: DataFrame, side: str) -> DataFrame:
     """A row per field. Each value stays in its own column, and so keeps its type."""
-    values = (F.when(F.col("column_name") == name, known(rows, name)).alias(name) for name in _COMPARED)
+    values = (
+        F.when(F.col("column_name") == name, known(rows, name)).alias(name) for name in _COMPARED
+    )
     return rows.withColumn("column_name", F.explode(F.lit(list(_COMPARED)))).select(
         F.lit(side).alias("side"), "column_name", *values
     )
@@ -69,11 +72,13 @@ def _largest_running_gap(gaps: DataFrame) -> DataFrame:
         split_into_ranges(gaps, [F.col(name) for name in ("column_name", *_NUMBERS)])
         .withColumn("running", F.sum("gap").over(in_range))
         .groupBy("column_name", "_range")
-        .agg(F.sum("gap").alias("net"), F.min("running").alias("low"), F.max("running").alias("high"))
+        .agg(
+            F.sum("gap").alias("net"), F.min("running").alias("low"), F.max("running").alias("high")
+        )
     )
     shift = F.sum("net").over(Window.partitionBy("column_name").orderBy("_range")) - F.col("net")
     return (
-        ranges.withColumn("gap", F.greatest(*(F.abs(shift + F.col(end)) for end in ("low", "high"))))
+        ranges.withColumn("gap", F.greatest(-shift - F.col("low"), shift + F.col("high")))
         .groupBy("column_name")
         .agg(F.max("gap").cast("double").alias("gap"))
     )

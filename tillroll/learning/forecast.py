@@ -65,7 +65,8 @@ def _projected_volumes(shop_lines: dict[int, int], yearly_decay: float) -> list[
     if not shop_lines:
         return [0.0] * _MONTHS
     years = np.unique(np.array(list(shop_lines)) // _MONTHS)
-    history = np.array([[shop_lines.get(y * _MONTHS + m, 0) for m in range(_MONTHS)] for y in years])
+    months = years[:, None] * _MONTHS + np.arange(_MONTHS)
+    history = np.array([[shop_lines.get(month, 0) for month in year] for year in months])
     decay = yearly_decay ** (years[-1] - years)
     # Months in which trade had not yet begun would pass for steep growth.
     trading = np.isin(years - 1, years)[:, None] | (history.cumsum(axis=1) > 0)

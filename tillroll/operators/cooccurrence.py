@@ -83,7 +83,7 @@ def _frequent_items(
     largest = (
         top_per_group(in_large, ["item"], [F.desc("size"), "basket"], most_light + 1)
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "basket")))["basket"].alias("largest"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "basket"))).basket.alias("largest"))
     )
     listed = F.coalesce("largest", F.array())
     light = F.size(listed) <= most_light
@@ -130,12 +130,14 @@ def _tiles(proposers: DataFrame, block_size: int) -> DataFrame:
         F.count("*").alias("members"),
     )
     needed = materialize(needed.where((hosts > 0) & (F.col("members") > 1)))
+    own_block = F.when(guest, hosts + F.pmod(spread, guests)).otherwise(F.pmod(spread, hosts))
+    blocks_met = F.when(guest, hosts).otherwise(hosts + guests)
     placed = lookup_join(proposers, needed, ["venue"], "inner").select(
         "venue",
         "item",
         hosts,
-        F.when(guest, hosts + F.pmod(spread, guests)).otherwise(F.pmod(spread, hosts)).alias("block"),
-        F.explode(F.sequence(F.lit(0), hosts + F.when(guest, 0).otherwise(guests) - 1)).alias("partner"),
+        own_block.alias("block"),
+        F.explode(F.sequence(F.lit(0), blocks_met - 1)).alias("partner"),
     )
     low, high = F.least(block, partner).alias("low"), F.greatest(block, partner).alias("high")
     tiles = placed.groupBy("venue", hosts, low, high).agg(

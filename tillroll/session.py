@@ -53,7 +53,7 @@ def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Itera
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """The results of independent Spark actions, run at once so that none leaves the cluster idle."""
+    """The results of independent Spark actions, run at once so that the cluster stays busy."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -42,7 +42,11 @@ class ClusteredTable:
         return self._files.exists()
 
     def read(
-        self, as_of: int | None = None, *, among: DataFrame | None = None, with_deleted: bool = False
+        self,
+        as_of: int | None = None,
+        *,
+        among: DataFrame | None = None,
+        with_deleted: bool = False,
     ) -> DataFrame:
         """The table's rows, now or at version `as_of`, with those marked `DELETED` if asked for.
 
@@ -89,7 +93,7 @@ class ClusteredTable:
             for folder in self._root.names()
             if folder.startswith("rows-")
             for file in (self._root / folder).names()
-            if file.startswith("part-") and (folder, file) not in live and (folder, None) not in live
+            if file.startswith("part-") and live.isdisjoint([(folder, file), (folder, None)])
         ]
 
     def _write(self, rows: DataFrame) -> DataFrame:

@@ -174,7 +174,7 @@ def _field_count() -> Column:
 
 
 def _without_line_end(name: str, number: int) -> Column:
-    """The field without the CR of a CRLF, which stays on a record's last field if it is unquoted."""
+    """The field without the CR of a CRLF, which stays on a record's last field unless quoted."""
     field, text = named(name), F.col("_text")
     is_unquoted_last = (_field_count() == number) & ~text.endswith('\r"')
     ends_line = field.endswith("\r") & (~text.contains('\r"') | is_unquoted_last)

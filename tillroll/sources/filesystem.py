@@ -94,7 +94,7 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
 
 
 def arrow_location(location: str) -> tuple[fs.FileSystem, str]:
-    """The PyArrow file system and path of a `qualified` path, for tasks that write their own files."""
+    """The PyArrow file system and path of a `qualified` path, for tasks that write files."""
     if location.startswith("file:") or ":/" not in location:
         return fs.LocalFileSystem(use_mmap=True), location.removeprefix("file:")
     return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))

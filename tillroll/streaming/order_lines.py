@@ -98,7 +98,9 @@ def stream_top_products(
         # After a stop between the commits, the first ones are there already.
         is_stored = totals.version() == version
         changed = materialize(batch) if is_stored else totals.upsert(batch, version)
-        best = _still_leading(leaders.read(version - 1), changed, k + reserve) if version > 1 else []
+        best = []
+        if version > 1:
+            best = _still_leading(leaders.read(version - 1), changed, k + reserve)
         if len(best) < k:
             best = _ranked(totals.read(), k + reserve)
         if leaders.version() != version:
