@@ -47,7 +47,8 @@ def test_overlaps_are_located_whatever_their_case_and_punctuation(spark):
         " ".join(item[:10] + filler[:9]),
         " ".join(item[:11] + filler[:4]) + " " + substituted(item, [7, 20, 33]),
     ]
-    found = find_overlaps(documents(spark, enumerate(texts)), benchmark(spark, [(8, " ".join(item))]))
+    items = benchmark(spark, [(8, " ".join(item))])
+    found = find_overlaps(documents(spark, enumerate(texts)), items)
     assert "Python" not in plan_of(found)
     expected = [(0, 8, 0, 40, 0), (1, 8, 200_000, 200_020, 5), (3, 8, 0, 11, 0), (3, 8, 15, 55, 0)]
     assert_rows(found.drop("key"), expected)
@@ -66,7 +67,8 @@ def test_odd_rows_and_clashing_columns(spark, monkeypatch, broadcasts):
     table = with_extra_columns(documents(spark, rows), names)
     kept = drop_contaminated(table, with_extra_columns(items, names))
     assert_rows(kept, [(*row, *names.split()) for row in clean])
-    assert flag_contaminated(table, items).where("n_items = 1 AND longest_overlap = 8").count() == 152
+    flags = flag_contaminated(table, items)
+    assert flags.where("n_items = 1 AND longest_overlap = 8").count() == 152
 
 
 def test_empty_tables(spark):

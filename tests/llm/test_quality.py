@@ -23,7 +23,8 @@ def made_up_text(number):
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, [(n, made_up_text(n)) for n in range(90)])
-    return quality.fit_quality_model(docs, labels_table(spark, [(n, min(n % 3, 1)) for n in range(90)]))
+    labels = labels_table(spark, [(n, min(n % 3, 1)) for n in range(90)])
+    return quality.fit_quality_model(docs, labels)
 
 
 def test_held_out_accuracy_on_the_sample(spark):
@@ -32,7 +33,7 @@ def test_held_out_accuracy_on_the_sample(spark):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     for label in (0, 1):
-        verdicts = [row.predicted for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        verdicts = [r.predicted for r in rows if r.held_out and labels.get(r.doc_id) == label]
         assert verdicts.count(label) >= 0.98 * len(verdicts) > 0
 
 
@@ -63,7 +64,7 @@ def test_a_score_depends_on_the_whole_text_alone(spark, model):
     long = " ".join(prose(7, 1) * 100_000)
     texts = [*ODD_TEXTS, long, long + " " + made_up_text(0)]
     rows = [*enumerate(texts), *reversed(list(enumerate(texts)))]
-    scores = quality.score_quality(documents(spark, rows), model).select("doc_id", "score").collect()
+    scores = quality.score_quality(documents(spark, rows), model).drop("text").collect()
     assert len(set(scores)) == len(texts) and all(0 <= score <= 1 for _, score in scores)
     scores = dict(scores)
     assert scores[0] == scores[1] and scores[len(texts) - 1] < scores[len(texts) - 2]
@@ -75,7 +76,8 @@ def test_without_usable_labels_every_text_scores_a_half(spark):
     model = quality.fit_quality_model(docs, labels)
     assert {row.score for row in quality.score_quality(docs, model).collect()} == {0.5}
     nothing = docs.limit(0)
-    assert quality.score_quality(nothing, quality.fit_quality_model(nothing, labels)).collect() == []
+    untrained = quality.fit_quality_model(nothing, labels)
+    assert quality.score_quality(nothing, untrained).collect() == []
 
 
 def test_the_training_sample_is_bounded_even_if_ids_repeat(spark, monkeypatch):

@@ -105,7 +105,8 @@ def test_spans_agree_with_brute_force(spark):
 
 
 def test_sample_documents_agree_with_the_plain_rules(spark):
-    access, hexadecimal = SecretRule("access", "AKIA[A-Z0-9]+", 0, 16), SecretRule("hex", "[0-9a-f]+", 0, 32)
+    access = SecretRule("access", "AKIA[A-Z0-9]+", min_length=16)
+    hexadecimal = SecretRule("hex", "[0-9a-f]+", min_length=32)
     rules = DEFAULT_RULES[0], access, hexadecimal
 
     def report(doc):
@@ -114,7 +115,8 @@ def test_sample_documents_agree_with_the_plain_rules(spark):
         counts = ([span[0] for span in spans].count(rule.kind) for rule in rules)
         return doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
 
-    assert_rows(queries.secrets(spark, sample_data("sf0.01")), map(report, sample_rows("documents")))
+    found = queries.secrets(spark, sample_data("sf0.01"))
+    assert_rows(found, map(report, sample_rows("documents")))
 
 
 def test_redaction_merges_overlaps_and_keeps_the_rest(spark):

@@ -19,7 +19,8 @@ def tokenizer():
 
 def laid_out(rows, tokenizer, end_id=0):
     """Each (doc_id, text) in the given order as (doc_id, start, ids)."""
-    encodings = load_tokenizer(tokenizer).encode_batch([text or "" for _, text in rows], False, False)
+    texts = [text or "" for _, text in rows]
+    encodings = load_tokenizer(tokenizer).encode_batch(texts, add_special_tokens=False)
     ids = [[*encoding.ids, end_id] for encoding in encodings]
     return list(zip((n for n, _ in rows), itertools.accumulate(map(len, ids), initial=0), ids))
 

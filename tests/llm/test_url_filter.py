@@ -63,7 +63,8 @@ def test_sample_pages_agree_with_brute_force(spark):
         fitting = [
             (len(rule.host + rule.path), rule.host + rule.path, rule.verdict)
             for rule in SITE_RULES
-            if re.fullmatch(rf"(.*\.)?{rule.host}", parts.netloc) and parts.path.startswith(rule.path)
+            if re.fullmatch(rf"(.*\.)?{rule.host}", parts.netloc)
+            and parts.path.startswith(rule.path)
         ]
         weight = sum(DEFAULT_VOCABULARY.soft.get(word, 0) for word in words)
         by_terms = "block" if words & DEFAULT_VOCABULARY.strict or weight >= 1.5 else "allow"

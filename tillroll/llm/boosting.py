@@ -23,7 +23,8 @@ class BoostedTrees:
         tree, row = np.arange(n_trees), np.arange(len(rows))[:, None]
         nodes = np.ones((len(rows), n_trees), np.intp)
         for _ in range(n_leaves.bit_length() - 1):
-            nodes = 2 * nodes + (rows[row, self.features[tree, nodes]] > self.thresholds[tree, nodes])
+            goes_right = rows[row, self.features[tree, nodes]] > self.thresholds[tree, nodes]
+            nodes = 2 * nodes + goes_right
         return self.leaves[tree, nodes - n_leaves].sum(axis=1)
 
 

@@ -1,8 +1,8 @@
 """Finding benchmark passages in training documents by spaced seeds, in built-in functions only.
 
-A spaced seed (Ma, Tromp and Li, "PatternHunter", 2002) hashes the tokens at the ones of a fixed mask
+A spaced seed (Ma, Tromp and Li, "PatternHunter", 2002) hashes the tokens at the ones of a mask
 and ignores those at its zeros, so it survives substitutions that would break every plain n-gram.
-Seeds of documents are joined to those of the benchmark, and the tokens around each hit are compared.
+Seeds of documents are joined to the benchmark's, and the tokens around each hit are compared.
 """
 
 import itertools

@@ -64,7 +64,7 @@ def fit_pii_model(examples: Iterable[Example], min_precision: float = 0.99) -> P
 
 
 def bootstrap_pii_model(docs: DataFrame, max_examples: int = 6000) -> PiiModel:
-    """Fit a model without annotations, on values planted in passages of at most `max_examples` texts.
+    """Fit a model without annotations, on values planted in up to `max_examples` texts' passages.
 
     The texts are drawn by their hashes. An empty table gives a model that saw the values alone.
     """

@@ -31,7 +31,7 @@ _LOOSE_PATTERNS = (
     ("email", regex.compile(rf"[\w.+-]++(*SKIP){_AT}[\w-]++(?:(?:{_DOT}|\.)[\w-]++)++")),
     ("email", regex.compile(rf"[\w.+-]++(*SKIP) at [\w-]++(?:{_DOT}[\w-]++)++")),
     ("ip", regex.compile(r"[0-9]++(*SKIP)(?:\.[0-9]++){3}")),
-    ("ip", regex.compile(r"(?i)(?<![\w:])(?=[a-f:]{0,39}[0-9])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}")),
+    ("ip", regex.compile(r"(?i)(?<![\w:])(?=[a-f:]*[0-9])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}")),
     ("iban", regex.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?")),
 )
 _DIGIT_GROUP = regex.compile(r"[+(]?([0-9]+)")
@@ -49,7 +49,7 @@ CUES = {
     "ssn": ("ssn", "social", "taxpayer"),
     "iban": ("iban", "account", "bank", "konto", "compte", "cuenta"),
 }
-OTHER_CUES = ("order", "invoice", "isbn", "serial", "version", "build", "total", "ref", "sku", "doi")
+OTHER_CUES = ("order", "invoice", "isbn", "serial", "version", "build", "total", "ref", "sku")
 
 
 def base_spans(text: str) -> list[Span]:

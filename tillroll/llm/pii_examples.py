@@ -31,7 +31,9 @@ _PLAIN_FORMS = {
     ),
     "ssn": ("%##-##-####", "0##-##-####", "1##-##-####"),
     "iban": (
-        "DE00 #### #### #### #### ##", "FR00#######################", "ES00 #### #### #### #### ####",
+        "DE00 #### #### #### #### ##",
+        "FR00#######################",
+        "ES00 #### #### #### #### ####",
         "GB00 BANK #### #### #### ##",
     ),
 }

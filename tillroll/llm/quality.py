@@ -154,7 +154,9 @@ def ngram_buckets(texts: pa.Array) -> pa.ListArray:
     return arrays.lists((cells & (_BUCKETS - 1)).astype(np.int32), offsets)
 
 
-def log_count_ratios(ngrams: Sequence[np.ndarray], good: np.ndarray, smoothing: float) -> np.ndarray:
+def log_count_ratios(
+    ngrams: Sequence[np.ndarray], good: np.ndarray, smoothing: float
+) -> np.ndarray:
     """Per bucket, the log of its share among good texts' n-grams over its share among bad ones'."""
     counts = np.zeros((2, _BUCKETS))
     for row, is_good in zip(ngrams, good):

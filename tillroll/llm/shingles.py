@@ -34,7 +34,7 @@ class MinHasher:
     """Signatures of `length` 16-bit values. Two sets share each with their Jaccard similarity."""
 
     def __init__(self, length: int):
-        self._multipliers = np.random.default_rng(0).integers(2**32, size=length, dtype=np.uint32) | 1
+        self._multipliers = np.random.default_rng(0).integers(0, 2**32, length, np.uint32) | 1
 
     def __call__(self, shingles: np.ndarray) -> bytes:
         values = shingles.astype(np.uint32) | 1

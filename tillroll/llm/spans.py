@@ -1,4 +1,4 @@
-"""Built-in expressions over spans: arrays of `kind`, `start` and exclusive `end`, in code points."""
+"""Built-in expressions on spans: arrays of `kind`, `start` and exclusive `end`, in code points."""
 
 from codecs import BOM_UTF32_BE
 from collections.abc import Callable
@@ -25,7 +25,7 @@ def redact(docs: DataFrame, spans: Column, placeholder: str) -> DataFrame:
     """
 
     def rewritten(found: Column) -> Column:
-        # With starts and ends sorted apart, the text between the nth end and the next start is free.
+        # With starts and ends sorted apart, the text from the nth end to the next start is free.
         starts = F.concat(F.array(F.lit(0)), F.sort_array(found["end"]))
         ends = F.concat(F.sort_array(found["start"]), F.array(F.length("text")))
         gaps = F.filter(
@@ -40,10 +40,12 @@ def redact(docs: DataFrame, spans: Column, placeholder: str) -> DataFrame:
         return F.array_join(pieces, placeholder)
 
     has_spans = F.size(spans) > 0
-    docs = docs.withColumn("text", F.when(has_spans, _once(spans, rewritten)).otherwise(F.col("text")))
+    text = F.when(has_spans, _once(spans, rewritten)).otherwise(F.col("text"))
+    docs = docs.withColumn("text", text)
     if "n_chars" not in docs.columns:
         return docs
-    return docs.withColumn("n_chars", F.when(has_spans, F.length("text")).otherwise(F.col("n_chars")))
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return docs.withColumn("n_chars", F.when(has_spans, n_chars).otherwise(F.col("n_chars")))
 
 
 def _decode_wide(wide: Column, start: Column, length: Column) -> Column:

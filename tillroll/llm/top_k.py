@@ -62,7 +62,8 @@ def top_k_inner_products(
     prepare_workers(spark)
     queries, rows = _usable(queries).distinct(), _usable(rows)
     size = F.count("*"), F.max(F.size("vector"))
-    (n_queries, query_width), (n_rows, row_width) = queries.agg(*size).first(), rows.agg(*size).first()
+    n_queries, query_width = queries.agg(*size).first()
+    n_rows, row_width = rows.agg(*size).first()
     if not n_queries or not n_rows:
         return small_table(spark, [], _RESULT)
 
@@ -104,7 +105,8 @@ def route_rows(
             least = np.full((len(groups), len(cells.pivots)), np.inf)
             np.minimum.at(least, places, distances)
             place, cell = np.nonzero(least < np.inf)
-            yield pa.record_batch({"group": groups[place], "cell": cell, "least": least[place, cell]})
+            routes = {"group": groups[place], "cell": cell, "least": least[place, cell]}
+            yield pa.record_batch(routes)
 
     routes = (
         queries.mapInArrow(bounds, "group bigint, cell bigint, least double")
@@ -156,7 +158,7 @@ def _grouped(queries: DataFrame, n_cells: int, group_size: int) -> DataFrame:
 
 
 def _spread(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Deal vectors evenly along their `own` axis of a group's tiles, and copy them along the other."""
+    """Deal vectors evenly along their `own` axis of a group's tiles; copy them along the other."""
     return vectors.select(
         *(F.col(name).alias(name) for name in ("group", "number", "vec_id", "vector")),
         F.pmod(F.xxhash64("number"), n_own).cast("int").alias(own),

@@ -56,7 +56,8 @@ def build_index(docs: DataFrame) -> DataFrame:
         docs.select(document_slot().alias("slot"), F.lower("text").cast("binary").alias("data"))
         .withColumn("from", F.explode(chunk_starts))
         .select("slot", F.substring(data, F.col("from"), _CHUNK_BYTES + 2).alias("chunk"))
-        .withColumn("at", F.explode(F.sequence(F.lit(1), F.greatest(F.length(chunk) - 2, F.lit(1)))))
+        .withColumn("last", F.greatest(F.length(chunk) - 2, F.lit(1)))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), "last")))
         .groupBy(
             F.substring(chunk, F.col("at"), 3).cast("string").alias("trigram"),
             F.shiftright(slot, 6).alias("block"),
