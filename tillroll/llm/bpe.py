@@ -7,10 +7,10 @@ common prefix share the work of finding those tokens.
 """
 
 import json
-import math
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field
 from functools import lru_cache
 from os.path import commonprefix
 
@@ -20,13 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import flattened, lists
-from tillroll.llm.tokenizing import PieceEncoder, load_tokenizer
+from tillroll.llm.tokenizing import PieceEncoder, allows_cuts, load_tokenizer
 from tillroll.llm.workers import prepare_workers
 
-# A trie node maps the first character of each edge to the edge's label and the node below it.
-_Trie = dict[str, tuple[str, "_Trie"]]
+# A trie node maps the first symbol of each edge to the edge's label and the node below it, and
+# `_WORD_END` to the word that ends there, if any.
+_Trie = dict[str, "tuple[str, _Trie] | str"]
 _WORD_END = ""
-_WORDS_PER_BRANCH = 512
+_WORDS_PER_BRANCH = 256
+_NEVER = 2**30 - 1
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 
 
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -68,34 +71,61 @@ def decode_tokens(encoded: DataFrame, tokenizer: str) -> DataFrame:
     return encoded.withColumn("decoded", decoded("token_ids"))
 
 
+@dataclass(eq=False, slots=True)
+class _Token:
+    """A token, the merge that makes it unless it is one symbol, and the merges that extend it."""
+
+    id: int
+    length: int = 1
+    rank: int = -1
+    left: "_Token | None" = None
+    right: "_Token | None" = None
+    ranks_with: dict["_Token", int] = field(default_factory=dict, repr=False)
+
+
+class _Tail(dict):
+    """The longest end of a prefix that begins some token; `tail[symbol]` is the one that follows.
+
+    It lists the tokens that end the prefix, longest first, as `inner` ones or as a word's `final`.
+    """
+
+    __slots__ = ("_text", "_find", "inner", "final")
+
+    def __init__(self, text: str, find: Callable[[str], "_Tail"], inner: list, final: list):
+        self._text, self._find, self.inner, self.final = text, find, inner, final
+
+    def __missing__(self, symbol: str) -> "_Tail":
+        return self.setdefault(symbol, self._find(self._text + symbol))
+
+
 class Merges:
     """A vocabulary's merges, arranged to find the last token of a prefix from shorter prefixes."""
 
     def __init__(self, model: dict):
         vocabulary, word_end = model["vocab"], model["end_of_word_suffix"] or ""
-        self._ranks: dict[tuple[int, int], int] = {}
-        # How each token that can occur is made: its merge's rank and its two parts.
-        self._origins: dict[int, tuple[int, int, int]] = {}
-        # Ids by spelling, of the tokens inside a word and of those that end one.
-        self._inner = {symbol: vocabulary[symbol] for symbol in _byte_symbols()}
-        self._final = {symbol: vocabulary[symbol + word_end] for symbol in _byte_symbols()}
-        for token in (*self._inner.values(), *self._final.values()):
-            self._origins[token] = (-1, token, token)
-
-        made = set(self._origins)
+        symbols = [symbol + end for symbol in _byte_symbols() for end in ("", word_end)]
+        tokens = {symbol: _Token(vocabulary[symbol]) for symbol in symbols}
+        # By their symbols, the tokens that can occur inside a word and those that can end one.
+        self._inner = {symbol: tokens[symbol] for symbol in _byte_symbols()}
+        self._final = {symbol: tokens[symbol + word_end] for symbol in _byte_symbols()}
+
         for rank, merge in enumerate(model["merges"]):
-            head, tail = merge.split(" ") if isinstance(merge, str) else merge
-            left, right, token = vocabulary[head], vocabulary[tail], vocabulary[head + tail]
-            if token in made or left not in made or right not in made:
+            head, rest = merge.split(" ") if isinstance(merge, str) else merge
+            if head + rest in tokens or head not in tokens or rest not in tokens:
                 raise ValueError("each token must come from one merge of earlier tokens")
-            made.add(token)
-            self._ranks[left, right] = rank
-            if {left, right} <= self._origins.keys() and self._stay_apart(left, right, rank):
-                self._origins[token] = (rank, left, right)
-                for tokens, end in (self._inner, tail), (self._final, tail.removesuffix(word_end)):
-                    if tokens.get(end) == right:
-                        tokens[head + end] = token
-        self._longest = max(map(len, (*self._inner, *self._final)))
+            left, right = tokens[head], tokens[rest]
+            length = left.length + right.length
+            merged = _Token(vocabulary[head + rest], length, rank, left, right)
+            tokens[head + rest] = merged
+            if self._inner.get(head) is left and _stay_apart(left, right):
+                for usable, end in (self._inner, rest), (self._final, rest.removesuffix(word_end)):
+                    if usable.get(end) is right:
+                        usable[head + end] = merged
+            left.ranks_with[right] = rank
+
+        spellings = (*self._inner, *self._final)
+        self._tails = dict.fromkeys(text[: n + 1] for text in spellings for n in range(len(text)))
+        self._start = _Tail("", self._tail_of, [], [])
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Each distinct, non-empty word with its ids. The trie is built one branch at a time."""
@@ -104,49 +134,62 @@ class Merges:
             yield from self._walk(_build_trie(ordered[first : first + _WORDS_PER_BRANCH]))
 
     def _walk(self, trie: _Trie) -> Iterator[tuple[str, list[int]]]:
-        # On the way down, `last[n]` is the last token of the first `n` symbols, with its start.
-        last = [None]
-        pending = [("", *edge) for edge in trie.values()]
+        # On the way down, `last[n]` is the last token of the first `n` symbols.
+        last: list[_Token | None] = [None]
+        pending = [(0, self._start, edge) for edge in trie.values()]
         while pending:
-            above, label, node = pending.pop()
-            prefix = above + label
-            del last[len(above) + 1 :]
-            ends_word = node.pop(_WORD_END, None)
-            for end in range(len(above) + 1, len(prefix) + bool(node)):
-                last.append(self._last_token(prefix, end, last, self._inner))
-            if ends_word:
-                ids, step = [], self._last_token(prefix, len(prefix), last, self._final)
-                while step:
-                    token, start = step
-                    ids.append(token)
-                    step = last[start]
-                yield prefix, ids[::-1]
-            pending += [(prefix, *edge) for edge in node.values()]
-
-    def _last_token(self, text: str, end: int, last: list, tokens: dict) -> tuple[int, int]:
-        """The one token that ends `text[:end]` and may follow what precedes it, and its start."""
-        for start in range(max(0, end - self._longest), end - 1):
-            token = tokens.get(text[start:end])
-            if token is not None and (start == 0 or self._stay_apart(last[start][0], token)):
-                return token, start
-        return tokens[text[end - 1]], end - 1
-
-    def _stay_apart(self, left: int, right: int, until: float = math.inf) -> bool:
-        """Whether no merge ranked before `until` crosses the border of two neighbouring tokens.
-
-        Undoes their merges, latest first, and looks at the two parts that then face each other.
-        """
-        while self._ranks.get((left, right), math.inf) >= until:
-            left_rank, _, left_tail = self._origins[left]
-            right_rank, right_head, _ = self._origins[right]
-            if left_rank > right_rank:
-                left, until = left_tail, left_rank
-            elif right_rank >= 0:
-                # Of two places for the same merge, the left one goes first.
-                right, until = right_head, right_rank + 1
-            else:
-                return True
-        return False
+            depth, tail, (label, node) = pending.pop()
+            del last[depth + 1 :]
+            for symbol in label[:-1]:
+                tail = tail[symbol]
+                last.append(_last_token(tail.inner, last))
+            tail, depth = tail[label[-1]], len(last)
+            if _WORD_END in node:
+                ids, token, end = [], _last_token(tail.final, last), depth
+                while token:
+                    ids.append(token.id)
+                    end -= token.length
+                    token = last[end]
+                yield node.pop(_WORD_END), ids[::-1]
+            if node:
+                last.append(_last_token(tail.inner, last))
+                pending += [(depth, tail, edge) for edge in node.values()]
+
+    def _tail_of(self, text: str) -> _Tail:
+        while text not in self._tails:
+            text = text[1:]
+        if self._tails[text] is None:
+            ends = [text[start:] for start in range(len(text))]
+            inner = [self._inner[end] for end in ends if end in self._inner]
+            final = [self._final[end] for end in ends if end in self._final]
+            self._tails[text] = _Tail(text, self._tail_of, inner, final)
+        return self._tails[text]
+
+
+def _last_token(candidates: list[_Token], last: list[_Token | None]) -> _Token:
+    """The one candidate for the next prefix that may follow the last token of what precedes it."""
+    for token in candidates:
+        before = last[-token.length]
+        if before is None or token.length == 1 or _stay_apart(before, token):
+            return token
+
+
+def _stay_apart(left: _Token, right: _Token) -> bool:
+    """Whether no merge crosses the border between two neighbouring tokens.
+
+    Undoes their merges, latest first, and asks whether the two parts that then face each other
+    would have merged `until` the undone merge took one of them away.
+    """
+    until = _NEVER
+    while left.ranks_with.get(right, _NEVER) >= until:
+        if left.rank > right.rank:
+            left, until = left.right, left.rank
+        elif right.rank >= 0:
+            # Of two places for the same merge, the left one goes first.
+            right, until = right.left, right.rank + 1
+        else:
+            return True
+    return False
 
 
 def _build_trie(words: Iterable[str]) -> _Trie:
@@ -161,33 +204,51 @@ def _build_trie(words: Iterable[str]) -> _Trie:
                 label, below = label[:shared], {label[shared]: (label[shared:], below)}
                 node[word[at]] = (label, below)
             node, at = below, at + len(label)
-        node[_WORD_END] = ("", {})
+        node[_WORD_END] = word
     return root
 
 
+class _WordSplitter:
+    """Splits a text into normalised words of byte symbols, and the ids of any added tokens."""
+
+    def __init__(self, definition: str, config: dict):
+        tokenizer = load_tokenizer(definition)
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self.added = {token["content"]: token["id"] for token in config["added_tokens"]}
+        alternatives = "|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))
+        self._around_added = re.compile(f"({alternatives or '(?!)'})")
+
+        # Most pieces are a space and Latin letters: one word, which can be spelt letter by letter.
+        self._plain, self._spelt = re.compile("(?!)"), {}
+        if allows_cuts(config) and not any(map(str.isalpha, self.added)):
+            spelt = {ord(letter): "".join(self(letter)) for letter in _PLAIN_LETTERS}
+            spelt[ord(" ")] = "".join(self(" a")).removesuffix("a")
+            self._plain, self._spelt = re.compile(f" ?[{_PLAIN_LETTERS}]+"), spelt
+
+    def __call__(self, text: str) -> tuple[str | int, ...]:
+        if self._plain.fullmatch(text):
+            return (text.translate(self._spelt),)
+        parts = []
+        for part in filter(None, self._around_added.split(text)):
+            if part in self.added:
+                parts.append(self.added[part])
+            else:
+                normal = self._normalizer.normalize_str(part) if self._normalizer else part
+                parts += [word for word, _ in self._splitter.pre_tokenize_str(normal)]
+        return tuple(parts)
+
+
 @lru_cache(maxsize=1)
 def trie_encoder(definition: str) -> PieceEncoder:
     """The encoder that a worker keeps between tasks. Only words come from `tokenizers`, no ids."""
-    config, tokenizer = json.loads(definition), load_tokenizer(definition)
-    merges = Merges(config["model"])
-    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-    added = {token["content"]: token["id"] for token in config["added_tokens"]}
-    alternatives = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
-    around_added = re.compile(f"({alternatives or '(?!)'})")
-
-    def words_and_added_ids(piece: str) -> Iterator[str | int]:
-        for part in around_added.split(piece):
-            if part in added:
-                yield added[part]
-            elif part:
-                normal = normalizer.normalize_str(part) if normalizer else part
-                yield from (word for word, _ in splitter.pre_tokenize_str(normal))
+    config = json.loads(definition)
+    merges, split_words = Merges(config["model"]), _WordSplitter(definition, config)
 
     def encode_pieces(pieces: list[str]) -> list[bytes]:
-        split = [tuple(words_and_added_ids(piece)) for piece in pieces]
-        words = {part for parts in split for part in parts if isinstance(part, str)}
-        packed = {word: array("i", ids).tobytes() for word, ids in merges.encode_words(words)}
-        packed |= {token: array("i", [token]).tobytes() for token in added.values()}
+        split = list(map(split_words, pieces))
+        packed = {token: array("i", [token]).tobytes() for token in split_words.added.values()}
+        words = set().union(*split) - packed.keys()
+        packed |= {word: array("i", ids).tobytes() for word, ids in merges.encode_words(words)}
         return [b"".join(map(packed.get, parts)) for parts in split]
 
     return PieceEncoder(config, encode_pieces)
@@ -208,7 +269,7 @@ def _spellings(definition: str) -> tuple[pa.Array, bytes]:
 
 
 def _byte_symbols() -> dict[str, int]:
-    """The byte-level alphabet: a visible byte stands for itself, the others count on from U+0100."""
+    """The byte-level alphabet: a visible byte stands for itself, the others count from U+0100."""
     visible = [value for value in range(256) if chr(value).isprintable() and value != ord(" ")]
     hidden = [value for value in range(256) if value not in visible]
     stand_ins = {chr(256 + number): value for number, value in enumerate(hidden)}

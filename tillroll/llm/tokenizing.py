@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.arrays import lists, map_slices, offsets_of, raw_bytes
 
-_CACHED_PIECES = 400_000
+_PIECES_PER_GENERATION = 340_000
 _LONGEST_CACHED_PIECE = 48
 _PIECES_PER_CALL = 10_000
 _PUNCTUATION = ",.!?;:#$%&*"
@@ -48,9 +48,11 @@ class PieceEncoder:
     """
 
     def __init__(self, config: dict, encode_pieces: Callable[[list[str]], list[bytes]]):
-        self._may_cut = _allows_cuts(config)
+        self._may_cut = allows_cuts(config)
         self._encode_pieces = encode_pieces
-        self._cache: dict[str, bytes] = {}
+        # A piece is forgotten once a whole generation of the cache has passed without it.
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         return map_slices(self._encode_slice, texts)
@@ -69,14 +71,17 @@ class PieceEncoder:
         return lists(ids.view(np.int32), piece_offsets[np.searchsorted(cuts, text_offsets)] // 4)
 
     def _look_up(self, pieces: list[str]) -> list[bytes]:
-        found = list(map(self._cache.get, pieces))
-        missing = [at for at, ids in enumerate(found) if ids is None]
+        found = list(map(self._recent.get, pieces))
+        unseen = [at for at, ids in enumerate(found) if ids is None]
+        for at in unseen:
+            found[at] = self._older.pop(pieces[at], None)
+        missing = [at for at in unseen if found[at] is None]
         for at, ids in zip(missing, self._encode_pieces([pieces[at] for at in missing])):
             found[at] = ids
-        if len(self._cache) + len(missing) > _CACHED_PIECES:
-            self._cache, missing = {}, range(len(pieces))
-        self._cache.update(
-            (pieces[at], found[at]) for at in missing if len(pieces[at]) <= _LONGEST_CACHED_PIECE
+        if len(self._recent) + len(unseen) > _PIECES_PER_GENERATION:
+            self._recent, self._older = {}, self._recent
+        self._recent.update(
+            (pieces[at], found[at]) for at in unseen if len(pieces[at]) <= _LONGEST_CACHED_PIECE
         )
         return found
 
@@ -114,7 +119,7 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     return is_cut
 
 
-def _allows_cuts(config: dict) -> bool:
+def allows_cuts(config: dict) -> bool:
     """Whether the tokenizer treats the two sides of every safe cut independently."""
     for step in _steps(config["normalizer"], "normalizers"):
         squeezes_spaces = step.get("pattern") == {"Regex": r"\s+"} and step["content"] == " "
