@@ -6,6 +6,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, rows_of, settings
 from tillroll.operators import cooccurrence, dedup, derive, missing, profiling
 from tillroll.operators.components import connected_components
-from tillroll.operators.joins import fits_broadcast, lookup_join
+from tillroll.operators.joins import fits_broadcast, hot_key_test, lookup_join
 from tillroll.operators.quantiles import exact_median, group_medians, order_statistics
 from tillroll.operators.ranking import cumulative_share, rank_descending
 from tillroll.operators.sampling import stratified_sample
@@ -46,6 +47,15 @@ class TestLookupJoin:
         assert sum(sizes) == 30_000
         assert max(sizes) < 30_000 / 4
 
+    def test_with_many_partitions_a_lesser_key_and_nulls_skip_the_shuffle(self, spark):
+        ids = spark.range(400_000)
+        key = F.when(F.col("id") % 200 == 0, 0).when(F.col("id") % 5000 != 1, F.col("id"))
+        rows = ids.select(key.alias("id"))
+        with settings(spark, {"spark.sql.shuffle.partitions": 1000}):
+            split_off = rows.where(hot_key_test(rows, ["id"])).groupBy("id").count()
+            assert_rows(split_off, [(0, 2000), (None, 80)])
+            assert hot_key_test(ids, ["id"]) is None
+
     def test_the_size_check_counts_bytes_not_rows(self, spark):
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
             assert fits_broadcast(spark.range(100))
@@ -123,15 +133,16 @@ class TestConnectedComponents:
 
         members = defaultdict(list)
         with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 500}):
-            for node, component in connected_components(table).collect():
+            for node, component in connected_components(table, edges_per_step=500).collect():
                 members[component].append(node)
         assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, star, *couples]))
         assert all(component in group for component, group in members.items())
 
 
 class TestFrequentPairs:
-    @pytest.mark.parametrize("min_shared", [1, 3])
-    def test_baskets_of_all_sizes_agree_with_brute_force(self, spark, like_a_cluster, min_shared):
+    @pytest.mark.usefixtures("like_a_cluster")
+    @pytest.mark.parametrize(("min_shared", "light_baskets"), [(1, 4), (2, 3), (3, 4), (3, 0)])
+    def test_baskets_of_all_sizes_agree_with_brute_force(self, spark, min_shared, light_baskets):
         rng = random.Random(4)
         sizes = [120, 60, 30, 30, 30, 12, 9, *[4, 3, 2, 1] * 30]
         baskets = [rng.choices(range(50), k=size) for size in sizes]
@@ -142,7 +153,7 @@ class TestFrequentPairs:
         )
         table = small_table(spark, rows, "basket int, item int")
         assert_rows(
-            cooccurrence.frequent_pairs(table, min_shared, block_size=4),
+            cooccurrence.frequent_pairs(table, min_shared, 4, light_baskets),
             [
                 (a, b, singles[a], singles[b], shared, len(baskets))
                 for (a, b), shared in pairs.items()
@@ -150,6 +161,25 @@ class TestFrequentPairs:
             ],
         )
 
+    def test_overlapping_large_baskets_propose_few_pairs(self, spark, monkeypatch):
+        rng = random.Random(5)
+        baskets = [set(rng.sample(range(30_000), 450)) for _ in range(100)]
+        rows = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+        in_two_baskets = Counter(
+            pair
+            for first, second in itertools.combinations(baskets, 2)
+            for pair in itertools.combinations(sorted(first & second), 2)
+        )
+        count_pairs = mock.Mock(wraps=cooccurrence._count_pairs)
+        monkeypatch.setattr(cooccurrence, "_count_pairs", count_pairs)
+
+        found = cooccurrence.frequent_pairs(small_table(spark, rows, "basket int, item int"), 3)
+        expected = [pair for pair, basket_pairs in in_two_baskets.items() if basket_pairs >= 3]
+        assert_rows(found.select("item_a", "item_b"), expected)
+        # Pairing these baskets in full would take ten million rows.
+        candidates = rows_of(count_pairs(*count_pairs.call_args.args).drop("proposed"))
+        assert set(candidates) <= in_two_baskets.keys() and len(candidates) < 25_000
+
     def test_giant_baskets_count_without_being_paired(self, spark):
         # Pairing either giant would take five billion rows, and every item is in three baskets.
         items = spark.range(100_000).withColumnRenamed("id", "item")

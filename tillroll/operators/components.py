@@ -5,7 +5,6 @@ pass merges every node into the nearby node with the lowest random priority, whi
 constant share of the nodes. A chain of length n so takes O(log n) passes, not n.
 """
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,65 +16,72 @@ from tillroll.operators.joins import hot_key_test, lookup_join
 from tillroll.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_step: int = 200_000) -> DataFrame:
     """Label the nodes of the undirected graph with edges (`source`, `target`), neither null.
 
     Returns one row per `node` with its `component`, which is an arbitrary node of that component.
+    A task joins up `edges_per_step` edges at a time, so the pass that has no more is the last.
     """
     passes = []
     edges = materialize(edges.select("source", "target"))
-    for number in itertools.count():
-        merges = materialize(_choose_merges(edges, seed=number))
-        passes.append(merges)
-        edges = materialize(_contract(edges, merges))
-        if edges.isEmpty():
-            break
+    while edges.count() > edges_per_step:
+        reached = _lowest_in_reach(_by_node(edges), edges_per_step, seed=len(passes))
+        lowest = F.min_by("component", F.struct("priority", "component")).alias("component")
+        passes.append(materialize(reached.groupBy("node").agg(lowest)))
+        edges = materialize(_contract(edges, passes[-1]))
 
     # Going backwards, each join is only as large as the pass that it resolves.
-    labels = passes.pop()
+    labels = materialize(_lowest_in_reach(edges.coalesce(1), edges_per_step, 0).drop("priority"))
     for merges in reversed(passes):
         labels = materialize(_relabel(merges, "component", labels))
     return labels
 
 
-def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each node to the lowest-priority node that it reaches within one batch of edges."""
-
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    def lowest_in_reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ends = pd.concat([batch["source"], batch["target"]], ignore_index=True)
-            priorities = np.concatenate([batch["source_priority"], batch["target_priority"]])
-            nodes = pd.DataFrame({"node": ends, "priority": priorities}).drop_duplicates("node")
-            nodes = nodes.sort_values(["priority", "node"], ignore_index=True)
-            source, target = np.split(pd.Index(nodes["node"]).get_indexer(ends), 2)
-            root = np.arange(len(nodes))
-            while (root[source] != root[target]).any():
-                roots = root[source], root[target]
-                np.minimum.at(root, np.maximum(*roots), np.minimum(*roots))
-                while (root[root] != root).any():
-                    root = root[root]
-            reached = nodes.take(root).reset_index(drop=True)
-            yield nodes.assign(priority=reached["priority"], component=reached["node"])
-
-    node_type = edges.schema["source"].dataType.simpleString()
-    schema = f"node {node_type}, priority bigint, component {node_type}"
+def _by_node(edges: DataFrame) -> DataFrame:
+    """Bring a node's edges together, except that those of a hub go to their other ends."""
     reversed_edges = edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
     both_ways = edges.unionByName(reversed_edges)
-    # A node's edges are brought together, except that those of a hub go to their other ends.
     home, from_hub = F.col("source"), hot_key_test(both_ways, ["source"])
     if from_hub is not None:
         home = F.when(from_hub, F.col("target")).otherwise(home)
+    placed = both_ways.withColumn("home", home).hint("rebalance", F.col("home"))
+    return placed.sortWithinPartitions("home").drop("home")
+
+
+def _lowest_in_reach(edges: DataFrame, edges_per_step: int, seed: int) -> DataFrame:
+    """Map each node to the lowest-priority node that it reaches within one step's edges."""
+
+    # Nested, so that they are shipped by value and executors need not have this package installed.
+    def join_up(step: pd.DataFrame) -> pd.DataFrame:
+        ends = pd.concat([step["source"], step["target"]], ignore_index=True)
+        priorities = np.concatenate([step["source_priority"], step["target_priority"]])
+        nodes = pd.DataFrame({"node": ends, "priority": priorities}).drop_duplicates("node")
+        nodes = nodes.sort_values(["priority", "node"], ignore_index=True)
+        source, target = np.split(pd.Index(nodes["node"]).get_indexer(ends), 2)
+        root = np.arange(len(nodes))
+        while (root[source] != root[target]).any():
+            roots = root[source], root[target]
+            np.minimum.at(root, np.maximum(*roots), np.minimum(*roots))
+            while (root[root] != root).any():
+                root = root[root]
+        reached = nodes.take(root).reset_index(drop=True)
+        return nodes.assign(priority=reached["priority"], component=reached["node"])
+
+    def in_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        step = []
+        for batch in batches:
+            step.append(batch)
+            if sum(map(len, step)) >= edges_per_step:
+                yield join_up(pd.concat(step))
+                step = []
+        if step:
+            yield join_up(pd.concat(step))
+
+    node_type = edges.schema["source"].dataType.simpleString()
     return (
-        both_ways.withColumn("home", home)
-        .hint("rebalance", F.col("home"))
-        .sortWithinPartitions("home")
-        .drop("home")
-        .withColumn("source_priority", F.xxhash64(F.lit(seed), "source"))
+        edges.withColumn("source_priority", F.xxhash64(F.lit(seed), "source"))
         .withColumn("target_priority", F.xxhash64(F.lit(seed), "target"))
-        .mapInPandas(lowest_in_reach, schema)
-        .groupBy("node")
-        .agg(F.min_by("component", F.struct("priority", "component")).alias("component"))
+        .mapInPandas(in_steps, f"node {node_type}, priority bigint, component {node_type}")
     )
 
 

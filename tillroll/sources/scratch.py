@@ -1,5 +1,6 @@
 """Working storage that outlives executors: the shared folder named by `spark.checkpoint.dir`."""
 
+import math
 import re
 import tempfile
 import uuid
@@ -39,6 +40,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def compact(df: DataFrame, rows_per_task: int = 200_000) -> DataFrame:
+    """Like `materialize`, for narrow rows that may be too few to be worth all their partitions."""
+    stored = materialize(df)
+    return stored.coalesce(max(1, math.ceil(stored.count() / rows_per_task)))
+
+
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Like `materialize`, but as Parquet: for large results whose readers each need few columns."""
     return _store(df, new_folder(df.sparkSession, purpose))
