@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.shingles import shingle_sets, spanning_links
 from tillroll.operators.joins import lookup_join
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import compact
 
-# A block holds about this many shingles, and no set counts for less than its share of 256.
+# A block holds about this many shingles, or this many sets if they are small.
 BLOCK_SHINGLES = 256_000
-_SETS_PER_BLOCK = 256
+_SETS_PER_BLOCK = 64
 
 
 @dataclass(frozen=True)
@@ -61,14 +61,15 @@ def remaining_links(
         .agg(F.count("*").alias("labels"), F.max(F.struct("count", "label")).label.alias("anchor"))
         .where(F.col("labels") > 1)
     )
-    members = materialize(
-        lookup_join(labelled, materialize(mixed), ["root"], "inner")
+    members = compact(
+        lookup_join(labelled, compact(mixed), ["root"], "inner")
         .select("anchor", "key", "label")
         .distinct()
         .join(texts.select("key", "n_shingles"), "key")
-        .withColumn("load", F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / _SETS_PER_BLOCK)))
+        .withColumn("load", F.col("n_shingles") / block_shingles)
+        .withColumn("load", F.greatest("load", F.lit(1 / _SETS_PER_BLOCK)))
     )
-    large_pools = materialize(
+    large_pools = compact(
         members.groupBy("anchor")
         .agg(F.sum("load").alias("blocks"), F.min("n_shingles").alias("smallest"))
         .where(F.col("blocks") > 2)
@@ -77,7 +78,7 @@ def remaining_links(
     if large_pools.isEmpty():
         return _confirm_tiles(members.select(one_tile), texts, similarity)
     members, is_large = lookup_join(members, large_pools, ["anchor"]), F.col("blocks").isNotNull()
-    tiles = _tiled(materialize(_without_loners(members.where(is_large), texts, similarity)))
+    tiles = _tiled(compact(_without_loners(members.where(is_large), texts, similarity)))
     return _confirm_tiles(tiles.union(members.where(~is_large).select(one_tile)), texts, similarity)
 
 
@@ -90,12 +91,12 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
     shingles = members.join(texts.select("key", "text"), "key").select(
         "anchor", "key", "label", F.explode_outer(similarity.shingles("text")).alias("shingle")
     )
-    crossing = materialize(
+    crossing = compact(
         shingles.groupBy("anchor", "shingle")
         .agg((F.min("label") != F.max("label")).alias("crosses"))
         .where("crosses")
     )
-    outside = materialize(shingles.where(F.col("label") != F.col("anchor")).drop("label"))
+    outside = compact(shingles.where(F.col("label") != F.col("anchor")).drop("label"))
     private = lookup_join(outside, crossing, ["anchor", "shingle"], "left_anti")
     counted = members.join(private.groupBy("anchor", "key").count(), ["anchor", "key"], "left")
     size, percent = F.col("n_shingles"), similarity.min_percent
@@ -107,7 +108,7 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
 
 
 def _tiled(members: DataFrame) -> DataFrame:
-    """Deal each pool into blocks, and let each two meet unless both hold only the anchor's group."""
+    """Deal each pool into blocks, and let each two meet unless both are of the anchor's group."""
     inside = F.col("label") == F.col("anchor")
     counts = members.groupBy("anchor").agg(
         F.ceil(F.sum(F.when(inside, 0).otherwise(F.col("load")))).alias("outer"),
@@ -117,7 +118,7 @@ def _tiled(members: DataFrame) -> DataFrame:
     block = F.when(inside, outer + F.pmod("key", inner)).otherwise(F.pmod("key", outer))
     met = F.when(inside, outer).otherwise(outer + inner)
     return (
-        lookup_join(members, materialize(counts.where(outer > 0)), ["anchor"], "inner")
+        lookup_join(members, compact(counts.where(outer > 0)), ["anchor"], "inner")
         .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .select(
             F.xxhash64("anchor", F.least(block, "other"), F.greatest(block, "other")).alias("tile"),
@@ -148,9 +149,9 @@ def _confirm_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -
             yield pa.record_batch(list(np.array(some).T), names=["source", "target"])
 
     return (
-        lookup_join(materialize(tiles), texts.select("key", "text"), ["key"], "inner")
+        lookup_join(compact(tiles), texts.select("key", "text"), ["key"], "inner")
         .select("tile", "label", "text")
-        .repartition("tile")
+        .repartitionByRange("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(confirm, "source bigint, target bigint")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import raw_bytes
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ranking import top_per_group
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import compact
 
 _VALUE_BYTES = 2
 _NEIGHBOURS_TRIED_FIRST = 2
@@ -75,9 +75,12 @@ def candidate_pairs(entries: DataFrame, forest: Forest) -> DataFrame:
     root, the most central set nearby: edited copies resemble their original more than each other.
     """
     agreement = (
-        entries.where(F.col("depth") > 0).groupBy("key", "neighbour").agg(F.sum("depth").alias("sum"))
+        entries.where(F.col("depth") > 0)
+        .groupBy("key", "neighbour")
+        .agg(F.sum("depth").alias("agreement"))
     )
-    nearest = top_per_group(agreement, ["key"], [F.desc("sum"), "neighbour"], _NEIGHBOURS_TRIED_FIRST)
+    closest_first = [F.desc("agreement"), "neighbour"]
+    nearest = top_per_group(agreement, ["key"], closest_first, _NEIGHBOURS_TRIED_FIRST)
 
     crowded = entries.where(F.col("crowd") > forest.region_size)
     # A set has one root per tree, so these lists are short.
@@ -90,7 +93,7 @@ def candidate_pairs(entries: DataFrame, forest: Forest) -> DataFrame:
         .agg(F.max(F.struct("centrality", "key")).alias("hub"))
     )
     central = (
-        lookup_join(crowded.select("root", "key"), materialize(hubs), ["root"], "inner")
+        lookup_join(crowded.select("root", "key"), compact(hubs), ["root"], "inner")
         .groupBy("key")
         .agg(F.max("hub")["key"].alias("neighbour"))
     )

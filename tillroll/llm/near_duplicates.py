@@ -5,7 +5,7 @@
 3. Wherever a root of the forest still holds several groups, all its sets are checked exactly, so
    that trying only a few partners first loses no link.
 
-Only the texts of sets that share a root with another are ever shuffled.
+Steps 2 and 3 work on a copy of just those texts whose sets share a root with another.
 """
 
 import pyarrow as pa
@@ -21,7 +21,7 @@ from tillroll.llm.shingles import MinHasher, shingle_sets
 from tillroll.llm.workers import prepare_workers
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import lookup_join
-from tillroll.sources.scratch import materialize, stage
+from tillroll.sources.scratch import compact, stage
 
 _SKETCH = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.binary()})
 
@@ -61,7 +61,7 @@ def drop_near_duplicates(
 
     One row stays even if that id or its whole row is repeated. Documents without words all stay.
     """
-    decisions = materialize(
+    decisions = compact(
         _with_first_of_group(docs, similarity, forest, block_shingles)
         .where(F.col("first").isNotNull())
         .groupBy("key", (F.col("key") == F.col("first.key")).alias("stays"))
@@ -93,14 +93,14 @@ def _with_first_of_group(
     labels = _group_labels(docs, entries, similarity, forest, block_shingles)
 
     earliest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
-    sets = materialize(
+    sets = compact(
         by_set.agg(set_key, earliest, F.count("*").alias("copies"))
         .join(labels, "key", "left")
         .where((F.col("copies") > 1) | F.col("label").isNotNull())
         .select("digest", F.coalesce("label", "key").alias("label"), "first")
     )
-    firsts = materialize(sets.groupBy("label").agg(F.min("first").alias("first")))
-    by_digest = materialize(lookup_join(sets.drop("first"), firsts, ["label"]).drop("label"))
+    firsts = compact(sets.groupBy("label").agg(F.min("first").alias("first")))
+    by_digest = compact(lookup_join(sets.drop("first"), firsts, ["label"]).drop("label"))
     return lookup_join(rows.drop("signature"), by_digest, ["digest"])
 
 
@@ -108,16 +108,17 @@ def _group_labels(
     docs: DataFrame, entries: DataFrame, similarity: Similarity, forest: Forest, block_shingles: int
 ) -> DataFrame:
     """The `key` of each linked set with the `label` of its group, which is one of its keys."""
-    needed = materialize(entries.select("key").distinct())
+    needed = compact(entries.select("key").distinct())
     texts = join_decisions(docs.drop("doc_id"), F.col("key"), needed, "left_semi").distinct()
     n_shingles = F.size(similarity.shingles("text")).cast("long")
     texts = stage(texts.withColumn("n_shingles", n_shingles), "texts")
 
-    groups = connected_components(confirm_pairs(candidate_pairs(entries, forest), texts, similarity))
+    links = confirm_pairs(candidate_pairs(entries, forest), texts, similarity)
+    groups = connected_components(links)
     labelled = entries.join(groups.toDF("key", "label"), "key", "left").select(
         "root", "key", F.coalesce("label", "key").alias("label")
     )
-    missed = materialize(remaining_links(materialize(labelled), texts, similarity, block_shingles))
+    missed = compact(remaining_links(compact(labelled), texts, similarity, block_shingles))
     if not missed.isEmpty():
         groups = connected_components(missed.union(groups))
     return groups.toDF("key", "label")
