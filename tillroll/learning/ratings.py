@@ -18,7 +18,7 @@ from tillroll.functions.columns import known
 from tillroll.learning.evaluation import Scored
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.quantiles import exact_median
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, stage
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
 
@@ -41,11 +41,13 @@ def learn_missing_ratings(listings: DataFrame, held_out_from: date = date(2018,
         .withColumn("held_out", F.coalesce(F.col("listed_on") >= held_out_from, F.lit(False)))
         .withColumn("_label", F.when(labelled & ~held_out, rating))
     )
-    median = exact_median(examples, "_label")
+    # Learning takes several passes, which read this narrow copy instead of the listings.
+    training = stage(examples.select("_brand", *_CELL, "_label"), "rating-features")
+    median = exact_median(training, "_label")
     if median is None:
         predicted = examples.withColumn("predicted_rating", F.lit(None).cast("double"))
     else:
-        predicted = _predict(examples)
+        predicted = _predict(training, examples)
 
     errors = predicted.where(labelled & held_out).agg(
         F.count("*").alias("held_out_rows"),
@@ -70,12 +72,13 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _predict(examples: DataFrame) -> DataFrame:
-    """Learn from the examples with a `_label`, and add `predicted_rating` to all of them."""
-    expected = lookup_join(examples, _expected_per_cell(examples), _CELL)
+def _predict(training: DataFrame, examples: DataFrame) -> DataFrame:
+    """Learn from the `training` rows with a `_label`, and add `predicted_rating` to `examples`."""
+    per_cell = _expected_per_cell(training)
+    learnt, expected = (lookup_join(rows, per_cell, _CELL) for rows in (training, examples))
     surprise = F.col("_label") - F.col("_expected")
     shrunk_mean = F.sum(surprise) / (F.count(surprise) + _BRAND_PRIOR)
-    effects = materialize(expected.groupBy("_brand").agg(shrunk_mean.alias("_effect")))
+    effects = materialize(learnt.groupBy("_brand").agg(shrunk_mean.alias("_effect")))
     rating = F.col("_expected") + F.coalesce("_effect", F.lit(0.0))
     in_range = F.least(F.greatest(rating, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
     return lookup_join(expected, effects, ["_brand"]).withColumn("predicted_rating", in_range)

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.columns import known
 from tillroll.operators.joins import lookup_join
-from tillroll.operators.quantiles import exact_median, group_medians
+from tillroll.operators.quantiles import exact_median, exact_medians, group_medians
 
 _MAX_DECIMAL_PRECISION = 38
 
@@ -19,21 +19,22 @@ def fill_constant(df: DataFrame, column: str, value: float | Decimal | str | Non
     return df.withColumn(column, F.coalesce(known(df, column), F.lit(value)))
 
 
-def fill_median(df: DataFrame, column: str) -> DataFrame:
-    """Replace missing values by the column's exact median, which is computed right away.
+def fill_median(df: DataFrame, *columns: str) -> DataFrame:
+    """Replace missing values by their column's exact median, which is computed right away.
 
     A median may lie between two values, so integers become doubles and decimals gain one place.
     """
-    median = exact_median(df, column)
-    stored = df.schema[column].dataType
-    if not isinstance(stored, T.DecimalType):
-        widened = T.DoubleType()
-    elif stored.precision < _MAX_DECIMAL_PRECISION:
-        widened = T.DecimalType(stored.precision + 1, stored.scale + 1)
-    else:
-        widened = stored
-    filled = F.coalesce(known(df, column).cast(widened), F.lit(median).cast(widened))
-    return df.withColumn(column, filled)
+    for column, median in exact_medians(df, columns).items():
+        stored = df.schema[column].dataType
+        if not isinstance(stored, T.DecimalType):
+            widened = T.DoubleType()
+        elif stored.precision < _MAX_DECIMAL_PRECISION:
+            widened = T.DecimalType(stored.precision + 1, stored.scale + 1)
+        else:
+            widened = stored
+        filled = F.coalesce(known(df, column).cast(widened), F.lit(median).cast(widened))
+        df = df.withColumn(column, filled)
+    return df
 
 
 def fill_median_by_group(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:

@@ -27,6 +27,7 @@ _BUCKETS_PER_LOG_UNIT = 64
 # Slices per bracket. A histogram that stays on the executors can be finer than a collected one.
 _COLLECTED_SLICES = 2**14
 _GROUP_SLICES = 2**20
+_MIDDLE = {"_lower": lambda n: F.ceil(n / 2), "_upper": lambda n: F.floor(n / 2) + 1}
 
 
 def exact_median(df: DataFrame, column: str) -> float | Decimal | None:
@@ -41,18 +42,22 @@ def exact_median(df: DataFrame, column: str) -> float | Decimal | None:
         return None
     ranks = ((count + 1) // 2, count // 2 + 1)
     found = _select(values, histogram, 0, set(ranks))
-    lower, upper = (found[rank] for rank in ranks)
-    if isinstance(lower, Decimal):
-        exact = Context(prec=2 * 38)
-        return exact.divide(exact.add(lower, upper), 2)
-    return lower / 2 + upper / 2
+    return _midpoint(*(found[rank] for rank in ranks))
+
+
+def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | Decimal | None]:
+    """`exact_median` of each of `columns`. Those of one type share the passes over the table."""
+    if len(columns) == 1 or len({df.schema[name].dataType for name in columns}) > 1:
+        return {name: exact_median(df, name) for name in columns}
+    values = df.unpivot([], list(map(named, columns)), "column", "amount")
+    found = order_statistics(values, ["column"], "amount", _MIDDLE).select("column", *_MIDDLE)
+    return dict.fromkeys(columns) | {name: _midpoint(*middle) for name, *middle in found.collect()}
 
 
 def group_medians(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """One row per group that has values: its keys and its exact median, as the double `name`."""
-    middle = {"_lower": lambda n: F.ceil(n / 2), "_upper": lambda n: F.floor(n / 2) + 1}
-    lower, upper = (F.col(statistic).cast("double") for statistic in middle)
-    found = order_statistics(df, keys, column, middle)
+    lower, upper = (F.col(statistic).cast("double") for statistic in _MIDDLE)
+    found = order_statistics(df, keys, column, _MIDDLE)
     return found.select(*keys, (lower / 2 + upper / 2).alias(name))
 
 
@@ -134,3 +139,10 @@ def _select(
             found |= _select(values, _histogram(bracket, slices).collect(), below, inside)
         below += count
     return found
+
+
+def _midpoint(lower: Number, upper: Number) -> float | Decimal:
+    if isinstance(lower, Decimal):
+        exact = Context(prec=2 * 38)
+        return exact.divide(exact.add(lower, upper), 2)
+    return lower / 2 + upper / 2

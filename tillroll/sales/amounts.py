@@ -13,10 +13,8 @@ AMOUNTS = ("sales", "profit")
 
 def fill_median_amounts(lines: DataFrame) -> DataFrame:
     """Fill missing sales and profit with their exact medians, flagging each filled value."""
-    filled = lines.withColumns({f"{name}_missing": F.col(name).isNull() for name in AMOUNTS})
-    for name in AMOUNTS:
-        filled = fill_median(filled, name)
-    return filled
+    flagged = lines.withColumns({f"{name}_missing": F.col(name).isNull() for name in AMOUNTS})
+    return fill_median(flagged, *AMOUNTS)
 
 
 def sales_outliers(lines: DataFrame, fence: int = 3) -> DataFrame:
