@@ -1,7 +1,9 @@
 """Working storage that outlives executors: the shared folder named by `spark.checkpoint.dir`."""
 
+import atexit
 import math
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -17,15 +19,15 @@ _SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    If the setting is unset, a local session gets a temporary folder. A cluster must name one,
-    because a machine-local folder would be out of reach of the executors.
+    If the setting is unset, a local session gets a folder that lasts as long as the process. A
+    cluster must name one, because a machine-local folder would be out of reach of the executors.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(_SETTING, None)
         if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillroll-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -64,3 +66,9 @@ def staged(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
 def _store(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="tillroll-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

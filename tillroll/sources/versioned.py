@@ -118,14 +118,6 @@ class VersionedTable:
         self._commit(self._compact([*chain, written]) if too_many else written)
         return self.spark.read.schema(rows.schema).parquet(self._folder(written))
 
-    def rewrite(self) -> None:
-        """Write the table as one snapshot, which spares every later reader the join to the patches.
-
-        This takes a version number, so it is not for tables that a stream numbers by its batches.
-        """
-        if len(self._chain()) > 1:
-            self.replace(self.read(with_deleted=True))
-
     def obsolete_paths(self) -> list[str]:
         """The markers and folders that the table no longer uses, to be expired between writes.
 
