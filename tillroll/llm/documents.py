@@ -26,6 +26,16 @@ def spare_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def hash_sample(df: DataFrame, size: int) -> DataFrame:
+    """Up to `size` distinct rows: those with the lowest hashes, however the table is stored.
+
+    A threshold on the hash comes first, or every task would send `size` rows of its own.
+    """
+    position = F.xxhash64(*df.columns) / 2.0**64 + 0.5
+    likely = df.where(position <= 2 * size / max(1, df.count()))
+    return likely.distinct().orderBy(position).limit(size)
+
+
 def join_decisions(docs: DataFrame, key: Column, decisions: DataFrame, how: str) -> DataFrame:
     """Join documents by `key` to stored `decisions`: a unique, non-null `key` and a few numbers.
 

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tillroll.llm.boosting import BoostedTrees, fit_boosted_trees
 from tillroll.llm.calibration import Sigmoid, fit_sigmoid
-from tillroll.llm.documents import row_key, spare_name
+from tillroll.llm.documents import hash_sample, row_key, spare_name
 from tillroll.llm.pii_candidates import HINT, KINDS, Span, base_spans, features, propose
 from tillroll.llm.pii_examples import Example, planted_examples
 from tillroll.llm.spans import redact
@@ -70,8 +70,8 @@ def bootstrap_pii_model(docs: DataFrame, max_examples: int = 6000) -> PiiModel:
     """
     start = F.pmod(row_key(), F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))) + 1
     passage = F.substring("text", start.cast("int"), _PASSAGE_CHARS)
-    drawn = docs.select(row_key().alias("key"), passage).orderBy("key").limit(max_examples)
-    passages = [passage or "" for _, passage in drawn.collect()]
+    drawn = hash_sample(docs.select(passage.alias("passage")), max_examples)
+    passages = [passage or "" for (passage,) in drawn.collect()]
     return fit_pii_model(planted_examples(passages, max_examples))
 
 
