@@ -93,7 +93,7 @@ def test_spans_agree_with_brute_force(spark):
     rng = random.Random(1)
     parts = [*EXAMPLES.values(), "token=secret", ": abcdefgh", "AKIA", "ſecret=", "🙂", " ", "\n"]
     texts = ["".join(rng.choices(parts, k=6)) for _ in range(300)]
-    texts += [*EXAMPLES.values(), *ODD_TEXTS, f"é {EXAMPLES['hex']}" * 20_000]
+    texts += [*EXAMPLES.values(), *ODD_TEXTS, "0" * 500_000, f"é {EXAMPLES['hex']}" * 20_000]
     rows = [(rng.choice([None, 1, number]), text) for number, text in enumerate(texts)]
     table = with_extra_columns(documents(spark, rows), "secrets key _secrets_queries slot")
     scanned = scan_secrets(table)
