@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import arrays
 from tillroll.llm.calibration import Sigmoid, fit_sigmoid
-from tillroll.llm.documents import row_key, spare_name
+from tillroll.llm.documents import hash_sample, row_key, spare_name
 from tillroll.llm.workers import prepare_workers
 
 MIN_SCORE = 0.3
@@ -54,7 +54,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the texts of `docs` what `labels` (`doc_id`, `quality` 0 or 1) calls good.
 
-    At most `max_training_rows` labelled documents are used, drawn by a hash of their ids. `cost`
+    At most `max_training_rows` labelled documents are used, drawn by their hashes. `cost`
     weighs hinge loss against small weights, and `smoothing` is added to each n-gram's class counts.
     Scores are calibrated on cross-validated margins.
 
@@ -62,14 +62,13 @@ def fit_quality_model(
     once. Without any label, every text will score 0.5.
     """
     prepare_workers(docs.sparkSession)
-    drawn = (
+    usable = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("quality"))
         .where(F.col("quality").isin(0, 1))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_training_rows)
     )
+    drawn = hash_sample(usable, max_training_rows)
 
     @F.arrow_udf("array<int>")
     def ngrams_of(texts: pa.Array) -> pa.Array:
