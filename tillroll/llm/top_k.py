@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import voronoi
+from tillroll.llm.documents import hash_sample
 from tillroll.llm.workers import prepare_workers
 from tillroll.operators.ranking import top_per_group
 from tillroll.session import shuffle_partitions
@@ -68,7 +69,7 @@ def top_k_inner_products(
         return small_table(spark, [], _RESULT)
 
     width = max(query_width, row_width, 1)
-    sample = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(n_pivots * _SAMPLE_PER_PIVOT)
+    sample = hash_sample(rows, n_pivots * _SAMPLE_PER_PIVOT).union(rows.limit(1))
     pivots = voronoi.choose_pivots(voronoi.as_matrix(sample.toArrow()["vector"], width), n_pivots)
     queries, rows = stage(_placed(queries, pivots), "queries"), stage(_placed(rows, pivots), "rows")
 
