@@ -49,6 +49,13 @@ def flattened(rows: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     return rows.flatten(), np.concatenate([[0], np.cumsum(lengths)])
 
 
+def packed(token_ids: pa.ListArray) -> pa.BinaryArray:
+    """Each list of ids as the bytes of little-endian unsigned 32-bit integers."""
+    ids, offsets = flattened(token_ids)
+    buffers = (4 * offsets).astype(np.int32), ids.to_numpy().astype("<u4")
+    return pa.Array.from_buffers(pa.binary(), len(token_ids), [None, *map(pa.py_buffer, buffers)])
+
+
 class Words(NamedTuple):
     """The words of some texts in order: `distinct[codes[i]]` stands in text number `owners[i]`."""
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillroll.llm.arrays import flattened, lists, offsets_of, text_slices
+from tillroll.llm.arrays import flattened, lists, offsets_of, packed, text_slices
 from tillroll.llm.documents import whole_text
 from tillroll.llm.tokenizing import library_encoder, load_tokenizer
 from tillroll.llm.workers import prepare_workers
@@ -125,8 +125,11 @@ def write_token_files(
     return _read_manifest(spark, folder)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents in a folder of shards: `doc_id`, `start` (ids before it) and `token_ids`."""
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """The documents in a folder of shards: `doc_id`, `start` (ids before it) and `token_ids`.
+
+    The ids are an array or, `as_bytes`, little-endian unsigned 32-bit integers.
+    """
     prepare_workers(spark)
     location = StoragePath(spark, folder).qualified()
     shards = sorted(_read_manifest(spark, folder).select("shard", "file", "n_tokens").collect())
@@ -136,10 +139,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.to_pylist():
-                yield from _read_documents(location, shard["file"], shard["start"])
+                for docs in _read_documents(location, shard["file"], shard["start"]):
+                    ids = packed(docs["token_ids"]) if as_bytes else docs["token_ids"]
+                    yield docs.set_column(2, "token_ids", ids)
 
+    id_type = "binary" if as_bytes else "array<int>"
     return files.repartition(max(1, len(shards))).mapInArrow(
-        read_shards, "doc_id bigint, start bigint, token_ids array<int>"
+        read_shards, f"doc_id bigint, start bigint, token_ids {id_type}"
     )
 
 

@@ -9,11 +9,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillroll.llm.arrays import lists, map_slices, offsets_of, raw_bytes
 
-_PIECES_PER_GENERATION = 340_000
+_CACHED_PIECES = 500_000
 _LONGEST_CACHED_PIECE = 48
 _PIECES_PER_CALL = 10_000
 _PUNCTUATION = ",.!?;:#$%&*"
@@ -50,9 +51,7 @@ class PieceEncoder:
     def __init__(self, config: dict, encode_pieces: Callable[[list[str]], list[bytes]]):
         self._may_cut = allows_cuts(config)
         self._encode_pieces = encode_pieces
-        # A piece is forgotten once a whole generation of the cache has passed without it.
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         return map_slices(self._encode_slice, texts)
@@ -65,25 +64,27 @@ class PieceEncoder:
         pieces = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._look_up(distinct), pa.large_binary())
-        ids, piece_offsets = raw_bytes(encoded.take(pieces.indices))
+        ids, piece_offsets = raw_bytes(self._look_up(pieces.dictionary).take(pieces.indices))
         return lists(ids.view(np.int32), piece_offsets[np.searchsorted(cuts, text_offsets)] // 4)
 
-    def _look_up(self, pieces: list[str]) -> list[bytes]:
-        found = list(map(self._recent.get, pieces))
-        unseen = [at for at, ids in enumerate(found) if ids is None]
-        for at in unseen:
-            found[at] = self._older.pop(pieces[at], None)
-        missing = [at for at in unseen if found[at] is None]
-        for at, ids in zip(missing, self._encode_pieces([pieces[at] for at in missing])):
-            found[at] = ids
-        if len(self._recent) + len(unseen) > _PIECES_PER_GENERATION:
-            self._recent, self._older = {}, self._recent
-        self._recent.update(
-            (pieces[at], found[at]) for at in unseen if len(pieces[at]) <= _LONGEST_CACHED_PIECE
+    def _look_up(self, pieces: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """The ids of distinct `pieces`, which move to the front of the cache.
+
+        The cache is a pair of arrays, as a dictionary of the same pieces takes far more room.
+        """
+        places = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        is_asked, is_new = places >= 0, np.ones(len(pieces), bool)
+        is_new[places[is_asked]] = False
+        fresh = self._encode_pieces(pieces.filter(is_new).to_numpy(zero_copy_only=False).tolist())
+        ids = pa.concat_arrays([self._ids.filter(is_asked), pa.array(fresh, pa.large_binary())])
+        ids = ids.take(np.argsort(np.concatenate([places[is_asked], np.flatnonzero(is_new)])))
+
+        is_short = pc.less_equal(pc.binary_length(pieces), _LONGEST_CACHED_PIECE)
+        self._pieces, self._ids = (
+            pa.concat_arrays([new.filter(is_short), old.filter(~is_asked)])[:_CACHED_PIECES]
+            for new, old in ((pieces, self._pieces), (ids, self._ids))
         )
-        return found
+        return ids
 
 
 @lru_cache(maxsize=1)
