@@ -57,6 +57,7 @@ def test_odd_rows_and_clashing_columns(spark, definition, library):
     ids = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
     decoded = library.decode_batch(ids, skip_special_tokens=False)
     assert_rows(result.drop("doc_id"), zip(texts, ids, decoded))
+    assert_rows(bpe.round_trip(table, definition).drop("token_bytes"), result.collect())
     assert decode_tokens(encode_texts(table.limit(0), definition), definition).collect() == []
 
 
@@ -90,5 +91,5 @@ def test_sample_documents_agree_with_the_library(spark):
         return doc["doc_id"], len(ids), *(hashlib.sha256(data).hexdigest() for data in raw)
 
     result = bpe_round_trip(spark, sample_data("sf0.01"))
-    assert "Exchange" not in plan_of(result) and plan_of(result).count("token_ids(text") == 1
+    assert "Exchange" not in plan_of(result) and plan_of(result).count("EvalPython") == 1
     assert_rows(result, map(digests, sample_rows("documents")))

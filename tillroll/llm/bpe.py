@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import flattened, lists
+from tillroll.llm.arrays import flattened, lists, packed
+from tillroll.llm.documents import spare_name
 from tillroll.llm.tokenizing import PieceEncoder, allows_cuts, load_tokenizer
 from tillroll.llm.workers import prepare_workers
 
@@ -61,16 +62,38 @@ def decode_tokens(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(token_ids: pa.Array) -> pa.Array:
-        spellings, separator = _spellings(tokenizer)
-        ids, offsets = flattened(token_ids)
-        ids = ids.fill_null(-1).to_numpy().clip(-1, len(spellings) - 2) + 1
-        joined = pc.binary_join(lists(spellings.take(ids), offsets), b"").to_pylist()
-        texts = [raw[len(separator) :].decode(errors="replace") for raw in joined]
-        return pa.array(texts, pa.string())
+        return decode_ids(token_ids, tokenizer)
 
     return encoded.withColumn("decoded", decoded("token_ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """`encode_texts` and `decode_tokens` in one Python worker per task instead of two.
+
+    Also adds or replaces `token_bytes`, the ids as little-endian unsigned 32-bit integers.
+    """
+    _require_supported(json.loads(tokenizer))
+    prepare_workers(docs.sparkSession)
+
+    @F.arrow_udf("token_ids array<int>, token_bytes binary, decoded string")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = trie_encoder(tokenizer)(texts)
+        return pa.StructArray.from_arrays([ids, packed(ids), decode_ids(ids, tokenizer)], added)
+
+    added, both = ("token_ids", "token_bytes", "decoded"), spare_name(docs, "_round_trip")
+    docs = docs.withColumn(both, there_and_back.asNondeterministic()("text"))
+    return docs.withColumns({name: F.col(both)[name] for name in added}).drop(both)
+
+
+def decode_ids(token_ids: pa.ListArray, tokenizer: str, extra: tuple[str, ...] = ()) -> pa.Array:
+    """The text of each list of ids. `extra` tokens have the ids after the tokenizer's last."""
+    spellings, separator = _spellings(tokenizer, extra)
+    ids, offsets = flattened(token_ids)
+    ids = ids.fill_null(-1).to_numpy().clip(-1, len(spellings) - 2) + 1
+    joined = pc.binary_join(lists(spellings.take(ids), offsets), b"").to_pylist()
+    return pa.array([raw[len(separator) :].decode(errors="replace") for raw in joined], pa.string())
+
+
 @dataclass(eq=False, slots=True)
 class _Token:
     """A token, the merge that makes it unless it is one symbol, and the merges that extend it."""
@@ -255,11 +278,12 @@ def trie_encoder(definition: str) -> PieceEncoder:
 
 
 @lru_cache(maxsize=1)
-def _spellings(definition: str) -> tuple[pa.Array, bytes]:
+def _spellings(definition: str, extra: tuple[str, ...]) -> tuple[pa.Array, bytes]:
     """What each id from -1 to one past the last adds to a text, and the separator that leads it."""
     config = json.loads(definition)
     tokens = {token_id: token for token, token_id in config["model"]["vocab"].items()}
     tokens |= {token["id"]: token["content"] for token in config["added_tokens"]}
+    tokens |= enumerate(extra, max(tokens) + 1)
     separator, values = (b"", _byte_symbols()) if config["decoder"] else (b" ", {})
     spellings = [b""] * (max(tokens) + 3)
     for token_id, token in tokens.items():

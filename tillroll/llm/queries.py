@@ -1,17 +1,12 @@
 """The corpus operators over a data folder. Bulky results are reported by their digests."""
 
-import hashlib
-import zlib
 from collections.abc import Callable, Sequence
 from importlib import resources
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import bpe, chat_trees, pii, quality, secret_scan, token_files, top_k
-from tillroll.llm.arrays import flattened
 from tillroll.llm.decontamination import flag_contaminated
 from tillroll.llm.near_duplicates import near_duplicate_groups
 from tillroll.llm.pii_candidates import BASE_KINDS
@@ -75,10 +70,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bpe_digests() -> list[Column]:
-    """The number of `token_ids`, their digest, and that of the `decoded` text."""
+    """Of a `bpe.round_trip`: the number of ids, their digest, and that of the decoded text."""
     return [
         F.size("token_ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
 
@@ -86,8 +81,8 @@ def bpe_digests() -> list[Column]:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and digest its ids and its decoded text."""
     tokenizer = read_tokenizer(WORD_TOKENIZER)
-    encoded = bpe.encode_texts(corpus_table(spark, data_dir, "documents"), tokenizer)
-    return bpe.decode_tokens(encoded, tokenizer).select("doc_id", *bpe_digests())
+    docs = corpus_table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, tokenizer).select("doc_id", *bpe_digests())
 
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,11 +125,11 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as Arrow token files, and read back each one's place and checksum."""
     docs, folder = corpus_table(spark, data_dir, "documents"), new_folder(spark, "tokens")
     token_files.write_token_files(docs, folder, read_tokenizer(BYTE_TOKENIZER), end_id=0)
-    return token_files.read_token_files(spark, folder).select(
+    return token_files.read_token_files(spark, folder, as_bytes=True).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(zlib.crc32, "long").alias("ids_crc32"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 
@@ -161,14 +156,3 @@ def _span_report(
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed("found").alias("spans"),
     )
-
-
-def _digest_of_ids(digest: Callable[[np.ndarray], object], result_type: str) -> Column:
-    """`digest` of each row's `token_ids` as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(result_type)
-    def digests(token_ids: pa.Array) -> pa.Array:
-        ids, offsets = flattened(token_ids)
-        return pa.array(map(digest, np.split(ids.to_numpy().astype("<u4"), offsets[1:-1])))
-
-    return digests("token_ids")
