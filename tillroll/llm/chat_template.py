@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from tillroll.llm.arrays import flattened
+from tillroll.llm.bpe import decode_ids
 from tillroll.llm.tokenizing import library_encoder, load_tokenizer
 
 # What opens and closes a turn of each usual role.
@@ -45,9 +46,9 @@ class ChatTemplate:
     """The template over a byte-level tokenizer. Control strings get the ids after its last one."""
 
     def __init__(self, definition: str):
-        self._tokenizer = load_tokenizer(definition)
+        self._definition = definition
         self._encode = library_encoder(definition, True)
-        self._first_control_id = max(self._tokenizer.get_vocab().values()) + 1
+        self._first_control_id = max(load_tokenizer(definition).get_vocab().values()) + 1
 
     def encode(self, turns: Sequence[tuple[str, str]], learn_to_stop: bool) -> Iterator[TurnTokens]:
         """The tokens of each (role, text). Loss falls on the assistant's texts."""
@@ -62,25 +63,22 @@ class ChatTemplate:
             loss_mask[1 : None if learn_to_stop else -1] = role == "assistant"
             yield TurnTokens(tokens, loss_mask)
 
-    def decode(self, turn: TurnTokens) -> dict:
-        """A turn's `role`, `text`, the `loss_text` under its mask, and its `formatted_chars`."""
-        formatted = self.spell(turn.ids)
-        _, opening, *between, _, _ = _CONTROL.split(formatted)
-        return {
-            "role": unescape(between[0]) if opening == _ROLE else _ROLES[opening],
-            "text": unescape(between[-1]),
-            "loss_text": unescape(self.spell(turn.ids[turn.loss_mask])),
-            "formatted_chars": len(formatted),
-        }
-
-    def spell(self, ids: np.ndarray) -> str:
-        """The formatted text that `ids` stand for, with its control strings and escapes."""
-        parts, start = [], 0
-        for at in np.flatnonzero(ids >= self._first_control_id):
-            parts.append(self._tokenizer.decode(ids[start:at].tolist()))
-            parts.append(CONTROL_STRINGS[ids[at] - self._first_control_id])
-            start = at + 1
-        return "".join(parts) + self._tokenizer.decode(ids[start:].tolist())
+    def decode(self, turns: Sequence[TurnTokens]) -> Iterator[dict]:
+        """Each turn's `role`, `text`, the `loss_text` under its mask, and its `formatted_chars`."""
+        spelt = self.spell([ids for turn in turns for ids in (turn.ids, turn.ids[turn.loss_mask])])
+        for formatted, learnt in zip(spelt[::2], spelt[1::2]):
+            _, opening, *between, _, _ = _CONTROL.split(formatted)
+            yield {
+                "role": unescape(between[0]) if opening == _ROLE else _ROLES[opening],
+                "text": unescape(between[-1]),
+                "loss_text": unescape(learnt),
+                "formatted_chars": len(formatted),
+            }
+
+    def spell(self, rows: Sequence[np.ndarray]) -> list[str]:
+        """The formatted text of each row of ids, with its control strings and escapes."""
+        ids = pa.array(rows, pa.list_(pa.int32()))
+        return decode_ids(ids, self._definition, CONTROL_STRINGS).to_pylist()
 
     def _control(self, marker: str) -> np.ndarray:
         return np.array([self._first_control_id + CONTROL_STRINGS.index(marker)], np.int32)

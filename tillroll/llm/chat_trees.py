@@ -208,7 +208,7 @@ def _turns_of(sequence: pa.StructScalar, template: ChatTemplate) -> Iterator[dic
     loss_mask = sequence["loss_mask"].values.to_numpy(zero_copy_only=False)
     nodes = sequence["nodes"].as_py()
     spans = (slice(node["start"], node["end"]) for node in nodes)
-    turns = [template.decode(TurnTokens(ids[span], loss_mask[span])) for span in spans]
+    turns = list(template.decode([TurnTokens(ids[span], loss_mask[span]) for span in spans]))
     for member in sequence["conversations"].as_py():
         branch = [member.pop("last_node")]
         while nodes[branch[-1]]["parent"] >= 0:
