@@ -3,11 +3,14 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import bpe, decontamination, near_duplicates, quality, queries, secret_scan
 from tillroll.llm.tables import corpus_table
 from tillroll.llm.tokenizing import read_tokenizer
+from tillroll.session import build_session
 from tillroll.sources.scratch import stage
 
 
@@ -35,8 +38,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `token_ids`, with their count and the digests of the ids and their text."""
     tokenizer = read_tokenizer(queries.WORD_TOKENIZER)
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs, tokenizer), tokenizer)
-    return decoded.select("doc_id", *queries.bpe_digests(), "token_ids")
+    return bpe.round_trip(docs, tokenizer).select("doc_id", *queries.bpe_digests(), "token_ids")
 
 
 STAGES = [
@@ -54,3 +56,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("target", help="new folder for the encoded documents, as Parquet")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.source).write.parquet(args.target)
