@@ -111,21 +111,25 @@ def read_raw_fields(
         records = reader.csv(path, T.StructType(as_text), recursiveFileLookup=True)
 
     file, split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    fields = records.where(F.col("_surplus").isNotNull() | (F.trim("_text") != "")).select(
-        *(_without_line_end(name, number).alias(name) for number, name in enumerate(header, 1)),
-        "_text",
+    text, unquoted = F.col("_text"), F.regexp_replace("_text", _QUOTED_FIELD, "")
+    n_fields = F.coalesce(F.size(F.split(unquoted, ",")), F.lit(len(header) + 1))
+    # The CR of a CRLF stays on a record's last field unless that is quoted. Nearly always no quoted
+    # field ends in CR, and there is no need to find out which field is the last.
+    last_unquoted = F.when(text.endswith('"'), 0).otherwise(n_fields)
+    fields = records.where(F.col("_surplus").isNotNull() | (F.trim(text) != "")).select(
+        "*",
+        F.when(text.contains('\r"'), last_unquoted).alias("_ends_line"),
         file.alias("_file"),
         split.alias("_split"),
         _place_in(file, split).alias("_place"),
     )
-    n_fields = F.coalesce(_field_count(), F.lit(len(header) + 1))
-    fits = n_fields == len(header)
-    for name in header:
-        fits &= F.lower(named(name)).eqNullSafe(F.lower(F.lit(name)))
-    refusal = F.raise_error(F.concat(F.lit(f"the header is not {header} in "), "_file"))
     is_header = (F.col("_split") == 0) & (F.col("_place") == 0)
-    return fields.where(F.when(~is_header, True).when(~fits, refusal)).select(
-        *map(named, header), n_fields.alias("_n_fields"), *ORDER_COLUMNS
+    fits = F.lower(F.replace(text, F.lit('"'))) == F.lower(F.lit(",".join(header).replace('"', "")))
+    refusal = F.raise_error(F.concat(F.lit(f"the header is not {header} in "), "_file"))
+    return fields.where(F.when(~is_header, True).when(fits, False).otherwise(refusal)).select(
+        *(_without_line_end(name, number).alias(name) for number, name in enumerate(header, 1)),
+        n_fields.alias("_n_fields"),
+        *ORDER_COLUMNS,
     )
 
 
@@ -169,16 +173,10 @@ def number_records(records: DataFrame, whole_files: bool = False) -> DataFrame:
     return numbered.withColumn("record_no", F.col("_place") + F.col("_offset")).drop("_offset")
 
 
-def _field_count() -> Column:
-    return F.size(F.split(F.regexp_replace("_text", _QUOTED_FIELD, ""), ","))
-
-
 def _without_line_end(name: str, number: int) -> Column:
-    """The field without the CR of a CRLF, which stays on a record's last field unless quoted."""
-    field, text = named(name), F.col("_text")
-    is_unquoted_last = (_field_count() == number) & ~text.endswith('\r"')
-    ends_line = field.endswith("\r") & (~text.contains('\r"') | is_unquoted_last)
-    shortened = F.when(F.length(field) > 1, F.left(field, F.length(field) - 1))
+    field = named(name)
+    ends_line = field.endswith("\r") & (F.coalesce("_ends_line", F.lit(number)) == number)
+    shortened = F.when(field != "\r", F.rtrim(field, F.lit("\r")))
     return F.when(ends_line, shortened).otherwise(field)
 
 
