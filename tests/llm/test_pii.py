@@ -51,12 +51,16 @@ def test_base_spans_are_those_of_the_plain_patterns(parts):
     assert base_spans("".join(parts)) == plain_base_spans("".join(parts))
 
 
-def test_sample_documents_have_their_base_spans_and_no_others(spark):
+def test_sample_documents_have_their_base_spans_and_cards_that_stand_side_by_side(spark):
+    def listed(spans):
+        return ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda s: s[1]))
+
     def report(doc):
-        spans = sorted(plain_base_spans(doc["text"]), key=lambda span: span[1])
-        listed = ",".join(":".join(map(str, span)) for span in spans)
-        counts = ([span[0] for span in spans].count(kind) for kind in BASE_KINDS)
-        return doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
+        base, numbers = plain_base_spans(doc["text"]), re.finditer(r"\b\d{16}\b", doc["text"])
+        cards = {("card", *number.span()) for number in numbers if plain_base_spans(number[0])}
+        counts = ([span[0] for span in base].count(kind) for kind in BASE_KINDS)
+        digest = hashlib.sha256(listed(base).encode()).hexdigest()
+        return doc["doc_id"], *counts, digest, listed(cards.union(base))
 
     assert_rows(personal_data(spark, sample_data("sf0.01")), map(report, sample_rows("documents")))
 
