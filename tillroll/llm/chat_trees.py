@@ -3,24 +3,29 @@
 Sorting conversations by their turns puts them in depth-first order of the tree of all turns. Each
 then adds only the turns after those that it shares with its predecessor, so trees are built from a
 sorted stream, and a very common opening is spread over many tasks like any other range of rows.
+That order is worked out on hashes of the turns, and the texts then move straight to their places.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.llm.chat_template import ChatTemplate, TurnTokens, chat_template
-from tillroll.llm.documents import whole_text
+from tillroll.llm.documents import join_decisions, whole_text
 from tillroll.llm.workers import prepare_workers
+from tillroll.operators.joins import lookup_join
+from tillroll.sources.scratch import materialize
 
 _TOKENS_PER_BATCH = 500_000
 _INTERVAL = {"start": pa.int32(), "end": pa.int32()}
-_MEMBER = {"conv_id": pa.int64(), "part": pa.int64()}
+_MEMBER = dict.fromkeys(("conv_id", "part", "last_part"), pa.int64())
 _NODE = _INTERVAL | {
     "parent": pa.int32(),
     "ancestors": pa.list_(pa.struct(_INTERVAL)),
@@ -36,7 +41,7 @@ _SEQUENCES = pa.schema(
     }
 )
 _TURN = dict.fromkeys(("role", "text", "loss_text"), pa.string()) | {"formatted_chars": pa.int64()}
-_TURNS = pa.schema(_MEMBER | {"position": pa.int32()} | _TURN)
+_PARTS = pa.schema(_MEMBER | {"turns": pa.list_(pa.struct(_TURN))})
 
 
 def format_chat_trees(
@@ -55,7 +60,7 @@ def format_chat_trees(
     - `nodes`: per turn its `start` and `end`, its `parent` node (-1 for the root), the intervals of
       its `ancestors`, and the `n_conversations` that hold it, by which to weight its loss. A token
       attends to those intervals, and to its own node up to itself.
-    - `conversations`: the `conv_id`, `part` and `last_node` of each member
+    - `conversations`: each member's `conv_id`, `part`, the `last_part` of that id, and `last_node`
 
     A tree that outgrows `max_tokens` or `max_conversations`, or a task's range of rows, goes on in
     another sequence, which repeats the shared turns. Nothing is cut off: a longer conversation has
@@ -68,10 +73,14 @@ def format_chat_trees(
     """
     prepare_workers(turns.sparkSession)
     number = F.col("turn").cast("long")
-    role = F.coalesce(F.col("role"), F.lit(""))
     part = F.call_function("div", F.greatest(number, F.lit(0)), F.lit(turns_per_part))
-    turn = F.struct(number.alias("number"), role.alias("role"), whole_text().alias("text"))
-    path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
+    turns = turns.select(
+        F.col("conv_id").cast("long"),
+        part.alias("part"),
+        number.alias("number"),
+        F.coalesce(F.col("role"), F.lit("")).alias("role"),
+        whole_text().alias("text"),
+    )
 
     def build_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finished, n_tokens, tree = [], 0, _Tree()
@@ -86,22 +95,25 @@ def format_chat_trees(
         if tree.members:
             yield pa.RecordBatch.from_pylist([*finished, tree.as_row()], _SEQUENCES)
 
+    conversation, member = F.xxhash64("conv_id"), F.xxhash64("conv_id", "part")
+    later_parts = turns.where(F.col("part") > 0).groupBy(conversation.alias("key"))
+    last_parts = materialize(later_parts.agg(F.max("part").alias("last_part")))
+    placed = join_decisions(turns, conversation, last_parts, "left").fillna(0, "last_part")
     return (
-        turns.groupBy(F.col("conv_id").cast("long").alias("conv_id"), part.alias("part"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .withColumn("path", path)
-        .repartitionByRange("path", "conv_id", "part")
-        .sortWithinPartitions("path", "conv_id", "part")
-        .drop("path")
+        join_decisions(placed, member, _depth_first_places(turns, member), "left")
+        .repartitionByRange("place", "conv_id", "part")
+        .sortWithinPartitions("place", "conv_id", "part", "number", "role", "text")
+        .select(*_MEMBER, "role", "text")
         .mapInArrow(build_trees, from_arrow_schema(_SEQUENCES))
     )
 
 
 def read_chat_trees(sequences: DataFrame, tokenizer: str) -> DataFrame:
-    """Recover every conversation from the tokens of `format_chat_trees`, as a row per turn.
+    """Recover every conversation from the tokens of `format_chat_trees`, as a row per part.
 
-    Turns are ordered by `part` and `position`. Beside `role` and `text`, each has the unescaped
-    `loss_text` under its mask and the `formatted_chars` that it takes in the template.
+    A row has the `conv_id`, `part`, `last_part`, and the `turns` in order. Beside `role` and
+    `text`, each turn has the unescaped `loss_text` under its mask and the `formatted_chars` that it
+    takes in the template.
     """
     prepare_workers(sequences.sparkSession)
 
@@ -109,16 +121,29 @@ def read_chat_trees(sequences: DataFrame, tokenizer: str) -> DataFrame:
         template, rows, n_chars = chat_template(tokenizer), [], 0
         for batch in batches:
             for sequence in batch.to_struct_array():
-                for row in _turns_of(sequence, template):
+                for row in _parts_of(sequence, template):
                     rows.append(row)
-                    n_chars += row["formatted_chars"]
+                    n_chars += sum(turn["formatted_chars"] for turn in row["turns"])
                     if n_chars >= _TOKENS_PER_BATCH:
-                        yield pa.RecordBatch.from_pylist(rows, _TURNS)
+                        yield pa.RecordBatch.from_pylist(rows, _PARTS)
                         rows, n_chars = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _TURNS)
+        yield pa.RecordBatch.from_pylist(rows, _PARTS)
 
     needed = sequences.select("token_ids", "loss_mask", "nodes", "conversations")
-    return needed.mapInArrow(read_trees, from_arrow_schema(_TURNS))
+    return needed.mapInArrow(read_trees, from_arrow_schema(_PARTS))
+
+
+def _depth_first_places(turns: DataFrame, member: Column) -> DataFrame:
+    """The `key` of each `member` that opens like another, and its `place` in depth-first order."""
+    hashed = F.struct("number", F.xxhash64("role", "text").alias("hash"))
+    paths = materialize(
+        turns.groupBy(member.alias("key"))
+        .agg(F.sort_array(F.collect_list(hashed))["hash"].alias("path"))
+        .withColumn("opening", F.col("path")[0])
+    )
+    shared = materialize(paths.groupBy("opening").count().where(F.col("count") > 1).drop("count"))
+    ordered = lookup_join(paths, shared, ["opening"], "left_semi").orderBy("path", "key")
+    return materialize(ordered.select("key", F.monotonically_increasing_id().alias("place")))
 
 
 @dataclass
@@ -193,17 +218,21 @@ class _Tree:
 def _tokenized(
     batches: Iterable[pa.RecordBatch], template: ChatTemplate, learn_to_stop: bool
 ) -> Iterator[tuple[dict, list[tuple[str, str]], list[TurnTokens]]]:
-    """Each conversation's ids, its (role, text) pairs, and their tokens."""
-    for batch in batches:
-        members = batch.to_pylist()
-        dialogues = [[(turn["role"], turn["text"]) for turn in row.pop("turns")] for row in members]
-        distinct = list({turn for said in dialogues for turn in said})
+    """Each conversation's ids, its (role, text) pairs, and their tokens, from sorted turns."""
+
+    def turns_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        said = list(zip(batch["role"].to_pylist(), batch["text"].to_pylist()))
+        distinct = list(set(said))
         tokens = dict(zip(distinct, template.encode(distinct, learn_to_stop)))
-        for member, said in zip(members, dialogues):
-            yield member, said, [tokens[turn] for turn in said]
+        return zip(batch.select(list(_MEMBER)).to_pylist(), said, map(tokens.get, said))
+
+    turns = (turn for batch in batches for turn in turns_of(batch))
+    for member, of_member in groupby(turns, itemgetter(0)):
+        _, said, tokens = map(list, zip(*of_member))
+        yield member, said, tokens
 
 
-def _turns_of(sequence: pa.StructScalar, template: ChatTemplate) -> Iterator[dict]:
+def _parts_of(sequence: pa.StructScalar, template: ChatTemplate) -> Iterator[dict]:
     ids = sequence["token_ids"].values.to_numpy()
     loss_mask = sequence["loss_mask"].values.to_numpy(zero_copy_only=False)
     nodes = sequence["nodes"].as_py()
@@ -213,5 +242,4 @@ def _turns_of(sequence: pa.StructScalar, template: ChatTemplate) -> Iterator[dic
         branch = [member.pop("last_node")]
         while nodes[branch[-1]]["parent"] >= 0:
             branch.append(nodes[branch[-1]]["parent"])
-        for position, number in enumerate(reversed(branch)):
-            yield member | {"position": position} | turns[number]
+        yield member | {"turns": [turns[number] for number in reversed(branch)]}

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import bpe, chat_trees, pii, quality, secret_scan, token_files, top_k
+from tillroll.llm.chat_digests import digest_conversations
 from tillroll.llm.decontamination import flag_contaminated
 from tillroll.llm.near_duplicates import near_duplicate_groups
 from tillroll.llm.pii_candidates import BASE_KINDS
@@ -33,21 +34,8 @@ def statement(name: str) -> str:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format turns as prefix trees, read them back, and digest each conversation and its loss."""
     tokenizer = read_tokenizer(BYTE_TOKENIZER)
-    read = chat_trees.read_chat_trees(chat_trees.format_chat_trees(turns, tokenizer), tokenizer)
-    lines = F.concat("role", F.lit("\n"), "text", F.lit("\n")).alias("lines")
-    conversations = read.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("part", "position", lines, "loss_text"))).alias("all"),
-        F.sum("formatted_chars").alias("formatted_chars"),
-    )
-    loss_text = F.array_join("all.loss_text", "")
-    return conversations.select(
-        "conv_id",
-        F.size("all").cast("long").alias("n_turns"),
-        F.sha2(F.array_join("all.lines", ""), 256).alias("turns_sha256"),
-        F.length(loss_text).cast("long").alias("loss_chars"),
-        F.sha2(loss_text, 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    sequences = chat_trees.format_chat_trees(turns, tokenizer)
+    return digest_conversations(chat_trees.read_chat_trees(sequences, tokenizer))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
