@@ -115,6 +115,22 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """Run `df`, and count the rows that all its shuffles wrote."""
+
+    def written(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return written(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return written(step.plan())
+        own, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        below = sum(written(children.apply(n)) for n in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan())
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Sort rows that may hold nulls and NaN. Doubles come last, as they may carry noise."""
 

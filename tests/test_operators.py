@@ -11,8 +11,8 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows_of, settings
-from tillroll.operators import cooccurrence, dedup, derive, missing, profiling
+from tests.support import assert_rows, rows_of, settings, shuffled_rows
+from tillroll.operators import bit_sets, cooccurrence, dedup, derive, missing, profiling
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import fits_broadcast, hot_key_test, lookup_join
 from tillroll.operators.quantiles import exact_median, group_medians, order_statistics
@@ -23,9 +23,9 @@ from tillroll.sources.tables import small_table
 
 
 class TestLookupJoin:
-    @pytest.mark.parametrize("threshold", ["10MB", -1])
+    @pytest.mark.parametrize(("threshold", "sparse"), [("10MB", False), (-1, False), (-1, True)])
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-    def test_broadcast_and_split_joins_agree_with_brute_force(self, spark, how, threshold):
+    def test_broadcast_and_split_joins_agree_with_brute_force(self, spark, how, threshold, sparse):
         keys = ["hot"] * 200 + [None] * 100 + [f"k{i}" for i in range(100)]
         values = {"hot": 1, None: 2, "k1": 3, "unused": 4}
         rows = small_table(spark, [(key,) for key in keys], "key string")
@@ -37,7 +37,21 @@ class TestLookupJoin:
             "left_anti": [(key,) for key in keys if key not in values],
         }
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-            assert_rows(lookup_join(rows, lookup, ["key"], how), expected[how])
+            assert_rows(lookup_join(rows, lookup, ["key"], how, sparse), expected[how])
+
+    @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+    def test_a_sparse_join_shuffles_little_but_the_matches(self, spark, like_a_cluster, how):
+        rows = spark.range(20_000).selectExpr("id", "id AS _word", "'x' AS `a.b`")
+        lookup = spark.range(0, 20_000, 100).selectExpr("int(id) AS id", "array(id) AS value")
+        joined = lookup_join(rows, lookup, ["id"], how, sparse=True)
+        assert 400 <= shuffled_rows(joined) < 1000
+        assert_rows(joined, rows.join(lookup, "id", how).collect())
+
+    def test_false_hits_of_a_crowded_bit_set_change_no_result(self, spark, like_a_cluster):
+        rows, lookup = spark.range(1000), spark.range(0, 1000, 10)
+        with mock.patch.object(bit_sets, "_WORDS", 2):
+            kept = lookup_join(rows, lookup, ["id"], "left_anti", sparse=True)
+        assert_rows(kept, [(n,) for n in range(1000) if n % 10])
 
     def test_a_hot_group_of_identical_rows_is_spread_over_tasks(self, spark, like_a_cluster):
         ids = spark.range(30_000, numPartitions=32)

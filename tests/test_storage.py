@@ -8,7 +8,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, line
+from tests.support import assert_rows, frame, line, shuffled_rows
 from tillroll.schemas import SALES, SchemaError
 from tillroll.sources import scratch
 from tillroll.sources.clustered import ClusteredTable
@@ -70,6 +70,14 @@ class TestVersionedTable:
             expected = [("0", version), *((str(i + 1), i + 1) for i in range(version))]
             assert_rows(table.read(version).where("value > 0"), expected)
 
+    def test_a_read_does_not_shuffle_untouched_rows(self, spark, tmp_path, rows, like_a_cluster):
+        table = VersionedTable(spark, str(tmp_path), ["key"])
+        table.replace(spark.range(20_000).selectExpr("string(id) AS key", "0 AS value"))
+        table.upsert(rows(*((str(n), 1) for n in range(0, 20_000, 200))))
+
+        assert shuffled_rows(table.read()) < 1000
+        assert_rows(table.read().groupBy("value").count(), [(0, 19_900), (1, 100)])
+
     def test_rows_of_other_types_are_refused(self, spark, tmp_path, rows):
         table = VersionedTable(spark, str(tmp_path), ["key"])
         table.replace(rows(("a", 1)))

@@ -10,6 +10,14 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """A name for a working column that leaves all columns of `df` alone."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def known(df: DataFrame, name: str) -> Column:
     """The column with NaN read as null.
 

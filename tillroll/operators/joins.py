@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.operators.bit_sets import MAX_USEFUL_MEMBERS, split_by_bit_set
 from tillroll.session import shuffle_partitions
 
 # Keys are sampled so that one task's share of the rows shows up this often.
@@ -27,7 +28,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", sparse: bool = False
 ) -> DataFrame:
     """`join_on` for `rows` with any skew and a `lookup` that has one row, or a few, per key.
 
@@ -38,21 +39,37 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
-    return shuffled_join(rows, lookup, keys, how)
+    return shuffled_join(rows, lookup, keys, how, sparse)
 
 
-def shuffled_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def shuffled_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, sparse: bool = False
+) -> DataFrame:
     """Join by shuffle, except for the hot and null keys of `rows`.
 
-    The few lookup rows of those keys are broadcast, and their many rows stay where they are.
+    The few lookup rows of those keys are broadcast, and their many rows stay where they are. So do
+    most rows without a match if the lookup is `sparse`, which is to say that it matches few rows: a
+    bit set of its keys tells them apart, at the price of another scan.
     """
-    # The hint keeps the planner from broadcasting the lookup after all, on a low estimate.
-    shuffled = lookup.hint("merge")
+    join_cold = _sparse_join if sparse and lookup.count() <= MAX_USEFUL_MEMBERS else _merge_join
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
-        return join_on(rows, shuffled, keys, how)
+        return join_cold(rows, lookup, keys, how)
     hot = join_on(rows.where(is_hot), F.broadcast(lookup.where(is_hot)), keys, how)
-    return join_on(rows.where(~is_hot), shuffled, keys, how).unionByName(hot)
+    return join_cold(rows.where(~is_hot), lookup, keys, how).unionByName(hot)
+
+
+def _merge_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    # The hint keeps the planner from broadcasting the lookup after all, on a low estimate.
+    return join_on(rows, lookup.hint("merge"), keys, how)
+
+
+def _sparse_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    likely, unmatched = split_by_bit_set(rows, lookup, _key_hash(rows, keys))
+    joined = _merge_join(likely, lookup, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -90,7 +107,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     a row.
     """
     sample_size = _SAMPLED_PER_TASK * max(_MIN_TASKS, shuffle_partitions(rows.sparkSession))
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    key_hash = _key_hash(rows, keys)
     counted = (
         rows.select(key_hash.alias("hash"))
         .sample(min(1.0, sample_size / max(1, rows.count())), seed=0)
@@ -100,3 +117,8 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     is_null = F.col("hash") == F.xxhash64(F.lit(None))
     hashes = counted.where((F.col("count") >= _SAMPLED_PER_TASK) | is_null).collect()
     return key_hash.isin([row.hash for row in hashes]) if hashes else None
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The hash of `keys` in the types that they have in `rows`, so a lookup's may be others."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))

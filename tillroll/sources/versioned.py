@@ -156,7 +156,8 @@ class VersionedTable:
     def _overlay(self, snapshot: DataFrame, patches: DataFrame | None = None) -> DataFrame:
         if patches is None:
             return snapshot
-        untouched = lookup_join(snapshot, patches.select(*self.keys), self.keys, "left_anti")
+        patched = patches.select(*self.keys)
+        untouched = lookup_join(snapshot, patched, self.keys, "left_anti", sparse=True)
         return untouched.unionByName(self._latest(patches))
 
     def _latest(self, patches: DataFrame) -> DataFrame:
