@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.support import prose, substituted, with_extra_columns
 from tests.support import assert_rows
+from tillroll.llm import decontamination, documents
 from tillroll.llm.queries import WORD_TOKENIZER
 from tillroll.llm.tables import SCHEMAS, corpus_table
 from tillroll.llm.tokenizing import load_tokenizer, read_tokenizer
@@ -44,7 +45,15 @@ def test_each_stage_removes_its_own_cases_and_keeps_all_columns(spark, folder):
         docs = kept
 
 
-def test_the_survivors_are_encoded_once_with_their_secrets_redacted(spark, folder):
+@pytest.fixture(params=["small", "large"])
+def any_size(request, monkeypatch):
+    if request.param == "large":
+        request.getfixturevalue("like_a_cluster")
+        monkeypatch.setattr(documents, "MAX_BROADCAST_KEYS", 0)
+        monkeypatch.setattr(decontamination, "MAX_BROADCAST_SEEDS", 0)
+
+
+def test_the_survivors_are_encoded_once_with_their_secrets_redacted(spark, folder, any_size):
     library = load_tokenizer(read_tokenizer(WORD_TOKENIZER))
     survivors = CLEAN | WORDLESS | {None: SECRET.format("[SECRET]")}
     expected = [(n, library.encode(text or "").ids) for n, text in survivors.items()]

@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.documents import join_decisions, row_key, whole_text
+from tillroll.operators.bit_sets import bit, split_by_bit_set
 from tillroll.sources.scratch import materialize
 
 # Seeds have a fixed size of about 250 bytes with their surroundings.
 MAX_BROADCAST_SEEDS = 200_000
-# The filter on benchmark seeds has at most this many 64-bit words, whatever the benchmark's size.
-_FILTER_WORDS = 1 << 20
 _SALTS = 16
 
 
@@ -80,14 +79,9 @@ def find_overlaps(
         )
     )
     # A bit set of the benchmark's seeds stops nearly all of the corpus's seeds within the scan.
-    word, bit = F.pmod(F.shiftright("seed", 6), _FILTER_WORDS), _bit(F.pmod("seed", 64))
-    bit_set = tests.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
-    likely = (
-        _seeded(docs.select(row_key().alias("key"), "doc_id", "text"), seeds)
-        .join(F.broadcast(bit_set), is_set)
-        .select("key", "doc_id", "seed", "position", _surroundings(seeds).alias("found"))
-    )
+    corpus = _seeded(docs.select(row_key().alias("key"), "doc_id", "text"), seeds)
+    likely, _ = split_by_bit_set(corpus, tests, F.col("seed"))
+    likely = likely.select("key", "doc_id", "seed", "position", _surroundings(seeds).alias("found"))
     matched, first = F.col("matched"), F.col("position") - seeds.lead
     return (
         _join_seeds(likely, tests)
@@ -182,10 +176,6 @@ def _matched_tokens(seeds: SpacedSeeds) -> Column:
         return F.aggregate(overlapping, nothing, lambda total, bits: total.bitwiseOR(bits))
 
     equal_bits = F.transform(
-        "found", lambda token, at: F.when(token == F.get("expected", at), _bit(at)).otherwise(0)
+        "found", lambda token, at: F.when(token == F.get("expected", at), bit(at)).otherwise(0)
     )
-    return F.aggregate(equal_bits, nothing, lambda total, bit: total + bit, in_overlaps)
-
-
-def _bit(number: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), number.cast("int"))
+    return F.aggregate(equal_bits, nothing, lambda total, one: total + one, in_overlaps)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import spare_name
 from tillroll.operators.joins import shuffled_join
 
 MAX_BROADCAST_KEYS = 2_000_000
@@ -18,14 +19,6 @@ def row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), whole_text())
 
 
-def spare_name(df: DataFrame, name: str) -> str:
-    """A name for a working column that leaves all columns of `df` alone."""
-    taken = {column.lower() for column in df.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
 def hash_sample(df: DataFrame, size: int) -> DataFrame:
     """Up to `size` distinct rows: those with the lowest hashes, however the table is stored.
 
@@ -39,11 +32,11 @@ def hash_sample(df: DataFrame, size: int) -> DataFrame:
 def join_decisions(docs: DataFrame, key: Column, decisions: DataFrame, how: str) -> DataFrame:
     """Join documents by `key` to stored `decisions`: a unique, non-null `key` and a few numbers.
 
-    Up to `MAX_BROADCAST_KEYS` decisions travel to the texts, which then stay where they are. More
-    than that are joined by shuffle, with hot keys split off.
+    Up to `MAX_BROADCAST_KEYS` decisions travel to the texts, which then stay where they are. Of
+    more, a bit set travels, and only the texts that it lets through are shuffled.
     """
     name = spare_name(docs, "_key")
     keyed, decisions = docs.withColumn(name, key), decisions.withColumnRenamed("key", name)
     if decisions.count() <= MAX_BROADCAST_KEYS:
         return keyed.join(F.broadcast(decisions), name, how).drop(name)
-    return shuffled_join(keyed, decisions, [name], how).drop(name)
+    return shuffled_join(keyed, decisions, [name], how, sparse=True).drop(name)

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tillroll.llm.documents import join_decisions, row_key, spare_name
+from tillroll.functions.columns import spare_name
+from tillroll.llm.documents import join_decisions, row_key
 from tillroll.llm.link_checks import BLOCK_SHINGLES, Similarity, confirm_pairs, remaining_links
 from tillroll.llm.lsh_forest import Forest, candidate_pairs, forest_entries
 from tillroll.llm.shingles import MinHasher, shingle_sets

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tillroll.functions.columns import spare_name
 from tillroll.llm.boosting import BoostedTrees, fit_boosted_trees
 from tillroll.llm.calibration import Sigmoid, fit_sigmoid
-from tillroll.llm.documents import hash_sample, row_key, spare_name
+from tillroll.llm.documents import hash_sample, row_key
 from tillroll.llm.pii_candidates import HINT, KINDS, Span, base_spans, features, propose
 from tillroll.llm.pii_examples import Example, planted_examples
 from tillroll.llm.spans import redact

@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import spare_name
 from tillroll.llm import arrays
 from tillroll.llm.calibration import Sigmoid, fit_sigmoid
-from tillroll.llm.documents import hash_sample, row_key, spare_name
+from tillroll.llm.documents import hash_sample, row_key
 from tillroll.llm.workers import prepare_workers
 
 MIN_SCORE = 0.3

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import spare_name
 from tillroll.llm import trigram_index
-from tillroll.llm.documents import join_decisions, spare_name
+from tillroll.llm.documents import join_decisions
 from tillroll.llm.spans import match_ends, redact
 from tillroll.sources.scratch import materialize
 
