@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import assert_query_matches_sql, with_extra_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_rows
 from tillroll.llm import top_k
 from tillroll.sources.tables import small_table
 
@@ -49,6 +49,17 @@ def test_clustered_rows_go_only_to_the_groups_that_need_them(spark, monkeypatch)
     assert sent[0].count() < 3 * len(rows)
 
 
+def test_queries_are_copied_only_to_the_slices_that_their_group_fills(spark):
+    random = np.random.default_rng(2)
+    matrix = np.repeat(1000 * np.eye(16, dtype=int), 100, 0) + random.integers(-20, 20, (1600, 16))
+    rows = list(enumerate(matrix.tolist()))
+    tiles = {"n_pivots": 64, "queries_per_tile": 10, "rows_per_tile": 10}
+    found = top_k.top_k_inner_products(vectors(spark, rows[::10]), vectors(spark, rows), 1, **tiles)
+    copies_to_all_slices = 160 * 160
+    assert shuffled_rows(found) < copies_to_all_slices / 2
+    assert_rows(found, brute_force(rows[::10], rows, 1))
+
+
 @pytest.mark.parametrize("k", [2, 20])
 def test_odd_rows(spark, k):
     rows = [(1, [1, 2]), (2, [3]), (2, [3]), (2, [0, 5]), (3, []), (4, [0, 0]), (5, [-1, -2, 9])]

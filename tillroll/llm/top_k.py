@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import voronoi
@@ -19,7 +19,7 @@ from tillroll.llm.documents import hash_sample
 from tillroll.llm.workers import prepare_workers
 from tillroll.operators.ranking import top_per_group
 from tillroll.session import shuffle_partitions
-from tillroll.sources.scratch import stage
+from tillroll.sources.scratch import materialize, stage
 from tillroll.sources.tables import small_table
 
 _RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
@@ -80,8 +80,10 @@ def top_k_inner_products(
     queries = _grouped(queries, len(pivots), group_size)
     needed = route_rows(rows, queries, _summarise(rows, pivots, k), k)
 
-    n_blocks = math.ceil(group_size / queries_per_tile)
-    n_slices = max(side, math.ceil(n_rows / rows_per_tile))
+    # A query is copied to each slice of its group's rows, so pruning rows spares queries as well.
+    slices_per_group = np.ceil(_counts(needed, "group", n_groups) / rows_per_tile).clip(side)
+    n_slices = F.lit(slices_per_group.astype(np.int32))[F.col("group").cast("int")]
+    n_blocks = F.lit(math.ceil(group_size / queries_per_tile))
     tile = "group", "block", "slice"
     asking = _spread(queries, "block", n_blocks, "slice", n_slices).groupBy(*tile)
     offered = _spread(needed, "slice", n_slices, "block", n_blocks).groupBy(*tile)
@@ -109,7 +111,7 @@ def route_rows(
             routes = {"group": groups[place], "cell": cell, "least": least[place, cell]}
             yield pa.record_batch(routes)
 
-    routes = (
+    routes = materialize(
         queries.mapInArrow(bounds, "group bigint, cell bigint, least double")
         .groupBy("group", "cell")
         .agg(F.min("least").alias("least"))
@@ -151,19 +153,23 @@ def _summarise(rows: DataFrame, pivots: np.ndarray, k: int) -> voronoi.CellSumma
 
 def _grouped(queries: DataFrame, n_cells: int, group_size: int) -> DataFrame:
     """Line the queries up cell by cell and cut the line evenly, so that a hot cell is split."""
-    counts = dict(queries.groupBy("cell").count().collect())
-    sizes = np.array([counts.get(cell, 0) for cell in range(n_cells)])
-    cell = F.col("cell").cast("int")
+    sizes, cell = _counts(queries, "cell", n_cells), F.col("cell").cast("int")
     place = F.lit(np.cumsum(sizes) - sizes)[cell] + F.pmod(F.xxhash64("number"), F.lit(sizes)[cell])
     return queries.withColumn("group", F.floor(place / group_size))
 
 
-def _spread(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+def _counts(vectors: DataFrame, column: str, n_values: int) -> np.ndarray:
+    """How many rows have each value of `column`, which numbers cells or groups from 0."""
+    counts = dict(vectors.groupBy(column).count().collect())
+    return np.array([counts.get(value, 0) for value in range(n_values)])
+
+
+def _spread(vectors: DataFrame, own: str, n_own: Column, other: str, n_other: Column) -> DataFrame:
     """Deal vectors evenly along their `own` axis of a group's tiles; copy them along the other."""
     return vectors.select(
         *(F.col(name).alias(name) for name in ("group", "number", "vec_id", "vector")),
         F.pmod(F.xxhash64("number"), n_own).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other),
+        F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
     )
 
 

@@ -38,11 +38,12 @@ class Scorer:
     def __call__(self, query_ids: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """A row of scores per query, with `NO_SCORE` for the rows of its own id."""
         # Doubles are exact as long as no partial sum can pass 2**53.
-        too_large = np.outer(lengths(queries), self._lengths) >= 2**52
-        scores = np.where(too_large, 0, queries.astype(float) @ self._columns).astype(np.int64)
-        for query in np.flatnonzero(too_large.any(axis=1)):
-            exact = self._rows[too_large[query]].astype(object) @ queries[query].astype(object)
-            scores[query, too_large[query]] = exact.clip(-_HIGHEST_SCORE, _HIGHEST_SCORE)
+        norms, products = lengths(queries), queries.astype(float) @ self._columns
+        scores = products.clip(-(2**53), 2**53, out=products).astype(np.int64)
+        for query in np.flatnonzero(norms * self._lengths.max() >= 2**52):
+            too_large = norms[query] * self._lengths >= 2**52
+            exact = self._rows[too_large].astype(object) @ queries[query].astype(object)
+            scores[query, too_large] = exact.clip(-_HIGHEST_SCORE, _HIGHEST_SCORE)
         scores[query_ids[:, None] == self.ids] = NO_SCORE
         return scores
 
