@@ -1,9 +1,7 @@
 """Formatting conversations as prefix trees, so that shared opening turns are trained on once.
 
-Sorting conversations by their turns puts them in depth-first order of the tree of all turns. Each
-then adds only the turns after those that it shares with its predecessor, so trees are built from a
-sorted stream, and a very common opening is spread over many tasks like any other range of rows.
-That order is worked out on hashes of the turns, and the texts then move straight to their places.
+Conversations arrive in depth-first order of the tree of all turns. Each then adds only the turns
+after those that it shares with its predecessor, so trees are built from a stream.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,15 +11,12 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillroll.llm.chat_order import depth_first
 from tillroll.llm.chat_template import ChatTemplate, TurnTokens, chat_template
-from tillroll.llm.documents import join_decisions, whole_text
 from tillroll.llm.workers import prepare_workers
-from tillroll.operators.joins import lookup_join
-from tillroll.sources.scratch import materialize
 
 _TOKENS_PER_BATCH = 500_000
 _INTERVAL = {"start": pa.int32(), "end": pa.int32()}
@@ -64,23 +59,14 @@ def format_chat_trees(
 
     A tree that outgrows `max_tokens` or `max_conversations`, or a task's range of rows, goes on in
     another sequence, which repeats the shared turns. Nothing is cut off: a longer conversation has
-    a sequence to itself. Each `turns_per_part` turn numbers of a conversation are a `part`, which
-    is formatted on its own, so that no runaway conversation has to fit into one row.
+    a sequence to itself. Each `turns_per_part` turns of a conversation are a `part`, which is
+    formatted on its own, so that no runaway conversation has to fit into one row.
 
     A null role or text is empty. Null is a `conv_id` like any other. Null turn numbers come first,
     tied ones go by role and text, and a repeated row is a repeated turn. Other columns are ignored,
     and no rows give no sequences. `tokenizer` is the definition of a byte-level tokenizer.
     """
     prepare_workers(turns.sparkSession)
-    number = F.col("turn").cast("long")
-    part = F.call_function("div", F.greatest(number, F.lit(0)), F.lit(turns_per_part))
-    turns = turns.select(
-        F.col("conv_id").cast("long"),
-        part.alias("part"),
-        number.alias("number"),
-        F.coalesce(F.col("role"), F.lit("")).alias("role"),
-        whole_text().alias("text"),
-    )
 
     def build_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finished, n_tokens, tree = [], 0, _Tree()
@@ -95,17 +81,8 @@ def format_chat_trees(
         if tree.members:
             yield pa.RecordBatch.from_pylist([*finished, tree.as_row()], _SEQUENCES)
 
-    conversation, member = F.xxhash64("conv_id"), F.xxhash64("conv_id", "part")
-    later_parts = turns.where(F.col("part") > 0).groupBy(conversation.alias("key"))
-    last_parts = materialize(later_parts.agg(F.max("part").alias("last_part")))
-    placed = join_decisions(turns, conversation, last_parts, "left").fillna(0, "last_part")
-    return (
-        join_decisions(placed, member, _depth_first_places(turns, member), "left")
-        .repartitionByRange("place", "conv_id", "part")
-        .sortWithinPartitions("place", "conv_id", "part", "number", "role", "text")
-        .select(*_MEMBER, "role", "text")
-        .mapInArrow(build_trees, from_arrow_schema(_SEQUENCES))
-    )
+    ordered = depth_first(turns, turns_per_part)
+    return ordered.mapInArrow(build_trees, from_arrow_schema(_SEQUENCES))
 
 
 def read_chat_trees(sequences: DataFrame, tokenizer: str) -> DataFrame:
@@ -133,19 +110,6 @@ def read_chat_trees(sequences: DataFrame, tokenizer: str) -> DataFrame:
     return needed.mapInArrow(read_trees, from_arrow_schema(_PARTS))
 
 
-def _depth_first_places(turns: DataFrame, member: Column) -> DataFrame:
-    """The `key` of each `member` that opens like another, and its `place` in depth-first order."""
-    hashed = F.struct("number", F.xxhash64("role", "text").alias("hash"))
-    paths = materialize(
-        turns.groupBy(member.alias("key"))
-        .agg(F.sort_array(F.collect_list(hashed))["hash"].alias("path"))
-        .withColumn("opening", F.col("path")[0])
-    )
-    shared = materialize(paths.groupBy("opening").count().where(F.col("count") > 1).drop("count"))
-    ordered = lookup_join(paths, shared, ["opening"], "left_semi").orderBy("path", "key")
-    return materialize(ordered.select("key", F.monotonically_increasing_id().alias("place")))
-
-
 @dataclass
 class _Node:
     number: int
