@@ -75,7 +75,7 @@ class ClusteredTable:
         touched = _may_hold(files, keys)
         old = self._scan(files, touched)
         require_same_columns(old, rows)
-        kept = lookup_join(old, keys, [self.key], "left_anti")
+        kept = lookup_join(old, keys, [self.key], "left_anti", sparse=True)
         written = self._write(kept.unionByName(flagged(rows)))
         untouched = self.spark.createDataFrame(files.filter(~touched).drop_null(), written.schema)
         self._files.replace(written.union(untouched.coalesce(1)), version)
