@@ -14,14 +14,14 @@ def test_a_hash_sample_is_the_lowest_hashes_in_any_layout(spark):
     assert_rows(hash_sample(spark.range(2).union(spark.range(2)), 200), [(0,), (1,)])
 
 
-@pytest.mark.parametrize(("how", "n_rows"), [("left", 9000), ("left_semi", 90), ("left_anti", 8910)])
-def test_beyond_the_broadcast_only_texts_with_a_decision_move(spark, monkeypatch, how, n_rows):
+@pytest.mark.parametrize(("how", "size"), [("left", 9000), ("left_semi", 90), ("left_anti", 8910)])
+def test_beyond_the_broadcast_only_texts_with_a_decision_move(spark, monkeypatch, how, size):
     monkeypatch.setattr(documents, "MAX_BROADCAST_KEYS", 0)
     docs = spark.range(9000).selectExpr("id AS doc_id", "string(id) AS text")
     decisions = docs.where("doc_id % 100 = 0").select(row_key().alias("key"))
     joined = join_decisions(docs, row_key(), decisions, how)
     assert shuffled_rows(joined) < 500
-    assert joined.count() == n_rows
+    assert joined.count() == size
 
 
 def test_a_spare_name_avoids_columns_in_any_case(spark):
