@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.private_shingles import private_counts
 from tillroll.llm.shingles import shingle_sets, spanning_links
 from tillroll.operators.joins import lookup_join
 from tillroll.sources.scratch import compact
@@ -71,36 +72,35 @@ def remaining_links(
     )
     large_pools = compact(
         members.groupBy("anchor")
-        .agg(F.sum("load").alias("blocks"), F.min("n_shingles").alias("smallest"))
+        .agg(
+            F.sum("load").alias("blocks"),
+            F.min("n_shingles").alias("smallest"),
+            F.ceil(F.sum("n_shingles") / block_shingles).alias("buckets"),
+        )
         .where(F.col("blocks") > 2)
     )
     one_tile = [F.col("anchor").alias("tile"), "key", "label"]
     if large_pools.isEmpty():
         return _confirm_tiles(members.select(one_tile), texts, similarity)
     members, is_large = lookup_join(members, large_pools, ["anchor"]), F.col("blocks").isNotNull()
-    tiles = _tiled(compact(_without_loners(members.where(is_large), texts, similarity)))
+    linkable = _without_loners(members.where(is_large), texts, similarity, block_shingles)
+    tiles = _tiled(compact(linkable))
     return _confirm_tiles(tiles.union(members.where(~is_large).select(one_tile)), texts, similarity)
 
 
-def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _without_loners(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int
+) -> DataFrame:
     """Drop the sets that share too few shingles with all other labels of their pool together.
 
     This takes linear time, and spares comparing texts that meet only through a common passage, or
     heavily edited copies with each member of the large group that they just miss.
     """
-    shingles = members.join(texts.select("key", "text"), "key").select(
-        "anchor", "key", "label", F.explode_outer(similarity.shingles("text")).alias("shingle")
-    )
-    crossing = compact(
-        shingles.groupBy("anchor", "shingle")
-        .agg((F.min("label") != F.max("label")).alias("crosses"))
-        .where("crosses")
-    )
-    outside = compact(shingles.where(F.col("label") != F.col("anchor")).drop("label"))
-    private = lookup_join(outside, crossing, ["anchor", "shingle"], "left_anti")
-    counted = members.join(private.groupBy("anchor", "key").count(), ["anchor", "key"], "left")
+    with_texts = members.join(texts.select("key", "text"), "key")
+    private = private_counts(with_texts, similarity.n_words, block_shingles)
+    counted = members.join(private, ["anchor", "key"], "left")
     size, percent = F.col("n_shingles"), similarity.min_percent
-    most_shared = size - F.coalesce("count", F.lit(0))
+    most_shared = size - F.coalesce("n_private", F.lit(0))
     least_union = F.greatest(size, size + F.col("smallest") - most_shared)
     return counted.where(100 * most_shared >= percent * least_union).select(
         "anchor", "key", "label", "load"
