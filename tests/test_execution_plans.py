@@ -93,6 +93,11 @@ def test_duplicates_are_combined_before_their_only_shuffle(plan_of):
     assert "partial_min(" in plan and steps(plan).count("Exchange") == 1
 
 
+def test_whole_lines_are_not_gathered_in_the_task_that_reads_them(plan_of):
+    found = steps(plan_of("drop_redelivered_lines"))
+    assert found[:2] == ["Scan", "Exchange"] and found.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("name", ["top_products_per_region", "top_brands_per_category"])
 def test_rankings_per_group_are_trimmed_before_the_shuffle(plan_of, name):
     assert "WindowGroupLimit Exchange" in " ".join(steps(plan_of(name)))

@@ -1,11 +1,14 @@
 """Data-quality audits of order lines: missing and invalid values, repeats and label conflicts."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import is_empty, not_blank
 from tillroll.functions.draws import content_hash
 from tillroll.functions.money import money_total, unit_total
+from tillroll.operators.joins import hot_key_test
 from tillroll.schemas import SALES_COLUMNS
 
 # The attributes that should have one value per id, with the column that holds the id.
@@ -93,11 +96,28 @@ def duplicate_lines(lines: DataFrame, k: int = 10) -> DataFrame:
     return repeated_pairs(lines).orderBy(*most_repeated).limit(k)
 
 
-def drop_redelivered_lines(lines: DataFrame) -> DataFrame:
+def drop_redelivered_lines(lines: DataFrame, lines_per_task: int = 200_000) -> DataFrame:
     """One row per distinct line, with its first arrival as `loaded_at` and its number of `copies`.
 
     Lines are the same only if all 15 sales columns agree; a shared `row_id` is not enough.
+
+    Most lines come once, so combining them before the shuffle would save little and hold all that
+    a task reads in memory. They are first dealt by content to tasks of about `lines_per_task`,
+    which changes no result. Only lines with very many copies are combined where they are read.
+    `lines` is read more than once, so pass a scan or a materialised result.
     """
+    if lines.isStreaming:
+        return _first_arrivals(lines)
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(lines.count() / lines_per_task))
+    is_hot = hot_key_test(lines, SALES_COLUMNS)
+    if is_hot is None:
+        return _first_arrivals(lines.repartition(n_tasks, *SALES_COLUMNS))
+    dealt = lines.where(~is_hot).repartition(n_tasks, *SALES_COLUMNS)
+    return _first_arrivals(dealt).unionByName(_first_arrivals(lines.where(is_hot)))
+
+
+def _first_arrivals(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*SALES_COLUMNS).agg(
         F.min("loaded_at").alias("loaded_at"), F.count("*").alias("copies")
     )
